@@ -45,7 +45,8 @@ def search_tree(
     in_scope = reduce(or_, (matches_glob(F.col("path"), glob) for glob in globs), F.lit(False))
     if branches is not None:
         in_scope &= F.col("branch").isin(list(branches))
-    hits = repo_lines(tree, repo).where(in_scope & F.col("line").rlike(pattern))
+    # With (?d), a carriage return is an ordinary character to "." and "$", as it is to grep.
+    hits = repo_lines(tree, repo).where(in_scope & F.col("line").rlike(f"(?d){pattern}"))
     return hits.select("branch", "path").distinct() if files_only else hits
 
 

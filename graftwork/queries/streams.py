@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graftwork.plans import listings
 from graftwork.queries import AS_OF
-from graftwork.sources.landing import read_rows
 from graftwork.sources.snapshots import Snapshot
 from graftwork.streaming import ledgers, monitors
 from graftwork.streaming.feeds import Feed
@@ -60,10 +59,9 @@ def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
 def stream_followup_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts raised as newly landed commits turn out to fix commits that branches carry."""
     store, feed = _rehearsal(spark, folder, "landed_docs")
-    alerts = f"{store.location}/followup_alerts.parquet"
     commits, tree = store.read("commits"), store.read("tree_lines")
-    monitors.stream_followup_alerts(spark, feed, alerts, commits, tree).awaitTermination()
-    return read_rows(spark, alerts, "followup_alerts")
+    monitors.stream_followup_alerts(spark, feed, store.location, commits, tree).awaitTermination()
+    return store.refreshed().read("followup_alerts")
 
 
 def _rehearsal(spark: SparkSession, folder: str, table: str) -> tuple[Snapshot, Feed]:

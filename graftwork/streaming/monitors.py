@@ -54,13 +54,13 @@ def stream_todo_progress(
 
 
 def stream_followup_alerts(
-    spark: SparkSession, feed: Feed, alerts_path: str, commits: DataFrame, tree: DataFrame
+    spark: SparkSession, feed: Feed, location: str, commits: DataFrame, tree: DataFrame
 ) -> StreamingQuery:
-    """Append an alert, once, when a landed commit fixes one that a branch carries.
+    """Append to ``followup_alerts``, once, when a landed commit fixes one that a branch carries.
 
     The trees are indexed once, when the stream starts. Spark's file sink commits each batch.
     """
     settled = stage(settled_commits(tree).select("branch", "sha", "carried"))
     landed = commit_logs.parsed_commits(commit_logs.commit_records(feed.rows(spark, "landed_docs")))
     alerts = followup_alerts(landed, commits, settled)
-    return feed.writer(alerts).format("parquet").start(str(alerts_path))
+    return feed.writer(alerts).format("parquet").start(f"{location}/followup_alerts.parquet")
