@@ -11,56 +11,89 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graftwork.functions.joins import lookup
+
 SHORT_LENGTH = 12
 FULL_LENGTH = 40
 
+# Spelt out, because Java tests a list of characters faster than two ranges.
+HEX_DIGITS = "0123456789abcdef"
+
+# Wanted hashes are broadcast up to this measured size, and shuffled beyond it.
+BROADCAST_BYTES = 48 << 20
+_ROW_OVERHEAD = 64
+
 
 def short_hash(sha: Column | str) -> Column:
     """The digits by which reports, trees and the fix ledger name a commit."""
     return F.substring(sha, 1, SHORT_LENGTH)
 
 
-def lengths_in_use(rows: DataFrame, column: Column | str) -> list[int]:
-    """The different lengths of a column's hashes, or the usual one if there are none."""
-    lengths = rows.select(F.length(column)).dropna().distinct().collect()
-    return sorted(length for (length,) in lengths) or [SHORT_LENGTH]
-
-
-def explode_prefixes(sha: Column | str, lengths: Sequence[int], whole: int) -> Column:
-    """One row for each different prefix, at the given lengths, of a hash of ``whole`` digits."""
-    possible = sorted({min(length, whole) for length in lengths})
-    prefixes = [F.substring(sha, 1, length) for length in possible]
-    return prefixes[0] if len(prefixes) == 1 else F.explode(F.array(*prefixes))
-
-
-def hex_windows(lines: DataFrame, lengths: Sequence[int], name: str) -> DataFrame:
-    """Replace ``line`` by one row for each stretch of lower-case hex digits of a given length.
+def hex_stretches(
+    lines: DataFrame, name: str, shortest: int, longest: int, any_case: bool = False
+) -> DataFrame:
+    """Replace ``line`` by one row for each place where at least ``shortest`` hex digits begin.
 
-    Stretches overlap, so a hash is also found inside a longer word.
+    Column ``name`` holds up to ``longest`` of them. They overlap, so a hash also shows inside a
+    longer word. With ``any_case``, upper-case digits count and are lowered.
     """
     others = [column for column in lines.columns if column != "line"]
-    words = F.regexp_extract_all("line", F.lit(f"[0-9a-f]{{{min(lengths)},}}"), 0)
-    # Bytes are addressed directly, where text would be walked from its start for every window.
-    digits = F.col("word").cast("binary").alias("digits")
-    last_start = F.length("digits") - F.col("width") + 1
+    digit = f"[{HEX_DIGITS}{HEX_DIGITS.upper() if any_case else ''}]"
+    words = F.regexp_extract_all("line", F.lit(f"{digit}{{{shortest},}}"), 0)
+    # Bytes are addressed directly, where text would be walked from its start for every stretch.
+    digits = (F.lower("word") if any_case else F.col("word")).cast("binary")
+    starts = F.sequence(F.lit(1), F.length("digits") - shortest + 1)
     return (
-        lines.select(*others, F.explode(words).alias("word"))
-        .select(*others, digits, F.explode(F.lit(list(lengths))).alias("width"))
-        .where(last_start >= 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select(*others, F.substr("digits", "start", "width").cast("string").alias(name))
+        lines.where(F.octet_length("line") >= shortest)
+        .select(*others, F.explode(words).alias("word"))
+        .select(*others, digits.alias("digits"))
+        .withColumn("start", F.explode(starts))
+        .select(*others, F.substr("digits", "start", F.lit(longest)).cast("string").alias(name))
     )
 
 
-def mentioned_hashes(
-    lines: DataFrame, wanted: DataFrame, column: str, lengths: Sequence[int]
-) -> DataFrame:
-    """The distinct rows of ``wanted`` whose hash, of one of ``lengths``, occurs in a ``line``.
+class HashSearch:
+    """A search for the hashes in one column of ``wanted``, which is measured once.
 
-    The other columns of ``wanted``, such as a branch, say which lines count for a hash.
+    ``scope`` names further columns, such as a branch, in which a hash and a text must agree.
     """
-    scope = [name for name in wanted.columns if name != column]
-    windows = hex_windows(lines.select(*scope, "line"), lengths, column)
-    # Repeats collapse before the shuffle. When the wanted hashes are few enough to broadcast,
-    # Spark moves the semi-join below the distinct and only the hits are shuffled.
-    return windows.distinct().join(wanted.distinct(), wanted.columns, "left_semi")
+
+    def __init__(self, wanted: DataFrame, column: str, scope: Sequence[str] = ()):
+        self.column, self.scope, self.keys = column, list(scope), [*scope, column]
+        self.wanted = wanted.select(*self.keys)
+        row_size = sum(map(F.octet_length, self.keys), F.lit(_ROW_OVERHEAD))
+        sizes = dict(self.wanted.groupBy(F.length(column)).agg(F.sum(row_size)).collect())
+        self.lengths = sorted(sizes) or [SHORT_LENGTH]
+        self.is_small = sum(sizes.values()) <= BROADCAST_BYTES
+
+    def in_prefixes(self, rows: DataFrame, text: str) -> DataFrame:
+        """Each row once for every prefix of its ``text`` that may be a wanted hash.
+
+        No wanted one is missing, so a join of the result with the wanted hashes is exact.
+        """
+        prefixes = self._prefixes(rows, text)
+        if self.is_small:
+            return prefixes.join(F.broadcast(self.wanted), self.keys, "left_semi")
+        return prefixes
+
+    def in_lines(self, lines: DataFrame, any_case: bool = False) -> DataFrame:
+        """Texts from anywhere in a ``line`` that may be wanted hashes. No wanted one is missing."""
+        shortest, longest = self.lengths[0], self.lengths[-1]
+        lines = lines.select(*self.scope, "line")
+        stretches = hex_stretches(lines, "stretch", shortest, longest, any_case)
+        # One test of its first digits rules out a place for all lengths at once.
+        stretches = stretches.withColumn("stem", F.substring("stretch", 1, shortest))
+        stems = self.wanted.select(*self.scope, F.substring(self.column, 1, shortest).alias("stem"))
+        if self.is_small:
+            likely = stretches.join(F.broadcast(stems), stems.columns, "left_semi")
+        else:
+            likely = lookup(stretches, stems.distinct(), stems.columns, "left_semi")
+        return self._prefixes(likely, "stretch").select(*self.keys)
+
+    def _prefixes(self, rows: DataFrame, text: str) -> DataFrame:
+        return (
+            rows.withColumn("_length", F.explode(F.lit(self.lengths)))
+            .where(F.col("_length") <= F.octet_length(text))
+            .withColumn(self.column, F.substr(text, F.lit(1), "_length"))
+            .drop("_length")
+        )

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 500_000
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
@@ -28,6 +30,14 @@ def flag_matches(rows: DataFrame, found: DataFrame, name: str) -> DataFrame:
     return flagged.withColumn(name, F.col(name).isNotNull())
 
 
+def guard_broadcast(table: DataFrame) -> DataFrame:
+    """Keep a stored table from being broadcast unless its rows are few.
+
+    Spark goes by file size, and a table of a few repeated names takes less than a byte per row.
+    """
+    return table if table.count() <= BROADCAST_ROWS else table.hint("merge")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

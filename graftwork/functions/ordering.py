@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from graftwork.functions.staging import freeze
@@ -26,8 +26,8 @@ def number_rows(
     The result is delivered in that order.
     """
     ranges = _sorted_ranges(rows, order)
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    firsts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=start)
+    sizes = [summary[0] if summary else 0 for summary in _handed_on(ranges, F.count("*"))]
+    firsts = accumulate(sizes, initial=start)
     number = _per_range(list(firsts)) + F.col("_position")
     return ranges.withColumn(name, number).drop("_range", "_position")
 
@@ -39,16 +39,15 @@ def with_previous(rows: DataFrame, order: Sequence[str], *columns: str) -> DataF
         F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_position"))).alias(column)
         for column in columns
     ]
-    ends = {row["_range"]: row for row in ranges.groupBy("_range").agg(*last_values).collect()}
+    ends = _handed_on(ranges, *last_values)
     earlier = (
         Window.partitionBy("_range").orderBy("_position").rowsBetween(Window.unboundedPreceding, -1)
     )
 
     def previous(column: str) -> Column:
         carried = [None]
-        for at in range(max(ends, default=0)):
-            value = ends[at][column] if at in ends else None
-            carried.append(carried[-1] if value is None else value)
+        for end in ends:
+            carried.append(end[column] if end and end[column] is not None else carried[-1])
         return F.coalesce(F.last(column, ignorenulls=True).over(earlier), _per_range(carried))
 
     added = {f"previous_{column}": previous(column) for column in columns}
@@ -75,5 +74,14 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
+def _handed_on(ranges: DataFrame, *measures: Column) -> list[Row | None]:
+    """One summary for each range that another follows; None for an empty range."""
+    followed = ranges.rdd.getNumPartitions() - 1
+    if followed < 1:
+        return []
+    summaries = dict(ranges.groupBy("_range").agg(F.struct(*measures)).collect())
+    return [summaries.get(at) for at in range(followed)]
+
+
 def _per_range(values: list) -> Column:
     return F.get(F.lit(values), F.col("_range"))

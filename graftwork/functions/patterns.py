@@ -4,8 +4,10 @@ These are the formats that the producing tools write, as Java regular expression
 ``(?s)`` lets ``.`` match a stray carriage return, and ``(?U)`` makes ``\\s`` Unicode white space.
 """
 
-# Reports and commit messages break at every Unicode line boundary; logs only at a line feed.
-ANY_LINE_BREAK = r"\R|[\x1C-\x1E]"
+# Reports and commit messages break at every Unicode line boundary and at the file, group and
+# record separators. Logs break only at a line feed.
+UNICODE_LINE_BREAK = r"\R"
+SEPARATOR_CONTROLS = "\x1c\x1d\x1e"
 LINE_FEED = "\n"
 
 # Pending-fix reports.

@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -51,6 +52,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_together(*tables: DataFrame) -> list[DataFrame]:
+    """Stage independent tables at the same time."""
+    return side_by_side(tables[0].sparkSession, *(partial(stage, rows) for rows in tables))
+
+
 def freeze(rows: DataFrame) -> DataFrame:
     """Compute rows once, as a reliable checkpoint that keeps their partitions and order."""
     shared_folder(rows.sparkSession)

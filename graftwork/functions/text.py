@@ -3,11 +3,28 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from graftwork.functions.patterns import SEPARATOR_CONTROLS, UNICODE_LINE_BREAK
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether any of the conditions holds; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
+def split_lines(text: Column) -> Column:
+    """Split at every kind of line break. A final break leaves an empty last piece."""
+    # The separator controls are rare, and splitting is three times as fast without them.
+    has_controls = any_of(text.contains(control) for control in SEPARATOR_CONTROLS)
+    thorough = F.split(text, f"{UNICODE_LINE_BREAK}|[{SEPARATOR_CONTROLS}]")
+    return F.when(has_controls, thorough).otherwise(F.split(text, UNICODE_LINE_BREAK))
+
 
 def capture(text: Column | str, pattern: str, group: int = 1) -> Column:
     """A group of the first match, or null where there is no match or the group is empty."""

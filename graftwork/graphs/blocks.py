@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections import defaultdict
 from collections.abc import Container, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MOST_ORIGINS = 8
 
 # (rank, cost, label, route); the lowest tuple wins.
-Mark = tuple[int, int, str, list[int]]
+Mark = tuple[int, int, str, tuple[int, ...]]
 Link = tuple[str | None, str, Mark]
 
 _MARK_FIELDS = [
@@ -28,12 +29,12 @@ _MARK_FIELDS = [
     ("route", pa.list_(pa.int64())),
 ]
 _LINK_FIELDS = [("source", pa.string()), ("target", pa.string()), ("place", pa.int64())]
-_STANDING_STILL: Mark = (0, 0, "", [])
+_STANDING_STILL: Mark = (0, 0, "", ())
 
 
 def reduce_block(links: pa.Table, ports: pa.Table) -> pa.Table:
     """Links that connect the block's ports as the block does, without its inner nodes."""
-    places = dict(zip(ports["node"].to_pylist(), ports["place"].to_pylist()))
+    places = dict(zip(_values(ports["node"]), _values(ports["place"])))
     here = min(places.values(), default=0)
     rows = [
         (origin, node, max(places.get(origin, here), places.get(node, here)), *mark)
@@ -45,8 +46,16 @@ def reduce_block(links: pa.Table, ports: pa.Table) -> pa.Table:
 
 
 def settle_block(links: pa.Table) -> pa.Table:
-    """The best mark that reaches each node from the seeds of this block."""
-    rows = [(node, *marks[None]) for node, marks, _ in _sweep(_links_of(links), ()) if marks]
+    """The best mark that reaches each node from the seeds of this block.
+
+    The target of a ``borrowed`` seed is left out, because another block reports it.
+    """
+    borrowed = set(_values(links.filter(links["borrowed"])["target"]))
+    rows = [
+        (node, *marks[None])
+        for node, marks, _ in _sweep(_links_of(links), ())
+        if marks and node not in borrowed
+    ]
     return _table(rows, [("node", pa.string()), *_MARK_FIELDS])
 
 
@@ -111,15 +120,24 @@ def _extend(mark: Mark, step: Mark) -> Mark:
         return mark
     rank, cost, label, route = mark
     if route and route[-1] < 0 and step_route[0] < 0:
-        route, step_route = route[:-1], [route[-1] + step_route[0], *step_route[1:]]
+        route, step_route = route[:-1], (route[-1] + step_route[0], *step_route[1:])
     return rank, cost + step_cost, label, route + step_route
 
 
 def _links_of(table: pa.Table) -> Iterator[Link]:
-    marks = zip(*(table[name].to_pylist() for name, _ in _MARK_FIELDS))
-    return zip(table["source"].to_pylist(), table["target"].to_pylist(), marks)
+    marks = zip(*(_values(table[name]) for name, _ in _MARK_FIELDS))
+    return zip(_values(table["source"]), _values(table["target"]), marks)
+
+
+def _values(column: pa.ChunkedArray) -> list:
+    """Python values by way of numpy, which is many times faster than ``to_pylist``."""
+    if not pa.types.is_list(column.type):
+        return column.to_numpy().tolist()
+    lists = column.combine_chunks()
+    items = tuple(lists.values.to_numpy().tolist())
+    return [items[start:stop] for start, stop in pairwise(lists.offsets.to_numpy().tolist())]
 
 
 def _table(rows: list[tuple], fields: list[tuple[str, pa.DataType]]) -> pa.Table:
-    schema = pa.schema(fields)
-    return pa.table(list(zip(*rows)), schema=schema) if rows else schema.empty_table()
+    columns = [[row[at] for row in rows] for at in range(len(fields))]
+    return pa.table(columns, schema=pa.schema(fields))

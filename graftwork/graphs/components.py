@@ -25,8 +25,7 @@ def connected_components(
     ``near`` columns start in the same block, which only makes the graph shrink faster.
     """
     edges = stage(edges)
-    parallelism = edges.sparkSession.sparkContext.defaultParallelism
-    return _merge(edges, near, max(ceil(edges.count() / block_size), parallelism), block_size, 0)
+    return _merge(edges, near, max(ceil(edges.count() / block_size), 2), block_size, level=0)
 
 
 def _merge(

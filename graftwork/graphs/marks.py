@@ -20,13 +20,13 @@ from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from graftwork.functions.staging import stage
 from graftwork.graphs.blocks import reduce_block, settle_block
 
-LINKS_PER_BLOCK = 200_000
+LINKS_PER_BLOCK = 100_000
 
 _MARK = ("rank", "cost", "label", "route")
 _MARK_SCHEMA = "rank bigint, cost bigint, label string, route array<bigint>"
@@ -52,54 +52,61 @@ def best_marks(links: DataFrame, size: int, block_size: int = LINKS_PER_BLOCK) -
 
 
 def _solve(links: DataFrame, sizes: list[int], block_size: int) -> DataFrame:
-    count = max(ceil(sizes[-1] / block_size), links.sparkSession.sparkContext.defaultParallelism)
-    ranges = links.repartitionByRange(count, "place", "source", "target")
-    blocks = stage(ranges.withColumn("block", F.spark_partition_id()))
-    ports = stage(_ports(blocks))
+    level = _Level(links, blocks=max(ceil(sizes[-1] / block_size), 2))
     if len(sizes) > 2 and sizes[-1] > _WORTH_REDUCING * sizes[-3]:
-        return _settle_until_stable(blocks, ports)
-
-    paired = blocks.groupBy("block").cogroup(ports.groupBy("block"))
-    reduced = stage(paired.applyInArrow(reduce_block, _LINK_SCHEMA))
+        return level.settle_by_trading()
+    reduced = stage(level.reduce())
     remaining = reduced.count()
-    if remaining <= block_size:
-        known = _settle_each(reduced.withColumn("block", F.lit(0)))
-    else:
-        known = _solve(reduced, [*sizes, remaining], block_size)
-    return _settle(blocks, ports.join(known, "node"))
-
-
-def _ports(blocks: DataFrame) -> DataFrame:
-    """One row for each block of each port. Its place is that of its highest link, which draws
-    neighbouring links into one block on the next level."""
-    return (
-        blocks.select("block", "place", F.explode(F.array("source", "target")).alias("node"))
-        .where(F.col("node").isNotNull())
-        .groupBy("node")
-        .agg(F.collect_set("block").alias("blocks"), F.max("place").alias("place"))
-        .where(F.size("blocks") > 1)
-        .select("node", "place", F.explode("blocks").alias("block"))
-    )
-
-
-def _settle(blocks: DataFrame, marked_ports: DataFrame) -> DataFrame:
-    seeds = marked_ports.withColumnRenamed("node", "target")
-    return _lowest(_settle_each(blocks.unionByName(seeds, allowMissingColumns=True)))
-
-
-def _settle_until_stable(blocks: DataFrame, ports: DataFrame) -> DataFrame:
-    """For a graph too densely linked to reduce: let the blocks trade marks until none improves."""
-    known = stage(_lowest(_settle_each(blocks)))
-    while True:
-        improved = stage(_settle(blocks, ports.join(known, "node")))
-        if improved.subtract(known).isEmpty():
-            return improved
-        known = improved
-
-
-def _settle_each(blocks: DataFrame) -> DataFrame:
-    return blocks.groupBy("block").applyInArrow(settle_block, _NODE_SCHEMA)
-
-
-def _lowest(marks: DataFrame) -> DataFrame:
-    return marks.groupBy("node").agg(F.min(F.struct(*_MARK)).alias("mark")).select("node", "mark.*")
+    if remaining > block_size:
+        return level.settle(_solve(reduced, [*sizes, remaining], block_size))
+    last_block = reduced.withColumns({"block": F.lit(0), "borrowed": F.lit(False)})
+    return level.settle(last_block.groupBy("block").applyInArrow(settle_block, _NODE_SCHEMA))
+
+
+class _Level:
+    """A graph cut into blocks, with one row in ``ports`` for each block of each port."""
+
+    def __init__(self, links: DataFrame, blocks: int):
+        self.blocks = blocks
+        ranges = links.repartitionByRange(blocks, "place", "source", "target")
+        self.links = stage(ranges.withColumn("block", F.spark_partition_id()))
+        # A port takes the place of its highest link, which draws neighbours together a level up.
+        self.ports = stage(
+            self.links.withColumn("node", F.explode(F.array("source", "target")))
+            .where(F.col("node").isNotNull())
+            .groupBy("node")
+            .agg(F.collect_set("block").alias("blocks"), F.max("place").alias("place"))
+            .where(F.size("blocks") > 1)
+            .select("node", "place", F.posexplode("blocks").alias("copy", "block"))
+        )
+
+    def reduce(self) -> DataFrame:
+        """The smaller graph that links the ports directly."""
+        paired = self._by_block(self.links).cogroup(self._by_block(self.ports))
+        return paired.applyInArrow(reduce_block, _LINK_SCHEMA)
+
+    def settle(self, final: DataFrame) -> DataFrame:
+        """The mark of every node, given the ``final`` marks of the ports."""
+        return self._spread(final, borrowed=F.col("copy") > 0)
+
+    def settle_by_trading(self) -> DataFrame:
+        """For a graph too densely linked to reduce: blocks trade marks until none improves."""
+        known = self.links.where(F.col("source").isNull()).select("target", *_MARK)
+        known = known.withColumnRenamed("target", "node")
+        while True:
+            offers = self._spread(known, borrowed=F.lit(False)).groupBy("node")
+            best = stage(offers.agg(F.min(F.struct(*_MARK)).alias("mark")).select("node", "mark.*"))
+            if best.subtract(known).isEmpty():
+                return best
+            known = best
+
+    def _spread(self, known: DataFrame, borrowed: Column) -> DataFrame:
+        seeds = self.ports.join(known, "node").select(
+            "block", F.col("node").alias("target"), *_MARK, borrowed.alias("borrowed")
+        )
+        seeded = self.links.drop("place").unionByName(seeds, allowMissingColumns=True)
+        return self._by_block(seeded).applyInArrow(settle_block, _NODE_SCHEMA)
+
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        """One task per block; hashing the block numbers would pile several into one task."""
+        return rows.repartitionById(self.blocks, "block").groupBy("block")

@@ -1,7 +1,7 @@
 """Path lengths in directed graphs that may hold long chains and cycles.
 
-Each pass lets paths jump twice as far as the one before, so a chain of a million links needs
-about twenty passes. No function has a depth limit: each stops when a pass changes nothing.
+Each pass lets paths jump at least twice as far as the one before, so a chain of a million links
+needs at most twenty passes. No function has a depth limit: each stops when a pass finds nothing new.
 """
 
 from __future__ import annotations
@@ -10,36 +10,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftwork.functions.joins import lookup
-from graftwork.functions.staging import side_by_side, stage
+from graftwork.functions.staging import stage, stage_together
 
 # Lengths keep doubling on a cycle. They are never reported, so they stop growing here.
 _ENDLESS = 1 << 61
 
+# Three jumps make a walk four times as long for the price of one written table.
+_JUMPS_PER_PASS = 3
+
 
 def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """``(start, node, depth)``: the fewest ``(source, target)`` edges from each ``start`` to
     every other node that it reaches."""
     jumps = stage(edges.where(F.col("source") != F.col("target")).distinct())
-    itself = starts.distinct().withColumns({"node": F.col("start"), "depth": F.lit(0)})
-    reached, span, size = itself, 1, None
+    reached = jumps.toDF("start", "node").join(starts, "start", "left_semi")
+    reached, span, size = reached.withColumn("depth", F.lit(1)), 1, None
     while True:
-        # `reached` holds all depths below `span`, and `jumps` all walks of exactly that length.
-        further = reached.join(jumps.toDF("node", "target"), "node").select(
-            "start", F.col("target").alias("node"), (F.col("depth") + span).alias("depth")
-        )
-        nearest = reached.unionByName(further).groupBy("start", "node")
-        nearest = nearest.agg(F.min("depth").alias("depth"))
-        doubled = jumps.toDF("source", "middle").join(jumps.toDF("middle", "target"), "middle")
-        doubled = doubled.select("source", "target").where("source != target").distinct()
-        reached, jumps = side_by_side(
-            edges.sparkSession, lambda: stage(nearest), lambda: stage(doubled)
-        )
+        # `reached` holds all depths up to `span`, and `jumps` the walks of exactly that length.
+        reached, jumps = stage_together(_reach_further(reached, jumps, span), _doubled(jumps))
         previous, size = size, reached.count()
         if size == previous or jumps.isEmpty():
-            return reached.where(F.col("depth") > 0)
+            return reached
         span *= 2
 
 
+def _reach_further(reached: DataFrame, jumps: DataFrame, span: int) -> DataFrame:
+    return (
+        reached.join(jumps.toDF("node", "target"), "node")
+        .select("start", F.col("target").alias("node"), (F.col("depth") + span).alias("depth"))
+        .where(F.col("start") != F.col("node"))
+        .unionByName(reached)
+        .groupBy("start", "node")
+        .agg(F.min("depth").alias("depth"))
+    )
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    twice = jumps.toDF("source", "middle").join(jumps.toDF("middle", "target"), "middle")
+    return twice.where(F.col("source") != F.col("target")).select("source", "target").distinct()
+
+
 def longest_depths(edges: DataFrame) -> DataFrame:
     """``(node, depth)`` for every target of a ``(source, target)`` edge: the most edges on a path
     that ends there, or null if a cycle leads there."""
@@ -118,7 +128,7 @@ def chain_ends(steps: DataFrame) -> DataFrame:
 
 
 def _walk(steps: DataFrame) -> tuple[DataFrame, bool]:
-    """Double every walk until it has ended or stands ``at`` a cycle whose ``lowest`` node it has
+    """Lengthen every walk until it has ended or stands ``at`` a cycle whose ``lowest`` node it has
     seen. Also tells whether any walk is still ``open``."""
     walks = steps.select(
         "node",
@@ -130,24 +140,28 @@ def _walk(steps: DataFrame) -> tuple[DataFrame, bool]:
     )
     previous = None
     while True:
-        onward = walks.select(F.col("node").alias("at"), F.struct("*").alias("onward"))
-        moved = (
-            walks.where("open")
-            .join(onward, "at", "left")
-            .select(
-                "node",
-                F.coalesce("onward.at", "at").alias("at"),
-                (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
-                F.coalesce("onward.last", "last").alias("last"),
-                F.least("lowest", "onward.lowest").alias("lowest"),
-                F.coalesce("onward.open", F.lit(False)).alias("open"),
-                (F.col("onward.lowest") < F.col("lowest")).alias("learned"),
-            )
-        )
-        staged = stage(moved.unionByName(walks.where(~F.col("open")), allowMissingColumns=True))
-        walks = staged.drop("learned")
+        moved = walks.withColumn("learned", F.lit(False))
+        for _ in range(_JUMPS_PER_PASS):
+            moved = _jump(moved, walks)
+        moved = stage(moved)
+        walks = moved.drop("learned")
         measures = F.count("*"), F.count_distinct("at"), F.count_if("learned")
-        still_open, standing_at, learned = staged.where("open").agg(*measures).first()
+        still_open, standing_at, learned = moved.where("open").agg(*measures).first()
         if not still_open or (previous == (still_open, standing_at) and not learned):
             return walks, still_open > 0
         previous = still_open, standing_at
+
+
+def _jump(moved: DataFrame, walks: DataFrame) -> DataFrame:
+    """Extend each open walk by the whole walk of the node at which it stands."""
+    onward = walks.select(F.col("node").alias("at"), F.struct("*").alias("onward"))
+    # A walk has ended when it stands at a node without a step, so only open walks find a partner.
+    return moved.join(onward, "at", "left").select(
+        "node",
+        F.when(F.col("onward").isNull(), F.col("at")).otherwise(F.col("onward.at")).alias("at"),
+        (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
+        F.coalesce("onward.last", "last").alias("last"),
+        F.least("lowest", "onward.lowest").alias("lowest"),
+        F.coalesce("onward.open", F.lit(False)).alias("open"),
+        (F.col("learned") | (F.col("onward.lowest") < F.col("lowest"))).alias("learned"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graftwork.functions.hashes import SHORT_LENGTH, mentioned_hashes
+from graftwork.functions.hashes import HashSearch
 from graftwork.functions.joins import flag_matches, lookup, union_all
 from graftwork.functions.staging import stage
 from graftwork.operators.history import resolution_status, resolve_commits
@@ -23,14 +23,7 @@ def done_without_evidence(fixes: DataFrame, tree: DataFrame) -> DataFrame:
     settled = evidence_lines(tree).select(*LEDGER_KEY).distinct()
     columns = "id", "subsys", "branch", "sha", "updated"
     unproven = stage(fixes.where("done").join(settled, LEDGER_KEY, "left_anti").select(*columns))
-    words = F.regexp_extract_all("line", F.lit(f"[0-9A-Fa-f]{{{SHORT_LENGTH},}}"), 0)
-    lines = repo_lines(tree).select("branch", F.explode(words).alias("line"))
-    found = mentioned_hashes(
-        lines.withColumn("line", F.lower("line")),
-        unproven.select(*LEDGER_KEY),
-        "sha",
-        [SHORT_LENGTH],
-    )
+    found = HashSearch(unproven, "sha", scope=["branch"]).in_lines(repo_lines(tree), any_case=True)
     return flag_matches(unproven, found, "mentioned").select(*columns, "mentioned")
 
 

@@ -3,26 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graftwork.functions.joins import lookup
+from graftwork.functions.joins import guard_broadcast, lookup
 from graftwork.operators.history import touched_files
 
 _FILE = ["branch", "dir", "file"]
-_LISTING_ORDER = ["file_no", "arch", "flavor", "value", "config"]
+_OPTION = ["branch", "config"]
+_TARGET = ["arch", "flavor"]
+_LISTING_ORDER = ["file_no", *_TARGET, "value", "config"]
 
 
-def config_map(file_map: DataFrame, branch_map: DataFrame) -> DataFrame:
+class BuildConfig(NamedTuple):
+    """The options that build each file, and their values per architecture and flavor."""
+
+    files: DataFrame
+    values: DataFrame
+
+
+def config_map(config: BuildConfig) -> DataFrame:
     """One row per file, option and value on the same branch; an option without values stays."""
-    return file_map.join(branch_map, ["branch", "config"], "left").select(
-        *_FILE, "config", "arch", "flavor", "value"
-    )
+    return _with_values(config.files, config).select(*_FILE, "config", *_TARGET, "value")
 
 
-def expand_config_star(star: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The file map and the branch map from their star form, with names in place of ids."""
+def expand_config_star(star: Mapping[str, DataFrame]) -> BuildConfig:
+    """The build configuration from its star form, with names in place of ids."""
 
     def with_names(facts: DataFrame, **joins: str) -> DataFrame:
         for role, how in joins.items():
@@ -36,13 +44,13 @@ def expand_config_star(star: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFr
     values = with_names(
         star["conf_value_facts"], config="inner", branch="inner", arch="left", flavor="left"
     )
-    return files.select(*_FILE, "config"), values.select("branch", "config", "arch", "flavor", "value")
+    return BuildConfig(files.select(*_FILE, "config"), values.select(*_OPTION, *_TARGET, "value"))
 
 
-def config_impact(resolved: DataFrame, configs: DataFrame) -> DataFrame:
+def config_impact(resolved: DataFrame, config: BuildConfig) -> DataFrame:
     """For fixes with their commit's ``files``: every option value that builds one of those files."""
     row_no = F.row_number().over(Window.partitionBy("id").orderBy(*_LISTING_ORDER))
-    return _impact(resolved, configs).select(
+    return _impact(resolved, config).select(
         "id",
         row_no.cast("bigint").alias("row_no"),
         "file_no",
@@ -54,23 +62,25 @@ def config_impact(resolved: DataFrame, configs: DataFrame) -> DataFrame:
     )
 
 
-def config_labels(resolved: DataFrame, configs: DataFrame) -> DataFrame:
+def config_labels(resolved: DataFrame, config: BuildConfig) -> DataFrame:
     """``(id, configs)``: each fix's complete ``config_impact`` labels, in their order."""
     listing = F.sort_array(F.collect_list(F.struct(*_LISTING_ORDER, "label")))
-    labelled = _impact(resolved, configs).where(F.col("label").isNotNull())
+    labelled = _impact(resolved, config).where(F.col("label").isNotNull())
     return labelled.groupBy("id").agg(listing["label"].alias("configs"))
 
 
-def build_exposure(resolved: DataFrame, configs: DataFrame) -> DataFrame:
+def build_exposure(resolved: DataFrame, config: BuildConfig) -> DataFrame:
     """Per branch, architecture and flavor: the fixes touching built-in, modular and other code."""
-    target = ["arch", "flavor"]
     level = F.when(F.col("value") == "y", 2).when(F.col("value") == "m", 1).otherwise(0)
-    built = configs.dropna(subset=target).groupBy(*_FILE, *target).agg(F.max(level).alias("level"))
+    levels = guard_broadcast(config.values).dropna(subset=_TARGET)
+    # Repeated rows are merged before the joins, so that they cannot multiply.
+    levels = levels.select(*_OPTION, *_TARGET, level.alias("level")).distinct()
+    options = lookup(_touched(resolved), guard_broadcast(config.files).distinct(), _FILE, "inner")
     return (
-        lookup(touched_files(resolved.select("id", "branch", "files")), built, _FILE, "inner")
-        .groupBy("branch", *target, "id")
+        lookup(options, levels, _OPTION, "inner")
+        .groupBy("branch", *_TARGET, "id")
         .agg(F.max("level").alias("level"))
-        .groupBy("branch", *target)
+        .groupBy("branch", *_TARGET)
         .agg(
             F.count_if(F.col("level") == 2).alias("built_in"),
             F.count_if(F.col("level") == 1).alias("as_module"),
@@ -79,7 +89,16 @@ def build_exposure(resolved: DataFrame, configs: DataFrame) -> DataFrame:
     )
 
 
-def _impact(resolved: DataFrame, configs: DataFrame) -> DataFrame:
+def _touched(resolved: DataFrame) -> DataFrame:
+    return touched_files(resolved.select("id", "branch", "files"))
+
+
+def _with_values(options: DataFrame, config: BuildConfig) -> DataFrame:
+    return options.join(guard_broadcast(config.values), _OPTION, "left")
+
+
+def _impact(resolved: DataFrame, config: BuildConfig) -> DataFrame:
+    """Only the options of touched files are expanded to their values."""
     label = F.concat("arch", F.lit("/"), "flavor", F.lit(":"), "config", F.lit("="), "value")
-    touched = touched_files(resolved.select("id", "branch", "files"))
-    return touched.join(configs, _FILE).withColumn("label", label)
+    options = _touched(resolved).join(guard_broadcast(config.files), _FILE)
+    return _with_values(options, config).withColumn("label", label)

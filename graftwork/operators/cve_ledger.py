@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graftwork.functions.hashes import SHORT_LENGTH, explode_prefixes, lengths_in_use, short_hash
+from graftwork.functions.hashes import HashSearch, short_hash
 from graftwork.functions.ordering import number_rows
 from graftwork.functions.times import wall_time
 from graftwork.functions.versions import version_text
@@ -128,10 +128,10 @@ def security_relevant_fixes(fixes: DataFrame, items: DataFrame) -> DataFrame:
         "potential",
         F.col("fixed_by").isNull().alias("item_open"),
     )
-    prefixes = explode_prefixes("sha", lengths_in_use(keyed_items, "prefix"), SHORT_LENGTH)
+    pending = pending_fixes(fixes).withColumnRenamed("id", "fix_id")
     return (
-        pending_fixes(fixes)
-        .select(F.col("id").alias("fix_id"), "branch", "sha", "subsys", prefixes.alias("prefix"))
+        HashSearch(keyed_items, "prefix", scope=["branch"])
+        .in_prefixes(pending, "sha")
         .join(keyed_items, ["branch", "prefix"])
         .select("fix_id", "item_id", "branch", "sha", "subsys", "ref", "potential", "item_open")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftwork.functions import patterns
+from graftwork.functions.text import split_lines
 
 REPORT = "report"
 SECURITY_LOG = "cve_log"
@@ -25,7 +26,7 @@ def text_lines(docs: DataFrame) -> DataFrame:
 
     Empty lines are kept, but a final line break starts no further line.
     """
-    pieces = F.when(F.col("kind") == REPORT, F.split("text", patterns.ANY_LINE_BREAK)).otherwise(
+    pieces = F.when(F.col("kind") == REPORT, split_lines(F.col("text"))).otherwise(
         F.split("text", patterns.LINE_FEED)
     )
     return (

@@ -2,32 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftwork.functions import patterns
-from graftwork.functions.hashes import FULL_LENGTH, SHORT_LENGTH, explode_prefixes, lengths_in_use
+from graftwork.functions.hashes import HashSearch, short_hash
 from graftwork.functions.joins import lookup
 from graftwork.functions.staging import stage
-
-
-def commits_by_prefix(commits: DataFrame, lengths: Sequence[int], *details: str) -> DataFrame:
-    """One row per hash ``prefix`` of the given lengths, with the number of ``matches``.
-
-    ``full_sha`` and the commit's ``details`` columns are null unless the prefix is unambiguous.
-    """
-    wanted = "full_sha", *details
-    unambiguous = F.count("*") == 1
-    return (
-        commits.select(explode_prefixes("full_sha", lengths, FULL_LENGTH).alias("prefix"), *wanted)
-        .groupBy("prefix")
-        .agg(
-            F.count("*").alias("matches"),
-            *(F.when(unambiguous, F.any_value(name)).alias(name) for name in wanted),
-        )
-    )
+from graftwork.functions.text import split_lines
 
 
 def resolve_commits(
@@ -35,23 +17,22 @@ def resolve_commits(
 ) -> DataFrame:
     """Add ``matches`` and ``into``, the only commit whose hash starts with ``column``, or null.
 
-    The hashes may have any length. ``rows`` is read twice, so stage it if it is costly.
+    The hashes may have any length. ``rows`` is read several times, so stage it if it is costly.
     """
-    index = commits_by_prefix(commits, lengths_in_use(rows, column)).toDF(column, "matches", into)
+    index = _commits_named_in(rows, column, commits).withColumnRenamed("full_sha", into)
     return lookup(rows, index, [column]).fillna(0, ["matches"])
 
 
 def resolve_hashes(hashes: DataFrame, commits: DataFrame) -> DataFrame:
     """Each distinct ``sha`` with its number of ``matches``, its ``status`` and its ``full_sha``."""
-    index = commits_by_prefix(commits, lengths_in_use(hashes, "sha"))
-    resolved = hashes.distinct().join(index.withColumnRenamed("prefix", "sha"), "sha", "left")
+    resolved = hashes.distinct().join(_commits_named_in(hashes, "sha", commits), "sha", "left")
     status = resolution_status().alias("status")
     return resolved.fillna(0, ["matches"]).select("sha", "matches", status, "full_sha")
 
 
 def resolve_fixes(fixes: DataFrame, commits: DataFrame, *details: str) -> DataFrame:
-    """Add ``matches``, ``full_sha`` and commit ``details`` to rows of the fix ledger."""
-    index = commits_by_prefix(commits, [SHORT_LENGTH], *details).withColumnRenamed("prefix", "sha")
+    """Add ``matches``, ``full_sha`` and commit ``details`` to rows with a 12-digit ``sha``."""
+    index = _by_prefix(commits.withColumn("sha", short_hash("full_sha")), "sha", *details)
     return fixes.join(index, "sha", "left").fillna(0, ["matches"])
 
 
@@ -70,7 +51,7 @@ def resolution_status() -> Column:
 def fixes_trailers(commits: DataFrame) -> DataFrame:
     """Every message line that names an earlier commit as fixed, with that hash as ``target``."""
     line = F.col("line")
-    lines = F.posexplode(F.split("body", patterns.ANY_LINE_BREAK)).alias("line_no", "line")
+    lines = F.posexplode(split_lines(F.col("body"))).alias("line_no", "line")
     target = F.lower(F.regexp_extract(line, patterns.FIXES_TRAILER, 1))
     return (
         commits.where(_may_hold_trailer(F.col("body")))
@@ -97,5 +78,19 @@ def touched_files(changes: DataFrame) -> DataFrame:
     )
 
 
+def _commits_named_in(rows: DataFrame, column: str, commits: DataFrame) -> DataFrame:
+    prefixes = HashSearch(rows, column).in_prefixes(commits.select("full_sha"), "full_sha")
+    return _by_prefix(prefixes, column)
+
+
+def _by_prefix(commits: DataFrame, prefix: str, *details: str) -> DataFrame:
+    """One row per prefix; ``full_sha`` and ``details`` are null unless it ``matches`` just once."""
+    unambiguous = F.count("*") == 1
+    return commits.groupBy(prefix).agg(
+        F.count("*").alias("matches"),
+        *(F.when(unambiguous, F.any_value(name)).alias(name) for name in ("full_sha", *details)),
+    )
+
+
 def _may_hold_trailer(text: Column) -> Column:
     return text.contains("ixes:") | text.contains("stable")

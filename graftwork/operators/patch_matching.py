@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graftwork.functions.joins import lookup
-from graftwork.functions.staging import side_by_side, stage
+from graftwork.functions.staging import stage, stage_together
 from graftwork.operators.trees import patch_commit_tags, patch_lines
 
 _PATCH = ["branch", "path"]
@@ -26,24 +26,22 @@ _SLACK = 1e-9
 
 def match_untagged_patches(tree: DataFrame, commits: DataFrame, threshold: float = 0.6) -> DataFrame:
     """Every untagged patch and commit whose changed lines reach a Jaccard ``similarity``."""
-    spark = tree.sparkSession
-    commit_sets, changed = side_by_side(
-        spark, lambda: stage(_commit_sets(commits)), lambda: stage(_untagged_changes(tree))
-    )
+    commit_sets, changed = stage_together(_commit_sets(commits), _untagged_changes(tree))
     largest = commit_sets.agg(F.max("size")).first()[0] or 0
     patch_sets = stage(_patch_sets(changed, largest / (threshold - _SLACK)))
 
-    patches, upstream = _once_each(patch_sets), _once_each(commit_sets)
+    candidates = compared = stage(_candidates(patch_sets, commit_sets, threshold - _SLACK))
+    for side, sets in (("patch", patch_sets), ("commit", commit_sets)):
+        needed = lookup(sets, candidates.select(side).distinct().toDF("key"), ["key"], "left_semi")
+        needed = needed.select("key", "digest", "lines").dropDuplicates(["digest"])
+        compared = compared.join(needed.toDF(side, f"{side}_digest", f"{side}_lines"), side)
     common = F.size(F.array_intersect("patch_lines", "commit_lines"))
     similarity = common / (F.size("patch_lines") + F.size("commit_lines") - common)
-    candidates = _candidates(patches, upstream, threshold - _SLACK)
-    for side, sets in (("patch", patches), ("commit", upstream)):
-        candidates = lookup(candidates, sets.toDF(side, f"{side}_lines"), [side], "inner")
     return (
-        candidates.select("patch", "commit", similarity.alias("similarity"))
+        compared.select("patch_digest", "commit_digest", similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
-        .join(patch_sets.select(F.col("digest").alias("patch"), *_PATCH), "patch")
-        .join(commit_sets.select(F.col("digest").alias("commit"), "full_sha"), "commit")
+        .join(patch_sets.withColumnRenamed("digest", "patch_digest"), "patch_digest")
+        .join(commit_sets.withColumnRenamed("digest", "commit_digest"), "commit_digest")
         .select(*_PATCH, "full_sha", "similarity")
     )
 
@@ -54,8 +52,12 @@ def _is_change(line: Column) -> Column:
 
 
 def _as_set(rows: DataFrame) -> DataFrame:
+    """``digest`` identifies a set. ``key`` and ``tokens`` are 64-bit stand-ins for it and its
+    lines; if two collide, that can only add a candidate, which the exact check then rejects."""
     digest = F.unhex(F.sha2(F.array_join(F.sort_array("lines"), "\n"), 256))
-    return rows.withColumns({"digest": digest, "size": F.size("lines")})
+    tokens = F.sort_array(F.transform("lines", lambda line: F.xxhash64(line)))
+    described = rows.withColumns({"digest": digest, "size": F.size("lines"), "tokens": tokens})
+    return described.withColumn("key", F.xxhash64("tokens"))
 
 
 def _commit_sets(commits: DataFrame) -> DataFrame:
@@ -77,47 +79,45 @@ def _patch_sets(changed: DataFrame, largest_match: float) -> DataFrame:
     return _as_set(possible.groupBy(*_PATCH).agg(F.collect_list("line").alias("lines")))
 
 
-def _once_each(sets: DataFrame) -> DataFrame:
-    return sets.select("digest", "lines").dropDuplicates(["digest"])
-
-
-def _candidates(patches: DataFrame, upstream: DataFrame, threshold: float) -> DataFrame:
-    """``(patch, commit)`` digests that may be similar; no similar pair is missing.
+def _candidates(patch_sets: DataFrame, commit_sets: DataFrame, threshold: float) -> DataFrame:
+    """``(patch, commit)`` keys of sets that may be similar; no similar pair is missing.
 
     Take the rarest line that two sets share. They can share at most the ``reach`` of that line:
     itself and the commoner lines of its set. That bounds the size of any partner found through it.
     """
     is_patch, size, reach = F.col("is_patch"), F.col("size"), F.col("reach")
     members = (
-        patches.withColumn("is_patch", F.lit(True))
-        .unionByName(upstream.withColumn("is_patch", F.lit(False)))
-        .select("is_patch", "digest", F.size("lines").alias("size"), F.explode("lines").alias("line"))
+        patch_sets.select(F.lit(True).alias("is_patch"), "key", "tokens")
+        .union(commit_sets.select(F.lit(False), "key", "tokens"))
+        .distinct()
+        .withColumn("size", F.size("tokens"))
+        .select("is_patch", "key", "size", F.explode("tokens").alias("token"))
     )
     on_both_sides = (
-        members.groupBy("line")
+        members.groupBy("token")
         .agg((F.count_if(is_patch).cast("double") * F.count_if(~is_patch)).alias("pairings"))
         .where(F.col("pairings") > 0)
     )
-    commonest_first = Window.partitionBy("is_patch", "digest").orderBy(F.desc("pairings"), "line")
+    commonest_first = Window.partitionBy("key", "is_patch").orderBy(F.desc("pairings"), "token")
     smallest_partner = F.ceil(size * threshold)
     largest_partner = F.floor(reach * (1 + 1 / threshold) - size)
     partner_classes = F.sequence(_size_class(smallest_partner), _size_class(largest_partner))
     signatures = stage(
-        lookup(members, on_both_sides, ["line"], "inner")
+        lookup(members, on_both_sides, ["token"], "inner")
         .withColumn("reach", F.row_number().over(commonest_first))
         .where(smallest_partner <= largest_partner)
         .select(
             "is_patch",
-            "digest",
-            "line",
+            "key",
+            "token",
             _size_class(size).alias("own_class"),
             F.explode(partner_classes).alias("partner_class"),
         )
     )
-    key = ["line", "patch_class", "commit_class"]
-    left = signatures.where(is_patch).select("digest", "line", "own_class", "partner_class")
-    right = signatures.where(~is_patch).select("digest", "line", "partner_class", "own_class")
-    paired = left.toDF("patch", *key).join(right.toDF("commit", *key), key)
+    shared = ["token", "patch_class", "commit_class"]
+    left = signatures.where(is_patch).select("key", "token", "own_class", "partner_class")
+    right = signatures.where(~is_patch).select("key", "token", "partner_class", "own_class")
+    paired = left.toDF("patch", *shared).join(right.toDF("commit", *shared), shared)
     return paired.select("patch", "commit").distinct()
 
 

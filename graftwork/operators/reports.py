@@ -19,16 +19,18 @@ from graftwork.functions import patterns
 from graftwork.functions.hashes import short_hash
 from graftwork.functions.ordering import with_previous
 from graftwork.functions.staging import stage
-from graftwork.functions.text import capture, labelled_lines, line_numbers, spans
+from graftwork.functions.text import capture, labelled_lines, line_numbers, spans, split_lines
 from graftwork.operators.documents import REPORT, of_kind
 
 # A sketch of 2**14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def report_subsystems(docs: DataFrame) -> DataFrame:
+def report_headers(docs: DataFrame) -> DataFrame:
     """Each report's subsystem and the line that ends its header; either may be null."""
-    return _with_header(docs).select("doc_seq", "subsys", "separator_line")
+    # As the output of a generator, the header is not parsed a second time by a later filter.
+    header = F.inline(F.array(F.struct("subsys", "separator_line")))
+    return _with_header(docs).select("doc_seq", "name", "readable", header)
 
 
 def report_blocks(docs: DataFrame) -> DataFrame:
@@ -62,10 +64,14 @@ def report_candidates(entries: DataFrame) -> DataFrame:
 
 
 def rejected_reports(entries: DataFrame) -> DataFrame:
-    """The reports that cannot be loaded, because they have no text or name no subsystem."""
+    """From entries or headers: the reports that have no text or name no subsystem."""
     reason = F.when(F.col("readable"), "no_subsystem").otherwise("unreadable")
     return entries.where(F.col("subsys").isNull()).select(
-        "doc_seq", "name", F.lit(REPORT).alias("kind"), "line_no", reason.alias("reason")
+        "doc_seq",
+        "name",
+        F.lit(REPORT).alias("kind"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        reason.alias("reason"),
     )
 
 
@@ -135,7 +141,7 @@ def _with_header(docs: DataFrame) -> DataFrame:
             "name",
             "issued",
             F.col("text").isNotNull().alias("readable"),
-            F.split("text", patterns.ANY_LINE_BREAK).alias("lines"),
+            split_lines(F.col("text")).alias("lines"),
         )
         .withColumn("separator_line", F.nullifzero(F.array_position(rules, True)) - 1)
         .withColumn("subsys", F.regexp_extract(last_subject, patterns.REPORT_SUBJECT, 1))

@@ -9,7 +9,7 @@ from graftwork.functions.joins import lookup
 from graftwork.functions.ordering import number_rows
 from graftwork.functions.staging import side_by_side, stage
 from graftwork.operators import releases, stable
-from graftwork.operators.configs import config_labels
+from graftwork.operators.configs import BuildConfig, config_labels
 from graftwork.operators.fix_ledger import BACKLOG
 from graftwork.operators.history import resolution_status, resolve_fixes
 
@@ -32,7 +32,7 @@ def review_dossier(
     commits: DataFrame,
     tags: DataFrame,
     tree: DataFrame,
-    configs: DataFrame,
+    config: BuildConfig,
 ) -> DataFrame:
     """One row per pending fix, with one of three verdicts.
 
@@ -42,11 +42,12 @@ def review_dossier(
     """
     located = stage(resolve_fixes(pending, commits, "files"))
     resolved = located.where(F.col("full_sha").isNotNull())
-    first_tags, trailers, stable_notes = side_by_side(
+    first_tags, trailers, stable_notes, labels = side_by_side(
         pending.sparkSession,
         lambda: stage(releases.first_tags(commits, tags)),
-        lambda: releases.resolved_trailers(commits),
+        lambda: stage(releases.resolved_trailers(commits)),
         lambda: _stable_notes(resolved, fixes, tree),
+        lambda: stage(config_labels(resolved, config)),
     )
     verdict = (
         F.when(F.col("full_sha").isNull(), "unresolved")
@@ -63,7 +64,7 @@ def review_dossier(
     return (
         located.drop("files")
         .join(stable_notes, "id", "left")
-        .join(config_labels(resolved, configs), "id", "left")
+        .join(labels, "id", "left")
         .transform(releases.with_release, first_tags)
         .join(_trailer_lists(trailers, first_tags), "full_sha", "left")
         .join(commits.select("full_sha", "subject", "body", "diff"), "full_sha", "left")

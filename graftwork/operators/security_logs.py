@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftwork.functions import patterns
-from graftwork.functions.joins import lookup
 from graftwork.functions.ordering import with_previous
-from graftwork.functions.staging import stage
+from graftwork.functions.staging import side_by_side, stage
 from graftwork.functions.text import capture, labelled_lines, line_numbers, spans
 from graftwork.operators.documents import ARRIVAL, SECURITY_LOG, of_kind
+from graftwork.operators.trees import branch_versions
 
 
 def parse_logs(docs: DataFrame, ref_before: str | None = None) -> DataFrame:
@@ -61,6 +61,15 @@ def cve_actions(entries: DataFrame) -> DataFrame:
     return entries.where("is_action").select(*ARRIVAL, "ref", "branch", "sha", "potential")
 
 
+def screen_logs(docs: DataFrame, tree: DataFrame) -> DataFrame:
+    """Parse logs and screen their entries against the versions that the source trees state."""
+    # Once staged, the versions are known to be few, and the entries are not shuffled to meet them.
+    entries, versions = side_by_side(
+        docs.sparkSession, lambda: parse_logs(docs), lambda: stage(branch_versions(tree))
+    )
+    return screen_entries(entries, versions)
+
+
 def screen_entries(entries: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the branch's ``kver`` and the ``reason``, if any, why an entry cannot be loaded."""
     reason = (
@@ -68,7 +77,7 @@ def screen_entries(entries: DataFrame, versions: DataFrame) -> DataFrame:
         .when(F.col("is_action") & F.col("kver").isNull(), "no_version")
         .when(F.col("ref").isNull(), "no_reference")
     )
-    return lookup(entries, versions, ["branch"]).withColumn("reason", reason)
+    return entries.join(versions, "branch", "left").withColumn("reason", reason)
 
 
 def usable_actions(screened: DataFrame) -> DataFrame:

@@ -10,14 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftwork.functions import patterns
-from graftwork.functions.hashes import (
-    FULL_LENGTH,
-    SHORT_LENGTH,
-    explode_prefixes,
-    hex_windows,
-    lengths_in_use,
-    mentioned_hashes,
-)
+from graftwork.functions.hashes import FULL_LENGTH, HashSearch, hex_stretches
 from graftwork.functions.joins import flag_matches, lookup
 from graftwork.functions.staging import stage
 from graftwork.functions.text import capture
@@ -73,10 +66,10 @@ def dependency_status(
     """Add whether the branch has ``tracked`` each ``dep`` in the ledger, done or not, and whether
     it is mentioned ``in_tree``: anywhere in the main patch ``folder`` or in the blacklist."""
     prerequisites = stage(prerequisites.select("id", "branch", "full_sha", "dep"))
-    lengths = lengths_in_use(prerequisites, "dep")
-    tracked = fixes.select("branch", explode_prefixes("sha", lengths, SHORT_LENGTH).alias("dep"))
-    searched = repo_lines(tree).where(F.col("path").startswith(folder) | (F.col("path") == BLACKLIST))
-    mentioned = mentioned_hashes(searched, prerequisites.select("branch", "dep"), "dep", lengths)
+    search = HashSearch(prerequisites, "dep", scope=["branch"])
+    tracked = search.in_prefixes(fixes, "sha").select("branch", "dep")
+    path = F.col("path")
+    mentioned = search.in_lines(repo_lines(tree).where(path.startswith(folder) | (path == BLACKLIST)))
     return flag_matches(flag_matches(prerequisites, tracked, "tracked"), mentioned, "in_tree")
 
 
@@ -129,8 +122,8 @@ def _quotes(tree: DataFrame) -> DataFrame:
     parts = F.split(capture("path", patterns.STABLE_RELEASE_PATH), r"\.")
     released = F.transform(parts, lambda _, at: F.array_join(F.slice(parts, 1, at + 1), "."))
     versions = F.coalesce(released, F.array(capture("path", patterns.STABLE_QUEUE_PATH)))
-    lines = repo_lines(tree, STABLE).where(F.octet_length("line") >= FULL_LENGTH)
-    quoted = hex_windows(lines.select("path", "line"), [FULL_LENGTH], "full_sha")
+    lines = repo_lines(tree, STABLE).select("path", "line")
+    quoted = hex_stretches(lines, "full_sha", FULL_LENGTH, FULL_LENGTH)
     return quoted.withColumn("version", F.explode(versions)).where(F.col("version").isNotNull())
 
 

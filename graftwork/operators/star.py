@@ -7,13 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftwork.functions.joins import flag_matches, union_all
+from graftwork.functions.text import any_of
 from graftwork.operators.cve_ledger import with_short_hashes
 from graftwork.operators.merging import CVE, FIX, LedgerKind
 from graftwork.sources.schemas import columns_of
@@ -142,9 +141,9 @@ def _fact_violations(layout: StarLayout, star: Star) -> DataFrame:
         dangling.append(F.col(key).isNotNull() & ~F.col(f"{key}_found"))
     required = [name for name in facts.columns if name != f"{layout.optional}_id"]
     row_rules = {
-        "null_required": reduce(or_, (F.col(name).isNull() for name in required)),
+        "null_required": any_of(map(F.isnull, required)),
         "bad_flag": ~F.col(layout.flag).isin(0, 1),
-        "dangling": reduce(or_, dangling),
+        "dangling": any_of(dangling),
     }
     return union_all(
         [
@@ -157,7 +156,7 @@ def _fact_violations(layout: StarLayout, star: Star) -> DataFrame:
 
 def _name_violations(names: DataFrame) -> DataFrame:
     identity = [name for name in ("name", "upstream") if name in names.columns]
-    row_rules = {"null_required": reduce(or_, (F.col(name).isNull() for name in names.columns))}
+    row_rules = {"null_required": any_of(map(F.isnull, names.columns))}
     if "upstream" in names.columns:
         row_rules["bad_flag"] = ~F.col("upstream").isin(0, 1)
     return union_all(

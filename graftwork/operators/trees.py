@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftwork.functions import patterns
-from graftwork.functions.text import matches_glob
+from graftwork.functions.text import any_of, matches_glob
 from graftwork.functions.versions import parse_version
 
 SOURCE = "source"
@@ -42,7 +40,7 @@ def search_tree(
     files_only: bool = False,
 ) -> DataFrame:
     """The lines that match a regular expression, in the paths that match any of the globs."""
-    in_scope = reduce(or_, (matches_glob(F.col("path"), glob) for glob in globs), F.lit(False))
+    in_scope = any_of(matches_glob(F.col("path"), glob) for glob in globs)
     if branches is not None:
         in_scope &= F.col("branch").isin(list(branches))
     # With (?d), a carriage return is an ordinary character to "." and "$", as it is to grep.

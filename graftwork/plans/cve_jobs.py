@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from graftwork.functions.staging import side_by_side, stage
 from graftwork.operators import cve_ledger, names, security_logs
 from graftwork.operators.merging import CVE, skipped_duplicates
-from graftwork.operators.trees import branch_versions
 from graftwork.plans.quarantine import quarantine
 from graftwork.sources.snapshots import Append, Change, Edit, Replace, Snapshot
 
@@ -27,7 +26,7 @@ def load_logs(
     ``skipped_items`` lists the duplicates of this load. With ``strict``, unusable input fails the
     job instead.
     """
-    return load_entries(ledger, stage(_screened(docs, tree)), now, strict)
+    return load_entries(ledger, stage(security_logs.screen_logs(docs, tree)), now, strict)
 
 
 def load_entries(
@@ -41,7 +40,8 @@ def register_names(
     ledger: Snapshot, tree: DataFrame, docs: DataFrame, resolutions: DataFrame
 ) -> tuple[Snapshot, DataFrame]:
     """Register the new names of logs, then of resolutions, and nothing else; also returns them."""
-    seen = names.names_in_logs(_screened(docs, tree)), names.names_in_resolutions(resolutions)
+    screened = security_logs.screen_logs(docs, tree)
+    seen = names.names_in_logs(screened), names.names_in_resolutions(resolutions)
     added = names.new_names(ledger.read_or_empty("known_keys"), *seen)
     return ledger.publish(known_keys=Append(added)), added
 
@@ -73,7 +73,7 @@ def refresh(
     strict: bool = False,
 ) -> Snapshot:
     """Load logs and then record resolutions, which may close new items too, as one snapshot."""
-    screened = stage(_screened(docs, tree))
+    screened = stage(security_logs.screen_logs(docs, tree))
     changes = _loading(ledger, screened, now, strict, names.names_in_resolutions(resolutions))
     stored = ledger.read_or_empty("cve_fixes")
     loaded = stored.unionByName(changes["cve_fixes"].rows.select(*stored.columns))
@@ -81,10 +81,6 @@ def refresh(
     return ledger.publish(**changes)
 
 
-def _screened(docs: DataFrame, tree: DataFrame) -> DataFrame:
-    return security_logs.screen_entries(security_logs.parse_logs(docs), branch_versions(tree))
-
-
 def _loading(
     ledger: Snapshot, screened: DataFrame, now: datetime | None, strict: bool, *seen_later: DataFrame
 ) -> dict[str, Change]:

@@ -36,7 +36,7 @@ def dossier(store: Snapshot, subsys: str | None = None, branch: str | None = Non
         store.read("commits"),
         store.read("release_tags"),
         store.read("tree_lines"),
-        config_map(store),
+        build_config(store),
     )
 
 
@@ -46,9 +46,9 @@ def resolved_pending(store: Snapshot, *details: str) -> DataFrame:
     return history.resolved_fixes(pending, store.read("commits"), *details)
 
 
-def config_map(store: Snapshot) -> DataFrame:
-    """The stored build configuration as one lookup table."""
-    return configs.config_map(store.read("conf_file_map"), store.read("conf_branch_map"))
+def build_config(store: Snapshot) -> configs.BuildConfig:
+    """The stored build configuration."""
+    return configs.BuildConfig(store.read("conf_file_map"), store.read("conf_branch_map"))
 
 
 def cve_worklist(store: Snapshot) -> DataFrame:

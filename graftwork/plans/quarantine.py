@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from graftwork.operators import reports, security_logs
-from graftwork.operators.trees import branch_versions
 from graftwork.sources.schemas import columns_of
 from graftwork.sources.snapshots import Append, Snapshot
 
@@ -29,8 +28,7 @@ def screen_documents(
     ledger: Snapshot, docs: DataFrame, tree: DataFrame, strict: bool = False
 ) -> Snapshot:
     """Quarantine what the report and log loaders would reject, without loading anything."""
-    screened = security_logs.screen_entries(security_logs.parse_logs(docs), branch_versions(tree))
-    rejects = reports.rejected_reports(reports.parse_reports(docs)).unionByName(
-        security_logs.rejected_entries(screened)
-    )
+    in_reports = reports.rejected_reports(reports.report_headers(docs))
+    in_logs = security_logs.rejected_entries(security_logs.screen_logs(docs, tree))
+    rejects = in_reports.unionByName(in_logs)
     return ledger.publish(rejects=quarantine(ledger, rejects, strict))

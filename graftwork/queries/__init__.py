@@ -4,8 +4,3 @@ The folder may hold plain ``<table>.parquet`` tables, published snapshots, or bo
 read. A query that stands for a job, such as a load or a prune, is a rehearsal of it: it runs the
 real job on a fork in the shared scratch folder and returns what the job published there.
 """
-
-from datetime import datetime
-
-# Rehearsals take this as the present, so that they give the same result on every run.
-AS_OF = datetime(2026, 1, 1)

@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from graftwork.operators import configs
-from graftwork.plans.listings import config_map, resolved_pending
+from graftwork.plans.listings import build_config, resolved_pending
 from graftwork.sources.snapshots import Snapshot
 
 
 def flatten_config_map(spark: SparkSession, folder: str) -> DataFrame:
     """The build configuration as one table from branch and file to option values."""
-    return config_map(Snapshot.latest(spark, folder))
+    return configs.config_map(build_config(Snapshot.latest(spark, folder)))
 
 
 def config_impact(spark: SparkSession, folder: str) -> DataFrame:
     """For each pending fix, the options that compile its files on its branch, with their values."""
     store = Snapshot.latest(spark, folder)
-    return configs.config_impact(resolved_pending(store, "files"), config_map(store))
+    return configs.config_impact(resolved_pending(store, "files"), build_config(store))
 
 
 def build_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Per branch, architecture and flavor: the pending fixes that touch code built there."""
     store = Snapshot.latest(spark, folder)
-    return configs.build_exposure(resolved_pending(store, "files"), config_map(store))
+    return configs.build_exposure(resolved_pending(store, "files"), build_config(store))

@@ -6,15 +6,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graftwork.operators import audit, fix_ledger, pruning, reports
+from graftwork.functions.staging import stage
+from graftwork.operators import audit, fix_ledger, names, pruning, reports
 from graftwork.plans import fix_jobs, listings
-from graftwork.queries import AS_OF
+from graftwork.queries.rehearsal import AS_OF, rehearsal
 from graftwork.sources.snapshots import Snapshot, read_table, read_tables
 
 
 def load_fix_reports(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """The fix ledger after loading all landed reports."""
-    store = Snapshot.latest(spark, folder).fork()
+    store = rehearsal(spark, folder)
     return fix_jobs.load_reports(store, store.read("landed_docs"), now).read("fixes")
 
 
@@ -25,7 +26,7 @@ def overview_after_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_fix_names(spark: SparkSession, folder: str) -> DataFrame:
     """The names that the landed reports add to the name table, with their new ids."""
-    store = Snapshot.latest(spark, folder).fork()
+    store = rehearsal(spark, folder)
     _, added = fix_jobs.register_names(store, store.read("landed_docs"))
     return added
 
@@ -65,7 +66,7 @@ def sorted_fix_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def mark_fixes_done(spark: SparkSession, folder: str) -> DataFrame:
     """The fix ledger after applying the maintainers' answers."""
-    store = Snapshot.latest(spark, folder).fork()
+    store = rehearsal(spark, folder)
     return fix_jobs.apply_answers(store, store.read("review_answers")).read("fixes")
 
 
@@ -86,13 +87,16 @@ def drop_orphan_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prune_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """How many fixes, hashes, reasons and branches a prune removes."""
-    return _pruned(spark, folder).read("prune_summary")
+    """How many fixes, hashes, reasons and branches a prune would remove."""
+    fixes, tree, known = read_tables(spark, folder, "fixes", "tree_lines", "known_keys")
+    judged = stage(pruning.with_evidence(fixes.drop("created", "updated"), tree))
+    orphans = names.flag_orphans(known, pruning.remaining_fixes(judged)).where("is_orphan")
+    return pruning.prune_summary(pruning.dropped_fixes(judged), orphans)
 
 
 def refresh_fix_backlog(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """How each backlog changes in one whole cycle of answers, reports and pruning."""
-    store = Snapshot.latest(spark, folder).fork()
+    store = rehearsal(spark, folder)
     answers, docs, tree = map(store.read, ("review_answers", "landed_docs", "tree_lines"))
     return fix_jobs.refresh(store, answers, docs, tree, now).read("backlog_changes")
 
@@ -110,5 +114,5 @@ def done_without_evidence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pruned(spark: SparkSession, folder: str) -> Snapshot:
-    store = Snapshot.latest(spark, folder).fork()
+    store = rehearsal(spark, folder)
     return fix_jobs.prune(store, store.read("tree_lines"))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graftwork.functions.joins import union_all
 from graftwork.functions.staging import side_by_side, stage
-from graftwork.operators import documents, merging, reports, security_logs, trees
+from graftwork.operators import documents, merging, reports, security_logs
 from graftwork.operators.merging import CVE, FIX, LedgerKind
 from graftwork.plans import quarantine, upkeep
+from graftwork.queries.rehearsal import rehearsal
 from graftwork.sources.snapshots import Snapshot, read_table
 
 
@@ -19,7 +20,8 @@ def document_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_subsystems(spark: SparkSession, folder: str) -> DataFrame:
     """The subsystem that each report names, and where its header ends."""
-    return reports.report_subsystems(read_table(spark, folder, "landed_docs"))
+    headers = reports.report_headers(read_table(spark, folder, "landed_docs"))
+    return headers.select("doc_seq", "subsys", "separator_line")
 
 
 def report_blocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +61,7 @@ def cve_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """The quarantine: reports, logs and log lines that the loaders cannot use, and why."""
-    store = Snapshot.latest(spark, folder).fork()
+    store = rehearsal(spark, folder)
     docs, tree = store.read("landed_docs"), store.read("tree_lines")
     return quarantine.screen_documents(store, docs, tree, strict).read("rejects").drop("name")
 
@@ -67,7 +69,7 @@ def ingest_rejects(spark: SparkSession, folder: str, strict: bool = False) -> Da
 def skipped_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that the loaders skip as duplicates, and whether that loses a differing detail."""
     store = Snapshot.latest(spark, folder)
-    docs, versions = store.read("landed_docs"), trees.branch_versions(store.read("tree_lines"))
+    docs, tree = store.read("landed_docs"), store.read("tree_lines")
 
     def skipped(kind: LedgerKind, lines: DataFrame) -> DataFrame:
         lines, ledger = stage(lines), store.read(kind.table)
@@ -77,14 +79,13 @@ def skipped_duplicates(spark: SparkSession, folder: str) -> DataFrame:
         return skipped(FIX, reports.report_candidates(reports.parse_reports(docs)))
 
     def in_logs() -> DataFrame:
-        screened = security_logs.screen_entries(security_logs.parse_logs(docs), versions)
-        return skipped(CVE, security_logs.usable_actions(screened))
+        return skipped(CVE, security_logs.usable_actions(security_logs.screen_logs(docs, tree)))
 
     return union_all(side_by_side(spark, in_reports, in_logs))
 
 
 def import_commit_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The commits in exported history logs, after adding the new ones to the commit table."""
-    store = Snapshot.latest(spark, folder).fork()
+    store = rehearsal(spark, folder)
     _, imported = upkeep.import_commit_logs(store, store.read("landed_docs"))
     return imported

@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graftwork.operators import cve_ledger, pruning, security_logs
 from graftwork.plans import cve_jobs, listings
-from graftwork.queries import AS_OF
+from graftwork.queries.rehearsal import AS_OF, rehearsal
 from graftwork.sources.snapshots import Snapshot, read_tables
 
 
 def load_cve_logs(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """The security ledger, with branch versions, after loading all landed logs."""
-    store = Snapshot.latest(spark, folder).fork()
+    store = rehearsal(spark, folder)
     loaded = cve_jobs.load_logs(store, store.read("tree_lines"), store.read("landed_docs"), now)
     return listings.cve_items(loaded)
 
 
 def register_cve_names(spark: SparkSession, folder: str) -> DataFrame:
     """The names that the landed logs and the resolutions add to the name table, with their ids."""
-    store = Snapshot.latest(spark, folder).fork()
+    store = rehearsal(spark, folder)
     tree, docs, resolutions = map(store.read, ("tree_lines", "landed_docs", "cve_resolutions"))
     _, added = cve_jobs.register_names(store, tree, docs, resolutions)
     return added
@@ -29,13 +29,13 @@ def register_cve_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def record_cve_fixes(spark: SparkSession, folder: str) -> DataFrame:
     """The security ledger after recording which branch commit closed each item."""
-    store = Snapshot.latest(spark, folder).fork()
+    store = rehearsal(spark, folder)
     return cve_jobs.record_resolutions(store, store.read("cve_resolutions")).read("cve_fixes")
 
 
 def refresh_cve_backlog(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """The items still open after one whole cycle of loading logs and recording fixes."""
-    store = Snapshot.latest(spark, folder).fork()
+    store = rehearsal(spark, folder)
     tree, docs, resolutions = map(store.read, ("tree_lines", "landed_docs", "cve_resolutions"))
     return listings.cve_worklist(cve_jobs.refresh(store, tree, docs, resolutions, now))
 

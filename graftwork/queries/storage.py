@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from graftwork.functions.joins import union_all
 from graftwork.operators import audit
 from graftwork.plans import exchange, listings, upkeep
+from graftwork.queries.rehearsal import rehearsal
 from graftwork.sources.snapshots import Snapshot
 
 
 def ledger_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Both ledgers as read back from a newly written snapshot."""
-    written = upkeep.rewrite_ledgers(Snapshot.latest(spark, folder).fork())
+    written = upkeep.rewrite_ledgers(rehearsal(spark, folder))
     return listings.both_ledgers(Snapshot.latest(spark, written.location))
 
 
 def rows_left_after_retiring(spark: SparkSession, folder: str, retired: DataFrame) -> DataFrame:
     """The rows of both ledgers that stay when the ``(kind, name)`` pairs are retired."""
-    left = upkeep.retire_names(Snapshot.latest(spark, folder).fork(), retired)
+    left = upkeep.retire_names(rehearsal(spark, folder), retired)
     return listings.both_ledgers(left).select("ledger", "id", "sha", "branch")
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from graftwork.plans import listings
-from graftwork.queries import AS_OF
+from graftwork.queries.rehearsal import AS_OF, rehearsal
 from graftwork.sources.snapshots import Snapshot
 from graftwork.streaming import ledgers, monitors
 from graftwork.streaming.feeds import Feed
@@ -15,14 +15,14 @@ from graftwork.streaming.feeds import Feed
 
 def stream_fix_reports(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """The fix ledger after merging the landed reports as a stream."""
-    store, feed = _rehearsal(spark, folder, "landed_docs")
+    store, feed = _replay(spark, folder, "landed_docs")
     ledgers.stream_reports(spark, feed, store.location, now).awaitTermination()
     return store.refreshed().read("fixes")
 
 
 def stream_cve_logs(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """The security ledger, with branch versions, after merging the landed logs as a stream."""
-    store, feed = _rehearsal(spark, folder, "landed_docs")
+    store, feed = _replay(spark, folder, "landed_docs")
     tree = store.read("tree_lines")
     ledgers.stream_logs(spark, feed, store.location, tree, now).awaitTermination()
     return listings.cve_items(store.refreshed())
@@ -30,41 +30,41 @@ def stream_cve_logs(spark: SparkSession, folder: str, now: datetime = AS_OF) ->
 
 def stream_cve_resolutions(spark: SparkSession, folder: str) -> DataFrame:
     """The security ledger after applying the recorded fixes as a stream."""
-    store, feed = _rehearsal(spark, folder, "cve_resolutions")
+    store, feed = _replay(spark, folder, "cve_resolutions")
     ledgers.stream_resolutions(spark, feed, store.location).awaitTermination()
     return store.refreshed().read("cve_fixes")
 
 
 def stream_prune_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The fixes dropped, with their evidence, as the tree lines arrive as a stream."""
-    store, feed = _rehearsal(spark, folder, "tree_lines")
+    store, feed = _replay(spark, folder, "tree_lines")
     ledgers.stream_prunes(spark, feed, store.location).awaitTermination()
     return store.refreshed().read_or_empty("dropped_fixes").drop("done")
 
 
 def stream_todo_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Closed and waiting fixes per subsystem and branch, after the answers arrive as a stream."""
-    store, feed = _rehearsal(spark, folder, "review_answers")
+    store, feed = _replay(spark, folder, "review_answers")
     monitors.stream_todo_progress(spark, feed, store.location, store.read("fixes")).awaitTermination()
     return store.refreshed().read("todo_progress")
 
 
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and day, how many files landed, failed or came empty."""
-    store, feed = _rehearsal(spark, folder, "landed_docs")
+    store, feed = _replay(spark, folder, "landed_docs")
     monitors.stream_feed_health(spark, feed, store.location).awaitTermination()
     return store.refreshed().read_or_empty("feed_health")
 
 
 def stream_followup_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts raised as newly landed commits turn out to fix commits that branches carry."""
-    store, feed = _rehearsal(spark, folder, "landed_docs")
+    store, feed = _replay(spark, folder, "landed_docs")
     commits, tree = store.read("commits"), store.read("tree_lines")
     monitors.stream_followup_alerts(spark, feed, store.location, commits, tree).awaitTermination()
     return store.refreshed().read("followup_alerts")
 
 
-def _rehearsal(spark: SparkSession, folder: str, table: str) -> tuple[Snapshot, Feed]:
+def _replay(spark: SparkSession, folder: str, table: str) -> tuple[Snapshot, Feed]:
     """A published fork of the folder, and a feed whose landing place is one of its plain tables."""
-    store = Snapshot.latest(spark, folder).fork().publish()
+    store = rehearsal(spark, folder).publish()
     return store, Feed(f"{folder}/{table}.parquet", f"{store.location}/progress")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from graftwork.operators import backlog, planning
-from graftwork.queries import AS_OF
+from graftwork.queries.rehearsal import AS_OF
 from graftwork.sources.snapshots import read_table, read_tables
 
 

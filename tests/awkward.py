@@ -55,7 +55,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     def report_text():
         rule = pick(["=" * 10] * 4 + ["=" * 12 + "x", "=" * 9])
-        lines = [*several(subject, 3), rule, *several(report_line, 40)]
+        lines = [*several(subject, 5), rule, *several(report_line, 90)]
         return "".join(line + pick(BREAKS) for line in lines)[: pick([None, -1])]
 
     def log_line():
@@ -132,7 +132,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     tags = ["v5.3", "v5.14-rc1", "v6.4", "v6.123", "v1234.1", "V2.0", "😀", "\uffee", "pull"]
     places = [(".", "Makefile"), ("a", "b.c"), ("a/b", "c.c"), ("", "root.c"), ("a", ""), (".", "")]
     return {
-        "landed_docs": [document(doc_seq) for doc_seq in rng.sample(range(-40, 10**12), 70)],
+        "landed_docs": [document(doc_seq) for doc_seq in rng.sample(range(-40, 10**12), 120)],
         "fixes": fixes,
         "cve_fixes": items,
         "cve_branches": [("REL-1", 502), ("a b", 502), ("😀", 0), ("no-tree", 610)],

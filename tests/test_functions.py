@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from graftwork.functions.hashes import lengths_in_use, mentioned_hashes
+from graftwork.functions.hashes import BROADCAST_BYTES, HashSearch
 from graftwork.functions.joins import lookup
 from graftwork.functions.ordering import number_rows, with_previous
 from graftwork.functions.staging import shared_folder, stage
@@ -57,7 +57,9 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().simpleString()
 
 
-def test_hash_lookups_equal_prefix_and_substring_tests(spark, table):
+@pytest.mark.parametrize("limit", [BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_hash_lookups_equal_prefix_and_substring_tests(spark, table, monkeypatch, limit):
+    monkeypatch.setattr("graftwork.functions.hashes.BROADCAST_BYTES", limit)
     rng = random.Random(3)
 
     def digits(length, alphabet="ab"):
@@ -77,7 +79,7 @@ def test_hash_lookups_equal_prefix_and_substring_tests(spark, table):
 
     lines = [digits(30, "aaabbb Aé") for _ in range(20)] + [f"b{hashes[1]}ab"]
     text = frame(spark, "line string", zip(lines))
-    mentioned = mentioned_hashes(text, needles, "sha", lengths_in_use(needles, "sha"))
+    mentioned = HashSearch(needles, "sha").in_lines(text).intersect(needles)
     assert rows(mentioned) == sorted({(sha,) for sha in wanted for line in lines if sha in line})
 
 

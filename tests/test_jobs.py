@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from graftwork.operators.configs import config_map
 from graftwork.operators.star import CVE_LAYOUT, expand_cve_fixes, star_violations
 from graftwork.plans import cve_jobs, exchange, fix_jobs, listings, upkeep
 from graftwork.plans.quarantine import RejectedInputError
@@ -233,7 +234,8 @@ def test_build_configuration_is_imported_from_its_star(store):
         conf_arch_names=[(6, "x86")],
         conf_flavor_names=[(7, "default")],
     )
-    assert rows(listings.config_map(exchange.import_configs(star, store()))) == [
+    imported = exchange.import_configs(star, store())
+    assert rows(config_map(listings.build_config(imported))) == [
         ("REL-1", "net", "a.c", None, None, None, None),
         ("REL-1", "net", "a.c", "CONFIG_NET", "x86", "default", "y"),
         ("REL-2", "net", "a.c", "CONFIG_NET", None, None, None),
