@@ -59,7 +59,7 @@ class HashSearch:
     """
 
     def __init__(self, wanted: DataFrame, column: str, scope: Sequence[str] = ()):
-        self.column, self.scope, self.keys = column, list(scope), [*scope, column]
+        self.column, self.scope, self.keys = column, list(scope), [column, *scope]
         self.wanted = wanted.select(*self.keys)
         row_size = sum(map(F.octet_length, self.keys), F.lit(_ROW_OVERHEAD))
         sizes = dict(self.wanted.groupBy(F.length(column)).agg(F.sum(row_size)).collect())

@@ -10,7 +10,7 @@ from graftwork.functions.joins import flag_matches, lookup, union_all
 from graftwork.functions.staging import stage
 from graftwork.operators.history import resolution_status, resolve_commits
 from graftwork.operators.merging import CVE, FIX, LEDGER_KEY
-from graftwork.operators.names import names_in_ledger
+from graftwork.operators.names import NAME_KEY, names_in_ledger
 from graftwork.operators.trees import evidence_lines, repo_lines
 
 
@@ -35,7 +35,7 @@ def ledger_problems(
     names = union_all(_from_table(names_in_ledger(kind, rows), kind.table) for kind, rows in ledgers)
     both = union_all(_from_table(rows.select("id", *LEDGER_KEY), kind.table) for kind, rows in ledgers)
 
-    unregistered = names.join(known, ["kind", "name"], "left_anti")
+    unregistered = names.join(known, NAME_KEY, "left_anti")
     unresolved = resolve_commits(both, "sha", commits).where(F.col("matches") != 1)
     treeless = lookup(both, repo_lines(tree).select("branch").distinct(), ["branch"], "left_anti")
     return union_all(

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from graftwork.functions.joins import guard_broadcast, lookup
 from graftwork.operators.history import touched_files
 
-_FILE = ["branch", "dir", "file"]
-_OPTION = ["branch", "config"]
+_FILE = ["dir", "file", "branch"]
+_OPTION = ["config", "branch"]
 _TARGET = ["arch", "flavor"]
 _LISTING_ORDER = ["file_no", *_TARGET, "value", "config"]
 
@@ -26,7 +26,8 @@ class BuildConfig(NamedTuple):
 
 def config_map(config: BuildConfig) -> DataFrame:
     """One row per file, option and value on the same branch; an option without values stays."""
-    return _with_values(config.files, config).select(*_FILE, "config", *_TARGET, "value")
+    flat = _with_values(config.files, config)
+    return flat.select("branch", "dir", "file", "config", *_TARGET, "value")
 
 
 def expand_config_star(star: Mapping[str, DataFrame]) -> BuildConfig:

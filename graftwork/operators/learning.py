@@ -25,39 +25,39 @@ _CALIBRATION_STEPS = 32
 _SCORE_STEPS = 10_000
 
 
-def commit_features(commits: DataFrame, texts: Sequence[str], *keep: str) -> DataFrame:
-    """One ``feature`` row per distinct word of each text column and per changed directory."""
+def commit_features(commits: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """``(full_sha, features)``: the words of each text column, and the changed directories."""
 
     def folders(path: Column) -> Column:
-        depths = F.sequence(F.lit(1), F.greatest(F.regexp_count(path, F.lit("/")), F.lit(1)))
-        return F.transform(depths, lambda depth: F.call_function("substring_index", path, F.lit("/"), depth))
-
-    words = [F.regexp_extract_all(F.lower(text), F.lit("[a-z]{3,}"), 0) for text in texts]
-    fields = F.array(F.flatten(F.transform("files", folders)), *words)
-    return (
-        commits.select(*keep, F.posexplode(fields).alias("field", "tokens"))
-        .select(*keep, "field", F.explode(F.array_distinct("tokens")).alias("token"))
-        .select(*keep, feature_of("field", "token"))
-    )
+        parts = F.split(path, "/")
+        depths = F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1)))
+        return F.transform(depths, lambda depth: feature_of("files", F.slice(parts, 1, depth)))
+
+    def words(text: str) -> Column:
+        found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit("[a-z]{3,}"), 0)
+        return F.transform(found, lambda word: feature_of(text, word))
+
+    features = F.concat(F.flatten(F.transform("files", folders)), *map(words, texts))
+    return commits.select("full_sha", F.array_distinct(features).alias("features"))
 
 
-def feature_of(*values: Column | str) -> Column:
-    """The bucket of a combination of values."""
-    return F.pmod(F.xxhash64(*values), F.lit(FEATURE_BUCKETS)).alias("feature")
+def feature_of(field: str, value: Column) -> Column:
+    """The bucket of a value found in a field."""
+    return F.pmod(F.hash(F.lit(field), value), F.lit(FEATURE_BUCKETS))
 
 
 def feature_weights(examples: DataFrame, base_rate: float) -> DataFrame:
-    """Naive Bayes from ``(feature, positives, total)`` rows: each feature's shift in log odds."""
+    """Naive Bayes from ``(features, positives, total)`` rows: each feature's shift in log odds."""
     positives, total = F.sum("positives"), F.sum("total")
     in_favour = (positives + _PRIOR_EXAMPLES * base_rate) / base_rate
     against = (total - positives + _PRIOR_EXAMPLES * (1 - base_rate)) / (1 - base_rate)
     weight = (F.log(in_favour / against) * _FIXED_POINT).cast("bigint")
-    return examples.groupBy("feature").agg(weight.alias("weight"))
+    return _each_feature(examples).groupBy("feature").agg(weight.alias("weight"))
 
 
-def weigh(features: DataFrame, weights: DataFrame, key: str, name: str = "evidence") -> DataFrame:
-    """Sum the weights of each key's features."""
-    weighed = features.join(F.broadcast(weights), "feature")
+def weigh(cases: DataFrame, weights: DataFrame, key: str, name: str = "evidence") -> DataFrame:
+    """Sum the weights of each key's ``features``."""
+    weighed = _each_feature(cases).join(F.broadcast(weights), "feature")
     return weighed.groupBy(key).agg((F.sum("weight") / _FIXED_POINT).alias(name))
 
 
@@ -88,18 +88,19 @@ def calibrated_score(train: DataFrame) -> Column:
 
 
 def decision_list(examples: DataFrame) -> DataFrame:
-    """From ``(feature, label)`` rows: each feature's commonest label, and how often that is wrong."""
-    counted = examples.groupBy("feature", "label").count().groupBy("feature")
+    """From ``(features, label)`` rows: each feature's commonest label, and how often that is wrong."""
+    counted = _each_feature(examples).groupBy("feature", "label").count().groupBy("feature")
     return counted.agg(
         (1 - F.max("count") / (F.sum("count") + _PRIOR_FAILURES)).alias("risk"),
         F.min(F.struct(-F.col("count"), "label"))["label"].alias("predicted"),
     )
 
 
-def apply_decision_list(features: DataFrame, rules: DataFrame, key: str) -> DataFrame:
+def apply_decision_list(cases: DataFrame, rules: DataFrame, key: str) -> DataFrame:
     """Give each key the label of its most reliable feature."""
     surest = F.min(F.struct("risk", "predicted"))["predicted"]
-    return features.join(F.broadcast(rules), "feature").groupBy(key).agg(surest.alias("predicted"))
+    matched = _each_feature(cases).join(F.broadcast(rules), "feature")
+    return matched.groupBy(key).agg(surest.alias("predicted"))
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
@@ -116,5 +117,9 @@ def accuracy(predictions: DataFrame) -> float | None:
     return predictions.agg(F.avg(correct.cast("double"))).first()[0]
 
 
+def _each_feature(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("feature", F.explode("features"))
+
+
 def _columns(histogram: DataFrame) -> np.ndarray:
     return np.array(sorted(histogram.collect()), dtype=float).reshape(-1, 3).T

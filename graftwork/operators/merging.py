@@ -11,6 +11,7 @@ from graftwork.functions.joins import union_all
 from graftwork.functions.ordering import next_id, number_rows
 from graftwork.operators.documents import ARRIVAL
 
+# The hash comes first, because sorts are fastest when their first column tells most rows apart.
 LEDGER_KEY = ["sha", "branch"]
 
 

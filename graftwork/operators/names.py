@@ -10,6 +10,8 @@ from graftwork.functions.ordering import next_id, number_rows
 from graftwork.operators.documents import ARRIVAL
 from graftwork.operators.merging import FIX, LedgerKind
 
+NAME_KEY = ["name", "kind"]
+
 # Pruning forgets names of these kinds once no fix uses them. Subsystems stay.
 PRUNABLE_KINDS = ("sha", "via", "branch")
 
@@ -56,9 +58,9 @@ def new_names(known: DataFrame, *sightings: DataFrame) -> DataFrame:
     order = ["source", "seq", "line_no", "slot"]
     unknown = (
         union_all(seen.withColumn("source", F.lit(at)) for at, seen in enumerate(sightings))
-        .groupBy("kind", "name")
+        .groupBy(*NAME_KEY)
         .agg(F.min(F.struct(*order)).alias("first"))
-        .join(known, ["kind", "name"], "left_anti")
+        .join(known, NAME_KEY, "left_anti")
         .select("kind", "name", "first.*")
     )
     numbered = number_rows(unknown, order, "key_id", next_id(known, "key_id"))
@@ -67,9 +69,9 @@ def new_names(known: DataFrame, *sightings: DataFrame) -> DataFrame:
 
 def flag_orphans(known: DataFrame, fixes: DataFrame) -> DataFrame:
     """Add ``is_orphan``: whether the name is of a prunable kind and no fix uses it."""
-    used = names_in_ledger(FIX, fixes).select("kind", "name", F.lit(True).alias("used")).distinct()
+    used = names_in_ledger(FIX, fixes).select(*NAME_KEY, F.lit(True).alias("used")).distinct()
     is_orphan = F.col("kind").isin(*PRUNABLE_KINDS) & F.col("used").isNull()
-    return known.join(used, ["kind", "name"], "left").select(
+    return known.join(used, NAME_KEY, "left").select(
         "key_id", "kind", "name", is_orphan.alias("is_orphan")
     )
 

@@ -92,7 +92,7 @@ def settled_commits(tree: DataFrame) -> DataFrame:
     blacklisted = F.bool_or("blacklisted")
     return (
         evidence_lines(tree)
-        .groupBy("branch", "sha")
+        .groupBy("sha", "branch")
         .agg(
             F.bool_or(~F.col("blacklisted")).alias("carried"),
             blacklisted.alias("blacklisted"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftwork.functions.joins import flag_matches, lookup, union_all
-from graftwork.functions.staging import stage
+from graftwork.functions.staging import stage, stage_together
 from graftwork.operators import learning
 from graftwork.operators.fix_ledger import pending_fixes
 from graftwork.operators.history import resolve_commits, resolved_fixes
@@ -38,12 +38,13 @@ def predict_subsystem(commits: DataFrame, fixes: DataFrame) -> Predictions:
     """Predict every commit's subsystem from its message and paths, as the ledger has filed others."""
     votes = resolved_fixes(fixes.groupBy("sha", "subsys").count(), commits)
     labels = votes.groupBy("full_sha").agg(_commonest("subsys").alias("label"))
-    labels = stage(labels.withColumn("split", _split("full_sha")))
+    labels, features = stage_together(
+        labels.withColumn("split", _split("full_sha")), learning.commit_features(commits, _MESSAGE)
+    )
     train = _part(labels, "train")
 
-    examples = learning.commit_features(commits.join(train, "full_sha"), _MESSAGE, "label")
-    features = learning.commit_features(commits, _MESSAGE, "full_sha")
-    guesses = learning.apply_decision_list(features, learning.decision_list(examples), "full_sha")
+    rules = learning.decision_list(features.join(train, "full_sha"))
+    guesses = learning.apply_decision_list(features, rules, "full_sha")
     default = train.groupBy("label").count().agg(_commonest("label")).first()[0]
     rows = stage(
         commits.select("full_sha")
@@ -63,9 +64,12 @@ def predict_security_fix(commits: DataFrame, items: DataFrame) -> Predictions:
     """Score every commit by how much it resembles those that have a security item."""
     named = resolve_commits(items.select("sha"), "sha", commits).select("full_sha")
     labels = flag_matches(commits.select("full_sha"), named, "label")
-    labels = stage(labels.withColumn("split", _split("full_sha")))
+    labels, features = stage_together(
+        labels.withColumn("split", _split("full_sha")),
+        learning.commit_features(commits, _MESSAGE_AND_DIFF),
+    )
     train = _part(labels, "train")
-    evidence = _commit_evidence(commits, train, learning.smoothed_rate(train))
+    evidence = _commit_evidence(features, train, learning.smoothed_rate(train))
     return _scored(labels.join(evidence, "full_sha", "left").fillna(0, ["evidence"]), "full_sha")
 
 
@@ -74,13 +78,17 @@ def predict_refusal(tree: DataFrame, commits: DataFrame, fixes: DataFrame) -> Pr
     decided = evidence_lines(tree).select(*LEDGER_KEY, "blacklisted")
     cases = union_all([decided, pending_fixes(fixes).select(*LEDGER_KEY)])
     cases = cases.groupBy(*LEDGER_KEY).agg(F.bool_or("blacklisted").alias("label"))
-    labels = stage(resolved_fixes(cases, commits).withColumn("split", _split("sha")))
+    labels, features = stage_together(
+        resolved_fixes(cases, commits).withColumn("split", _split("sha")),
+        learning.commit_features(commits, _MESSAGE_AND_DIFF),
+    )
     train = _part(labels, "train")
     rate = learning.smoothed_rate(train)
 
-    branches = _tally(train, "branch").select("*", learning.feature_of("branch"))
+    name = learning.feature_of("branch", F.col("branch"))
+    branches = _tally(train, "branch").withColumn("features", F.array(name))
     habits = learning.weigh(branches, learning.feature_weights(branches, rate), "branch", "habit")
-    weighed = labels.join(_commit_evidence(commits, train, rate), "full_sha", "left")
+    weighed = labels.join(_commit_evidence(features, train, rate), "full_sha", "left")
     weighed = lookup(weighed, habits, ["branch"]).fillna(0, ["evidence", "habit"])
     evidence = F.col("evidence") + F.col("habit")
     return _scored(weighed.withColumn("evidence", evidence), "branch", "sha")
@@ -103,12 +111,10 @@ def _tally(train: DataFrame, key: str) -> DataFrame:
     return train.groupBy(key).agg(F.count_if("label").alias("positives"), F.count("*").alias("total"))
 
 
-def _commit_evidence(commits: DataFrame, train: DataFrame, rate: float) -> DataFrame:
-    """A commit's text is read once for training, however many branches have decided on it."""
-    known = commits.join(_tally(train, "full_sha"), "full_sha")
-    examples = learning.commit_features(known, _MESSAGE_AND_DIFF, "positives", "total")
-    features = learning.commit_features(commits, _MESSAGE_AND_DIFF, "full_sha")
-    return learning.weigh(features, learning.feature_weights(examples, rate), "full_sha")
+def _commit_evidence(features: DataFrame, train: DataFrame, rate: float) -> DataFrame:
+    """A commit is counted and weighed once, however many branches have decided on it."""
+    weights = learning.feature_weights(features.join(_tally(train, "full_sha"), "full_sha"), rate)
+    return learning.weigh(features, weights, "full_sha")
 
 
 def _scored(weighed: DataFrame, *key: str) -> Predictions:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from graftwork.functions.staging import stage
 from graftwork.operators import commit_logs
 from graftwork.operators.merging import CVE, FIX
-from graftwork.operators.names import without_retired
+from graftwork.operators.names import NAME_KEY, without_retired
 from graftwork.plans.quarantine import quarantine
 from graftwork.sources.schemas import LEDGERS
 from graftwork.sources.snapshots import Append, MissingTableError, Replace, Snapshot
@@ -31,7 +31,7 @@ def retire_names(ledger: Snapshot, retired: DataFrame) -> Snapshot:
 
     def remaining(table: str) -> DataFrame:
         if table == "known_keys":
-            return ledger.read(table).join(retired, ["kind", "name"], "left_anti")
+            return ledger.read(table).join(retired, NAME_KEY, "left_anti")
         return without_retired(ledger.read(table), name_kinds[table], retired)
 
     return ledger.publish(**{table: Replace(remaining(table)) for table in _stored_ledgers(ledger)})
