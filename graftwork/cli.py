@@ -88,7 +88,8 @@ def refresh_items(store: Snapshot, args: Namespace) -> DataFrame:
 
 def load_commits(store: Snapshot, args: Namespace) -> None:
     """Add exported history logs to the commit table."""
-    upkeep.import_commit_logs(store, read_documents(store.spark, args.files, COMMIT_LOG), args.strict)
+    docs = read_documents(store.spark, args.files, COMMIT_LOG)
+    upkeep.import_commit_logs(store, docs, args.strict)
 
 
 def retire(store: Snapshot, args: Namespace) -> None:
@@ -221,4 +222,6 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _tree(store: Snapshot, args: Namespace) -> DataFrame:
-    return read_rows(store.spark, args.tree, "tree_lines") if args.tree else store.read("tree_lines")
+    if args.tree:
+        return read_rows(store.spark, args.tree, "tree_lines")
+    return store.read("tree_lines")

@@ -1,7 +1,7 @@
 """Path lengths in directed graphs that may hold long chains and cycles.
 
 Each pass lets paths jump at least twice as far as the one before, so a chain of a million links
-needs at most twenty passes. No function has a depth limit: each stops when a pass finds nothing new.
+needs about twenty passes. There is no depth limit: the work ends when a pass finds nothing new.
 """
 
 from __future__ import annotations
@@ -54,7 +54,8 @@ def longest_depths(edges: DataFrame) -> DataFrame:
     """``(node, depth)`` for every target of a ``(source, target)`` edge: the most edges on a path
     that ends there, or null if a cycle leads there."""
     # A row with a null source holds what is already certain about its target's depth.
-    links = stage(edges.select("source", "target", F.lit(1).cast("bigint").alias("length")).distinct())
+    one = F.lit(1).cast("bigint").alias("length")
+    links = stage(edges.select("source", "target", one).distinct())
     waiting = F.col("source").isNotNull()
     previous = None
     while (unsettled := links.where(waiting).count()) not in (0, previous):

@@ -32,8 +32,10 @@ def ledger_problems(
 ) -> DataFrame:
     """Rows of both ledgers with an unregistered name, no single commit, or no source tree."""
     ledgers = ((FIX, fixes), (CVE, items))
-    names = union_all(_from_table(names_in_ledger(kind, rows), kind.table) for kind, rows in ledgers)
-    both = union_all(_from_table(rows.select("id", *LEDGER_KEY), kind.table) for kind, rows in ledgers)
+    names = union_all(
+        _from_table(names_in_ledger(kind, rows), kind.table) for kind, rows in ledgers
+    )
+    both = union_all(_from_table(rows, kind.table) for kind, rows in ledgers)
 
     unregistered = names.join(known, NAME_KEY, "left_anti")
     unresolved = resolve_commits(both, "sha", commits).where(F.col("matches") != 1)

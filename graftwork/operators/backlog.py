@@ -88,14 +88,15 @@ def backlog_history(rows: DataFrame) -> DataFrame:
             "ledger",
             "branch",
             "month_start",
-            *(F.when(has_events, F.col(name)).otherwise(0).alias(name) for name in ("opened", "closed")),
+            F.when(has_events, F.col("opened")).otherwise(0).alias("opened"),
+            F.when(has_events, F.col("closed")).otherwise(0).alias("closed"),
             "open_at_end",
         )
     )
 
 
 def approx_time_to_close(rows: DataFrame) -> DataFrame:
-    """From ``lifetimes``: estimated median and tail seconds that each branch takes to close a row."""
+    """From ``lifetimes``: each branch's estimated median and tail seconds to close a row."""
     seconds = F.floor(seconds_between(F.col("created"), F.col("closed"))).cast("bigint")
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx(seconds, list(quantiles.values()), _QUANTILE_ACCURACY)

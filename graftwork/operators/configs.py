@@ -35,7 +35,8 @@ def expand_config_star(star: Mapping[str, DataFrame]) -> BuildConfig:
 
     def with_names(facts: DataFrame, **joins: str) -> DataFrame:
         for role, how in joins.items():
-            names = star[f"conf_{role}_names"].withColumnsRenamed({"id": f"{role}_id", "name": role})
+            renamed = {"id": f"{role}_id", "name": role}
+            names = star[f"conf_{role}_names"].withColumnsRenamed(renamed)
             facts = facts.join(names, f"{role}_id", how)
         return facts
 
@@ -49,7 +50,7 @@ def expand_config_star(star: Mapping[str, DataFrame]) -> BuildConfig:
 
 
 def config_impact(resolved: DataFrame, config: BuildConfig) -> DataFrame:
-    """For fixes with their commit's ``files``: every option value that builds one of those files."""
+    """For fixes with their commit's ``files``: every option value that builds one of the files."""
     row_no = F.row_number().over(Window.partitionBy("id").orderBy(*_LISTING_ORDER))
     return _impact(resolved, config).select(
         "id",

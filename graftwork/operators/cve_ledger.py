@@ -14,6 +14,10 @@ from graftwork.functions.versions import version_text
 from graftwork.operators.fix_ledger import pending_fixes
 from graftwork.operators.merging import CVE, admit
 
+LISTED_COLUMNS = ("potential", "branch", "kver", "sha", "fixed_by", "ref", "created", "updated")
+
+_OLDEST_KERNEL_FIRST = ("kver", "branch", "id")
+
 
 def new_items(actions: DataFrame, items: DataFrame, now: datetime | None = None) -> DataFrame:
     """The rows that usable actions add to the ledger, with the line that each came from."""
@@ -84,7 +88,7 @@ def cve_worklist(items: DataFrame, branches: DataFrame) -> DataFrame:
         "id", "potential", "branch", "kver", "ref", short_hash("sha").alias("sha"), "cand_fix"
     )
     version = version_text(F.col("kver")).alias("version")
-    return number_rows(listed, ["kver", "branch", "id"]).select(
+    return number_rows(listed, _OLDEST_KERNEL_FIRST).select(
         "id", "row_no", "potential", "branch", "kver", version, "ref", "sha", "cand_fix"
     )
 
@@ -92,9 +96,7 @@ def cve_worklist(items: DataFrame, branches: DataFrame) -> DataFrame:
 def sorted_items(items: DataFrame, branches: DataFrame) -> DataFrame:
     """The whole ledger with short hashes, numbered and delivered oldest kernel first."""
     listed = with_short_hashes(with_versions(items, branches))
-    return number_rows(listed, ["kver", "branch", "id"]).select(
-        "id", "row_no", "potential", "branch", "kver", "sha", "fixed_by", "ref", "created", "updated"
-    )
+    return number_rows(listed, _OLDEST_KERNEL_FIRST).select("id", "row_no", *LISTED_COLUMNS)
 
 
 def with_short_hashes(items: DataFrame) -> DataFrame:

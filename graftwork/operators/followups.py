@@ -53,7 +53,7 @@ def followup_closure(fixes: DataFrame, commits: DataFrame) -> DataFrame:
 def fix_applicability(
     fixes: DataFrame, commits: DataFrame, tags: DataFrame, tree: DataFrame
 ) -> DataFrame:
-    """Whether each pending fix's branch has the bug, through its base version or a carried patch."""
+    """Whether each pending fix's branch has the bug, in its base version or a carried patch."""
     located = resolve_fixes(pending_fixes(fixes), commits).select("id", "branch", "full_sha")
     located = lookup(located, branch_versions(tree), ["branch"])
     versions, links, pending = side_by_side(

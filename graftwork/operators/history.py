@@ -62,7 +62,7 @@ def fixes_trailers(commits: DataFrame) -> DataFrame:
 
 
 def fix_links(commits: DataFrame) -> DataFrame:
-    """Each distinct pair of a fixing commit (``full_sha``) and the one it fixes (``target_sha``)."""
+    """Each fixing commit (``full_sha``) with each commit that it fixes (``target_sha``), once."""
     trailers = stage(fixes_trailers(commits).select("full_sha", "target"))
     links = resolve_commits(trailers, "target", commits, into="target_sha")
     return links.select("full_sha", "target_sha").where(F.col("target_sha").isNotNull()).distinct()

@@ -88,7 +88,7 @@ def calibrated_score(train: DataFrame) -> Column:
 
 
 def decision_list(examples: DataFrame) -> DataFrame:
-    """From ``(features, label)`` rows: each feature's commonest label, and how often that is wrong."""
+    """From ``(features, label)`` rows: each feature's commonest label, and how often it errs."""
     counted = _each_feature(examples).groupBy("feature", "label").count().groupBy("feature")
     return counted.agg(
         (1 - F.max("count") / (F.sum("count") + _PRIOR_FAILURES)).alias("risk"),

@@ -88,8 +88,10 @@ def without_retired(rows: DataFrame, name_kinds: dict[str, str], retired: DataFr
 def _sightings(
     rows: DataFrame, shown: dict[str, Column], seq: str, line_no: str | None = None
 ) -> DataFrame:
-    """``(seq, line_no, slot, kind, name)`` for each non-null name; ``slot`` orders a row's names."""
-    pairs = [F.struct(F.lit(kind).alias("kind"), name.alias("name")) for kind, name in shown.items()]
+    """``(seq, line_no, slot, kind, name)`` per non-null name; ``slot`` orders those of one row."""
+    pairs = [
+        F.struct(F.lit(kind).alias("kind"), name.alias("name")) for kind, name in shown.items()
+    ]
     line = F.col(line_no) if line_no else F.lit(None).cast("bigint")
     return (
         rows.select(F.col(seq).alias("seq"), line.alias("line_no"), F.posexplode(F.array(*pairs)))

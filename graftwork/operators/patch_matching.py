@@ -24,7 +24,9 @@ _CLASS_GROWTH = 1.1
 _SLACK = 1e-9
 
 
-def match_untagged_patches(tree: DataFrame, commits: DataFrame, threshold: float = 0.6) -> DataFrame:
+def match_untagged_patches(
+    tree: DataFrame, commits: DataFrame, threshold: float = 0.6
+) -> DataFrame:
     """Every untagged patch and commit whose changed lines reach a Jaccard ``similarity``."""
     commit_sets, changed = stage_together(_commit_sets(commits), _untagged_changes(tree))
     largest = commit_sets.agg(F.max("size")).first()[0] or 0
@@ -62,7 +64,8 @@ def _as_set(rows: DataFrame) -> DataFrame:
 
 def _commit_sets(commits: DataFrame) -> DataFrame:
     lines = F.array_distinct(F.filter(F.split("diff", "\n"), _is_change))
-    return _as_set(commits.where(F.col("diff").isNotNull()).select("full_sha", lines.alias("lines")))
+    with_diff = commits.where(F.col("diff").isNotNull())
+    return _as_set(with_diff.select("full_sha", lines.alias("lines")))
 
 
 def _untagged_changes(tree: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Which release first contained a commit. A tag contains its commit and all that one's ancestors."""
+"""Which release first contained a commit. A tag contains its commit and all ancestors of it."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ def first_versions(commits: DataFrame, tags: DataFrame) -> DataFrame:
     """``(full_sha, first_kver)``: the lowest version among the version tags containing a commit."""
     version = parse_version("tag", patterns.RELEASE_TAG)
     marks = _spread(commits, tags.where(version.isNotNull()), version)
-    return marks.select(F.col("node").alias("full_sha"), F.col("rank").cast("int").alias("first_kver"))
+    return marks.select("node", F.col("rank").cast("int")).toDF("full_sha", "first_kver")
 
 
 def described_names(commits: DataFrame, tags: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ def reusable_backports(fixes: DataFrame, tree: DataFrame) -> DataFrame:
         pending_fixes(fixes)
         .join(settled, LEDGER_KEY, "left_anti")
         .join(donors, "sha")
-        .select("id", "branch", "sha", "donors", "best.donor_branch", "best.donor_kver", "best.path")
+        .select(
+            "id", "branch", "sha", "donors", "best.donor_branch", "best.donor_kver", "best.path"
+        )
     )
 
 

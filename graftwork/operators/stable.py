@@ -29,7 +29,7 @@ def stable_patches(resolved: DataFrame, tree: DataFrame) -> DataFrame:
 
 
 def stable_dependencies(resolved: DataFrame, tree: DataFrame) -> DataFrame:
-    """Each fix whose stable patches have dependency lines: all of them, and the first one's hash."""
+    """Each fix whose stable patches have dependency lines: all lines, and the first one's hash."""
     lines = F.sort_array(F.collect_list(F.struct("path", "line_no", "line")))["line"]
     return (
         stable_patches(resolved, tree)
@@ -69,7 +69,8 @@ def dependency_status(
     search = HashSearch(prerequisites, "dep", scope=["branch"])
     tracked = search.in_prefixes(fixes, "sha").select("branch", "dep")
     path = F.col("path")
-    mentioned = search.in_lines(repo_lines(tree).where(path.startswith(folder) | (path == BLACKLIST)))
+    searched = repo_lines(tree).where(path.startswith(folder) | (path == BLACKLIST))
+    mentioned = search.in_lines(searched)
     return flag_matches(flag_matches(prerequisites, tracked, "tracked"), mentioned, "in_tree")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from graftwork.functions.joins import flag_matches, union_all
 from graftwork.functions.text import any_of
-from graftwork.operators.cve_ledger import with_short_hashes
+from graftwork.operators.cve_ledger import LISTED_COLUMNS, with_short_hashes
 from graftwork.operators.merging import CVE, FIX, LedgerKind
 from graftwork.sources.schemas import columns_of
 
@@ -103,10 +103,8 @@ def expand_fixes(star: Star) -> DataFrame:
 
 
 def expand_cve_fixes(star: Star, abbreviate: bool = True) -> DataFrame:
-    """The security ledger from its star. To import it, keep hashes whole with ``abbreviate`` off."""
-    items = _expand(CVE_LAYOUT, star).select(
-        "id", "potential", "branch", "kver", "sha", "fixed_by", "ref", "created", "updated"
-    )
+    """The security ledger from its star. Turn ``abbreviate`` off to import it with whole hashes."""
+    items = _expand(CVE_LAYOUT, star).select("id", *LISTED_COLUMNS)
     return with_short_hashes(items) if abbreviate else items
 
 

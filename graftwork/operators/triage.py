@@ -35,7 +35,7 @@ class Predictions:
 
 
 def predict_subsystem(commits: DataFrame, fixes: DataFrame) -> Predictions:
-    """Predict every commit's subsystem from its message and paths, as the ledger has filed others."""
+    """Predict each commit's subsystem from its message and paths, going by the ledger's rows."""
     votes = resolved_fixes(fixes.groupBy("sha", "subsys").count(), commits)
     labels = votes.groupBy("full_sha").agg(_commonest("subsys").alias("label"))
     labels, features = stage_together(
@@ -108,7 +108,8 @@ def _commonest(column: str) -> Column:
 
 
 def _tally(train: DataFrame, key: str) -> DataFrame:
-    return train.groupBy(key).agg(F.count_if("label").alias("positives"), F.count("*").alias("total"))
+    positives = F.count_if("label").alias("positives")
+    return train.groupBy(key).agg(positives, F.count("*").alias("total"))
 
 
 def _commit_evidence(features: DataFrame, train: DataFrame, rate: float) -> DataFrame:
@@ -121,4 +122,5 @@ def _scored(weighed: DataFrame, *key: str) -> Predictions:
     weighed = stage(weighed.select(*key, "split", "label", "evidence"))
     score = learning.calibrated_score(_part(weighed, "train"))
     rows = weighed.select(*key, "split", "label", score.alias("score"))
-    return Predictions(rows, "area under the ROC curve", learning.area_under_roc(_part(rows, "test")))
+    quality = learning.area_under_roc(_part(rows, "test"))
+    return Predictions(rows, "area under the ROC curve", quality)

@@ -82,7 +82,11 @@ def refresh(
 
 
 def _loading(
-    ledger: Snapshot, screened: DataFrame, now: datetime | None, strict: bool, *seen_later: DataFrame
+    ledger: Snapshot,
+    screened: DataFrame,
+    now: datetime | None,
+    strict: bool,
+    *seen_later: DataFrame,
 ) -> dict[str, Change]:
     rejects = quarantine(ledger, security_logs.rejected_entries(screened), strict)
     actions = security_logs.usable_actions(screened)

@@ -18,7 +18,8 @@ def rewrite_ledgers(ledger: Snapshot) -> Snapshot:
 
     This merges the small files that many loads leave, and makes a fork independent of its origin.
     """
-    return ledger.publish(**{table: Replace(ledger.read(table)) for table in _stored_ledgers(ledger)})
+    tables = _stored_ledgers(ledger)
+    return ledger.publish(**{table: Replace(ledger.read(table)) for table in tables})
 
 
 def retire_names(ledger: Snapshot, retired: DataFrame) -> Snapshot:
@@ -42,9 +43,11 @@ def import_commit_logs(
 ) -> tuple[Snapshot, DataFrame]:
     """Add the new commits of exported history logs; also returns every commit that they hold."""
     records = commit_logs.commit_records(docs)
-    invalid = quarantine(store, commit_logs.invalid_records(records), strict, "invalid_commit_records")
+    invalid = commit_logs.invalid_records(records)
+    rejects = quarantine(store, invalid, strict, "invalid_commit_records")
     imported = stage(commit_logs.imported_commits(records, store.read_or_empty("commits")))
-    published = store.publish(commits=Append(imported.where("is_new")), invalid_commit_records=invalid)
+    added = Append(imported.where("is_new"))
+    published = store.publish(commits=added, invalid_commit_records=rejects)
     return published, imported
 
 

@@ -31,7 +31,8 @@ def report_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Every proposal of an upstream commit for a branch, with its subsystem and reason."""
-    return reports.report_candidates(reports.parse_reports(read_table(spark, folder, "landed_docs")))
+    entries = reports.parse_reports(read_table(spark, folder, "landed_docs"))
+    return reports.report_candidates(entries)
 
 
 def report_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,14 +17,15 @@ def stable_patches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stable_dependencies(spark: SparkSession, folder: str) -> DataFrame:
-    """The pending fixes that a series took only as a prerequisite, and the commit that needs them."""
+    """The pending fixes that a series took only as a prerequisite, and the commits they serve."""
     store = Snapshot.latest(spark, folder)
     return stable.stable_dependencies(resolved_pending(store), store.read("tree_lines"))
 
 
 def dependency_status(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the commit that each prerequisite prepares for is in the ledger or in the tree."""
-    return _status(Snapshot.latest(spark, folder)).select("id", "branch", "dep", "tracked", "in_tree")
+    status = _status(Snapshot.latest(spark, folder))
+    return status.select("id", "branch", "dep", "tracked", "in_tree")
 
 
 def blacklist_suggestions(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,10 +39,12 @@ def ledger_reference_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger rows and edits that point at names, commits, trees or ids that do not exist."""
     read = Snapshot.latest(spark, folder).read
     fixes, items = read("fixes"), read("cve_fixes")
+    known, commits, tree = read("known_keys"), read("commits"), read("tree_lines")
+    answers, resolutions = read("review_answers"), read("cve_resolutions")
     return union_all(
         [
-            audit.ledger_problems(fixes, items, *map(read, ("known_keys", "commits", "tree_lines"))),
-            audit.edits_of_unknown_ids(read("review_answers"), "review_answers", "fix_id", fixes),
-            audit.edits_of_unknown_ids(read("cve_resolutions"), "cve_resolutions", "item_id", items),
+            audit.ledger_problems(fixes, items, known, commits, tree),
+            audit.edits_of_unknown_ids(answers, "review_answers", "fix_id", fixes),
+            audit.edits_of_unknown_ids(resolutions, "cve_resolutions", "item_id", items),
         ]
     )

@@ -45,7 +45,8 @@ def stream_prune_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def stream_todo_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Closed and waiting fixes per subsystem and branch, after the answers arrive as a stream."""
     store, feed = _replay(spark, folder, "review_answers")
-    monitors.stream_todo_progress(spark, feed, store.location, store.read("fixes")).awaitTermination()
+    fixes = store.read("fixes")
+    monitors.stream_todo_progress(spark, feed, store.location, fixes).awaitTermination()
     return store.refreshed().read("todo_progress")
 
 

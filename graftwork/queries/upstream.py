@@ -40,7 +40,9 @@ def trailer_releases(spark: SparkSession, folder: str) -> DataFrame:
     """The release that introduced the bug which each commit says it fixes."""
     commits, tags = read_tables(spark, folder, "commits", "release_tags")
     trailers, first_tags = side_by_side(
-        spark, lambda: releases.resolved_trailers(commits), lambda: releases.first_tags(commits, tags)
+        spark,
+        lambda: releases.resolved_trailers(commits),
+        lambda: releases.first_tags(commits, tags),
     )
     return releases.trailer_releases(trailers, first_tags)
 
@@ -56,7 +58,8 @@ def release_defect_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_followup_fixes(spark: SparkSession, folder: str) -> DataFrame:
     """Fixes for commits that a branch carries, which it neither has, refuses nor tracks."""
-    return followups.missing_followups(*read_tables(spark, folder, "fixes", "commits", "tree_lines"))
+    tables = read_tables(spark, folder, "fixes", "commits", "tree_lines")
+    return followups.missing_followups(*tables)
 
 
 def followup_closure(spark: SparkSession, folder: str) -> DataFrame:

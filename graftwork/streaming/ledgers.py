@@ -26,7 +26,9 @@ def stream_reports(
     """Merge reports into the fix ledger as they land."""
     reports = of_kind(feed.rows(spark, "landed_docs"), REPORT)
     return publish_batches(
-        feed.writer(reports), location, lambda ledger, docs: fix_jobs.load_reports(ledger, docs, now)
+        feed.writer(reports),
+        location,
+        lambda ledger, docs: fix_jobs.load_reports(ledger, docs, now),
     )
 
 

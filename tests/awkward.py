@@ -36,7 +36,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     def time():
         return datetime(2024, 3, 10, 2, 30) + timedelta(
-            days=pick([0, 0, -400, 31, 298, 482, 700]), microseconds=pick([0, 0, 999_999, 1_500_000])
+            days=pick([0, 0, -400, 31, 298, 482, 700]),
+            microseconds=pick([0, 0, 999_999, 1_500_000]),
         )
 
     def sha(*lengths):
@@ -71,12 +72,16 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     def record():
         landed = pick([digest(rng.randrange(12))] * 4 + [sha()])
         seconds = pick(["1710037800"] * 6 + ["0", "9999999999", "12345678901", "٣"])
-        fields = [landed, f" {sha()}  {sha()}", "me", seconds, "s", body() + "\n", "\na\n\nb", "d", ""]
+        parents = f" {sha()}  {sha()}"
+        fields = [landed, parents, "me", seconds, "s", body() + "\n", "\na\n\nb", "d", ""]
         return pick(["", "\n", "\n\n"]) + "\x1f".join(fields[: pick([7, 7, 8, 8, 6, 9, 0])])
 
     def document(doc_seq):
         kind = pick(["report", "report", "cve_log", "cve_log", "commit_log", "other"])
-        texts = {"cve_log": "\n".join(several(log_line, 9)), "commit_log": "\x1e".join(several(record, 9))}
+        texts = {
+            "cve_log": "\n".join(several(log_line, 9)),
+            "commit_log": "\x1e".join(several(record, 9)),
+        }
         text = pick([texts.get(kind, report_text())] * 12 + [None, "", "\n"])
         return doc_seq, kind, "name", time(), text
 
@@ -101,7 +106,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     def keyed(lengths, count):
         pairs = sorted({(sha(*lengths), pick(BRANCHES)) for _ in range(count)})
-        return [(number, *pair) for number, pair in zip(rng.sample(range(-50, 250), len(pairs)), pairs)]
+        numbers = rng.sample(range(-50, 250), len(pairs))
+        return [(number, *pair) for number, pair in zip(numbers, pairs)]
 
     fixes = [
         (*key, pick(SUBSYSTEMS), pick(VIAS), rng.random() < 0.25, time(), time())

@@ -6,8 +6,22 @@ import pytest
 
 from graftwork import Snapshot, cli
 from graftwork.queries.fixes import sorted_fix_ledger
-from tests.support import NOW, A, B, C, commit, doc, fix, full, report, rows, tree_file, versions
-from tests.support import write_table, write_tables
+from tests.support import (
+    NOW,
+    A,
+    B,
+    C,
+    commit,
+    doc,
+    fix,
+    full,
+    report,
+    rows,
+    tree_file,
+    versions,
+    write_table,
+    write_tables,
+)
 
 
 @pytest.fixture

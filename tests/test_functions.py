@@ -28,7 +28,7 @@ def test_numbering_spreads_a_hot_group_over_many_tasks(spark, configure):
     numbered = number_rows(frame(spark, "name string, id bigint", data), ["name", "id"], start=5)
 
     in_order = sorted(data, key=lambda row: (row[0] is not None, row))
-    assert list(map(tuple, numbered.collect())) == [(*row, at) for at, row in enumerate(in_order, 5)]
+    assert numbered.collect() == [(*row, at) for at, row in enumerate(in_order, 5)]
     task_sizes = numbered.groupBy(F.spark_partition_id()).count()
     assert task_sizes.agg(F.max("count")).first()[0] < len(data) / 5
 

@@ -13,8 +13,23 @@ from graftwork.plans import cve_jobs, exchange, fix_jobs, listings, upkeep
 from graftwork.plans.quarantine import RejectedInputError
 from graftwork.sources.schemas import CVE_STAR
 from graftwork.sources.snapshots import MissingTableError, Replace, Snapshot
-from tests.support import NOW, THEN, A, B, C, D, commit, doc, fix, full, item, report, rows
-from tests.support import tree_file, versions
+from tests.support import (
+    NOW,
+    THEN,
+    A,
+    B,
+    C,
+    D,
+    commit,
+    doc,
+    fix,
+    full,
+    item,
+    report,
+    rows,
+    tree_file,
+    versions,
+)
 
 
 def contents(snapshot, *tables):
@@ -47,7 +62,7 @@ def test_loading_starts_a_ledger_and_loading_again_changes_nothing(store, table)
 
 def test_strict_loaders_publish_nothing_if_any_input_is_unusable(store, table):
     empty = store()
-    texts = {"report": "no subject", "cve_log": f"REL-1: MANUAL: backport {A} ()", "commit_log": "?"}
+    texts = {"report": "?", "cve_log": f"REL-1: MANUAL: backport {A} ()", "commit_log": "?"}
     docs = table("landed_docs", [doc(at, *pair) for at, pair in enumerate(texts.items())])
     with pytest.raises(RejectedInputError, match="no_subsystem"):
         fix_jobs.load_reports(empty, docs, strict=True)
@@ -157,7 +172,8 @@ def test_retiring_a_name_deletes_its_rows_but_only_under_its_own_kind(store, tab
         cve_branches=[("REL-1", 604), ("REL-2", 514)],
         known_keys=[(1, "branch", "REL-1"), (2, "cve_branch", "REL-1")],
     )
-    left = upkeep.retire_names(ledger, table("retired_names", [("cve_branch", "REL-1"), ("via", "gone")]))
+    retired = table("retired_names", [("cve_branch", "REL-1"), ("via", "gone")])
+    left = upkeep.retire_names(ledger, retired)
     assert rows(listings.both_ledgers(left), "ledger", "id") == [("cve", 2), ("fix", 1), ("fix", 3)]
     assert rows(left.read("cve_branches")) == [("REL-2", 514)]
     assert rows(left.read("known_keys")) == [(1, "branch", "REL-1")]
@@ -178,7 +194,8 @@ def test_importing_history_adds_only_new_commits_and_only_once(store, table):
 
 def test_both_ledgers_come_back_unchanged_from_their_stars(store):
     names = [("sha", A), ("branch", "REL-1"), ("subsys", "net"), ("via", "v"), ("sha", B)]
-    names += [("upstream_sha", full(A)), ("local_sha", full(A)), ("cve_branch", "REL-1"), ("ref", "")]
+    names += [("upstream_sha", full(A)), ("local_sha", full(A))]
+    names += [("cve_branch", "REL-1"), ("ref", "")]
     ledger = store(
         fixes=[fix(4, A, via="v"), fix(9, B, done=True)],
         cve_fixes=[item(7, full(A), ref="", potential=True, fixed_by=full(A))],
@@ -193,7 +210,8 @@ def test_both_ledgers_come_back_unchanged_from_their_stars(store):
     assert contents(back, *tables) == contents(ledger, *tables)
     assert rows(back.read("known_keys"), "kind", "name") == sorted(names)
 
-    dangling = stars.publish(fix_facts=Replace(stars.read("fix_facts").withColumn("via_id", F.lit(0))))
+    facts = stars.read("fix_facts").withColumn("via_id", F.lit(0))
+    dangling = stars.publish(fix_facts=Replace(facts))
     with pytest.raises(RejectedInputError, match="fix_facts: 2 dangling"):
         exchange.import_fixes(dangling, store())
 

@@ -55,7 +55,8 @@ def parse(table):
 
 def test_reports_break_at_any_line_boundary_and_logs_only_at_line_feeds(table):
     text = "a\r\nb\x1cc\n\n"
-    docs = table("landed_docs", [doc(1, "report", text), doc(2, "cve_log", text), doc(3, "report", "")])
+    landed = [doc(1, "report", text), doc(2, "cve_log", text), doc(3, "report", "")]
+    docs = table("landed_docs", landed)
     assert rows(documents.text_lines(docs), "doc_seq", "line_no", "line") == [
         (1, 0, "a"),
         (1, 1, "b"),
@@ -128,7 +129,8 @@ def test_only_the_first_version_line_counts(table):
         for branch, values in stated.items()
         for row in tree_file(branch, "rpm/config.sh", *(f"SRCVERSION={value}" for value in values))
     ]
-    assert rows(trees.branch_versions(table("tree_lines", tree))) == [("greedy", 304), ("plain", 514)]
+    found = trees.branch_versions(table("tree_lines", tree))
+    assert rows(found) == [("greedy", 304), ("plain", 514)]
 
 
 def test_trailers_need_white_space_and_six_digits(table):
@@ -150,8 +152,9 @@ def test_the_first_valid_record_of_a_commit_wins(table):
     def record(seconds, subject, *diff):
         return "\x1f".join([full(A), f"{B}  {C}", "me", seconds, subject, "x\n\n", "\nf\n", *diff])
 
-    text = "\x1e\n".join([record("soon", "bad"), record("1710037800", "good"), record("1", "late", "")])
-    records = commit_logs.commit_records(table("landed_docs", [doc(1, "commit_log", text + "\x1e\n")]))
+    logged = [record("soon", "bad"), record("1710037800", "good"), record("1", "late", ""), ""]
+    docs = table("landed_docs", [doc(1, "commit_log", "\x1e\n".join(logged))])
+    records = commit_logs.commit_records(docs)
     assert rows(commit_logs.imported_commits(records, table("commits", []))) == [
         (full(A), [B, C], "me", datetime(2024, 3, 10, 2, 30), "good", "x", None, ["f"], True)
     ]

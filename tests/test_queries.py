@@ -80,7 +80,7 @@ def test_queries_without_a_statement_are_those_checked_below():
 
 
 def test_estimated_commit_counts_are_within_five_percent(run):
-    exact = {(branch, period): rest for branch, period, *rest in run.stated("exact_reported_commits")}
+    exact = {row[:2]: row[2:] for row in run.stated("exact_reported_commits")}
     estimates = run.actual("approx_reported_commits").rows
     assert len(estimates) == len(exact)
     for row in estimates:

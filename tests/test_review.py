@@ -12,11 +12,13 @@ from graftwork.operators.patch_matching import match_untagged_patches
 from graftwork.plans import listings
 from tests.support import THEN, A, B, C, D, E, commit, digest, fix, full, rows, tree_file
 
+CHANGED = ["Makefile", "net/a.c", "net/b.c"]
+
 # B and C fork from A, D merges them, and E follows D.
 HISTORY = [
     commit(full(A)),
     commit(full(B), [full(A)]),
-    commit(full(C), [full(A)], f"Fixes: {A}\nFixes: 123456", ["Makefile", "net/a.c", "net/b.c"], "+x"),
+    commit(full(C), [full(A)], f"Fixes: {A}\nFixes: 123456", CHANGED, "+x"),
     commit(full(D), [full(B), full(C)]),
     commit(full(E), [full(D)]),
 ]
@@ -38,7 +40,8 @@ def test_descriptions_stay_short_along_a_long_history(table):
     line = [commit(digest(at), [digest(at + 1)], time=THEN - timedelta(at)) for at in range(300)]
     line[100] = commit(digest(100), [digest("absent"), digest(299), digest(101)])
     tags = table("release_tags", [("v1", digest(0), THEN)])
-    names = dict(rows(releases.described_names(table("commits", line), tags), "full_sha", "description"))
+    described = releases.described_names(table("commits", line), tags)
+    names = dict(rows(described, "full_sha", "description"))
     assert names[digest(298)] == "v1~100^3~197"
     assert names[digest(299)] == "v1~100^2"
 
@@ -81,13 +84,13 @@ def test_a_prerequisite_is_refused_only_if_its_branch_does_not_know_the_dependen
 
 def test_the_dossier_shows_what_each_verdict_needs(store):
     tables = store(
-        fixes=[fix(1, C, via="x"), fix(2, B, via="Stable-6.1"), fix(3, "f" * 12), fix(4, A, "REL-2")],
+        fixes=[fix(1, C, via="x"), fix(2, B, via="Stable-6.1"), fix(3, "f" * 12), fix(4, A, "X")],
         commits=HISTORY,
         release_tags=TAGS,
         tree_lines=tree_file("", "queue-6.1/b", f"commit {full(B)}", f"Stable-dep-of: {E}"),
         conf_file_map=[("REL-1", "net", name, "NET") for name in ("a.c", "b.c")]
         + [("REL-1", ".", "Makefile", "UNSET")],
-        conf_branch_map=[("REL-1", "NET", "x86", "default", "y"), ("REL-2", "NET", "arm", "rt", "m")],
+        conf_branch_map=[("REL-1", "NET", "x86", "default", "y"), ("X", "NET", "arm", "rt", "m")],
     )
     review, refused, unresolved = listings.work(tables, "net", "REL-1").collect()
 

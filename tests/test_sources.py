@@ -26,7 +26,8 @@ def test_odd_values_and_an_odd_location_survive_a_snapshot(spark, table, tmp_pat
 
 
 def test_a_failed_write_leaves_the_previous_snapshot_current(store, table):
-    before = store(fixes=[fix(1, A)]).publish(known_keys=Append(table("known_keys", [(1, "sha", A)])))
+    names = table("known_keys", [(1, "sha", A)])
+    before = store(fixes=[fix(1, A)]).publish(known_keys=Append(names))
     failing = before.read("known_keys").withColumn("name", F.raise_error("lost").cast("string"))
     with pytest.raises(Exception, match="lost"):
         before.publish(fixes=Replace(table("fixes", [fix(2, B)])), known_keys=Replace(failing))

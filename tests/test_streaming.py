@@ -15,8 +15,19 @@ from graftwork.queries.statements import load_statements
 from graftwork.streaming import ledgers, monitors
 from graftwork.streaming.feeds import Feed
 from tests.awkward import awkward_tables
-from tests.support import NOW, A, B, bag, doc, report, rows, run_statement, versions
-from tests.support import write_table, write_tables
+from tests.support import (
+    NOW,
+    A,
+    B,
+    bag,
+    doc,
+    report,
+    rows,
+    run_statement,
+    versions,
+    write_table,
+    write_tables,
+)
 
 STATEMENTS = load_statements()
 BATCHES = 3
@@ -126,10 +137,11 @@ def test_resolutions_in_any_order_keep_the_last_command(spark, feed, ledger, del
 def test_tree_lines_in_any_order_prune_each_fix_once(spark, feed, ledger, deliver, stated):
     final = deliver("tree_lines", lambda: ledgers.stream_prunes(spark, feed, ledger.location))
     assert bag(final.read("fixes").collect()) == stated("prune_fix_ledger")
-    assert rows(final.read("dropped_fixes"), "id") == sorted(row[:1] for row in stated("prune_matches"))
+    dropped = sorted(row[:1] for row in stated("prune_matches"))
+    assert rows(final.read("dropped_fixes"), "id") == dropped
 
 
-def test_progress_counts_a_fix_once_however_often_it_is_accepted(spark, feed, ledger, deliver, stated):
+def test_progress_counts_each_accepted_fix_once(spark, feed, ledger, deliver, stated):
     fixes = ledger.read("fixes")
     final = deliver(
         "review_answers", lambda: monitors.stream_todo_progress(spark, feed, ledger.location, fixes)
@@ -138,7 +150,9 @@ def test_progress_counts_a_fix_once_however_often_it_is_accepted(spark, feed, le
 
 
 def test_late_files_count_on_the_day_they_were_issued(spark, feed, ledger, deliver, stated):
-    final = deliver("landed_docs", lambda: monitors.stream_feed_health(spark, feed, ledger.location))
+    final = deliver(
+        "landed_docs", lambda: monitors.stream_feed_health(spark, feed, ledger.location)
+    )
     assert bag(final.read("feed_health").collect()) == stated("stream_feed_health")
 
 

@@ -39,7 +39,8 @@ def test_subsystems_are_predicted_without_the_held_out_labels(read):
     relabelled = fixes.withColumn("subsys", F.when(hidden, "other").otherwise(F.col("subsys")))
     again = triage.predict_subsystem(commits.repartition(5), relabelled)
     assert again.quality == 0
-    assert rows(again.rows, "full_sha", "predicted") == rows(predictions.rows, "full_sha", "predicted")
+    key = "full_sha", "predicted"
+    assert rows(again.rows, *key) == rows(predictions.rows, *key)
 
 
 def test_security_fixes_are_scored_without_the_held_out_labels(read):
