@@ -8,21 +8,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from graftwork.functions.times import local_now
 from graftwork.operators import trees
 from graftwork.operators.documents import COMMIT_LOG, REPORT, SECURITY_LOG
 from graftwork.plans import cve_jobs, exchange, fix_jobs, listings, upkeep
 from graftwork.queries.catalog import all_queries
 from graftwork.session import build_session
 from graftwork.sources.landing import read_documents, read_rows
-from graftwork.sources.snapshots import Snapshot
+from graftwork.sources.repositories import read_checkout, read_tags
+from graftwork.sources.schemas import CONFIG_STAR, CVE_STAR, FIX_STAR, SCHEMAS
+from graftwork.sources.snapshots import Replace, Snapshot
 from graftwork.streaming import ledgers, monitors
 from graftwork.streaming.feeds import Feed
 
 EXPORTS = {"fixes": exchange.export_fixes, "cves": exchange.export_cve_fixes}
 IMPORTS = {
-    "fixes": exchange.import_fixes,
-    "cves": exchange.import_cve_fixes,
-    "configs": exchange.import_configs,
+    "fixes": (FIX_STAR, exchange.import_fixes),
+    "cves": (CVE_STAR, exchange.import_cve_fixes),
+    "configs": (CONFIG_STAR, exchange.import_configs),
 }
 STREAMS = ("reports", "logs", "resolutions", "prunes", "progress", "health", "alerts")
 
@@ -47,10 +50,16 @@ def work(store: Snapshot, args: Namespace) -> DataFrame:
 
 
 def answer(store: Snapshot, args: Namespace) -> None:
-    """Mark fixes as done."""
+    """Apply a table of answers to the fix ledger."""
     fix_jobs.apply_answers(store, read_rows(store.spark, args.answers, "review_answers"))
 
 
+def done(store: Snapshot, args: Namespace) -> None:
+    """Mark the fixes with these ids as done."""
+    answers = _typed_edits(store, "review_answers", [(fix_id, "y") for fix_id in args.ids])
+    fix_jobs.apply_answers(store, answers)
+
+
 def prune(store: Snapshot, args: Namespace) -> DataFrame:
     """Drop the fixes that their branch carries or blacklists."""
     return fix_jobs.prune(store, _tree(store, args)).read("prune_summary")
@@ -78,6 +87,12 @@ def open_items(store: Snapshot, args: Namespace) -> DataFrame:
     return listings.cve_worklist(store)
 
 
+def fixed(store: Snapshot, args: Namespace) -> DataFrame:
+    """Record the branch commit that closed one security item, and list those still open."""
+    resolution = _typed_edits(store, "cve_resolutions", [(args.id, args.commit)])
+    return listings.cve_worklist(cve_jobs.record_resolutions(store, resolution))
+
+
 def refresh_items(store: Snapshot, args: Namespace) -> DataFrame:
     """Load logs, record fixes and list the open security items in one step."""
     resolutions = read_rows(store.spark, args.resolutions, "cve_resolutions")
@@ -92,6 +107,17 @@ def load_commits(store: Snapshot, args: Namespace) -> None:
     upkeep.import_commit_logs(store, docs, args.strict)
 
 
+def load_tags(store: Snapshot, args: Namespace) -> None:
+    """Replace the release tags by an exported list."""
+    store.publish(release_tags=Replace(read_tags(store.spark, args.list)))
+
+
+def load_tree(store: Snapshot, args: Namespace) -> None:
+    """Replace a branch's source tree, or the stable-series tree, by a checked-out folder."""
+    repo = trees.SOURCE if args.branch else trees.STABLE
+    upkeep.replace_tree(store, repo, args.branch, read_checkout(store.spark, args.folder))
+
+
 def retire(store: Snapshot, args: Namespace) -> None:
     """Retire names and delete every ledger row that uses one."""
     upkeep.retire_names(store, read_rows(store.spark, args.names, "retired_names"))
@@ -109,7 +135,8 @@ def export_star(store: Snapshot, args: Namespace) -> None:
 
 def import_star(store: Snapshot, args: Namespace) -> None:
     """Import a ledger or the build configuration from star form."""
-    IMPORTS[args.what](Snapshot.latest(store.spark, args.source), store)
+    tables, job = IMPORTS[args.what]
+    job(exchange.read_star(store.spark, args.source, tables), store)
 
 
 def search(store: Snapshot, args: Namespace) -> DataFrame:
@@ -175,6 +202,20 @@ def build_parser() -> ArgumentParser:
     argument("branch", nargs="?")
     argument("--oneline", action="store_true", help="one line per fix instead of its dossier")
 
+    argument = command(done)
+    argument("ids", nargs="+", type=int)
+
+    argument = command(fixed)
+    argument("id", type=int)
+    argument("commit")
+
+    argument = command(load_tags)
+    argument("list", help="lines of tag name, commit hash and seconds since 1970")
+
+    argument = command(load_tree)
+    argument("folder")
+    argument("branch", help="the product branch, or '' for the stable-series tree")
+
     argument = command(open_items)
     argument("--record", **SHARED_ARGUMENTS["resolutions"])
 
@@ -187,7 +228,7 @@ def build_parser() -> ArgumentParser:
 
     argument = command(import_star)
     argument("what", choices=IMPORTS)
-    argument("source")
+    argument("source", help="a location or an SQLite file")
 
     argument = command(search, "--tree")
     argument("pattern")
@@ -221,6 +262,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.show, truncate=False, vertical="diff" in result.columns)
 
 
+def _typed_edits(store: Snapshot, table: str, edits: list[tuple[int, str]]) -> DataFrame:
+    rows = [(seq, *edit, local_now()) for seq, edit in enumerate(edits)]
+    return store.spark.createDataFrame(rows, SCHEMAS[table])
+
+
 def _tree(store: Snapshot, args: Namespace) -> DataFrame:
     if args.tree:
         return read_rows(store.spark, args.tree, "tree_lines")

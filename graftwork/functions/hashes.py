@@ -29,6 +29,11 @@ def short_hash(sha: Column | str) -> Column:
     return F.substring(sha, 1, SHORT_LENGTH)
 
 
+def lower_hex(digits: Column | str) -> Column:
+    """Hex digits in lower case, without the Unicode case tables that ``lower`` has to load."""
+    return F.translate(digits, "ABCDEF", "abcdef")
+
+
 def hex_stretches(
     lines: DataFrame, name: str, shortest: int, longest: int, any_case: bool = False
 ) -> DataFrame:
@@ -41,7 +46,7 @@ def hex_stretches(
     digit = f"[{HEX_DIGITS}{HEX_DIGITS.upper() if any_case else ''}]"
     words = F.regexp_extract_all("line", F.lit(f"{digit}{{{shortest},}}"), 0)
     # Bytes are addressed directly, where text would be walked from its start for every stretch.
-    digits = (F.lower("word") if any_case else F.col("word")).cast("binary")
+    digits = (lower_hex("word") if any_case else F.col("word")).cast("binary")
     starts = F.sequence(F.lit(1), F.length("digits") - shortest + 1)
     return (
         lines.where(F.octet_length("line") >= shortest)

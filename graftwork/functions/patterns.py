@@ -24,6 +24,7 @@ LOG_ACTION = r"\A([^:]+): MANUAL: (might need )?backport(?: of)? ([0-9a-f]+) "
 
 # Source trees.
 COMMIT_TAG = r"\AGit-commit:\s+([0-9a-f]{12})"
+SERIES_ENTRY = r"\A\s*([^#]*[^#\s])"
 SOURCE_VERSION = r"(?s)\A.*=([0-9]+)\.([0-9]+)"
 
 # Stable series.

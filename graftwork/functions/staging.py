@@ -13,6 +13,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from graftwork.sources.storage import StoragePath, escape_glob, strict_reader
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -46,10 +48,13 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table can be read column by column and has a measured size, so later
     joins choose their strategy from a fact and not from an estimate that grows with every step.
+    Its folder is made here, under a new name, and is removed when the application ends.
     """
-    path = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "stage")
+    rows.write.parquet(path, mode="errorifexists")
+    StoragePath(spark, path).remove_at_exit()
+    return strict_reader(spark).schema(rows.schema).parquet(escape_glob(path))
 
 
 def stage_together(*tables: DataFrame) -> list[DataFrame]:

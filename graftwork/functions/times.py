@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 EPOCH = datetime(1970, 1, 1)
 
 
+def local_now() -> datetime:
+    """The local time in whole seconds, as the ledgers record it."""
+    return datetime.now().replace(microsecond=0)
+
+
 def wall_time(moment: datetime | None = None) -> Column:
-    """A TIMESTAMP_NTZ literal; by default the local time now, in whole seconds."""
-    moment = moment or datetime.now().replace(microsecond=0)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    """A TIMESTAMP_NTZ literal; by default the present."""
+    return F.lit((moment or local_now()).isoformat()).cast("timestamp_ntz")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

@@ -14,6 +14,10 @@ from pyspark import cloudpickle
 # Tasks receive these functions themselves, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What a task holds at a time: links as Python objects, or edges as numpy arrays.
+LINKS_PER_BLOCK = 100_000
+EDGES_PER_BLOCK = 1_000_000
+
 # A node that inherits from more ports than this stays in the reduced graph, which keeps the
 # shortcuts around it from multiplying.
 _MOST_ORIGINS = 8
@@ -76,6 +80,31 @@ def merge_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
 
+def finish_longest_paths(links: pa.Table) -> pa.Table:
+    """Work ``(source, target, length)`` links off in topological order.
+
+    A null source gives a length that is already certain. The result has one such link for every
+    node, except that a node on or behind a cycle is left waiting on itself.
+    """
+    depth, outgoing, waiting = defaultdict(int), defaultdict(list), defaultdict(int)
+    for source, target, length in zip(*(column.to_pylist() for column in links.columns)):
+        if source is None:
+            depth[target] = max(depth[target], length)
+        else:
+            outgoing[source].append((target, length))
+            waiting[target] += 1
+
+    ready = [node for node in outgoing if node not in waiting]
+    for node in ready:
+        for target, length in outgoing[node]:
+            depth[target] = max(depth[target], depth[node] + length)
+            waiting[target] -= 1
+            if not waiting[target]:
+                ready.append(target)
+    rows = [(node if left else None, node, depth[node]) for node, left in waiting.items()]
+    return _table(rows, [(name, pa.int64()) for name in links.column_names])
+
+
 def _sweep(
     links: Iterable[Link], ports: Container[str]
 ) -> Iterator[tuple[str, dict[str | None, Mark], bool]]:

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from graftwork.functions.joins import lookup
 from graftwork.functions.staging import stage
-from graftwork.graphs.blocks import merge_block
-
-EDGES_PER_BLOCK = 1_000_000
+from graftwork.graphs.blocks import EDGES_PER_BLOCK, merge_block
 
 
 def connected_components(

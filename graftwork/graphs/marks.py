@@ -24,9 +24,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from graftwork.functions.staging import stage
-from graftwork.graphs.blocks import reduce_block, settle_block
-
-LINKS_PER_BLOCK = 100_000
+from graftwork.graphs.blocks import LINKS_PER_BLOCK, reduce_block, settle_block
 
 _MARK = ("rank", "cost", "label", "route")
 _MARK_SCHEMA = "rank bigint, cost bigint, label string, route array<bigint>"

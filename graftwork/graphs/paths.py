@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graftwork.functions.joins import lookup
+from graftwork.functions.joins import flag_matches, lookup
 from graftwork.functions.staging import stage, stage_together
+from graftwork.graphs.blocks import LINKS_PER_BLOCK, finish_longest_paths
 
 # Lengths keep doubling on a cycle. They are never reported, so they stop growing here.
 _ENDLESS = 1 << 61
@@ -18,6 +19,10 @@ _ENDLESS = 1 << 61
 # Three jumps make a walk four times as long for the price of one written table.
 _JUMPS_PER_PASS = 3
 
+# Where every node waits on several others, nothing can be jumped over and a pass settles only one
+# layer. What is left of such a graph after these passes is finished at once if it fits one block.
+_PASSES_BEFORE_FINISHING = 6
+
 
 def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """``(start, node, depth)``: the fewest ``(source, target)`` edges from each ``start`` to
@@ -50,20 +55,29 @@ def _doubled(jumps: DataFrame) -> DataFrame:
     return twice.where(F.col("source") != F.col("target")).select("source", "target").distinct()
 
 
-def longest_depths(edges: DataFrame) -> DataFrame:
-    """``(node, depth)`` for every target of a ``(source, target)`` edge: the most edges on a path
-    that ends there, or null if a cycle leads there."""
+def longest_depths(edges: DataFrame, block_size: int = LINKS_PER_BLOCK) -> DataFrame:
+    """``(node, depth)`` for every target of a ``(source, target)`` edge between numbered nodes:
+    the most edges on a path that ends there, or null if a cycle leads there."""
     # A row with a null source holds what is already certain about its target's depth.
     one = F.lit(1).cast("bigint").alias("length")
     links = stage(edges.select("source", "target", one).distinct())
-    waiting = F.col("source").isNotNull()
-    previous = None
-    while (unsettled := links.where(waiting).count()) not in (0, previous):
-        links, previous = stage(_bypass_simple_sources(links)), unsettled
+    previous, passes = None, 0
+    while (waiting := links.where(F.col("source").isNotNull()).count()) not in (0, previous):
+        if passes >= _PASSES_BEFORE_FINISHING and waiting <= block_size:
+            links = _finish_in_one_block(links)
+            break
+        links, previous, passes = stage(_bypass_simple_sources(links)), waiting, passes + 1
     depth = F.when(F.count("source") == 0, F.max("length"))
     return links.groupBy(F.col("target").alias("node")).agg(depth.cast("int").alias("depth"))
 
 
+def _finish_in_one_block(links: DataFrame) -> DataFrame:
+    waiting, certain = links.where("source IS NOT NULL"), links.where("source IS NULL")
+    involved = waiting.select(F.explode(F.array("source", "target")).alias("target"))
+    block = waiting.unionByName(certain.join(involved, "target", "left_semi"))
+    return certain.unionByName(block.groupBy().applyInArrow(finish_longest_paths, links.schema))
+
+
 def _bypass_simple_sources(links: DataFrame) -> DataFrame:
     """Replace each source that waits on at most one node by that node. Links never multiply."""
     summary = (
@@ -109,10 +123,11 @@ def chain_ends(steps: DataFrame) -> DataFrame:
     if not has_cycles:
         return ended
 
-    endless = walks.where("open").select("node", "at", "lowest").join(steps, "node")
-    on_cycle = endless.select(F.col("at").alias("node")).distinct()
-    cycles = endless.join(on_cycle, "node", "left_semi")
-    tails, _ = _walk(endless.join(on_cycle, "node", "left_anti"))
+    endless = walks.where("open").select("node", "at", "lowest")
+    on_cycle = endless.select(F.col("at").alias("node"))
+    endless = stage(flag_matches(endless.join(steps, "node"), on_cycle, "on_cycle"))
+    cycles = endless.where("on_cycle")
+    tails, _ = _walk(endless.where(~F.col("on_cycle")))
 
     # A walk goes down its tail, enters a cycle at some node, and goes all the way back to it.
     lengths = cycles.groupBy("lowest").agg(F.count("*").alias("length"))

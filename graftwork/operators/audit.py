@@ -5,13 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graftwork.functions import patterns
 from graftwork.functions.hashes import HashSearch
 from graftwork.functions.joins import flag_matches, lookup, union_all
 from graftwork.functions.staging import stage
+from graftwork.functions.text import capture
+from graftwork.operators.cve_ledger import open_items
 from graftwork.operators.history import resolution_status, resolve_commits
 from graftwork.operators.merging import CVE, FIX, LEDGER_KEY
 from graftwork.operators.names import NAME_KEY, names_in_ledger
-from graftwork.operators.trees import evidence_lines, repo_lines
+from graftwork.operators.trees import (
+    PATCH_FOLDERS,
+    SERIES,
+    branch_versions,
+    evidence_lines,
+    repo_lines,
+)
 
 
 def done_without_evidence(fixes: DataFrame, tree: DataFrame) -> DataFrame:
@@ -27,6 +36,46 @@ def done_without_evidence(fixes: DataFrame, tree: DataFrame) -> DataFrame:
     return flag_matches(unproven, found, "mentioned").select(*columns, "mentioned")
 
 
+def series_mismatches(tree: DataFrame) -> DataFrame:
+    """Where a branch's series, which says what is applied, and its patch folders disagree.
+
+    Pruning trusts the folders. It drops a fix for a patch that is ``not_applied``, and misses one
+    that is applied from ``outside_patch_folders``. The others are ``no_file`` and ``listed_twice``.
+    """
+    path, listings = F.col("path"), F.col("listings")
+    is_listing = path == SERIES
+    patch = F.when(is_listing, capture("line", patterns.SERIES_ENTRY)).otherwise(path)
+    problem = (
+        F.when(listings == 0, "not_applied")
+        .when(~F.col("patch").startswith(PATCH_FOLDERS), "outside_patch_folders")
+        .when(~F.col("has_file"), "no_file")
+        .when(listings > 1, "listed_twice")
+    )
+    return (
+        repo_lines(tree)
+        .where(is_listing | path.startswith(PATCH_FOLDERS))
+        .groupBy(patch.alias("patch"), "branch")
+        .agg(F.count_if(is_listing).alias("listings"), F.bool_or(~is_listing).alias("has_file"))
+        .select("branch", F.col("patch").alias("path"), problem.alias("problem"))
+        .dropna()
+    )
+
+
+def version_drift(items: DataFrame, branches: DataFrame, tree: DataFrame) -> DataFrame:
+    """Branches whose tree no longer states the version on record, with their open items.
+
+    The recorded version never changes, yet it orders the worklist and picks the fix to reuse.
+    """
+    waiting = open_items(items).groupBy("branch").agg(F.count("*").alias("open_items"))
+    return (
+        branches.toDF("branch", "recorded_kver")
+        .join(branch_versions(tree).toDF("branch", "tree_kver"), "branch", "left")
+        .where(~F.col("recorded_kver").eqNullSafe(F.col("tree_kver")))
+        .join(waiting, "branch", "left")
+        .fillna(0, ["open_items"])
+    )
+
+
 def ledger_problems(
     fixes: DataFrame, items: DataFrame, known: DataFrame, commits: DataFrame, tree: DataFrame
 ) -> DataFrame:

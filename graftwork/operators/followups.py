@@ -10,7 +10,13 @@ from graftwork.functions.joins import flag_matches, lookup
 from graftwork.functions.staging import side_by_side, stage
 from graftwork.graphs.paths import shortest_depths
 from graftwork.operators.fix_ledger import pending_fixes
-from graftwork.operators.history import fix_links, fixes_trailers, resolve_fixes, resolved_fixes
+from graftwork.operators.history import (
+    fix_links,
+    fixes_trailers,
+    resolve_commits,
+    resolve_fixes,
+    resolved_fixes,
+)
 from graftwork.operators.merging import LEDGER_KEY
 from graftwork.operators.releases import first_versions
 from graftwork.operators.trees import branch_versions, patch_commit_tags, settled_commits
@@ -18,19 +24,29 @@ from graftwork.operators.trees import branch_versions, patch_commit_tags, settle
 
 def missing_followups(fixes: DataFrame, commits: DataFrame, tree: DataFrame) -> DataFrame:
     """Fixes for commits that a branch carries, which it neither carries, refuses nor tracks."""
-    links, settled = side_by_side(
-        fixes.sparkSession,
-        lambda: fix_links(commits),
-        lambda: stage(settled_commits(tree).select(*LEDGER_KEY, "carried")),
-    )
     return (
-        _unsettled_followups(links.withColumn("target", short_hash("target_sha")), settled)
+        _needed_followups(commits, tree)
         .join(fixes, LEDGER_KEY, "left_anti")
         .join(commits.select("full_sha", "subject"), "full_sha")
         .select("branch", "full_sha", "target_sha", "subject")
     )
 
 
+def untracked_exposure(items: DataFrame, commits: DataFrame, tree: DataFrame) -> DataFrame:
+    """Branches that carry a vulnerable commit but have neither settled nor listed its fix.
+
+    A security fix is a commit with an item on any branch; ``ref`` is that of its first item.
+    """
+    listed = resolve_commits(items, "sha", commits).select("id", "branch", "full_sha", "ref")
+    listed = stage(listed.dropna())
+    security_fixes = listed.groupBy("full_sha").agg(F.min_by("ref", "id").alias("ref"))
+    return (
+        lookup(_needed_followups(commits, tree), security_fixes, ["full_sha"], "inner")
+        .join(listed, ["full_sha", "branch"], "left_anti")
+        .select("branch", "full_sha", "target_sha", "ref")
+    )
+
+
 def followup_alerts(landed: DataFrame, commits: DataFrame, settled: DataFrame) -> DataFrame:
     """``(branch, full_sha, target)`` where a ``landed`` commit that is not yet in ``commits`` fixes
     something the branch carries. ``landed`` may be a stream."""
@@ -88,6 +104,15 @@ def fix_applicability(
     )
 
 
+def _needed_followups(commits: DataFrame, tree: DataFrame) -> DataFrame:
+    links, settled = side_by_side(
+        tree.sparkSession,
+        lambda: fix_links(commits),
+        lambda: stage(settled_commits(tree).select(*LEDGER_KEY, "carried")),
+    )
+    return _unsettled_followups(links.withColumn("target", short_hash("target_sha")), settled)
+
+
 def _unsettled_followups(links: DataFrame, settled: DataFrame) -> DataFrame:
     """Each link with the branches that carry its ``target`` and have not settled its commit."""
     carriers = settled.where("carried").select("branch", F.col("sha").alias("target"))

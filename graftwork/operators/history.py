@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftwork.functions import patterns
-from graftwork.functions.hashes import HashSearch, short_hash
+from graftwork.functions.hashes import HashSearch, lower_hex, short_hash
 from graftwork.functions.joins import lookup
 from graftwork.functions.staging import stage
 from graftwork.functions.text import split_lines
@@ -52,7 +52,7 @@ def fixes_trailers(commits: DataFrame) -> DataFrame:
     """Every message line that names an earlier commit as fixed, with that hash as ``target``."""
     line = F.col("line")
     lines = F.posexplode(split_lines(F.col("body"))).alias("line_no", "line")
-    target = F.lower(F.regexp_extract(line, patterns.FIXES_TRAILER, 1))
+    target = lower_hex(F.regexp_extract(line, patterns.FIXES_TRAILER, 1))
     return (
         commits.where(_may_hold_trailer(F.col("body")))
         .select("full_sha", lines)

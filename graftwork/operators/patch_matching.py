@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from graftwork.functions.joins import lookup
 from graftwork.functions.staging import stage, stage_together
-from graftwork.operators.trees import patch_commit_tags, patch_lines
+from graftwork.operators.trees import patch_lines, untagged_patches
 
 _PATCH = ["branch", "path"]
 
@@ -28,7 +28,9 @@ def match_untagged_patches(
     tree: DataFrame, commits: DataFrame, threshold: float = 0.6
 ) -> DataFrame:
     """Every untagged patch and commit whose changed lines reach a Jaccard ``similarity``."""
-    commit_sets, changed = stage_together(_commit_sets(commits), _untagged_changes(tree))
+    commit_sets, untagged = stage_together(_commit_sets(commits), untagged_patches(tree))
+    changes = patch_lines(tree).where(_is_change(F.col("line"))).select(*_PATCH, "line")
+    changed = stage(changes.join(untagged, _PATCH, "left_semi").distinct())
     largest = commit_sets.agg(F.max("size")).first()[0] or 0
     patch_sets = stage(_patch_sets(changed, largest / (threshold - _SLACK)))
 
@@ -68,12 +70,6 @@ def _commit_sets(commits: DataFrame) -> DataFrame:
     return _as_set(with_diff.select("full_sha", lines.alias("lines")))
 
 
-def _untagged_changes(tree: DataFrame) -> DataFrame:
-    changes = patch_lines(tree).where(_is_change(F.col("line"))).select(*_PATCH, "line")
-    tagged = patch_commit_tags(tree).select(*_PATCH).distinct()
-    return lookup(changes, tagged, _PATCH, "left_anti").distinct()
-
-
 def _patch_sets(changed: DataFrame, largest_match: float) -> DataFrame:
     """A patch with more lines than any diff could match is ruled out before its lines are gathered,
     which bounds every gathered set by the size of one commit row."""

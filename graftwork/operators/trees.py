@@ -18,6 +18,7 @@ STABLE = "stable"
 PATCH_FOLDERS = "patches."
 MAIN_PATCH_FOLDER = "patches.distro/"
 BLACKLIST = "blacklist.conf"
+SERIES = "series.conf"
 VERSION_FILE = "rpm/config.sh"
 
 
@@ -65,6 +66,12 @@ def patch_commit_tags(tree: DataFrame) -> DataFrame:
     return repo_lines(tree).where(_is_commit_tag()).select("branch", "path", "line_no", sha)
 
 
+def untagged_patches(tree: DataFrame) -> DataFrame:
+    """``(path, branch)`` of every patch that has no usable commit tag."""
+    patches = patch_lines(tree).groupBy("path", "branch")
+    return patches.agg(F.count_if(_is_commit_tag()).alias("tags")).where("tags = 0").drop("tags")
+
+
 def blacklist_entries(tree: DataFrame) -> DataFrame:
     """Every line by which a branch refuses an upstream commit."""
     sha = F.regexp_extract("line", patterns.LEADING_HASH, 1).alias("sha")

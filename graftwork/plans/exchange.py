@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftwork.functions.staging import stage
 from graftwork.operators import configs, names, star
 from graftwork.operators.star import CVE_LAYOUT, FIX_LAYOUT, Star, StarLayout
 from graftwork.plans.quarantine import RejectedInputError
-from graftwork.sources.schemas import CONFIG_STAR, CVE_STAR, FIX_STAR
 from graftwork.sources.snapshots import Append, Replace, Snapshot
+from graftwork.sources.sqlite_files import read_sqlite
+from graftwork.sources.storage import StoragePath
 
 
-def read_star(source: Snapshot, tables: Iterable[str]) -> Star:
-    """The tables of a star with their declared schemas; all must exist."""
-    return {table: source.read(table) for table in tables}
+def read_star(spark: SparkSession, source: str, tables: Iterable[str]) -> Star:
+    """The tables of a star, with their declared schemas, from a location or an SQLite file."""
+    if StoragePath(spark, str(source)).is_file():
+        return {table: read_sqlite(spark, source, table) for table in tables}
+    stored = Snapshot.latest(spark, source)
+    return {table: stored.read(table) for table in tables}
 
 
 def write_star(target: Snapshot, tables: Star) -> Snapshot:
@@ -38,16 +42,15 @@ def export_cve_fixes(ledger: Snapshot, target: Snapshot) -> Snapshot:
     return write_star(target, star.normalize_ledger(CVE_LAYOUT, items, name_tables))
 
 
-def import_fixes(source: Snapshot, ledger: Snapshot) -> Snapshot:
+def import_fixes(tables: Star, ledger: Snapshot) -> Snapshot:
     """Make a valid star the fix ledger. Fix ids are kept, and unknown names are registered."""
-    fixes = stage(star.expand_fixes(_validated(FIX_LAYOUT, read_star(source, FIX_STAR))))
+    fixes = stage(star.expand_fixes(_validated(FIX_LAYOUT, tables)))
     return ledger.publish(fixes=Replace(fixes), known_keys=_registering(FIX_LAYOUT, fixes, ledger))
 
 
-def import_cve_fixes(source: Snapshot, ledger: Snapshot) -> Snapshot:
+def import_cve_fixes(tables: Star, ledger: Snapshot) -> Snapshot:
     """Make a valid star the security ledger, with whole hashes and the star's branch versions."""
-    tables = _validated(CVE_LAYOUT, read_star(source, CVE_STAR))
-    items = stage(star.expand_cve_fixes(tables, abbreviate=False))
+    items = stage(star.expand_cve_fixes(_validated(CVE_LAYOUT, tables), abbreviate=False))
     return ledger.publish(
         cve_fixes=Replace(items),
         cve_branches=Replace(CVE_LAYOUT.names(tables, "branch")),
@@ -55,9 +58,9 @@ def import_cve_fixes(source: Snapshot, ledger: Snapshot) -> Snapshot:
     )
 
 
-def import_configs(source: Snapshot, store: Snapshot) -> Snapshot:
+def import_configs(tables: Star, store: Snapshot) -> Snapshot:
     """Make a star of eight tables the build configuration."""
-    file_map, branch_map = configs.expand_config_star(read_star(source, CONFIG_STAR))
+    file_map, branch_map = configs.expand_config_star(tables)
     return store.publish(conf_file_map=Replace(file_map), conf_branch_map=Replace(branch_map))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from graftwork.functions.staging import stage
 from graftwork.operators import commit_logs
@@ -10,7 +11,7 @@ from graftwork.operators.merging import CVE, FIX
 from graftwork.operators.names import NAME_KEY, without_retired
 from graftwork.plans.quarantine import quarantine
 from graftwork.sources.schemas import LEDGERS
-from graftwork.sources.snapshots import Append, MissingTableError, Replace, Snapshot
+from graftwork.sources.snapshots import Append, Edit, MissingTableError, Replace, Snapshot
 
 
 def rewrite_ledgers(ledger: Snapshot) -> Snapshot:
@@ -51,6 +52,17 @@ def import_commit_logs(
     return published, imported
 
 
+def replace_tree(store: Snapshot, repo: str, branch: str, lines: DataFrame) -> Snapshot:
+    """Make ``(path, line_no, line)`` rows the tree of one branch. Other trees stay as they are."""
+    owner = {"repo": F.lit(repo), "branch": F.lit(branch)}
+    outdated = (F.col("repo") == repo) & (F.col("branch") == branch)
+    swap = Edit(
+        keys=store.spark.range(1).withColumns(owner).drop("id"),
+        change=lambda stored: stored.where(~outdated).unionByName(lines.withColumns(owner)),
+    )
+    return store.publish(tree_lines=swap)
+
+
 def _stored_ledgers(ledger: Snapshot) -> list[str]:
     """A team may keep only one of the two ledgers."""
     tables = [table for table in LEDGERS if table in ledger.files]

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graftwork.operators import patch_matching, sharing, trees
+from graftwork.operators import audit, patch_matching, sharing, trees
 from graftwork.sources.snapshots import read_table, read_tables
 
 # The default search: memory-safety patches, and commits refused because their code is not built.
@@ -48,6 +48,11 @@ def tree_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return trees.tree_conflicts(read_table(spark, folder, "tree_lines"))
 
 
+def series_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Patches on which a branch's series and its patch folders disagree, misleading pruning."""
+    return audit.series_mismatches(read_table(spark, folder, "tree_lines"))
+
+
 def branch_patch_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much every two branches have in common, and on how many commits they disagree."""
     return sharing.branch_overlap(read_table(spark, folder, "tree_lines"))

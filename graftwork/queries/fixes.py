@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,15 @@ from graftwork.queries.rehearsal import AS_OF, rehearsal
 from graftwork.sources.snapshots import Snapshot, read_table, read_tables
 
 
-def load_fix_reports(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
-    """The fix ledger after loading all landed reports."""
+def load_fix_reports(
+    spark: SparkSession, folder: str, feeds: Sequence[str] | None = None, now: datetime = AS_OF
+) -> DataFrame:
+    """The fix ledger after loading the landed reports of all feeds, or of those named."""
     store = rehearsal(spark, folder)
-    return fix_jobs.load_reports(store, store.read("landed_docs"), now).read("fixes")
+    docs = store.read("landed_docs")
+    if feeds is not None:
+        docs = docs.where(docs["name"].isin(list(feeds)))
+    return fix_jobs.load_reports(store, docs, now).read("fixes")
 
 
 def overview_after_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graftwork.operators import cve_ledger, pruning, security_logs
+from graftwork.operators import audit, cve_ledger, followups, pruning, security_logs
 from graftwork.plans import cve_jobs, listings
 from graftwork.queries.rehearsal import AS_OF, rehearsal
 from graftwork.sources.snapshots import Snapshot, read_tables
@@ -70,3 +70,15 @@ def cve_reference_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per security reference: its severity, how much is fixed, and the branches still exposed."""
     items, docs = read_tables(spark, folder, "cve_fixes", "landed_docs")
     return cve_ledger.reference_status(items, security_logs.severity_scores(docs))
+
+
+def branch_version_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Branches whose recorded version is outdated, so that their items are listed out of place."""
+    tables = read_tables(spark, folder, "cve_fixes", "cve_branches", "tree_lines")
+    return audit.version_drift(*tables)
+
+
+def untracked_security_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Branches that backported a vulnerability and have no security item for its fix."""
+    tables = read_tables(spark, folder, "cve_fixes", "commits", "tree_lines")
+    return followups.untracked_exposure(*tables)

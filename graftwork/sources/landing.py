@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from graftwork.functions.times import wall_time
 from graftwork.sources.schemas import SCHEMAS
-from graftwork.sources.storage import StoragePath, escape_glob
+from graftwork.sources.storage import StoragePath, escape_glob, strict_reader
 
 
 def read_documents(
@@ -21,7 +21,7 @@ def read_documents(
     A folder stands for all files below it, in sorted path order. A file that is missing or is not
     valid UTF-8 has null text, which the loaders quarantine as unreadable.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    reader = strict_reader(spark).format("binaryFile").option("recursiveFileLookup", True)
     listing, present = [], set()
     for path in [paths] if isinstance(paths, str) else paths:
         source = StoragePath(spark, str(path))
@@ -51,7 +51,7 @@ def read_documents(
 
 def read_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a Parquet file or folder with the declared schema of ``table``."""
-    return spark.read.schema(SCHEMAS[table]).parquet(escape_glob(str(path)))
+    return strict_reader(spark).schema(SCHEMAS[table]).parquet(escape_glob(str(path)))
 
 
 def stream_rows(

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from graftwork.functions.joins import flag_matches
 from graftwork.functions.staging import scratch_folder, side_by_side
 from graftwork.sources.schemas import SCHEMAS, columns_of
-from graftwork.sources.storage import StoragePath, escape_glob
+from graftwork.sources.storage import StoragePath, escape_glob, strict_reader
 
 _MANIFESTS = "snapshots"
 _DATA = "data/"
@@ -177,9 +177,7 @@ class Snapshot:
 
     def _scan(self, table: str, entries: list[str]) -> DataFrame:
         paths = [escape_glob(self._resolve(entry)) for entry in entries]
-        # A file that cannot be read must fail the job, whatever the session's default is.
-        reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        return reader.schema(SCHEMAS[table]).parquet(*paths)
+        return strict_reader(self.spark).schema(SCHEMAS[table]).parquet(*paths)
 
     def _resolve(self, entry: str) -> str:
         return entry if ":/" in entry else f"{self.location}/{entry}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 
 
 class StoragePath:
@@ -47,6 +47,15 @@ class StoragePath:
         if self._system.exists(self._path) or not self._system.rename(draft, self._path):
             raise FileExistsError(self.qualified())
 
+    def remove_at_exit(self) -> None:
+        """Have the file system remove this path when the application ends."""
+        self._system.deleteOnExit(self._path)
+
+
+def strict_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that fails on a file it cannot read, whatever the session's default is."""
+    return spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+
 
 def escape_glob(path: str) -> str:
     """Keep Spark's readers from taking characters of a file name as wildcards."""

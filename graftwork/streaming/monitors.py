@@ -36,6 +36,9 @@ def stream_todo_progress(
     The state is the closed ids, spread by id, and one count per subsystem and branch.
     """
     totals = stage(fix_ledger.todo_counts(fixes))
+    at_start = Snapshot.latest(spark, location)
+    if "todo_progress" not in at_start.files:
+        at_start.publish(todo_progress=Replace(totals.withColumn("closed", F.lit(0))))
 
     def update(store: Snapshot, closed: DataFrame) -> Snapshot:
         progress = totals.join(stage(closed), BACKLOG, "left").fillna(0, ["closed"])

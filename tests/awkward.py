@@ -19,6 +19,7 @@ FILES = ["Makefile", "a/b.c", "a/c.c", "a/b/c.c", "/root.c", "a/", "", "ü/\n.c"
 BREAKS = ["\n"] * 8 + ["\r\n", "\r", "\v", "\f", "\x1c", "\x1d", "\x1e", "\x85", "\u2028", "\u2029"]
 SPACES = [" "] * 8 + ["  ", "\t", "\xa0", "\u3000", "\x1f", "\u200b", ""]
 CHANGES = ["+a", "+b", "-b", "+c", "+", "-", "+ a", "+a\r", "++x", "+++ f", "--- f", " context"]
+PATCH_FOLDERS = ["patches.distro/", "patches.distro/", "patches.x/a:b ", "patches_old/"]
 STABLE_FOLDERS = ["queue-6.1", "queue-6.1", "queue-6", "releases/6.1.9", "releases/6.10.1"]
 STABLE_FOLDERS += ["releases/6..2", "releases/6.1.x", "releases/6.1", "queue-6.1x", "old/queue-6.1"]
 VERSIONS = ["6.4", "5.14.21\r", "1=05.003", '"6.1"', "99999999999.1", "21474836.47"]
@@ -98,9 +99,11 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         tree += tree_file(branch, "rpm/config.sh", "# x", f"SRCVERSION={version}", "SRCVERSION=1.1")
         entries = several(lambda: f"{pick(['', '', '# '])}{noisy_sha()} # not built", 8)
         tree += tree_file(branch, "blacklist.conf", *entries)
-        for number in range(20):
-            folder = pick(["patches.distro/", "patches.distro/", "patches.x/a:b ", "patches_old/"])
-            tree += tree_file(branch, f"{folder}{number}", *several(patch_line, 7))
+        patches = [f"{pick(PATCH_FOLDERS)}{number}" for number in range(20)]
+        for path in patches:
+            tree += tree_file(branch, path, *several(patch_line, 7))
+        series = [pick(["\t{}", "{} # x\r", "# {}", " "]).format(pick(patches)) for _ in range(30)]
+        tree += tree_file(branch, "series.conf", *series)
     for number in range(120):
         tree += tree_file("", f"{pick(STABLE_FOLDERS)}/{number}.patch", *stable_lines())
 

@@ -51,6 +51,8 @@ def test_load_answer_prune_and_list_fixes(spark, run, tmp_path):
 
     run("--output", tmp_path / "overview", "work")
     assert rows(spark.read.parquet(str(tmp_path / "overview"))) == [("net", "REL-1", 1, 1)]
+    run("done", 3)
+    assert "REL-1" not in run("work")
 
 
 def test_load_record_and_list_security_items(run, tmp_path):
@@ -62,6 +64,23 @@ def test_load_record_and_list_security_items(run, tmp_path):
     listing = run("open-items", "--record", tmp_path / "fixed")
     assert B in listing and A not in listing
     assert f"{C} (REL-1)" in run("query", "cve_candidate_fixes")
+    assert B not in run("fixed", 2, C)
+
+
+def test_load_trees_and_tags(spark, run, tmp_path):
+    (tmp_path / "checkout").mkdir()
+    (tmp_path / "checkout" / "series.conf").write_text("new\n")
+    (tmp_path / "tags").write_text(f"v6.1 {full(C)} 1767225600\n")
+
+    run("load-tree", tmp_path / "checkout", "")
+    run("load-tree", tmp_path / "checkout", "REL-1")
+    run("load-tags", tmp_path / "tags")
+    stored = Snapshot.latest(spark, tmp_path / "ledger")
+    assert rows(stored.read("release_tags")) == [("v6.1", full(C), NOW)]
+    assert rows(stored.read("tree_lines"), "repo", "branch", "line") == [
+        ("source", "REL-1", "new"),
+        ("stable", "", "new"),
+    ]
 
 
 def test_follow_a_landing_folder(spark, run, tmp_path):

@@ -34,6 +34,10 @@ def chain(length, first=0):
     return [(node, node + 1) for node in range(first, first + length)]
 
 
+def ladder(length):
+    return chain(length) + [(node, node + 2) for node in range(length - 1)]
+
+
 def tangle(nodes, count, seed):
     rng = random.Random(seed)
     return [(rng.randrange(nodes), rng.randrange(nodes)) for _ in range(count)]
@@ -119,21 +123,22 @@ def test_shortest_depths_equal_breadth_first_search(spark, edges):
 
 
 @pytest.mark.parametrize(
-    "edges",
+    ("edges", "block_size"),
     [
-        chain(500) + chain(8, 600) + [(604, 600), (3, 607)],
-        chain(7) + [(node, node + 2) for node in range(6)],
-        tangle(80, 95, 3) * 2,
+        (chain(500) + chain(8, 600) + [(604, 600), (3, 607)], 0),
+        (ladder(7), 0),
+        (ladder(900) + [(850, 800)], 2000),
+        (tangle(80, 95, 3) * 2, 0),
     ],
-    ids=["chain and cycle", "ladder", "tangle"],
+    ids=["chain and cycle", "ladder", "long ladder into a cycle", "tangle"],
 )
-def test_longest_depths_are_null_on_and_behind_cycles(spark, edges):
+def test_longest_depths_are_null_on_and_behind_cycles(spark, edges, block_size):
     expected = dict.fromkeys(target for _, target in edges)
     waiting, depth = set(expected), 1
     while ready := waiting - {target for source, target in edges if source in waiting}:
         expected |= dict.fromkeys(ready, depth)
         waiting, depth = waiting - ready, depth + 1
-    assert rows(longest_depths(frame(spark, EDGES, edges))) == sorted(expected.items())
+    assert rows(longest_depths(frame(spark, EDGES, edges), block_size)) == sorted(expected.items())
 
 
 @pytest.mark.parametrize(

@@ -11,7 +11,7 @@ from graftwork.operators.configs import config_map
 from graftwork.operators.star import CVE_LAYOUT, expand_cve_fixes, star_violations
 from graftwork.plans import cve_jobs, exchange, fix_jobs, listings, upkeep
 from graftwork.plans.quarantine import RejectedInputError
-from graftwork.sources.schemas import CVE_STAR
+from graftwork.sources.schemas import CONFIG_STAR, CVE_STAR, FIX_STAR
 from graftwork.sources.snapshots import MissingTableError, Replace, Snapshot
 from tests.support import (
     NOW,
@@ -36,6 +36,10 @@ def contents(snapshot, *tables):
     return {table: rows(snapshot.read(table)) for table in tables}
 
 
+def star_of(snapshot, tables):
+    return exchange.read_star(snapshot.spark, snapshot.location, tables)
+
+
 def test_loading_starts_a_ledger_and_loading_again_changes_nothing(store, table):
     docs = table(
         "landed_docs",
@@ -205,7 +209,8 @@ def test_both_ledgers_come_back_unchanged_from_their_stars(store):
     stars = exchange.export_cve_fixes(ledger, exchange.export_fixes(ledger, store()))
     assert rows(stars.read("cve_facts"), "sha_id", "fixed_by_id") == [(6, 7)]
 
-    back = exchange.import_cve_fixes(stars, exchange.import_fixes(stars, store()))
+    back = exchange.import_fixes(star_of(stars, FIX_STAR), store())
+    back = exchange.import_cve_fixes(star_of(stars, CVE_STAR), back)
     tables = "fixes", "cve_fixes", "cve_branches"
     assert contents(back, *tables) == contents(ledger, *tables)
     assert rows(back.read("known_keys"), "kind", "name") == sorted(names)
@@ -213,7 +218,7 @@ def test_both_ledgers_come_back_unchanged_from_their_stars(store):
     facts = stars.read("fix_facts").withColumn("via_id", F.lit(0))
     dangling = stars.publish(fix_facts=Replace(facts))
     with pytest.raises(RejectedInputError, match="fix_facts: 2 dangling"):
-        exchange.import_fixes(dangling, store())
+        exchange.import_fixes(star_of(dangling, FIX_STAR), store())
 
 
 def test_every_broken_constraint_of_a_star_is_counted(store):
@@ -225,7 +230,7 @@ def test_every_broken_constraint_of_a_star_is_counted(store):
         cve_ref_names=[(5, "CVE-1"), (6, "CVE-1"), (6, None)],
         cve_branch_names=[(7, "REL-1", 604)],
     )
-    star = exchange.read_star(stored, CVE_STAR)
+    star = star_of(stored, CVE_STAR)
     assert rows(star_violations(CVE_LAYOUT, star).where("violations > 0").drop("ledger")) == [
         ("cve_facts", "bad_flag", 1),
         ("cve_facts", "dangling", 1),
@@ -252,7 +257,7 @@ def test_build_configuration_is_imported_from_its_star(store):
         conf_arch_names=[(6, "x86")],
         conf_flavor_names=[(7, "default")],
     )
-    imported = exchange.import_configs(star, store())
+    imported = exchange.import_configs(star_of(star, CONFIG_STAR), store())
     assert rows(config_map(listings.build_config(imported))) == [
         ("REL-1", "net", "a.c", None, None, None, None),
         ("REL-1", "net", "a.c", "CONFIG_NET", "x86", "default", "y"),

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import sqlite3
+from contextlib import closing
+
 import pytest
 from pyspark.sql import functions as F
 
 from graftwork import Snapshot
 from graftwork.sources.landing import read_documents
+from graftwork.sources.repositories import read_checkout
 from graftwork.sources.snapshots import Append, MissingTableError, Replace, delete, upsert
-from tests.support import A, B, C, fix, rows
+from graftwork.sources.sqlite_files import read_sqlite
+from tests.support import NOW, THEN, A, B, C, fix, rows
 
 
 def test_a_missing_ledger_is_empty_for_loaders_and_an_error_for_queries(spark, tmp_path):
@@ -86,3 +91,29 @@ def test_text_files_are_read_in_sorted_or_given_order(spark, tmp_path):
     found = read_documents(spark, given, "report", first_seq=7)
     assert rows(found, "doc_seq", "text") == [(7, "deep"), (8, None), (9, "µ\r\n"), (10, "deep")]
     assert rows(read_documents(spark, given[1:2], "report"), "kind", "text") == [("report", None)]
+
+
+def test_a_checkout_becomes_lines_with_paths_from_its_root(spark, tmp_path):
+    root = tmp_path / "tree [é😀]"
+    # Made up for the test: the patch is deliberately not valid UTF-8.
+    contents = {"patches.x/a b": b"J\xf6rg\r\n\nend\n", "blacklist.conf": b"x", ".git/HEAD": b"no"}
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    assert rows(read_checkout(spark, root)) == [
+        ("blacklist.conf", 1, "x"),
+        ("patches.x/a b", 1, "J\ufffdrg\r"),
+        ("patches.x/a b", 2, ""),
+        ("patches.x/a b", 3, "end"),
+    ]
+
+
+@pytest.mark.parametrize("ids", [[], [-5, 0, 1, 2, 3, 70, 10**12]])
+def test_an_sqlite_table_is_read_whole_by_several_tasks(spark, tmp_path, ids):
+    facts = [(number, 1, number % 2, 2, 3, None) for number in ids]
+    with closing(sqlite3.connect(tmp_path / "a #1.db")) as file, file:
+        columns = "sha, done, subsys, branch, via, created, updated"
+        file.execute(f"CREATE TABLE fixes (id INTEGER PRIMARY KEY, {columns})")
+        file.executemany(f"INSERT INTO fixes VALUES (?, ?, ?, ?, ?, ?, '{THEN}', '{NOW}')", facts)
+    found = read_sqlite(spark, tmp_path / "a #1.db", "fix_facts", rows_per_task=2)
+    assert rows(found) == [(*fact, THEN, NOW) for fact in facts]
