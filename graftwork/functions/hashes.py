@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graftwork.functions.joins import lookup
+from graftwork.functions.joins import broadcast_size, fits_broadcast, lookup
 
 SHORT_LENGTH = 12
 FULL_LENGTH = 40
@@ -19,10 +19,6 @@ FULL_LENGTH = 40
 # Spelt out, because Java tests a list of characters faster than two ranges.
 HEX_DIGITS = "0123456789abcdef"
 
-# Wanted hashes are broadcast up to this measured size, and shuffled beyond it.
-BROADCAST_BYTES = 48 << 20
-_ROW_OVERHEAD = 64
-
 
 def short_hash(sha: Column | str) -> Column:
     """The digits by which reports, trees and the fix ledger name a commit."""
@@ -58,7 +54,7 @@ def hex_stretches(
 
 
 class HashSearch:
-    """A search for the hashes in one column of ``wanted``, which is measured once.
+    """A search for the hashes in one column of ``wanted``: broadcast if few, else shuffled.
 
     ``scope`` names further columns, such as a branch, in which a hash and a text must agree.
     """
@@ -66,10 +62,10 @@ class HashSearch:
     def __init__(self, wanted: DataFrame, column: str, scope: Sequence[str] = ()):
         self.column, self.scope, self.keys = column, list(scope), [column, *scope]
         self.wanted = wanted.select(*self.keys)
-        row_size = sum(map(F.octet_length, self.keys), F.lit(_ROW_OVERHEAD))
-        sizes = dict(self.wanted.groupBy(F.length(column)).agg(F.sum(row_size)).collect())
+        by_length = self.wanted.groupBy(F.length(column))
+        sizes = dict(by_length.agg(broadcast_size(self.keys)).collect())
         self.lengths = sorted(sizes) or [SHORT_LENGTH]
-        self.is_small = sum(sizes.values()) <= BROADCAST_BYTES
+        self.is_small = fits_broadcast(sum(sizes.values()))
 
     def in_prefixes(self, rows: DataFrame, text: str) -> DataFrame:
         """Each row once for every prefix of its ``text`` that may be a wanted hash.

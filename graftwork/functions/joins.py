@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Nothing is broadcast on request beyond these measured sizes.
+BROADCAST_BYTES = 48 << 20
 BROADCAST_ROWS = 500_000
 
+_ROW_OVERHEAD = 64
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
@@ -30,6 +34,23 @@ def flag_matches(rows: DataFrame, found: DataFrame, name: str) -> DataFrame:
     return flagged.withColumn(name, F.col(name).isNotNull())
 
 
+def broadcast_size(columns: Sequence[str]) -> Column:
+    """An aggregate: about how many bytes these columns of the rows take as a broadcast."""
+    return F.coalesce(F.sum(sum(map(F.octet_length, columns), F.lit(_ROW_OVERHEAD))), F.lit(0))
+
+
+def fits_broadcast(size: int) -> bool:
+    """Whether rows of this ``broadcast_size`` may be sent to every executor."""
+    return size <= BROADCAST_BYTES
+
+
+def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join on ``keys``, drop the other rows in the scan if the keys are few enough."""
+    if not fits_broadcast(keys.agg(broadcast_size(keys.columns)).first()[0]):
+        return stored
+    return stored.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def guard_broadcast(table: DataFrame) -> DataFrame:
     """Keep a stored table from being broadcast unless its rows are few.
 

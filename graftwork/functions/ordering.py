@@ -54,12 +54,6 @@ def with_previous(rows: DataFrame, order: Sequence[str], *columns: str) -> DataF
     return ranges.withColumns(added).drop("_range", "_position")
 
 
-def next_id(rows: DataFrame, column: str) -> int:
-    """The largest stored id plus one, or 1 for an empty table."""
-    largest = rows.agg(F.max(column)).first()[0]
-    return 1 if largest is None else largest + 1
-
-
 def _sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     # Range bounds come from a sample, so they are fixed once, before anything is counted.
     return freeze(

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from graftwork.functions import patterns
 from graftwork.functions.hashes import HashSearch
-from graftwork.functions.joins import flag_matches, lookup, union_all
-from graftwork.functions.staging import stage
+from graftwork.functions.joins import flag_matches, union_all
+from graftwork.functions.staging import stage, stage_together
 from graftwork.functions.text import capture
 from graftwork.operators.cve_ledger import open_items
-from graftwork.operators.history import resolution_status, resolve_commits
+from graftwork.operators.history import resolve_hashes
 from graftwork.operators.merging import CVE, FIX, LEDGER_KEY
 from graftwork.operators.names import NAME_KEY, names_in_ledger
 from graftwork.operators.trees import (
@@ -86,14 +86,17 @@ def ledger_problems(
     )
     both = union_all(_from_table(rows, kind.table) for kind, rows in ledgers)
 
-    unregistered = names.join(known, NAME_KEY, "left_anti")
-    unresolved = resolve_commits(both, "sha", commits).where(F.col("matches") != 1)
-    treeless = lookup(both, repo_lines(tree).select("branch").distinct(), ["branch"], "left_anti")
+    # Each distinct value is checked once. The faulty ones are few, so the ledgers need no shuffle.
+    unregistered, unresolved, treeless = stage_together(
+        names.select(*NAME_KEY).distinct().join(known, NAME_KEY, "left_anti"),
+        resolve_hashes(both.select("sha"), commits).where(F.col("status") != "ok"),
+        both.select("branch").distinct().subtract(repo_lines(tree).select("branch").distinct()),
+    )
     return union_all(
         [
-            _findings(unregistered, "seq", F.lit("unregistered_name")).distinct(),
-            _findings(unresolved, "id", F.concat(resolution_status(), F.lit("_commit"))),
-            _findings(treeless, "id", F.lit("no_tree")),
+            _findings(names.join(unregistered, NAME_KEY), "seq", "unregistered_name").distinct(),
+            _findings(both.join(unresolved, "sha"), "id", F.concat("status", F.lit("_commit"))),
+            _findings(both.join(treeless, "branch"), "id", "no_tree"),
         ]
     )
 
@@ -101,12 +104,12 @@ def ledger_problems(
 def edits_of_unknown_ids(edits: DataFrame, table: str, column: str, ledger: DataFrame) -> DataFrame:
     """The edits of ``table`` whose ``column`` names no ledger row; repeated rows count once."""
     strays = edits.join(ledger.select(F.col("id").alias(column)), column, "left_anti")
-    return _findings(_from_table(strays, table), "seq", F.lit("unknown_id")).distinct()
+    return _findings(_from_table(strays, table), "seq", "unknown_id").distinct()
 
 
 def _from_table(rows: DataFrame, table: str) -> DataFrame:
     return rows.withColumn("table_name", F.lit(table))
 
 
-def _findings(rows: DataFrame, row_id: str, problem: Column) -> DataFrame:
-    return rows.select("table_name", F.col(row_id).alias("row_id"), problem.alias("problem"))
+def _findings(rows: DataFrame, row_id: str, problem: Column | str) -> DataFrame:
+    return rows.select("table_name", F.col(row_id).alias("row_id"), F.lit(problem).alias("problem"))

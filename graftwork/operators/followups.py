@@ -70,14 +70,15 @@ def fix_applicability(
     fixes: DataFrame, commits: DataFrame, tags: DataFrame, tree: DataFrame
 ) -> DataFrame:
     """Whether each pending fix's branch has the bug, in its base version or a carried patch."""
-    located = resolve_fixes(pending_fixes(fixes), commits).select("id", "branch", "full_sha")
-    located = lookup(located, branch_versions(tree), ["branch"])
-    versions, links, pending = side_by_side(
+    with_commits = resolve_fixes(pending_fixes(fixes), commits).select("id", "branch", "full_sha")
+    versions, links, located, branches = side_by_side(
         fixes.sparkSession,
         lambda: stage(first_versions(commits, tags)),
         lambda: stage(fix_links(commits)),
-        lambda: stage(located),
+        lambda: stage(with_commits),
+        lambda: stage(branch_versions(tree)),
     )
+    pending = located.join(branches, "branch", "left")
     targets = (
         pending.join(links, "full_sha")
         .join(versions.toDF("target_sha", "target_kver"), "target_sha", "left")

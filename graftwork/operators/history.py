@@ -61,10 +61,14 @@ def fixes_trailers(commits: DataFrame) -> DataFrame:
     )
 
 
+def resolved_trailers(trailers: DataFrame, commits: DataFrame) -> DataFrame:
+    """Add ``target_sha`` to trailers; it is null if their ``target`` does not resolve."""
+    return resolve_commits(stage(trailers), "target", commits, into="target_sha")
+
+
 def fix_links(commits: DataFrame) -> DataFrame:
     """Each fixing commit (``full_sha``) with each commit that it fixes (``target_sha``), once."""
-    trailers = stage(fixes_trailers(commits).select("full_sha", "target"))
-    links = resolve_commits(trailers, "target", commits, into="target_sha")
+    links = resolved_trailers(fixes_trailers(commits).select("full_sha", "target"), commits)
     return links.select("full_sha", "target_sha").where(F.col("target_sha").isNotNull()).distinct()
 
 

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graftwork.functions.appending import first_per_key, number_unseen
 from graftwork.functions.joins import union_all
-from graftwork.functions.ordering import next_id, number_rows
 from graftwork.operators.documents import ARRIVAL
 
 # The hash comes first, because sorts are fastest when their first column tells most rows apart.
@@ -46,19 +46,16 @@ CVE = LedgerKind(
 )
 
 
-def first_arrivals(kind: LedgerKind, incoming: DataFrame, ledger: DataFrame) -> DataFrame:
+def first_arrivals(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
     """The first incoming line of each commit and branch that the ledger does not hold yet."""
-    return (
-        incoming.groupBy(*LEDGER_KEY)
-        .agg(F.min(F.struct(*ARRIVAL, *kind.details)).alias("first"))
-        .join(ledger, LEDGER_KEY, "left_anti")
-        .select(*LEDGER_KEY, "first.*")
-    )
+    firsts = first_per_key(incoming, LEDGER_KEY, ARRIVAL)
+    return firsts.join(ledger, LEDGER_KEY, "left_anti")
 
 
 def admit(kind: LedgerKind, incoming: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The first arrivals, with ids that continue the ledger's in order of arrival."""
-    return number_rows(first_arrivals(kind, incoming, ledger), ARRIVAL, "id", next_id(ledger, "id"))
+    """The first arrivals with their details, and ids that continue the ledger's in that order."""
+    firsts = first_per_key(incoming, LEDGER_KEY, ARRIVAL, kind.details)
+    return number_unseen(firsts, ledger, LEDGER_KEY, ARRIVAL, "id")
 
 
 def skipped_duplicates(

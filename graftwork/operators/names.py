@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graftwork.functions.appending import first_per_key, number_unseen
 from graftwork.functions.joins import union_all
-from graftwork.functions.ordering import next_id, number_rows
 from graftwork.operators.documents import ARRIVAL
 from graftwork.operators.merging import FIX, LedgerKind
 
@@ -56,14 +56,8 @@ def new_names(known: DataFrame, *sightings: DataFrame) -> DataFrame:
     Everything in one table of sightings comes before everything in the next.
     """
     order = ["source", "seq", "line_no", "slot"]
-    unknown = (
-        union_all(seen.withColumn("source", F.lit(at)) for at, seen in enumerate(sightings))
-        .groupBy(*NAME_KEY)
-        .agg(F.min(F.struct(*order)).alias("first"))
-        .join(known, NAME_KEY, "left_anti")
-        .select("kind", "name", "first.*")
-    )
-    numbered = number_rows(unknown, order, "key_id", next_id(known, "key_id"))
+    seen = union_all(rows.withColumn("source", F.lit(at)) for at, rows in enumerate(sightings))
+    numbered = number_unseen(first_per_key(seen, NAME_KEY, order), known, NAME_KEY, order, "key_id")
     return numbered.select("kind", "name", "key_id")
 
 

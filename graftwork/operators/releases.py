@@ -11,7 +11,6 @@ from graftwork.functions.staging import stage
 from graftwork.functions.times import epoch_micros, seconds_between
 from graftwork.functions.versions import parse_version
 from graftwork.graphs.marks import best_marks, place_at
-from graftwork.operators.history import fixes_trailers, resolve_commits
 
 UNRELEASED = "no tag yet"
 
@@ -64,13 +63,8 @@ def described_names(commits: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
-def resolved_trailers(commits: DataFrame) -> DataFrame:
-    """The rows of ``fixes_trailers`` with ``target_sha``, null if the target does not resolve."""
-    return resolve_commits(stage(fixes_trailers(commits)), "target", commits, into="target_sha")
-
-
 def trailer_releases(trailers: DataFrame, releases: DataFrame) -> DataFrame:
-    """Add to each resolved trailer the ``release`` that introduced the bug it names."""
+    """Add to each of the ``resolved_trailers`` the ``release`` that introduced the bug it names."""
     unknown = F.concat(F.lit("SHA "), "target", F.lit(" not known"))
     release = F.when(F.col("target_sha").isNull(), unknown).otherwise(
         F.coalesce("release", F.lit(UNRELEASED))

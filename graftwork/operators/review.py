@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from graftwork.functions.joins import lookup
 from graftwork.functions.ordering import number_rows
 from graftwork.functions.staging import side_by_side, stage
-from graftwork.operators import releases, stable
+from graftwork.operators import history, releases, stable
 from graftwork.operators.configs import BuildConfig, config_labels
 from graftwork.operators.fix_ledger import BACKLOG
-from graftwork.operators.history import resolution_status, resolve_fixes
 
 
 def oneline_worklist(pending: DataFrame, commits: DataFrame) -> DataFrame:
     """Pending fixes with their commit's subject, numbered in work order within each backlog."""
-    listed = resolve_fixes(pending, commits, "subject").withColumn("status", resolution_status())
+    listed = history.resolve_fixes(pending, commits, "subject")
+    listed = listed.withColumn("status", history.resolution_status())
     # One backlog can be too large for a task, so the whole list is numbered and then shifted.
     numbered = number_rows(listed.drop("matches", "full_sha"), [*BACKLOG, "id"], "place")
     firsts = numbered.groupBy(*BACKLOG).agg(F.min("place").alias("first"))
@@ -40,12 +40,13 @@ def review_dossier(
     release, build options, the bugs it fixes and its stable dependency lines. ``unresolved`` means
     that the hash names no commit or several. ``fixes`` is the whole ledger.
     """
-    located = stage(resolve_fixes(pending, commits, "files"))
+    located = stage(history.resolve_fixes(pending, commits, "files"))
     resolved = located.where(F.col("full_sha").isNotNull())
+    own_trailers = history.fixes_trailers(commits).join(resolved, "full_sha", "left_semi")
     first_tags, trailers, stable_notes, labels = side_by_side(
         pending.sparkSession,
         lambda: stage(releases.first_tags(commits, tags)),
-        lambda: stage(releases.resolved_trailers(commits)),
+        lambda: stage(history.resolved_trailers(own_trailers, commits)),
         lambda: _stable_notes(resolved, fixes, tree),
         lambda: stage(config_labels(resolved, config)),
     )

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graftwork.functions.joins import lookup
-from graftwork.functions.staging import stage
+from graftwork.functions.staging import stage, stage_together
 from graftwork.operators.fix_ledger import pending_fixes
 from graftwork.operators.merging import LEDGER_KEY
 from graftwork.operators.trees import branch_versions, evidence_lines
@@ -15,12 +14,16 @@ from graftwork.operators.trees import branch_versions, evidence_lines
 def reusable_backports(fixes: DataFrame, tree: DataFrame) -> DataFrame:
     """Point each unsettled pending fix to its patch on the other branch with the oldest kernel."""
     first_patch = F.min(F.when(~F.col("blacklisted"), F.col("path")))
-    settled = stage(evidence_lines(tree).groupBy(*LEDGER_KEY).agg(first_patch.alias("path")))
+    settled, versions = stage_together(
+        evidence_lines(tree).groupBy(*LEDGER_KEY).agg(first_patch.alias("path")),
+        branch_versions(tree),
+    )
     donor = F.struct(
         F.col("kver").alias("donor_kver"), F.col("branch").alias("donor_branch"), "path"
     )
     donors = (
-        lookup(settled.where(F.col("path").isNotNull()), branch_versions(tree), ["branch"], "inner")
+        settled.where(F.col("path").isNotNull())
+        .join(versions, "branch")
         .groupBy("sha")
         .agg(F.count("*").alias("donors"), F.min(donor).alias("best"))
     )

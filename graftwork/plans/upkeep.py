@@ -10,16 +10,18 @@ from graftwork.operators import commit_logs
 from graftwork.operators.merging import CVE, FIX
 from graftwork.operators.names import NAME_KEY, without_retired
 from graftwork.plans.quarantine import quarantine
-from graftwork.sources.schemas import LEDGERS
+from graftwork.sources.schemas import JOURNALS, LEDGERS
 from graftwork.sources.snapshots import Append, Edit, MissingTableError, Replace, Snapshot
 
 
 def rewrite_ledgers(ledger: Snapshot) -> Snapshot:
     """Write both ledgers with their branches and names anew.
 
-    This merges the small files that many loads leave, and makes a fork independent of its origin.
+    This merges the small files that many loads leave, in the journals too, and makes a fork's
+    ledgers independent of their origin.
     """
-    tables = _stored_ledgers(ledger)
+    scattered = [table for table in JOURNALS if len(ledger.files.get(table, ())) > 1]
+    tables = _stored_ledgers(ledger) + scattered
     return ledger.publish(**{table: Replace(ledger.read(table)) for table in tables})
 
 

@@ -39,7 +39,7 @@ def report_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per report: its subsystem, the commits it lists, and how many proposals were new."""
     store = Snapshot.latest(spark, folder)
     entries = stage(reports.parse_reports(store.read("landed_docs")))
-    added = merging.first_arrivals(FIX, reports.report_candidates(entries), store.read("fixes"))
+    added = merging.first_arrivals(reports.report_candidates(entries), store.read("fixes"))
     return reports.report_summary(entries, added)
 
 

@@ -41,7 +41,7 @@ def trailer_releases(spark: SparkSession, folder: str) -> DataFrame:
     commits, tags = read_tables(spark, folder, "commits", "release_tags")
     trailers, first_tags = side_by_side(
         spark,
-        lambda: releases.resolved_trailers(commits),
+        lambda: history.resolved_trailers(history.fixes_trailers(commits), commits),
         lambda: releases.first_tags(commits, tags),
     )
     return releases.trailer_releases(trailers, first_tags)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from graftwork.functions.joins import narrowed_to
 from graftwork.functions.staging import stage
 from graftwork.operators import cve_ledger, pruning, security_logs, trees
 from graftwork.operators.documents import REPORT, SECURITY_LOG, of_kind
@@ -58,6 +59,7 @@ def stream_resolutions(spark: SparkSession, feed: Feed, location: str) -> Stream
 
     def record(ledger: Snapshot, resolutions: DataFrame) -> Snapshot:
         applied = ledger.read_or_empty("applied_resolutions").withColumnRenamed("seq", "applied")
+        applied = narrowed_to(applied, resolutions.select("item_id"))
         newer = stage(
             cve_ledger.latest_resolutions(resolutions)
             .join(applied, "item_id", "left")

@@ -8,8 +8,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from graftwork.functions.hashes import BROADCAST_BYTES, HashSearch
-from graftwork.functions.joins import lookup
+from graftwork.functions.appending import first_per_key, number_unseen
+from graftwork.functions.hashes import HashSearch
+from graftwork.functions.joins import BROADCAST_BYTES, lookup
 from graftwork.functions.ordering import number_rows, with_previous
 from graftwork.functions.staging import shared_folder, stage
 from graftwork.operators.history import resolve_commits
@@ -42,6 +43,15 @@ def test_previous_values_are_carried_across_ranges_that_have_none(spark, configu
     assert rows(carried, "id", "previous_value") == list(enumerate(expected))
 
 
+@pytest.mark.parametrize("limit", [BROADCAST_BYTES, 0], ids=["small batch", "large batch"])
+def test_a_large_table_gains_only_unseen_keys_in_order_of_arrival(spark, monkeypatch, limit):
+    monkeypatch.setattr("graftwork.functions.joins.BROADCAST_BYTES", limit)
+    stored = spark.range(600_000).selectExpr("id", "string(id) AS name")
+    arrivals = frame(spark, "at bigint, name string", enumerate(["z", "17", "", "z", "0", "a"]))
+    added = number_unseen(first_per_key(arrivals, ["name"], ["at"]), stored, ["name"], ["at"], "id")
+    assert rows(added, "id", "name") == [(600_000, "z"), (600_001, ""), (600_002, "a")]
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark, configure):
     configure(
         {
@@ -59,7 +69,7 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure):
 
 @pytest.mark.parametrize("limit", [BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
 def test_hash_lookups_equal_prefix_and_substring_tests(spark, table, monkeypatch, limit):
-    monkeypatch.setattr("graftwork.functions.hashes.BROADCAST_BYTES", limit)
+    monkeypatch.setattr("graftwork.functions.joins.BROADCAST_BYTES", limit)
     rng = random.Random(3)
 
     def digits(length, alphabet="ab"):
