@@ -12,12 +12,13 @@ from graftwork.functions.times import local_now
 from graftwork.operators import trees
 from graftwork.operators.documents import COMMIT_LOG, REPORT, SECURITY_LOG
 from graftwork.plans import cve_jobs, exchange, fix_jobs, listings, upkeep
+from graftwork.plans.quarantine import RejectedInputError
 from graftwork.queries.catalog import all_queries
 from graftwork.session import build_session
 from graftwork.sources.landing import read_documents, read_rows
 from graftwork.sources.repositories import read_checkout, read_tags
 from graftwork.sources.schemas import CONFIG_STAR, CVE_STAR, FIX_STAR, SCHEMAS
-from graftwork.sources.snapshots import Replace, Snapshot
+from graftwork.sources.snapshots import MissingTableError, Replace, Snapshot, StaleSnapshotError
 from graftwork.streaming import ledgers, monitors
 from graftwork.streaming.feeds import Feed
 
@@ -253,7 +254,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("graftwork").setLevel(logging.INFO)
-    result = args.run(Snapshot.latest(build_session(), args.location), args)
+    try:
+        result = args.run(Snapshot.latest(build_session(), args.location), args)
+    except (MissingTableError, RejectedInputError, StaleSnapshotError) as error:
+        raise SystemExit(f"graftwork: {error}") from None
     if result is None:
         return
     if args.output:

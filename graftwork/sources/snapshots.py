@@ -37,6 +37,10 @@ class MissingTableError(FileNotFoundError):
     """A table that the job cannot do without has never been stored."""
 
 
+class StaleSnapshotError(RuntimeError):
+    """Another job published first. Nothing was changed, and the job can be run again."""
+
+
 @dataclass(frozen=True)
 class Replace:
     """The table becomes these rows."""
@@ -133,15 +137,14 @@ class Snapshot:
         return replace(self, state={**self.state, **state})
 
     def publish(self, **changes: Change) -> Snapshot:
-        """Write the changed tables, then make them current at once.
-
-        Raises ``FileExistsError`` if another job has published since this snapshot was read.
-        """
+        """Write the changed tables, then make them current at once."""
         steps = [partial(self._apply, table, change) for table, change in changes.items()]
         files = {**self.files, **dict(zip(changes, side_by_side(self.spark, *steps)))}
         version = self.version + 1
         manifest = StoragePath(self.spark, f"{self.location}/{_MANIFESTS}/{version:010d}.json")
-        manifest.create_text(json.dumps({"version": version, "files": files, "state": self.state}))
+        text = json.dumps({"version": version, "files": files, "state": self.state})
+        if not manifest.create_text(text):
+            raise StaleSnapshotError(f"snapshot {version} already exists at {self.location}")
         return replace(self, version=version, files=files)
 
     def _apply(self, table: str, change: Change) -> list[str]:
@@ -177,7 +180,8 @@ class Snapshot:
 
     def _scan(self, table: str, entries: list[str]) -> DataFrame:
         paths = [escape_glob(self._resolve(entry)) for entry in entries]
-        return strict_reader(self.spark).schema(SCHEMAS[table]).parquet(*paths)
+        found = strict_reader(self.spark).schema(SCHEMAS[table]).parquet(*paths)
+        return found.select(*columns_of(table))
 
     def _resolve(self, entry: str) -> str:
         return entry if ":/" in entry else f"{self.location}/{entry}"

@@ -36,16 +36,15 @@ class StoragePath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Make the file appear whole or not at all. An existing file is never replaced."""
+    def create_text(self, text: str) -> bool:
+        """Make the file appear whole or not at all. False if it exists already."""
         draft = self._hadoop_path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(self._path) or not self._system.rename(draft, self._path):
-            raise FileExistsError(self.qualified())
+        return not self._system.exists(self._path) and self._system.rename(draft, self._path)
 
     def remove_at_exit(self) -> None:
         """Have the file system remove this path when the application ends."""

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from graftwork.sources.landing import stream_rows
-from graftwork.sources.snapshots import Snapshot
+from graftwork.sources.snapshots import Snapshot, StaleSnapshotError
+
+# How often a batch is tried when other jobs keep publishing to the same location first.
+ATTEMPTS = 5
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,7 @@ def publish_batches(
     Reading the latest snapshot each time keeps whatever other jobs have published in between.
     """
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def attempt(batch: DataFrame, batch_id: int) -> None:
         snapshot = Snapshot.latest(batch.sparkSession, location)
         progress = stream_key(snapshot.spark, "batch")
         if batch_id > snapshot.state.get(progress, -1):
@@ -53,6 +57,12 @@ def publish_batches(
             # Stateful operators save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        for _ in range(ATTEMPTS - 1):
+            with suppress(StaleSnapshotError):
+                return attempt(batch, batch_id)
+        return attempt(batch, batch_id)
+
     return writer.foreachBatch(run).start()
 
 

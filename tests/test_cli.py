@@ -55,6 +55,11 @@ def test_load_answer_prune_and_list_fixes(spark, run, tmp_path):
     assert "REL-1" not in run("work")
 
 
+def test_a_missing_ledger_ends_the_command_with_a_message(run):
+    with pytest.raises(SystemExit, match="no table 'fixes'"):
+        run("work")
+
+
 def test_load_record_and_list_security_items(run, tmp_path):
     actions = "".join(f"REL-1: MANUAL: backport {sha} ()\n" for sha in (A, B))
     (tmp_path / "log").write_text(f"Security fix for CVE-1 with CVSS 5\n{actions}")

@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 from graftwork import Snapshot
 from graftwork.sources.landing import read_documents
 from graftwork.sources.repositories import read_checkout
-from graftwork.sources.snapshots import Append, MissingTableError, Replace, delete, upsert
+from graftwork.sources.snapshots import (
+    Append,
+    MissingTableError,
+    Replace,
+    StaleSnapshotError,
+    delete,
+    upsert,
+)
 from graftwork.sources.sqlite_files import read_sqlite
-from tests.support import NOW, THEN, A, B, C, fix, rows
+from tests.support import NOW, THEN, A, B, C, fix, rows, tree_file
 
 
 def test_a_missing_ledger_is_empty_for_loaders_and_an_error_for_queries(spark, tmp_path):
@@ -46,7 +53,7 @@ def test_a_failed_write_leaves_the_previous_snapshot_current(store, table):
 def test_the_slower_of_two_writers_fails_instead_of_overwriting(store, table):
     start = store(fixes=[fix(1, A)])
     start.publish(fixes=Append(table("fixes", [fix(2, B)])))
-    with pytest.raises(FileExistsError):
+    with pytest.raises(StaleSnapshotError):
         start.publish(fixes=Append(table("fixes", [fix(2, C)])))
     assert rows(start.refreshed().read("fixes"), "sha") == [(A,), (B,)]
 
@@ -69,6 +76,12 @@ def test_a_fork_never_changes_its_origin(store, table):
     assert rows(origin.refreshed().read("fixes")) == [fix(1, A), fix(2, B)]
 
 
+def test_a_partitioned_table_is_read_with_its_partition_column(spark, table, tmp_path):
+    lines = tree_file("REL-1", "series.conf", "a") + tree_file("", "queue-6.1/x", "b")
+    table("tree_lines", lines).write.partitionBy("repo").parquet(f"{tmp_path}/tree_lines.parquet")
+    assert rows(Snapshot.latest(spark, tmp_path).read("tree_lines")) == lines
+
+
 def test_an_unreadable_table_fails_even_in_a_lenient_session(spark, configure, tmp_path):
     configure({"spark.sql.files.ignoreCorruptFiles": "true"})
     # Made up for the test: a file that is not Parquet.

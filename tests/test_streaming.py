@@ -12,8 +12,9 @@ import pytest
 from graftwork import Snapshot
 from graftwork.plans import fix_jobs, listings
 from graftwork.queries.statements import load_statements
+from graftwork.sources.snapshots import Append
 from graftwork.streaming import ledgers, monitors
-from graftwork.streaming.feeds import Feed
+from graftwork.streaming.feeds import Feed, publish_batches
 from tests.awkward import awkward_tables
 from tests.support import (
     NOW,
@@ -125,6 +126,20 @@ def test_answers_given_between_runs_are_kept(spark, feed, store, table):
     assert rows(final.read("fixes"), "id", "sha", "done") == [(1, A, True), (2, B, False)]
 
 
+def test_a_batch_is_tried_again_when_another_job_publishes_first(spark, feed, store, table):
+    empty = store()
+    write_table(Path(feed.landing, "0.parquet"), "known_keys", [(2, "sha", B)])
+
+    def append(snapshot, batch):
+        if snapshot.version == 0:
+            empty.publish(known_keys=Append(table("known_keys", [(1, "sha", A)])))
+        return snapshot.publish(known_keys=Append(batch))
+
+    writer = feed.writer(feed.rows(spark, "known_keys"))
+    publish_batches(writer, empty.location, append).awaitTermination()
+    assert rows(empty.refreshed().read("known_keys"), "name") == [(A,), (B,)]
+
+
 def test_resolutions_in_any_order_keep_the_last_command(spark, feed, ledger, deliver, stated):
     final = deliver(
         "cve_resolutions", lambda: ledgers.stream_resolutions(spark, feed, ledger.location)
