@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graftwork.functions.staging import stage
+
 # Nothing is broadcast on request beyond these measured sizes.
 BROADCAST_BYTES = 48 << 20
 BROADCAST_ROWS = 500_000
@@ -28,6 +30,28 @@ def lookup(
     return rows.join(rekeyed, list(keys), how)
 
 
+def salted_join(rows: DataFrame, copies: DataFrame, key: str, part_size: int = 1000) -> DataFrame:
+    """An inner join with distinct ``copies``, for a key that may be hot on both sides.
+
+    Such a key has a modest input and a huge output, which adaptive execution does not see coming.
+    So its copies are split into parts, and each part meets the rows of that key in its own task.
+    """
+    parts = F.ceil(F.count("*") / part_size).alias("_parts")
+    hot = stage(copies.groupBy(key).agg(parts).where(F.col("_parts") > 1))
+    if hot.isEmpty():
+        return rows.join(copies, key)
+
+    def spread(side: DataFrame, part: Column) -> DataFrame:
+        tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted = side.join(hot, key, "left").withColumn("_part", part)
+        return salted.repartition(tasks, key, "_part")
+
+    count = F.coalesce("_parts", F.lit(1))
+    to_every_part = spread(rows, F.explode(F.sequence(F.lit(0), count - 1)))
+    to_one_part = spread(copies, F.pmod(F.xxhash64(*copies.columns), count))
+    return to_every_part.join(to_one_part, [key, "_part"]).drop("_part", "_parts")
+
+
 def flag_matches(rows: DataFrame, found: DataFrame, name: str) -> DataFrame:
     """Add a never-null flag: whether ``found``, whose columns are the keys, has the row's key."""
     flagged = lookup(rows, found.distinct().withColumn(name, F.lit(True)), found.columns)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
 
@@ -18,6 +20,7 @@ from graftwork.sources.storage import StoragePath, escape_glob, strict_reader
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
+_staged_in_scope: ContextVar[list[StoragePath]] = ContextVar("staged_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,15 +51,31 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table can be read column by column and has a measured size, so later
     joins choose their strategy from a fact and not from an estimate that grows with every step.
-    Its folder is made here, under a new name, and is removed when the application ends.
+    Its folder is made here, under a new name. It is removed when the enclosing ``staging_scope``
+    ends, or else when the application does.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
     rows.write.parquet(path, mode="errorifexists")
-    StoragePath(spark, path).remove_at_exit()
+    made = StoragePath(spark, path)
+    made.remove_at_exit()
+    _staged_in_scope.get([]).append(made)
     return strict_reader(spark).schema(rows.schema).parquet(escape_glob(path))
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove the tables staged inside the block at its end, so that a stream leaves none behind."""
+    made: list[StoragePath] = []
+    outer = _staged_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def stage_together(*tables: DataFrame) -> list[DataFrame]:
     """Stage independent tables at the same time."""
     return side_by_side(tables[0].sparkSession, *(partial(stage, rows) for rows in tables))
@@ -71,5 +90,6 @@ def freeze(rows: DataFrame) -> DataFrame:
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
         return [step.result() for step in running]

@@ -1,21 +1,26 @@
 """Path lengths in directed graphs that may hold long chains and cycles.
 
-Each pass lets paths jump at least twice as far as the one before, so a chain of a million links
-needs about twenty passes. There is no depth limit: the work ends when a pass finds nothing new.
+Along a chain, each pass jumps at least twice as far as the one before, so a million links
+need about twenty passes. There is no depth limit: the work ends when a pass finds nothing new.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftwork.functions.joins import flag_matches, lookup
-from graftwork.functions.staging import stage, stage_together
+from graftwork.functions.staging import side_by_side, stage
 from graftwork.graphs.blocks import LINKS_PER_BLOCK, finish_longest_paths
 
 # Lengths keep doubling on a cycle. They are never reported, so they stop growing here.
 _ENDLESS = 1 << 61
 
+# Jumps are doubled only while that multiplies their number by no more than this.
+_MOST_GROWTH = 4
+
 # Three jumps make a walk four times as long for the price of one written table.
 _JUMPS_PER_PASS = 3
 
@@ -31,12 +36,19 @@ def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     reached = jumps.toDF("start", "node").join(starts, "start", "left_semi")
     reached, span, size = reached.withColumn("depth", F.lit(1)), 1, None
     while True:
-        # `reached` holds all depths up to `span`, and `jumps` the walks of exactly that length.
-        reached, jumps = stage_together(_reach_further(reached, jumps, span), _doubled(jumps))
-        previous, size = size, reached.count()
-        if size == previous or jumps.isEmpty():
+        # `jumps` holds the walks of exactly `span` edges, and `reached` at least all depths to it.
+        further = _reach_further(reached, jumps, span)
+        (reached, found), (jumps, span) = side_by_side(
+            edges.sparkSession, partial(_staged_with_size, further), partial(_lengthen, jumps, span)
+        )
+        if found == size or jumps is None:
             return reached
-        span *= 2
+        size = found
+
+
+def _staged_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    staged = stage(rows)
+    return staged, staged.count()
 
 
 def _reach_further(reached: DataFrame, jumps: DataFrame, span: int) -> DataFrame:
@@ -50,9 +62,22 @@ def _reach_further(reached: DataFrame, jumps: DataFrame, span: int) -> DataFrame
     )
 
 
-def _doubled(jumps: DataFrame) -> DataFrame:
+def _lengthen(jumps: DataFrame, span: int) -> tuple[DataFrame | None, int]:
+    """Jumps twice as long, or None if there are none.
+
+    A node with many ways in and many ways out would pair them all. So the pairs are counted
+    first, and if they are too many the search goes on with the jumps it has.
+    """
+    ends = jumps.select(F.posexplode(F.array("source", "target")).alias("is_way_in", "node"))
+    through = F.sum("is_way_in").cast("double") * F.sum(1 - F.col("is_way_in"))
+    per_node = ends.groupBy("node").agg(through.alias("pairs"), F.sum("is_way_in").alias("ways"))
+    pairs, ways = per_node.agg(F.sum("pairs"), F.sum("ways")).first()
+    if not pairs:
+        return None, span
+    if pairs > _MOST_GROWTH * ways:
+        return jumps, span
     twice = jumps.toDF("source", "middle").join(jumps.toDF("middle", "target"), "middle")
-    return twice.where(F.col("source") != F.col("target")).select("source", "target").distinct()
+    return stage(twice.where("source != target").select("source", "target").distinct()), 2 * span
 
 
 def longest_depths(edges: DataFrame, block_size: int = LINKS_PER_BLOCK) -> DataFrame:

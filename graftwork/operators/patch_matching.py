@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graftwork.functions.joins import lookup
+from graftwork.functions.joins import lookup, salted_join
 from graftwork.functions.staging import stage, stage_together
 from graftwork.operators.trees import patch_lines, untagged_patches
 
@@ -34,20 +34,12 @@ def match_untagged_patches(
     largest = commit_sets.agg(F.max("size")).first()[0] or 0
     patch_sets = stage(_patch_sets(changed, largest / (threshold - _SLACK)))
 
-    candidates = compared = stage(_candidates(patch_sets, commit_sets, threshold - _SLACK))
-    for side, sets in (("patch", patch_sets), ("commit", commit_sets)):
-        needed = lookup(sets, candidates.select(side).distinct().toDF("key"), ["key"], "left_semi")
-        needed = needed.select("key", "digest", "lines").dropDuplicates(["digest"])
-        compared = compared.join(needed.toDF(side, f"{side}_digest", f"{side}_lines"), side)
-    common = F.size(F.array_intersect("patch_lines", "commit_lines"))
-    similarity = common / (F.size("patch_lines") + F.size("commit_lines") - common)
-    return (
-        compared.select("patch_digest", "commit_digest", similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-        .join(patch_sets.withColumnRenamed("digest", "patch_digest"), "patch_digest")
-        .join(commit_sets.withColumnRenamed("digest", "commit_digest"), "commit_digest")
-        .select(*_PATCH, "full_sha", "similarity")
-    )
+    candidates = stage(_candidates(patch_sets, commit_sets, threshold - _SLACK))
+    similar = _compare(candidates, patch_sets, commit_sets).where(F.col("similarity") >= threshold)
+    patches = patch_sets.select(F.col("digest").alias("patch_digest"), *_PATCH)
+    upstream = commit_sets.select(F.col("digest").alias("commit_digest"), "full_sha")
+    matches = salted_join(similar.join(patches, "patch_digest"), upstream, "commit_digest")
+    return matches.select(*_PATCH, "full_sha", "similarity")
 
 
 def _is_change(line: Column) -> Column:
@@ -120,5 +112,17 @@ def _candidates(patch_sets: DataFrame, commit_sets: DataFrame, threshold: float)
     return paired.select("patch", "commit").distinct()
 
 
+def _compare(candidates: DataFrame, patch_sets: DataFrame, commit_sets: DataFrame) -> DataFrame:
+    """The exact similarity of the sets behind each pair of keys, from their lines."""
+    compared = candidates
+    for side, sets in (("patch", patch_sets), ("commit", commit_sets)):
+        needed = lookup(sets, candidates.select(side).distinct().toDF("key"), ["key"], "left_semi")
+        needed = needed.select("key", "digest", "lines").dropDuplicates(["digest"])
+        compared = compared.join(needed.toDF(side, f"{side}_digest", f"{side}_lines"), side)
+    common = F.size(F.array_intersect("patch_lines", "commit_lines"))
+    similarity = common / (F.size("patch_lines") + F.size("commit_lines") - common)
+    return compared.select("patch_digest", "commit_digest", similarity.alias("similarity"))
+
+
 def _size_class(size: Column) -> Column:
     return F.floor(F.log(_CLASS_GROWTH, size))

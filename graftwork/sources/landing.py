@@ -25,7 +25,7 @@ def read_documents(
     listing, present = [], set()
     for path in [paths] if isinstance(paths, str) else paths:
         source = StoragePath(spark, str(path))
-        if source.is_file() or source.names():
+        if source.exists():
             found = reader.load(escape_glob(source.qualified())).inputFiles()
             names = sorted(unquote(name).replace(":///", ":/", 1) for name in found)
             present.update(names)

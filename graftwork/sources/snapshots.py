@@ -91,17 +91,13 @@ class Snapshot:
     def latest(cls, spark: SparkSession, location: str) -> Snapshot:
         """The latest complete snapshot. A location that does not exist yet has no tables."""
         folder = StoragePath(spark, str(location))
-        location, names = folder.qualified(), folder.names()
-        plain = {
-            name.removesuffix(_PLAIN_SUFFIX): [name]
-            for name in names
-            if name.endswith(_PLAIN_SUFFIX)
-        }
-        listed = StoragePath(spark, f"{location}/{_MANIFESTS}").names()
-        manifests = [name for name in listed if name.endswith(".json")]
-        if not manifests:
+        location = folder.qualified()
+        names = folder.names(f"*{_PLAIN_SUFFIX}")
+        plain = {name.removesuffix(_PLAIN_SUFFIX): [name] for name in names}
+        newest = next(StoragePath(spark, f"{location}/{_MANIFESTS}").names("*.json"), None)
+        if newest is None:
             return cls(spark, location, files=plain)
-        manifest = StoragePath(spark, f"{location}/{_MANIFESTS}/{manifests[-1]}")
+        manifest = StoragePath(spark, f"{location}/{_MANIFESTS}/{newest}")
         stored = json.loads(manifest.read_text())
         return cls(spark, location, stored["version"], plain | stored["files"], stored["state"])
 

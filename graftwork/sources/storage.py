@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrameReader, SparkSession
 
@@ -23,11 +24,14 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if the folder is missing."""
-        if not self._system.isDirectory(self._path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def names(self, glob: str) -> Iterator[str]:
+        """The matching names in this folder, from the highest down; none if it is missing."""
+        pattern = self._hadoop_path(f"{escape_glob(self.qualified())}/{glob}")
+        for entry in reversed(self._system.globStatus(pattern) or []):
+            yield entry.getPath().getName()
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -44,7 +48,12 @@ class StoragePath:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._system.exists(self._path) and self._system.rename(draft, self._path)
+        return not self.exists() and self._system.rename(draft, self._path)
+
+    def remove(self) -> None:
+        """Remove this path, and all below it, now rather than when the application ends."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         """Have the file system remove this path when the application ends."""

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from graftwork.functions.staging import staging_scope
 from graftwork.sources.landing import stream_rows
 from graftwork.sources.snapshots import Snapshot, StaleSnapshotError
 
@@ -52,7 +53,8 @@ def publish_batches(
         snapshot = Snapshot.latest(batch.sparkSession, location)
         progress = stream_key(snapshot.spark, "batch")
         if batch_id > snapshot.state.get(progress, -1):
-            job(snapshot.with_state({progress: batch_id}), batch)
+            with staging_scope():
+                job(snapshot.with_state({progress: batch_id}), batch)
         else:
             # Stateful operators save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()

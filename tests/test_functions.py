@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from graftwork.functions.appending import first_per_key, number_unseen
 from graftwork.functions.hashes import HashSearch
-from graftwork.functions.joins import BROADCAST_BYTES, lookup
+from graftwork.functions.joins import BROADCAST_BYTES, lookup, salted_join
 from graftwork.functions.ordering import number_rows, with_previous
-from graftwork.functions.staging import shared_folder, stage
+from graftwork.functions.staging import shared_folder, stage, stage_together, staging_scope
 from graftwork.operators.history import resolve_commits
+from graftwork.sources.storage import StoragePath
 from tests.support import commit, frame, rows
 
 MANY_RANGES = {
@@ -67,6 +68,17 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().simpleString()
 
 
+def test_a_key_that_is_hot_on_both_sides_is_joined_whole_by_many_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "13"})
+    left = spark.range(300).selectExpr("id AS a", "if(id < 200, 0, id) AS key")
+    right = spark.range(900).selectExpr("id AS b", "if(id < 250 OR id > 280, 0, id) AS key")
+    joined = salted_join(left, right, "key", part_size=10)
+
+    assert rows(joined) == rows(left.join(right, "key"))
+    task_sizes = joined.groupBy(F.spark_partition_id()).count()
+    assert task_sizes.agg(F.max("count") / F.sum("count")).first()[0] < 0.25
+
+
 @pytest.mark.parametrize("limit", [BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
 def test_hash_lookups_equal_prefix_and_substring_tests(spark, table, monkeypatch, limit):
     monkeypatch.setattr("graftwork.functions.joins.BROADCAST_BYTES", limit)
@@ -100,6 +112,14 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
     assert all(str(tmp_path) in file for file in stage(named.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_tables_staged_inside_it(spark):
+    before = stage(spark.range(1))
+    with staging_scope():
+        inside = stage_together(spark.range(2), spark.range(3))
+    present = [StoragePath(spark, table.inputFiles()[0]).is_file() for table in (before, *inside)]
+    assert present == [True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

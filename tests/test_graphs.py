@@ -38,6 +38,11 @@ def ladder(length):
     return chain(length) + [(node, node + 2) for node in range(length - 1)]
 
 
+def hub(centre):
+    ways_in = [(node, centre) for node in range(centre)]
+    return ways_in + [(centre, node) for node in range(centre + 1, 2 * centre)]
+
+
 def tangle(nodes, count, seed):
     rng = random.Random(seed)
     return [(rng.randrange(nodes), rng.randrange(nodes)) for _ in range(count)]
@@ -53,7 +58,7 @@ def history(length, seed):
     [
         (history(3000, 1), lambda node: 0 if node % 97 == 0 else node, 60),
         (chain(600), lambda node: 0, 100),
-        ([(node, 300) for node in range(300)] + [(300, n) for n in range(301, 600)], abs, 50),
+        (hub(300), abs, 50),
         ([(node, 8 * (node // 8 + 1) + to) for node in range(40) for to in range(8)], abs, 10),
     ],
     ids=["deep with wrong times", "equal times", "hub", "too dense to reduce"],
@@ -108,7 +113,9 @@ def test_components_take_the_number_of_their_lowest_node(spark, edges):
 
 
 @pytest.mark.parametrize(
-    "edges", [chain(300), chain(9) + [(9, 0)], tangle(60, 90, 2)], ids=["chain", "ring", "tangle"]
+    "edges",
+    [chain(300), chain(9) + [(9, 0)], tangle(60, 90, 2), hub(30) + chain(4, 59)],
+    ids=["chain", "ring", "tangle", "hub"],
 )
 def test_shortest_depths_equal_breadth_first_search(spark, edges):
     starts = [0, 0, 5, 17, 299, 1000]
