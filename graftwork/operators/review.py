@@ -40,15 +40,10 @@ def review_dossier(
     release, build options, the bugs it fixes and its stable dependency lines. ``unresolved`` means
     that the hash names no commit or several. ``fixes`` is the whole ledger.
     """
-    located = stage(history.resolve_fixes(pending, commits, "files"))
-    resolved = located.where(F.col("full_sha").isNotNull())
-    own_trailers = history.fixes_trailers(commits).join(resolved, "full_sha", "left_semi")
-    first_tags, trailers, stable_notes, labels = side_by_side(
+    first_tags, (located, trailers) = side_by_side(
         pending.sparkSession,
         lambda: stage(releases.first_tags(commits, tags)),
-        lambda: stage(history.resolved_trailers(own_trailers, commits)),
-        lambda: _stable_notes(resolved, fixes, tree),
-        lambda: stage(config_labels(resolved, config)),
+        lambda: _findings(pending, fixes, commits, tree, config),
     )
     verdict = (
         F.when(F.col("full_sha").isNull(), "unresolved")
@@ -63,10 +58,7 @@ def review_dossier(
     lists = ("configs", "trailers", "dep_lines")
     # Every part is one row per fix or commit before it is joined, and the diffs are joined last.
     return (
-        located.drop("files")
-        .join(stable_notes, "id", "left")
-        .join(labels, "id", "left")
-        .transform(releases.with_release, first_tags)
+        releases.with_release(located, first_tags)
         .join(_trailer_lists(trailers, first_tags), "full_sha", "left")
         .join(commits.select("full_sha", "subject", "body", "diff"), "full_sha", "left")
         .withColumn("verdict", verdict)
@@ -83,6 +75,22 @@ def review_dossier(
     )
 
 
+def _findings(
+    pending: DataFrame, fixes: DataFrame, commits: DataFrame, tree: DataFrame, config: BuildConfig
+) -> tuple[DataFrame, DataFrame]:
+    """The pending fixes with what is known on their own branch, and their commits' trailers."""
+    located = stage(history.resolve_fixes(pending, commits, "files"))
+    resolved = located.where(F.col("full_sha").isNotNull())
+    own_trailers = history.fixes_trailers(commits).join(resolved, "full_sha", "left_semi")
+    trailers, notes, labels = side_by_side(
+        pending.sparkSession,
+        lambda: history.resolved_trailers(own_trailers, commits),
+        lambda: _stable_notes(resolved, fixes, tree),
+        lambda: stage(config_labels(resolved, config)),
+    )
+    return located.drop("files").join(notes, "id", "left").join(labels, "id", "left"), trailers
+
+
 def _stable_notes(resolved: DataFrame, fixes: DataFrame, tree: DataFrame) -> DataFrame:
     dependencies = stage(stable.stable_dependencies(resolved, tree))
     status = stable.dependency_status(dependencies.where(F.col("dep").isNotNull()), fixes, tree)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from graftwork.functions.joins import union_all
@@ -10,6 +12,7 @@ from graftwork.operators import documents, merging, reports, security_logs
 from graftwork.operators.merging import CVE, FIX, LedgerKind
 from graftwork.plans import quarantine, upkeep
 from graftwork.queries.rehearsal import rehearsal
+from graftwork.sources.landing import read_documents
 from graftwork.sources.snapshots import Snapshot, read_table
 
 
@@ -18,6 +21,11 @@ def document_lines(spark: SparkSession, folder: str) -> DataFrame:
     return documents.text_lines(read_table(spark, folder, "landed_docs"))
 
 
+def file_lines(spark: SparkSession, paths: str | Sequence[str], kind: str) -> DataFrame:
+    """``document_lines`` of text files, in the given or sorted order. Unreadable ones have none."""
+    return documents.text_lines(read_documents(spark, paths, kind))
+
+
 def report_subsystems(spark: SparkSession, folder: str) -> DataFrame:
     """The subsystem that each report names, and where its header ends."""
     headers = reports.report_headers(read_table(spark, folder, "landed_docs"))

@@ -1,9 +1,12 @@
-SELECT doc_seq, line_no, subsys, sha, regexp_extract(line, pattern, 1) AS branch,
-       nullif(regexp_extract(line, pattern, 2), '') AS via
-FROM (
+WITH matched AS (
     SELECT *,
-           '^[\t-\r\x85\pZ]+Considered for ([^\t-\r\x85\pZ]+)(?: (?:via|as fix for) (.+))?$'
-               AS pattern
+           regexp_extract(
+               line,
+               '^[\t-\r\x85\pZ]+Considered for ([^\t-\r\x85\pZ]+)(?: (?:via|as fix for) (.+))?$',
+               ['branch', 'via']
+           ) AS parts
     FROM report_blocks JOIN report_subsystems USING (doc_seq)
 )
-WHERE regexp_matches(line, pattern)
+SELECT doc_seq, line_no, subsys, sha, parts.branch AS branch, nullif(parts.via, '') AS via
+FROM matched
+WHERE parts.branch <> ''

@@ -22,6 +22,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from graftwork.functions.joins import flag_matches
 from graftwork.functions.staging import scratch_folder, side_by_side
@@ -153,7 +154,7 @@ class Snapshot:
                 touched, kept = self._files_holding(table, keys)
                 rows = edit(self._scan(table, touched))
         entry = f"{_DATA}{table}/{uuid.uuid4().hex}"
-        declared = self._scan(table, []).schema
+        declared = StructType.fromDDL(SCHEMAS[table])
         rows.select(*columns_of(table)).to(declared).write.parquet(self._resolve(entry))
         return [*kept, entry]
 

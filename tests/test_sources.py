@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graftwork import Snapshot
+from graftwork.queries.intake import file_lines
 from graftwork.sources.landing import read_documents
 from graftwork.sources.repositories import read_checkout
 from graftwork.sources.snapshots import (
@@ -99,6 +100,8 @@ def test_text_files_are_read_in_sorted_or_given_order(spark, tmp_path):
 
     found = read_documents(spark, str(tmp_path), "report")
     assert rows(found, "doc_seq", "text") == [(1, "µ\r\n"), (2, ""), (3, None), (4, "deep")]
+    lines = file_lines(spark, str(tmp_path), "report")
+    assert rows(lines, "doc_seq", "line") == [(1, "µ"), (4, "deep")]
 
     given = [tmp_path / name for name in ("d", "absent", "a b+[1]%20.txt", "d/e")]
     found = read_documents(spark, given, "report", first_seq=7)
