@@ -62,6 +62,15 @@ def todo_counts(fixes: DataFrame) -> DataFrame:
     return pending_fixes(fixes).groupBy(*BACKLOG).agg(F.count("*").alias("todo"))
 
 
+def advance_progress(progress: DataFrame, newly_closed: DataFrame) -> DataFrame:
+    """Move the newly closed fixes from ``todo`` to ``closed``. A finished group stays."""
+    counts = newly_closed.groupBy(*BACKLOG).count()
+    moved = F.coalesce("count", F.lit(0))
+    return progress.join(counts, BACKLOG, "left").select(
+        *BACKLOG, (F.col("closed") + moved).alias("closed"), (F.col("todo") - moved).alias("todo")
+    )
+
+
 def todo_overview(fixes: DataFrame) -> DataFrame:
     """The waiting fixes per subsystem and branch, numbered and delivered in that order."""
     return number_rows(todo_counts(fixes), BACKLOG)

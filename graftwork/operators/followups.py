@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftwork.functions.hashes import SHORT_LENGTH, short_hash
-from graftwork.functions.joins import flag_matches, lookup
+from graftwork.functions.joins import flag_matches, lookup, narrowed_to
 from graftwork.functions.staging import side_by_side, stage
 from graftwork.graphs.paths import shortest_depths
 from graftwork.operators.fix_ledger import pending_fixes
@@ -49,14 +49,17 @@ def untracked_exposure(items: DataFrame, commits: DataFrame, tree: DataFrame) ->
 
 def followup_alerts(landed: DataFrame, commits: DataFrame, settled: DataFrame) -> DataFrame:
     """``(branch, full_sha, target)`` where a ``landed`` commit that is not yet in ``commits`` fixes
-    something the branch carries. ``landed`` may be a stream."""
-    links = (
+    something that the branch carries, going by ``settled_commits``."""
+    links = stage(
         fixes_trailers(landed)
         .where(F.length("target") >= SHORT_LENGTH)
         .select("full_sha", short_hash("target").alias("target"))
-        .join(commits.select("full_sha"), "full_sha", "left_anti")
     )
-    return _unsettled_followups(links, settled).select("branch", "full_sha", "target").distinct()
+    named = links.select(F.explode(F.array("target", short_hash("full_sha"))).alias("sha"))
+    stored = narrowed_to(commits, links.select("full_sha"))
+    new_links = links.join(stored, "full_sha", "left_anti")
+    alerts = _unsettled_followups(new_links, narrowed_to(settled, named))
+    return alerts.select("branch", "full_sha", "target").distinct()
 
 
 def followup_closure(fixes: DataFrame, commits: DataFrame) -> DataFrame:

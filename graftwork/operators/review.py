@@ -45,6 +45,8 @@ def review_dossier(
         lambda: stage(releases.first_tags(commits, tags)),
         lambda: _findings(pending, fixes, commits, tree, config),
     )
+    # Unresolved fixes join under their short hash, which finds nothing. Null would be one hot key.
+    located = located.withColumn("full_sha", F.coalesce("full_sha", "sha"))
     verdict = (
         F.when(F.col("full_sha").isNull(), "unresolved")
         .when(F.col("entry").isNotNull(), "blacklist")
@@ -61,6 +63,7 @@ def review_dossier(
         releases.with_release(located, first_tags)
         .join(_trailer_lists(trailers, first_tags), "full_sha", "left")
         .join(commits.select("full_sha", "subject", "body", "diff"), "full_sha", "left")
+        .withColumn("full_sha", F.nullif("full_sha", "sha"))
         .withColumn("verdict", verdict)
         .select(
             "id",

@@ -51,6 +51,7 @@ JOURNALS = {
         "pruned bigint, todo_after bigint"
     ),
     "applied_resolutions": "item_id bigint, seq bigint",
+    "accepted_fixes": "id bigint",
     "todo_progress": "subsys string, branch string, closed bigint, todo bigint",
     "feed_health": (
         "kind string, issue_date date, n_files bigint, n_failed bigint, n_empty bigint, "

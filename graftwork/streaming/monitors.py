@@ -1,6 +1,7 @@
 """Streams that watch the feeds and the backlog without changing a ledger.
 
-Their results must not depend on how late a row arrives, so none of them has a watermark.
+Their results must not depend on how late a row arrives, so none of them has a watermark. What has
+to be remembered for ever is kept in tables; only daily counts live in Spark's state store.
 """
 
 from __future__ import annotations
@@ -11,10 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from graftwork.functions.staging import stage
 from graftwork.operators import commit_logs, documents, fix_ledger
-from graftwork.operators.fix_ledger import BACKLOG
 from graftwork.operators.followups import followup_alerts
 from graftwork.operators.trees import settled_commits
-from graftwork.sources.snapshots import Replace, Snapshot, upsert
+from graftwork.sources.snapshots import Append, Replace, Snapshot, upsert
 from graftwork.streaming.feeds import Feed, publish_batches
 
 
@@ -33,27 +33,21 @@ def stream_todo_progress(
 ) -> StreamingQuery:
     """Keep ``todo_progress`` current: how many of the pending ``fixes`` answers have closed.
 
-    The state is the closed ids, spread by id, and one count per subsystem and branch.
+    ``accepted_fixes`` remembers the ids already counted, so a repeated answer changes nothing.
     """
-    totals = stage(fix_ledger.todo_counts(fixes))
     at_start = Snapshot.latest(spark, location)
     if "todo_progress" not in at_start.files:
-        at_start.publish(todo_progress=Replace(totals.withColumn("closed", F.lit(0))))
+        untouched = fix_ledger.todo_counts(fixes).withColumn("closed", F.lit(0))
+        at_start.publish(todo_progress=Replace(untouched))
 
-    def update(store: Snapshot, closed: DataFrame) -> Snapshot:
-        progress = totals.join(stage(closed), BACKLOG, "left").fillna(0, ["closed"])
-        progress = progress.withColumn("todo", F.col("todo") - F.col("closed"))
-        return store.publish(todo_progress=Replace(progress))
+    def update(store: Snapshot, answers: DataFrame) -> Snapshot:
+        accepted = fix_ledger.accepting_answers(answers).select("id").distinct()
+        uncounted = accepted.join(store.read_or_empty("accepted_fixes"), "id", "left_anti")
+        newly = stage(fix_ledger.pending_fixes(fixes).join(uncounted, "id", "left_semi"))
+        progress = fix_ledger.advance_progress(store.read("todo_progress"), newly)
+        return store.publish(todo_progress=Replace(progress), accepted_fixes=Append(newly))
 
-    counts = (
-        fix_ledger.accepting_answers(feed.rows(spark, "review_answers"))
-        .select("id")
-        .dropDuplicates()
-        .join(fix_ledger.pending_fixes(fixes), "id")
-        .groupBy(*BACKLOG)
-        .agg(F.count("*").alias("closed"))
-    )
-    return publish_batches(feed.writer(counts).outputMode("complete"), location, update)
+    return publish_batches(feed.writer(feed.rows(spark, "review_answers")), location, update)
 
 
 def stream_followup_alerts(
@@ -61,9 +55,15 @@ def stream_followup_alerts(
 ) -> StreamingQuery:
     """Append to ``followup_alerts``, once, when a landed commit fixes one that a branch carries.
 
-    The trees are indexed once, when the stream starts. Spark's file sink commits each batch.
+    The trees are indexed once, when the stream starts.
     """
     settled = stage(settled_commits(tree).select("branch", "sha", "carried"))
-    landed = commit_logs.parsed_commits(commit_logs.commit_records(feed.rows(spark, "landed_docs")))
-    alerts = followup_alerts(landed, commits, settled)
-    return feed.writer(alerts).format("parquet").start(f"{location}/followup_alerts.parquet")
+
+    def alert(store: Snapshot, docs: DataFrame) -> Snapshot:
+        landed = commit_logs.parsed_commits(commit_logs.commit_records(docs))
+        raised = store.read_or_empty("followup_alerts")
+        new = followup_alerts(landed, commits, settled).join(raised, raised.columns, "left_anti")
+        return store.publish(followup_alerts=Append(new))
+
+    logs = documents.of_kind(feed.rows(spark, "landed_docs"), documents.COMMIT_LOG)
+    return publish_batches(feed.writer(logs), location, alert)
