@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from graftwork.functions.times import wall_time
 from graftwork.sources.schemas import SCHEMAS
-from graftwork.sources.storage import StoragePath, escape_glob, strict_reader
+from graftwork.sources.storage import StoragePath, escape_glob, strict_reader, whole_file_reader
 
 
 def read_documents(
@@ -21,7 +21,7 @@ def read_documents(
     A folder stands for all files below it, in sorted path order. A file that is missing or is not
     valid UTF-8 has null text, which the loaders quarantine as unreadable.
     """
-    reader = strict_reader(spark).format("binaryFile").option("recursiveFileLookup", True)
+    reader = whole_file_reader(spark)
     listing, present = [], set()
     for path in [paths] if isinstance(paths, str) else paths:
         source = StoragePath(spark, str(path))

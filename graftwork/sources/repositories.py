@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from graftwork.functions.patterns import LINE_FEED
 from graftwork.functions.times import from_epoch_seconds
-from graftwork.sources.storage import StoragePath, escape_glob, strict_reader
+from graftwork.sources.storage import StoragePath, escape_glob, strict_reader, whole_file_reader
 
 
 def read_checkout(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,10 +17,10 @@ def read_checkout(spark: SparkSession, folder: str) -> DataFrame:
     commit. As in every Spark file source, names that start with ``.`` or ``_`` are passed over.
     """
     root = StoragePath(spark, str(folder)).qualified()
-    reader = strict_reader(spark).format("binaryFile").option("recursiveFileLookup", True)
     text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\n\z", "")
     return (
-        reader.load(escape_glob(root))
+        whole_file_reader(spark)
+        .load(escape_glob(root))
         .select(
             F.substr("path", F.lit(len(root) + 2)).alias("path"),
             F.posexplode(F.split(text, LINE_FEED)).alias("at", "line"),

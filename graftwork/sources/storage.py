@@ -65,6 +65,17 @@ def strict_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
 
 
+def whole_file_reader(spark: SparkSession) -> DataFrameReader:
+    """A strict reader that gives one row of bytes for each file below a folder."""
+    # Hadoop's local checksum layer cannot open a name with a colon. Raw files do not need it.
+    without_checksums = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": True,
+    }
+    reader = strict_reader(spark).format("binaryFile")
+    return reader.options(recursiveFileLookup=True, **without_checksums)
+
+
 def escape_glob(path: str) -> str:
     """Keep Spark's readers from taking characters of a file name as wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

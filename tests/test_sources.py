@@ -93,7 +93,7 @@ def test_an_unreadable_table_fails_even_in_a_lenient_session(spark, configure, t
 
 def test_text_files_are_read_in_sorted_or_given_order(spark, tmp_path):
     # Made up for the test: "c" is deliberately not valid UTF-8.
-    contents = {"a b+[1]%20.txt": "µ\r\n".encode(), "b": b"", "c": b"\xff\xfe", "d/e": b"deep"}
+    contents = {"a b+[1]%20.txt": "µ\r\n".encode(), "b": b"", "c": b"\xff\xfe", "d/10:30": b"deep"}
     for name, content in contents.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
@@ -103,24 +103,27 @@ def test_text_files_are_read_in_sorted_or_given_order(spark, tmp_path):
     lines = file_lines(spark, str(tmp_path), "report")
     assert rows(lines, "doc_seq", "line") == [(1, "µ"), (4, "deep")]
 
-    given = [tmp_path / name for name in ("d", "absent", "a b+[1]%20.txt", "d/e")]
+    given = [tmp_path / name for name in ("d", "absent", "a b+[1]%20.txt", "d/10:30")]
     found = read_documents(spark, given, "report", first_seq=7)
     assert rows(found, "doc_seq", "text") == [(7, "deep"), (8, None), (9, "µ\r\n"), (10, "deep")]
     assert rows(read_documents(spark, given[1:2], "report"), "kind", "text") == [("report", None)]
 
+    (tmp_path / "nothing").mkdir()
+    assert rows(read_documents(spark, [tmp_path / "nothing"], "report")) == []
+
 
 def test_a_checkout_becomes_lines_with_paths_from_its_root(spark, tmp_path):
     root = tmp_path / "tree [é😀]"
     # Made up for the test: the patch is deliberately not valid UTF-8.
-    contents = {"patches.x/a b": b"J\xf6rg\r\n\nend\n", "blacklist.conf": b"x", ".git/HEAD": b"no"}
+    contents = {"patches.x/a: b": b"J\xf6rg\r\n\nend\n", "blacklist.conf": b"x", ".git/HEAD": b"no"}
     for name, content in contents.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(content)
     assert rows(read_checkout(spark, root)) == [
         ("blacklist.conf", 1, "x"),
-        ("patches.x/a b", 1, "J\ufffdrg\r"),
-        ("patches.x/a b", 2, ""),
-        ("patches.x/a b", 3, "end"),
+        ("patches.x/a: b", 1, "J\ufffdrg\r"),
+        ("patches.x/a: b", 2, ""),
+        ("patches.x/a: b", 3, "end"),
     ]
 
 
