@@ -72,6 +72,22 @@ def test_load_record_and_list_security_items(run, tmp_path):
     assert B not in run("fixed", 2, C)
 
 
+def test_refresh_export_retire_and_import_again(run, tmp_path):
+    (tmp_path / "net").write_text(report("net", (A, "REL-1"), (B, "REL-1")))
+    (tmp_path / "log").write_text(f"Security fix for X with CVSS\nREL-1: MANUAL: backport {C} ()")
+    write_table(tmp_path / "answers", "review_answers", [])
+    write_table(tmp_path / "fixed", "cve_resolutions", [])
+    write_table(tmp_path / "retired", "retired_names", [("subsys", "net")])
+
+    assert "REL-1" in run("refresh-fixes", tmp_path / "answers", tmp_path / "net")
+    assert C in run("refresh-items", tmp_path / "fixed", tmp_path / "log")
+    run("export-star", "fixes", tmp_path / "star")
+    run("retire", tmp_path / "retired")
+    assert "REL-1" not in run("work")
+    run("import-star", "fixes", tmp_path / "star")
+    assert "REL-1" in run("work")
+
+
 def test_load_trees_and_tags(spark, run, tmp_path):
     (tmp_path / "checkout").mkdir()
     (tmp_path / "checkout" / "series.conf").write_text("new\n")
@@ -95,6 +111,14 @@ def test_follow_a_landing_folder(spark, run, tmp_path):
     assert rows(health, "kind", "n_files", "n_bytes") == [("report", 1, 2)]
 
 
+def test_every_stream_stops_when_nothing_has_landed(run, tmp_path):
+    write_table(tmp_path / "ledger" / "fixes.parquet", "fixes", [fix(1, A)])
+    (tmp_path / "landing").mkdir()
+    for name in cli.STREAMS:
+        run("stream", name, tmp_path / "landing", tmp_path / f"progress-{name}")
+    assert A in run("query", "pending_fixes")
+
+
 def test_sql_users_see_the_sorted_ledger_as_a_view(spark, store):
     sorted_fix_ledger(spark, store(fixes=[fix(1, A, subsys="z"), fix(2, B, subsys="Z")]).location)
     assert [row.id for row in spark.sql("SELECT id FROM sorted_fix_ledger").collect()] == [2, 1]
