@@ -26,7 +26,8 @@ _staged_in_scope: ContextVar[list[StoragePath]] = ContextVar("staged_in_scope")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
 
-    Only a local session, whose executors share one disk, may do without the setting.
+    Only a local session, whose executors share one disk, may do without the setting. It gets a
+    temporary folder, which is removed when the application ends.
     """
     context = spark.sparkContext
     with _setup_lock:
@@ -36,6 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="graftwork-")
+            StoragePath(spark, folder).remove_at_exit()
         if not in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -29,11 +29,8 @@ def connected_components(
 def _merge(
     edges: DataFrame, near: Sequence[Column | str], blocks: int, block_size: int, level: int
 ) -> DataFrame:
-    local = (
-        edges.repartitionByRange(blocks, *near, "a", "b")
-        .select("a", "b")
-        .mapInArrow(merge_block, "node bigint, root bigint")
-    )
+    cut = edges.coalesce(1) if blocks == 1 else edges.repartitionByRange(blocks, *near, "a", "b")
+    local = cut.select("a", "b").mapInArrow(merge_block, "node bigint, root bigint")
     if blocks == 1:
         return local
 

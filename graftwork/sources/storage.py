@@ -41,11 +41,15 @@ class StoragePath:
             stream.close()
 
     def create_text(self, text: str) -> bool:
+        """``create`` the file with UTF-8 text."""
+        return self.create(text.encode())
+
+    def create(self, content: bytes) -> bool:
         """Make the file appear whole or not at all. False if it exists already."""
         draft = self._hadoop_path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self.exists() and self._system.rename(draft, self._path)
