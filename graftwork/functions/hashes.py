@@ -11,11 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graftwork.functions.joins import broadcast_size, fits_broadcast, lookup
+from graftwork.functions.joins import (
+    LISTED_VALUES,
+    broadcast_size,
+    fits_broadcast,
+    lookup,
+    union_all,
+)
 
 SHORT_LENGTH = 12
 FULL_LENGTH = 40
 
+# Hashes up to this length occur all over a text, but there are only so many of them.
+_TINY_LENGTH = 4
+
 # Spelt out, because Java tests a list of characters faster than two ranges.
 HEX_DIGITS = "0123456789abcdef"
 
@@ -56,44 +65,66 @@ def hex_stretches(
 class HashSearch:
     """A search for the hashes in one column of ``wanted``: broadcast if few, else shuffled.
 
-    ``scope`` names further columns, such as a branch, in which a hash and a text must agree.
+    ``scope`` names further columns, such as a branch, in which a hash and a text must agree. If
+    their values are few, only the texts that have one are read.
     """
 
     def __init__(self, wanted: DataFrame, column: str, scope: Sequence[str] = ()):
         self.column, self.scope, self.keys = column, list(scope), [column, *scope]
         self.wanted = wanted.select(*self.keys)
-        by_length = self.wanted.groupBy(F.length(column))
-        sizes = dict(by_length.agg(broadcast_size(self.keys)).collect())
-        self.lengths = sorted(sizes) or [SHORT_LENGTH]
-        self.is_small = fits_broadcast(sum(sizes.values()))
+        values = (F.slice(F.collect_set(name), 1, LISTED_VALUES + 1).alias(name) for name in scope)
+        by_length = self.wanted.groupBy(F.length(column).alias("_length"))
+        found = by_length.agg(broadcast_size(self.keys).alias("_size"), *values).collect()
+        self._by_length = {row["_length"]: row for row in found}
+        self.lengths = sorted(self._by_length) or [SHORT_LENGTH]
+        self.is_small = fits_broadcast(sum(row["_size"] for row in found))
 
     def in_prefixes(self, rows: DataFrame, text: str) -> DataFrame:
         """Each row once for every prefix of its ``text`` that may be a wanted hash.
 
         No wanted one is missing, so a join of the result with the wanted hashes is exact.
         """
-        prefixes = self._prefixes(rows, text)
+        prefixes = self._prefixes(self._in_scope(rows, self.lengths), text, self.lengths)
         if self.is_small:
             return prefixes.join(F.broadcast(self.wanted), self.keys, "left_semi")
         return prefixes
 
     def in_lines(self, lines: DataFrame, any_case: bool = False) -> DataFrame:
-        """Texts from anywhere in a ``line`` that may be wanted hashes. No wanted one is missing."""
-        shortest, longest = self.lengths[0], self.lengths[-1]
-        lines = lines.select(*self.scope, "line")
+        """Texts from anywhere in a ``line`` that may be wanted hashes. No wanted one is missing.
+
+        Tiny hashes are sought apart, and only in their own scope, so they cost the others nothing.
+        """
+        tiny = [length for length in self.lengths if length <= _TINY_LENGTH]
+        groups = filter(None, (tiny, self.lengths[len(tiny) :]))
+        return union_all(self._in_lines(lines, lengths, any_case) for lengths in groups)
+
+    def _in_lines(self, lines: DataFrame, lengths: list[int], any_case: bool) -> DataFrame:
+        shortest, longest = lengths[0], lengths[-1]
+        lines = self._in_scope(lines, lengths).select(*self.scope, "line")
         stretches = hex_stretches(lines, "stretch", shortest, longest, any_case)
+        if longest <= _TINY_LENGTH:
+            stretches = stretches.distinct()
         # One test of its first digits rules out a place for all lengths at once.
         stretches = stretches.withColumn("stem", F.substring("stretch", 1, shortest))
-        stems = self.wanted.select(*self.scope, F.substring(self.column, 1, shortest).alias("stem"))
+        sought = self.wanted.where(F.length(self.column).between(shortest, longest))
+        stems = sought.select(*self.scope, F.substring(self.column, 1, shortest).alias("stem"))
         if self.is_small:
             likely = stretches.join(F.broadcast(stems), stems.columns, "left_semi")
         else:
             likely = lookup(stretches, stems.distinct(), stems.columns, "left_semi")
-        return self._prefixes(likely, "stretch").select(*self.keys)
+        return self._prefixes(likely, "stretch", lengths).select(*self.keys)
+
+    def _in_scope(self, rows: DataFrame, lengths: list[int]) -> DataFrame:
+        summaries = [row for length, row in self._by_length.items() if length in lengths]
+        for name in self.scope:
+            values = sorted({value for row in summaries for value in row[name]})
+            if len(values) <= LISTED_VALUES:
+                rows = rows.where(F.col(name).isin(values))
+        return rows
 
-    def _prefixes(self, rows: DataFrame, text: str) -> DataFrame:
+    def _prefixes(self, rows: DataFrame, text: str, lengths: list[int]) -> DataFrame:
         return (
-            rows.withColumn("_length", F.explode(F.lit(self.lengths)))
+            rows.withColumn("_length", F.explode(F.lit(lengths)))
             .where(F.col("_length") <= F.octet_length(text))
             .withColumn(self.column, F.substr(text, F.lit(1), "_length"))
             .drop("_length")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftwork.functions.staging import stage
@@ -14,7 +14,17 @@ from graftwork.functions.staging import stage
 BROADCAST_BYTES = 48 << 20
 BROADCAST_ROWS = 500_000
 
+# A filter lists at most this many values, such as branches. Beyond that, only the join decides.
+LISTED_VALUES = 100
+
 _ROW_OVERHEAD = 64
+_FORCED_SPLITTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
+
+def split_hot_keys(spark: SparkSession) -> None:
+    """Unless the session says otherwise, split a hot join key even if that costs another shuffle."""
+    if spark.conf.get(_FORCED_SPLITTING, None) is None:
+        spark.conf.set(_FORCED_SPLITTING, "true")
 
 
 def lookup(
@@ -30,26 +40,34 @@ def lookup(
     return rows.join(rekeyed, list(keys), how)
 
 
-def salted_join(rows: DataFrame, copies: DataFrame, key: str, part_size: int = 1000) -> DataFrame:
-    """An inner join with distinct ``copies``, for a key that may be hot on both sides.
+def salted_join(
+    rows: DataFrame,
+    copies: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    part_size: int = 1000,
+) -> DataFrame:
+    """An inner or left join with ``copies``, for a key that may be hot on both sides.
 
     Such a key has a modest input and a huge output, which adaptive execution does not see coming.
     So its copies are split into parts, and each part meets the rows of that key in its own task.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     parts = F.ceil(F.count("*") / part_size).alias("_parts")
-    hot = stage(copies.groupBy(key).agg(parts).where(F.col("_parts") > 1))
+    hot = copies.groupBy(keys).agg(parts).where(F.col("_parts") > 1)
     if hot.isEmpty():
-        return rows.join(copies, key)
+        return rows.join(copies, keys, how)
 
-    def spread(side: DataFrame, part: Column) -> DataFrame:
+    def spread(side: DataFrame) -> DataFrame:
         tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salted = side.join(hot, key, "left").withColumn("_part", part)
-        return salted.repartition(tasks, key, "_part")
+        return side.fillna(0, ["_part"]).repartition(tasks, *keys, "_part")
 
-    count = F.coalesce("_parts", F.lit(1))
-    to_every_part = spread(rows, F.explode(F.sequence(F.lit(0), count - 1)))
-    to_one_part = spread(copies, F.pmod(F.xxhash64(*copies.columns), count))
-    return to_every_part.join(to_one_part, [key, "_part"]).drop("_part", "_parts")
+    # The parts are dealt once and staged, so that equal copies are spread too.
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "_parts")
+    dealt = stage(copies.join(stage(hot), keys, "left").withColumn("_part", part).drop("_parts"))
+    hot_parts = stage(dealt.select(*keys, "_part").dropna().distinct())
+    to_every_part = spread(rows.join(hot_parts, keys, "left"))
+    return to_every_part.join(spread(dealt), [*keys, "_part"], how).drop("_part")
 
 
 def flag_matches(rows: DataFrame, found: DataFrame, name: str) -> DataFrame:
@@ -75,6 +93,12 @@ def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return stored.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def few_values(rows: DataFrame, column: str) -> list | None:
+    """The distinct values of a column, or None if they are too many for a scan's filter."""
+    values = [value for (value,) in rows.select(column).distinct().take(LISTED_VALUES + 1)]
+    return sorted(values) if len(values) <= LISTED_VALUES else None
+
+
 def guard_broadcast(table: DataFrame) -> DataFrame:
     """Keep a stored table from being broadcast unless its rows are few.
 

@@ -25,12 +25,15 @@ LOG_ACTION = r"\A([^:]+): MANUAL: (might need )?backport(?: of)? ([0-9a-f]+) "
 # Source trees.
 COMMIT_TAG = r"\AGit-commit:\s+([0-9a-f]{12})"
 SERIES_ENTRY = r"\A\s*([^#]*[^#\s])"
-SOURCE_VERSION = r"(?s)\A.*=([0-9]+)\.([0-9]+)"
+SOURCE_VERSION = r"(?s)\A.*=([0-9]+)\.([0-9]+)(?:\.([0-9]+))?"
+HUNK_HEADER = r"\A@@ -([0-9]{1,9})(?:,([0-9]{1,9}))? \+([0-9]{1,9})(?:,([0-9]{1,9}))? @@"
 
 # Stable series.
 STABLE_VIA = r"Stable-([0-9.]+)\z"
 STABLE_QUEUE_PATH = r"\Aqueue-([0-9.]+)/"
 STABLE_RELEASE_PATH = r"\Areleases/([0-9.]+)\."
+SERIES_PATH = r"\A(?:queue-([0-9]+\.[0-9]+)|releases/([0-9]+\.[0-9]+)\.([0-9]{1,9}))/"
+UPSTREAM_QUOTE = r"(?:\Acommit|[Uu]pstream (?:id|commit)) ([0-9a-f]{12,40})"
 STABLE_DEPENDENCY = r"(?U)Stable-dep-of:\s*([0-9a-f]+)"
 
 # Upstream history.

@@ -45,6 +45,17 @@ def line_numbers(lines: Column, wanted: Callable[[Column, Column], Column]) -> C
     return F.array_compact(F.transform(lines, lambda line, at: F.when(wanted(line, at), at)))
 
 
+def sections(lines: Column, opens: Callable[[Column, Column], Column]) -> Column:
+    """Cut lines before each for which ``opens(line, position)`` holds; earlier ones are dropped."""
+    starts, size = line_numbers(lines, opens), F.size(lines)
+
+    def section(start: Column, stop: Column) -> Column:
+        # Inside a lambda, `slice` would copy the whole array for every section.
+        return F.transform(F.sequence(start, F.coalesce(stop, size) - 1), lambda at: lines[at])
+
+    return F.zip_with(starts, F.slice(starts, 2, size), section)
+
+
 def spans(starts: Column, end: Column, label: Callable[[Column], Column]) -> Column:
     """Cut ``[starts[0], end)`` at every start, as an array of ``(start, stop, label)``."""
     return F.transform(

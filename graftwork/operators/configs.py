@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graftwork.functions.joins import guard_broadcast, lookup
+from graftwork.functions.joins import guard_broadcast, lookup, salted_join
 from graftwork.operators.history import touched_files
 
 _FILE = ["dir", "file", "branch"]
@@ -23,6 +23,12 @@ class BuildConfig(NamedTuple):
     files: DataFrame
     values: DataFrame
 
+    def of_branches(self, branches: list[str] | None) -> BuildConfig:
+        """The configuration of some branches, or with None, of all."""
+        if branches is None:
+            return self
+        return BuildConfig(*(table.where(F.col("branch").isin(branches)) for table in self))
+
 
 def config_map(config: BuildConfig) -> DataFrame:
     """One row per file, option and value on the same branch; an option without values stays."""
@@ -96,7 +102,7 @@ def _touched(resolved: DataFrame) -> DataFrame:
 
 
 def _with_values(options: DataFrame, config: BuildConfig) -> DataFrame:
-    return options.join(guard_broadcast(config.values), _OPTION, "left")
+    return salted_join(options, guard_broadcast(config.values), _OPTION, "left")
 
 
 def _impact(resolved: DataFrame, config: BuildConfig) -> DataFrame:

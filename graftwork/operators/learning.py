@@ -13,6 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graftwork.functions.ordering import number_rows
+
 FEATURE_BUCKETS = 1 << 18
 
 # A feature's rate starts from this many imaginary examples at the overall rate.
@@ -22,7 +24,6 @@ _PRIOR_FAILURES = 2
 
 _FIXED_POINT = 1_000_000
 _CALIBRATION_STEPS = 32
-_SCORE_STEPS = 10_000
 
 
 def commit_features(commits: DataFrame, texts: Sequence[str]) -> DataFrame:
@@ -104,11 +105,20 @@ def apply_decision_list(cases: DataFrame, rules: DataFrame, key: str) -> DataFra
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
-    """The chance that a true row outscores a false one; None unless both occur."""
-    bars = scored.groupBy(F.rint(F.col("score") * _SCORE_STEPS))
-    _, positives, negatives = _columns(bars.agg(F.count_if("label"), F.count_if(~F.col("label"))))
-    pairs = positives.sum() * negatives.sum()
-    return float(positives @ (negatives.cumsum() - negatives / 2) / pairs) if pairs else None
+    """The exact chance that a true row outscores a false one; None unless both occur.
+
+    It follows from the true rows' ranks. Rows with one score share their mean rank, so their order
+    does not matter and a tie counts half.
+    """
+    ranked = number_rows(scored.select("score", "label"), ["score"], "rank").groupBy("score")
+    ties = ranked.agg(
+        F.avg("rank").alias("rank"), F.count_if("label").alias("hits"), F.count("*").alias("size")
+    )
+    sums = F.sum(F.col("rank") * F.col("hits")), F.sum("hits"), F.sum(F.col("size") - F.col("hits"))
+    ranks, positives, negatives = ties.agg(*sums).first()
+    if not positives or not negatives:
+        return None
+    return (ranks - positives * (positives + 1) / 2) / (positives * negatives)
 
 
 def accuracy(predictions: DataFrame) -> float | None:

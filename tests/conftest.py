@@ -7,7 +7,7 @@ import pytest
 
 from graftwork import Snapshot, build_session
 from graftwork.sources.landing import read_rows
-from tests.support import write_table, write_tables
+from tests.support import record_plans, write_table, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +16,7 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
         # A zone with daylight saving shows any time that leaks through the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -27,9 +28,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plans of the tables that the test stages or publishes."""
+    return record_plans(monkeypatch)
+
+
 @pytest.fixture
 def table(spark, tmp_path_factory):
     """Make a DataFrame with the declared schema of a stored table."""

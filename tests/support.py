@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from graftwork.sources.schemas import SCHEMAS
 
@@ -113,6 +114,22 @@ def bag(records) -> Counter:
     return Counter(map(plain, records))
 
 
+def plan_of(result) -> str:
+    return result._jdf.queryExecution().simpleString()
+
+
+def record_plans(monkeypatch) -> list[str]:
+    """From now on, note the physical plan of every DataFrame that is written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 def run_statement(folder, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a folder's tables."""
     with duckdb.connect() as connection:

@@ -14,8 +14,9 @@ from graftwork.functions.joins import BROADCAST_BYTES, lookup, salted_join
 from graftwork.functions.ordering import number_rows, with_previous
 from graftwork.functions.staging import shared_folder, stage, stage_together, staging_scope
 from graftwork.operators.history import resolve_commits
+from graftwork.operators.learning import area_under_roc
 from graftwork.sources.storage import StoragePath
-from tests.support import commit, frame, rows
+from tests.support import commit, frame, plan_of, rows
 
 MANY_RANGES = {
     "spark.sql.shuffle.partitions": "13",
@@ -65,7 +66,7 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure):
     data = spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     joined = lookup(data, data.groupBy("key").count(), ["key"])
     assert sum(row["count"] == 30_000 for row in joined.collect()) == 30_000
-    assert "skew=true" in joined._jdf.queryExecution().simpleString()
+    assert "skew=true" in plan_of(joined)
 
 
 def test_a_key_that_is_hot_on_both_sides_is_joined_whole_by_many_tasks(spark, configure):
@@ -79,6 +80,31 @@ def test_a_key_that_is_hot_on_both_sides_is_joined_whole_by_many_tasks(spark, co
     assert task_sizes.agg(F.max("count") / F.sum("count")).first()[0] < 0.25
 
 
+def test_a_salted_left_join_keeps_each_row_without_a_partner_once(spark):
+    left = frame(spark, "a bigint, key bigint", [(1, 0), (2, 7), (3, None), (4, 8)])
+    right = frame(spark, "b bigint, key bigint", [(1, 0)] * 9 + [(2, 7)] + [(3, None)] * 4)
+    assert rows(salted_join(left, right, "key", "left", 1)) == rows(left.join(right, "key", "left"))
+
+
+def test_a_one_digit_hash_is_sought_only_on_its_own_branch(spark, table):
+    lines = [("source", branch, "x", 1, "0123456789abcdef" * 9) for branch in ("X", "Y", "Z")]
+    wanted = frame(spark, "sha string, branch string", [("a", "X"), ("123456789abc", "Y")])
+    found = HashSearch(wanted, "sha", ["branch"]).in_lines(table("tree_lines", lines))
+    tiny, others = (step for step in plan_of(found).splitlines() if "FileScan" in step)
+    assert "EqualTo(branch,X)" in tiny and ">= 1)" in tiny
+    assert "EqualTo(branch,Y)" in others and ">= 12)" in others
+    assert rows(found) == [("123456789abc", "Y")] * 9 + [("a", "X")]
+
+
+def test_the_area_under_the_roc_curve_is_exact(spark, configure):
+    configure(MANY_RANGES)
+    rng = random.Random(4)
+    scored = [(0.5 + rng.randrange(40) * 1e-9, rng.random() < 0.3) for _ in range(300)]
+    pairs = [(a > b) + (a == b) / 2 for a, hit in scored if hit for b, other in scored if not other]
+    area = area_under_roc(spark.createDataFrame(scored, "score double, label boolean"))
+    assert area == pytest.approx(sum(pairs) / len(pairs), abs=1e-12)
+
+
 @pytest.mark.parametrize("limit", [BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
 def test_hash_lookups_equal_prefix_and_substring_tests(spark, table, monkeypatch, limit):
     monkeypatch.setattr("graftwork.functions.joins.BROADCAST_BYTES", limit)
