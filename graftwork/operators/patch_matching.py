@@ -1,14 +1,15 @@
 """Find the upstream commits of patches that lack a usable commit tag, by their changed lines.
 
-This is an exact set-similarity join with prefix, length and position filters (Xiao et al.,
-"Efficient Similarity Joins for Near Duplicate Detection", 2008). Copies of a change are compared
-once, and the filters are part of the join key, so a line that very many changes contain pairs
-only those changes that could still reach the threshold through it.
+Copies of a change are compared once. MinHash bands pick the candidates: a band is several lines
+of a change, so two changes meet only if they agree on all of them, however common each line is.
+Every candidate's similarity is then computed exactly from the lines themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from math import ceil, log, log1p
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftwork.functions.joins import lookup, salted_join
@@ -17,8 +18,12 @@ from graftwork.operators.trees import patch_lines, untagged_patches
 
 _PATCH = ["branch", "path"]
 
-# Set sizes are joined in classes that grow by this factor; up to ten lines, a class is one size.
-_CLASS_GROWTH = 1.1
+# The chance that a pair right at the threshold is missed. It falls steeply for closer pairs.
+MISS_RATE = 0.001
+
+# A band has as many lines, up to a limit, as a pair at the threshold shares with this chance.
+_BAND_CHANCE = 0.125
+_MOST_BAND_LINES = 8
 
 # The filters use a threshold this much lower, so that floating-point error never loses a pair.
 _SLACK = 1e-9
@@ -28,6 +33,8 @@ def match_untagged_patches(
     tree: DataFrame, commits: DataFrame, threshold: float = 0.6
 ) -> DataFrame:
     """Every untagged patch and commit whose changed lines reach a Jaccard ``similarity``."""
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     commit_sets, untagged = stage_together(_commit_sets(commits), untagged_patches(tree))
     changes = patch_lines(tree).where(_is_change(F.col("line"))).select(*_PATCH, "line")
     changed = stage(changes.join(untagged, _PATCH, "left_semi").distinct())
@@ -71,44 +78,25 @@ def _patch_sets(changed: DataFrame, largest_match: float) -> DataFrame:
 
 
 def _candidates(patch_sets: DataFrame, commit_sets: DataFrame, threshold: float) -> DataFrame:
-    """``(patch, commit)`` keys of sets that may be similar; no similar pair is missing.
-
-    Take the rarest line that two sets share. They can share at most the ``reach`` of that line:
-    itself and the commoner lines of its set. That bounds the size of any partner found through it.
-    """
-    is_patch, size, reach = F.col("is_patch"), F.col("size"), F.col("reach")
-    members = (
-        patch_sets.select(F.lit(True).alias("is_patch"), "key", "tokens")
-        .union(commit_sets.select(F.lit(False), "key", "tokens"))
-        .distinct()
-        .withColumn("size", F.size("tokens"))
-        .select("is_patch", "key", "size", F.explode("tokens").alias("token"))
-    )
-    on_both_sides = (
-        members.groupBy("token")
-        .agg((F.count_if(is_patch).cast("double") * F.count_if(~is_patch)).alias("pairings"))
-        .where(F.col("pairings") > 0)
-    )
-    commonest_first = Window.partitionBy("key", "is_patch").orderBy(F.desc("pairings"), "token")
-    smallest_partner = F.ceil(size * threshold)
-    largest_partner = F.floor(reach * (1 + 1 / threshold) - size)
-    partner_classes = F.sequence(_size_class(smallest_partner), _size_class(largest_partner))
-    signatures = stage(
-        lookup(members, on_both_sides, ["token"], "inner")
-        .withColumn("reach", F.row_number().over(commonest_first))
-        .where(smallest_partner <= largest_partner)
-        .select(
-            "is_patch",
-            "key",
-            "token",
-            _size_class(size).alias("own_class"),
-            F.explode(partner_classes).alias("partner_class"),
-        )
-    )
-    shared = ["token", "patch_class", "commit_class"]
-    left = signatures.where(is_patch).select("key", "token", "own_class", "partner_class")
-    right = signatures.where(~is_patch).select("key", "token", "partner_class", "own_class")
-    paired = left.toDF("patch", *shared).join(right.toDF("commit", *shared), shared)
+    """``(patch, commit)`` keys of the sets of comparable size that share a band."""
+    lines = max(min(int(log(_BAND_CHANCE) / log(threshold)), _MOST_BAND_LINES), 1)
+    bands = ceil(log(MISS_RATE) / log1p(-(threshold**lines)))
+
+    def band(number: Column) -> Column:
+        def least(seed: Column) -> Column:
+            return F.array_min(F.transform("tokens", lambda token: F.xxhash64(token, seed)))
+
+        seeds = F.sequence(number * lines, (number + 1) * lines - 1)
+        return F.xxhash64(F.transform(seeds, least))
+
+    def banded(sets: DataFrame, side: str) -> DataFrame:
+        distinct = sets.where(F.col("size") > 0).select("key", "size", "tokens").distinct()
+        every = F.explode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), band))
+        return distinct.select("key", "size", every).toDF(side, f"{side}_size", "band")
+
+    left, right = stage_together(banded(patch_sets, "patch"), banded(commit_sets, "commit"))
+    sizes = "patch_size", "commit_size"
+    paired = salted_join(left, right, "band").where(F.least(*sizes) >= threshold * F.greatest(*sizes))
     return paired.select("patch", "commit").distinct()
 
 
@@ -122,7 +110,3 @@ def _compare(candidates: DataFrame, patch_sets: DataFrame, commit_sets: DataFram
     common = F.size(F.array_intersect("patch_lines", "commit_lines"))
     similarity = common / (F.size("patch_lines") + F.size("commit_lines") - common)
     return compared.select("patch_digest", "commit_digest", similarity.alias("similarity"))
-
-
-def _size_class(size: Column) -> Column:
-    return F.floor(F.log(_CLASS_GROWTH, size))
