@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections import defaultdict
-from collections.abc import Container, Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -18,35 +17,45 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LINKS_PER_BLOCK = 100_000
 EDGES_PER_BLOCK = 1_000_000
 
-# A node that inherits from more ports than this stays in the reduced graph, which keeps the
-# shortcuts around it from multiplying.
-_MOST_ORIGINS = 8
+# The rank of a node on or behind a cycle. It is the lowest, so it wins over every other.
+ON_CYCLE = -(1 << 63)
 
-# (rank, cost, label, route); the lowest tuple wins.
-Mark = tuple[int, int, str, tuple[int, ...]]
+# (rank, cost, label); the lowest tuple wins.
+Mark = tuple[int, int, str]
 Link = tuple[str | None, str, Mark]
 
-_MARK_FIELDS = [
-    ("rank", pa.int64()),
-    ("cost", pa.int64()),
-    ("label", pa.string()),
-    ("route", pa.list_(pa.int64())),
-]
+_MARK_FIELDS = [("rank", pa.int64()), ("cost", pa.int64()), ("label", pa.string())]
 _LINK_FIELDS = [("source", pa.string()), ("target", pa.string()), ("place", pa.int64())]
-_STANDING_STILL: Mark = (0, 0, "", ())
+_STANDING_STILL: Mark = (0, 0, "")
 
 
-def reduce_block(links: pa.Table, ports: pa.Table) -> pa.Table:
-    """Links that connect the block's ports as the block does, without its inner nodes."""
-    places = dict(zip(_values(ports["node"]), _values(ports["place"])))
-    here = min(places.values(), default=0)
-    rows = [
-        (origin, node, max(places.get(origin, here), places.get(node, here)), *mark)
-        for node, inherited, kept in _sweep(_links_of(links), places)
-        if kept
-        for origin, mark in inherited.items()
-    ]
-    return _table(rows, _LINK_FIELDS + _MARK_FIELDS)
+def reducer(most_origins: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """What turns a block into links that connect its ports as it does, without its inner nodes.
+
+    A node that inherits from more than ``most_origins`` others stays, which keeps the shortcuts
+    around it from multiplying. A port that the block can settle becomes a seed.
+    """
+
+    def reduce_block(links: pa.Table, ports: pa.Table) -> pa.Table:
+        nodes = _values(ports["node"])
+        places = dict(zip(nodes, _values(ports["place"])))
+        fed_elsewhere = dict(zip(nodes, _values(ports["fed_elsewhere"])))
+        seeded = ports.filter(ports["rank"].is_valid())
+        seeds = [(None, *seed) for seed in zip(_values(seeded["node"]), _marks_of(seeded))]
+        given, here = [*_links_of(links), *seeds], min(places.values(), default=0)
+
+        def reduced(limit: int) -> list[tuple]:
+            return [
+                (origin, node, max(places.get(origin, here), places.get(node, here)), *mark)
+                for node, inherited, kept in _sweep(given, fed_elsewhere, limit)
+                if kept
+                for origin, mark in inherited.items()
+            ]
+
+        rows = reduced(most_origins)
+        return _table(rows if len(rows) <= len(given) else reduced(1), _LINK_FIELDS + _MARK_FIELDS)
+
+    return reduce_block
 
 
 def settle_block(links: pa.Table) -> pa.Table:
@@ -57,7 +66,7 @@ def settle_block(links: pa.Table) -> pa.Table:
     borrowed = set(_values(links.filter(links["borrowed"])["target"]))
     rows = [
         (node, *marks[None])
-        for node, marks, _ in _sweep(_links_of(links), ())
+        for node, marks, _ in _sweep(_links_of(links), {}, 1)
         if marks and node not in borrowed
     ]
     return _table(rows, [("node", pa.string()), *_MARK_FIELDS])
@@ -80,38 +89,14 @@ def merge_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
 
-def finish_longest_paths(links: pa.Table) -> pa.Table:
-    """Work ``(source, target, length)`` links off in topological order.
-
-    A null source gives a length that is already certain. The result has one such link for every
-    node, except that a node on or behind a cycle is left waiting on itself.
-    """
-    depth, outgoing, waiting = defaultdict(int), defaultdict(list), defaultdict(int)
-    for source, target, length in zip(*(column.to_pylist() for column in links.columns)):
-        if source is None:
-            depth[target] = max(depth[target], length)
-        else:
-            outgoing[source].append((target, length))
-            waiting[target] += 1
-
-    ready = [node for node in outgoing if node not in waiting]
-    for node in ready:
-        for target, length in outgoing[node]:
-            depth[target] = max(depth[target], depth[node] + length)
-            waiting[target] -= 1
-            if not waiting[target]:
-                ready.append(target)
-    rows = [(node if left else None, node, depth[node]) for node, left in waiting.items()]
-    return _table(rows, [(name, pa.int64()) for name in links.column_names])
-
-
 def _sweep(
-    links: Iterable[Link], ports: Container[str]
+    links: Iterable[Link], ports: Mapping[str, bool], most_origins: int
 ) -> Iterator[tuple[str, dict[str | None, Mark], bool]]:
-    """Visit the nodes in topological order.
+    """Visit the nodes in topological order, and then those on or behind a cycle.
 
-    Yields each node, the best mark it inherits from each origin (a kept node, or None for the
-    seeds), and whether it is kept and so is the only origin of what it passes on.
+    ``ports`` tells for each port whether other blocks feed it too. Yields each node, the best mark
+    it inherits from each origin (a kept node, or None for the seeds), and whether it is kept. A
+    kept node that is not settled yet is the only origin of what it passes on.
     """
     inherited, outgoing, waiting = defaultdict(dict), defaultdict(list), defaultdict(int)
     for source, target, mark in links:
@@ -125,17 +110,18 @@ def _sweep(
     while ready:
         node = ready.pop()
         marks = inherited.pop(node, {})
-        kept = node in ports or len(marks) > _MOST_ORIGINS
+        kept = node in ports or len(marks) > most_origins
         yield node, marks, kept
-        passed_on = {node: _STANDING_STILL} if kept else marks
-        for target, step in outgoing.pop(node, ()):
-            for origin, mark in passed_on.items():
-                _offer(inherited[target], origin, _extend(mark, step))
+        if kept and (ports.get(node) or marks.keys() - {None}):
+            marks = {node: _STANDING_STILL}
+        for target, (_, step, _) in outgoing.pop(node, ()):
+            for origin, (rank, cost, label) in marks.items():
+                _offer(inherited[target], origin, (rank, cost + step, label))
             waiting[target] -= 1
             if not waiting[target]:
                 ready.append(target)
-    if outgoing:
-        raise ValueError(f"the links form a cycle at or above {min(outgoing)}")
+    for node in filter(waiting.get, waiting):
+        yield node, {None: (ON_CYCLE, 0, "")}, node in ports
 
 
 def _offer(marks: dict[str | None, Mark], origin: str | None, mark: Mark) -> None:
@@ -143,28 +129,17 @@ def _offer(marks: dict[str | None, Mark], origin: str | None, mark: Mark) -> Non
         marks[origin] = mark
 
 
-def _extend(mark: Mark, step: Mark) -> Mark:
-    _, step_cost, _, step_route = step
-    if not step_route:
-        return mark
-    rank, cost, label, route = mark
-    if route and route[-1] < 0 and step_route[0] < 0:
-        route, step_route = route[:-1], (route[-1] + step_route[0], *step_route[1:])
-    return rank, cost + step_cost, label, route + step_route
+def _links_of(table: pa.Table) -> Iterator[Link]:
+    return zip(_values(table["source"]), _values(table["target"]), _marks_of(table))
 
 
-def _links_of(table: pa.Table) -> Iterator[Link]:
-    marks = zip(*(_values(table[name]) for name, _ in _MARK_FIELDS))
-    return zip(_values(table["source"]), _values(table["target"]), marks)
+def _marks_of(table: pa.Table) -> Iterator[Mark]:
+    return zip(*(_values(table[name]) for name, _ in _MARK_FIELDS))
 
 
 def _values(column: pa.ChunkedArray) -> list:
     """Python values by way of numpy, which is many times faster than ``to_pylist``."""
-    if not pa.types.is_list(column.type):
-        return column.to_numpy().tolist()
-    lists = column.combine_chunks()
-    items = tuple(lists.values.to_numpy().tolist())
-    return [items[start:stop] for start, stop in pairwise(lists.offsets.to_numpy().tolist())]
+    return column.to_numpy().tolist()
 
 
 def _table(rows: list[tuple], fields: list[tuple[str, pa.DataType]]) -> pa.Table:

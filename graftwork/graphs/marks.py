@@ -1,9 +1,10 @@
-"""Spread marks down a deep acyclic graph, such as release tags down a commit history.
+"""Spread marks down a deep graph, such as release tags down a commit history.
 
 Passing marks along one link per shuffle would need as many shuffles as the history is deep.
 Instead the links are cut into blocks of bounded size. A node that occurs in several blocks is a
-*port*. Every block reduces itself to direct links between its ports; those form a much smaller
-graph, which is solved the same way; and the ports' marks then settle every block in one pass.
+*port*. Every block settles what it can and reduces the rest to direct links between its ports;
+those form a much smaller graph, which is solved the same way; and the ports' marks then settle
+every block in one pass.
 
 A link has these columns:
 
@@ -11,9 +12,9 @@ A link has these columns:
     Marks flow from source to target. A null source makes the link a *seed* on its target.
 ``place``
     Links of similar place share a block. It decides only how fast the graph shrinks.
-``rank``, ``cost``, ``label``, ``route``
-    The mark; the lowest in this order wins. Seeds set rank and label. Other links add their cost
-    and append their route, in which neighbouring negative numbers are summed.
+``rank``, ``cost``, ``label``
+    The mark; the lowest in this order wins. Seeds set rank and label, and other links add their
+    cost. A node on or behind a cycle gets the rank ``ON_CYCLE``.
 """
 
 from __future__ import annotations
@@ -24,17 +25,18 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from graftwork.functions.staging import stage
-from graftwork.graphs.blocks import LINKS_PER_BLOCK, reduce_block, settle_block
+from graftwork.graphs.blocks import LINKS_PER_BLOCK, ON_CYCLE, reducer, settle_block
 
-_MARK = ("rank", "cost", "label", "route")
-_MARK_SCHEMA = "rank bigint, cost bigint, label string, route array<bigint>"
+_MARK = ("rank", "cost", "label")
+_MARK_SCHEMA = "rank bigint, cost bigint, label string"
 _LINK_SCHEMA = f"source string, target string, place bigint, {_MARK_SCHEMA}"
 _NODE_SCHEMA = f"node string, {_MARK_SCHEMA}"
-
-# Reducing goes on while two levels together leave less than this share of the links.
-_WORTH_REDUCING = 0.9
 _TIE_BITS = 24
 
+# By level, from how many ports a node may inherit and still be left out of the reduced graph.
+# More costs time per link, which the few links of the upper levels can afford.
+_MOST_ORIGINS = (8, 32, 128)
+
 
 def place_at(seconds: Column, node: Column | str) -> Column:
     """A place from a time. Ties are spread at random, so that equal times still reduce."""
@@ -42,23 +44,37 @@ def place_at(seconds: Column, node: Column | str) -> Column:
 
 
 def best_marks(links: DataFrame, size: int, block_size: int = LINKS_PER_BLOCK) -> DataFrame:
-    """``(node, rank, cost, label, route)`` for every node that a seed reaches.
+    """``(node, rank, cost, label)`` for every node that a seed or a cycle reaches.
 
-    ``size`` is about the number of links. The result is exact for any acyclic graph.
+    ``size`` is about the number of links. The result is exact for any graph.
     """
-    return _solve(links, [size], block_size)
+    levels, blocks = [], max(ceil(size / block_size), 2)
+    while blocks > 1:
+        most_origins = _MOST_ORIGINS[min(len(levels), len(_MOST_ORIGINS) - 1)]
+        levels.append(_Level(links, blocks))
+        links = stage(levels[-1].reduce(most_origins))
+        before, size = size, links.count()
+        if size >= before > 0 and _all_sources_wait(links):
+            links = _with_cycles_marked(links)
+        blocks = ceil(size / block_size)
+
+    # One block has no ports, so nothing is left to reduce.
+    top = links.withColumns({"block": F.lit(0), "borrowed": F.lit(False)})
+    marks = top.groupBy("block").applyInArrow(settle_block, _NODE_SCHEMA)
+    for level in reversed(levels[1:]):
+        marks = stage(level.settle(marks))
+    return levels[0].settle(marks)
+
+
+def _all_sources_wait(links: DataFrame) -> bool:
+    steps = links.where(F.col("source").isNotNull())
+    return steps.select("source").distinct().subtract(steps.select("target").distinct()).isEmpty()
 
 
-def _solve(links: DataFrame, sizes: list[int], block_size: int) -> DataFrame:
-    level = _Level(links, blocks=max(ceil(sizes[-1] / block_size), 2))
-    if len(sizes) > 2 and sizes[-1] > _WORTH_REDUCING * sizes[-3]:
-        return level.settle_by_trading()
-    reduced = stage(level.reduce())
-    remaining = reduced.count()
-    if remaining > block_size:
-        return level.settle(_solve(reduced, [*sizes, remaining], block_size))
-    last_block = reduced.withColumns({"block": F.lit(0), "borrowed": F.lit(False)})
-    return level.settle(last_block.groupBy("block").applyInArrow(settle_block, _NODE_SCHEMA))
+def _with_cycles_marked(links: DataFrame) -> DataFrame:
+    """If every source waits on another, each link lies on or behind a cycle and becomes a seed."""
+    rank = F.when(F.col("source").isNull(), F.col("rank")).otherwise(ON_CYCLE)
+    return links.withColumns({"rank": rank, "source": F.lit(None).cast("string")})
 
 
 class _Level:
@@ -68,39 +84,35 @@ class _Level:
         self.blocks = blocks
         ranges = links.repartitionByRange(blocks, "place", "source", "target")
         self.links = stage(ranges.withColumn("block", F.spark_partition_id()))
+        is_seed = F.col("source").isNull()
+        feeds = ~is_seed & (F.col("node") == F.col("target"))
         # A port takes the place of its highest link, which draws neighbours together a level up.
         self.ports = stage(
             self.links.withColumn("node", F.explode(F.array("source", "target")))
             .where(F.col("node").isNotNull())
             .groupBy("node")
-            .agg(F.collect_set("block").alias("blocks"), F.max("place").alias("place"))
+            .agg(
+                F.collect_set("block").alias("blocks"),
+                F.collect_set(F.when(feeds, F.col("block"))).alias("feeders"),
+                F.min(F.when(is_seed, F.struct(*_MARK))).alias("seed"),
+                F.max("place").alias("place"),
+            )
             .where(F.size("blocks") > 1)
-            .select("node", "place", F.posexplode("blocks").alias("copy", "block"))
+            .select("*", "seed.*", F.posexplode("blocks").alias("copy", "block"))
+            .withColumn("fed_elsewhere", F.size(F.array_remove("feeders", F.col("block"))) > 0)
+            .drop("blocks", "feeders", "seed")
         )
 
-    def reduce(self) -> DataFrame:
+    def reduce(self, most_origins: int) -> DataFrame:
         """The smaller graph that links the ports directly."""
         paired = self._by_block(self.links).cogroup(self._by_block(self.ports))
-        return paired.applyInArrow(reduce_block, _LINK_SCHEMA)
+        return paired.applyInArrow(reducer(most_origins), _LINK_SCHEMA)
 
     def settle(self, final: DataFrame) -> DataFrame:
         """The mark of every node, given the ``final`` marks of the ports."""
-        return self._spread(final, borrowed=F.col("copy") > 0)
-
-    def settle_by_trading(self) -> DataFrame:
-        """For a graph too densely linked to reduce: blocks trade marks until none improves."""
-        known = self.links.where(F.col("source").isNull()).select("target", *_MARK)
-        known = known.withColumnRenamed("target", "node")
-        while True:
-            offers = self._spread(known, borrowed=F.lit(False)).groupBy("node")
-            best = stage(offers.agg(F.min(F.struct(*_MARK)).alias("mark")).select("node", "mark.*"))
-            if best.subtract(known).isEmpty():
-                return best
-            known = best
-
-    def _spread(self, known: DataFrame, borrowed: Column) -> DataFrame:
-        seeds = self.ports.join(known, "node").select(
-            "block", F.col("node").alias("target"), *_MARK, borrowed.alias("borrowed")
+        seeds = self.ports.drop(*_MARK).join(final, "node")
+        seeds = seeds.select(
+            "block", F.col("node").alias("target"), *_MARK, (F.col("copy") > 0).alias("borrowed")
         )
         seeded = self.links.drop("place").unionByName(seeds, allowMissingColumns=True)
         return self._by_block(seeded).applyInArrow(settle_block, _NODE_SCHEMA)

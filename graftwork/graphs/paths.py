@@ -8,133 +8,109 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graftwork.functions.joins import flag_matches, lookup
+from graftwork.functions.joins import flag_matches, lookup, union_all
 from graftwork.functions.staging import side_by_side, stage
-from graftwork.graphs.blocks import LINKS_PER_BLOCK, finish_longest_paths
+from graftwork.graphs.blocks import LINKS_PER_BLOCK, ON_CYCLE
+from graftwork.graphs.marks import best_marks
 
-# Lengths keep doubling on a cycle. They are never reported, so they stop growing here.
-_ENDLESS = 1 << 61
-
-# Jumps are doubled only while that multiplies their number by no more than this.
-_MOST_GROWTH = 4
+# Jumps are joined at a node only if that makes at most this many for each that ends or starts there.
+_MOST_GROWTH = 2
 
 # Three jumps make a walk four times as long for the price of one written table.
 _JUMPS_PER_PASS = 3
 
-# Where every node waits on several others, nothing can be jumped over and a pass settles only one
-# layer. What is left of such a graph after these passes is finished at once if it fits one block.
-_PASSES_BEFORE_FINISHING = 6
+_DEPTH_BITS = 32
 
 
 def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """``(start, node, depth)``: the fewest ``(source, target)`` edges from each ``start`` to
-    every other node that it reaches."""
-    jumps = stage(edges.where(F.col("source") != F.col("target")).distinct())
-    reached = jumps.toDF("start", "node").join(starts, "start", "left_semi")
-    reached, span, size = reached.withColumn("depth", F.lit(1)), 1, None
+    every other node that it reaches.
+
+    Each pass extends only what the last one found or shortened, by jumps of every length so far.
+    The edges are among those, so the depths are exact whichever longer jumps there are.
+    """
+    longest = edges.where(F.col("source") != F.col("target")).select("source", "target")
+    jumps = longest = stage(longest.distinct().withColumn("length", F.lit(1)))
+    reached = jumps.toDF("start", "node", "depth").join(starts, "start", "left_semi")
+    reached = reached.withColumn("fresh", F.lit(True))
     while True:
-        # `jumps` holds the walks of exactly `span` edges, and `reached` at least all depths to it.
-        further = _reach_further(reached, jumps, span)
-        (reached, found), (jumps, span) = side_by_side(
-            edges.sparkSession, partial(_staged_with_size, further), partial(_lengthen, jumps, span)
+        reached, longest = side_by_side(
+            edges.sparkSession, partial(_reach_further, reached, jumps), partial(_doubled, longest)
         )
-        if found == size or jumps is None:
-            return reached
-        size = found
-
-
-def _staged_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
-    staged = stage(rows)
-    return staged, staged.count()
-
-
-def _reach_further(reached: DataFrame, jumps: DataFrame, span: int) -> DataFrame:
-    return (
-        reached.join(jumps.toDF("node", "target"), "node")
-        .select("start", F.col("target").alias("node"), (F.col("depth") + span).alias("depth"))
-        .where(F.col("start") != F.col("node"))
-        .unionByName(reached)
+        if reached.where("fresh").isEmpty():
+            return reached.drop("fresh")
+        if longest is not None:
+            jumps = jumps.unionByName(longest)
+
+
+def _reach_further(reached: DataFrame, jumps: DataFrame) -> DataFrame:
+    depth = F.min("depth")
+    return stage(
+        reached.where("fresh")
+        .join(jumps.toDF("node", "target", "length"), "node")
+        .select("start", "target", F.col("depth") + F.col("length"), F.lit(None))
+        .where(F.col("start") != F.col("target"))
+        .union(reached.select("start", "node", "depth", "depth"))
+        .toDF("start", "node", "depth", "known")
         .groupBy("start", "node")
-        .agg(F.min("depth").alias("depth"))
+        .agg(depth.alias("depth"), (~depth.eqNullSafe(F.min("known"))).alias("fresh"))
     )
 
 
-def _lengthen(jumps: DataFrame, span: int) -> tuple[DataFrame | None, int]:
+def _doubled(jumps: DataFrame | None) -> DataFrame | None:
     """Jumps twice as long, or None if there are none.
 
-    A node with many ways in and many ways out would pair them all. So the pairs are counted
-    first, and if they are too many the search goes on with the jumps it has.
+    A hub, with many ways in and many ways out, would pair them all. So no jump is made through
+    one, and a search takes one more pass to cross it.
     """
-    ends = jumps.select(F.posexplode(F.array("source", "target")).alias("is_way_in", "node"))
-    through = F.sum("is_way_in").cast("double") * F.sum(1 - F.col("is_way_in"))
-    per_node = ends.groupBy("node").agg(through.alias("pairs"), F.sum("is_way_in").alias("ways"))
-    pairs, ways = per_node.agg(F.sum("pairs"), F.sum("ways")).first()
-    if not pairs:
-        return None, span
-    if pairs > _MOST_GROWTH * ways:
-        return jumps, span
-    twice = jumps.toDF("source", "middle").join(jumps.toDF("middle", "target"), "middle")
-    return stage(twice.where("source != target").select("source", "target").distinct()), 2 * span
+    if jumps is None:
+        return None
+    ends = jumps.select(F.posexplode(F.array("source", "target")).alias("is_way_in", "middle"))
+    pairs = F.sum("is_way_in").cast("double") * F.sum(1 - F.col("is_way_in"))
+    is_modest = pairs.between(1, _MOST_GROWTH * F.count("*")).alias("is_modest")
+    middles = ends.groupBy("middle").agg(is_modest).where("is_modest")
+    twice = stage(
+        lookup(jumps.toDF("source", "middle", "half"), middles, ["middle"], "left_semi")
+        .join(jumps.drop("length").toDF("middle", "target"), "middle")
+        .where(F.col("source") != F.col("target"))
+        .select("source", "target", (2 * F.col("half")).alias("length"))
+        .distinct()
+    )
+    return None if twice.isEmpty() else twice
 
 
 def longest_depths(edges: DataFrame, block_size: int = LINKS_PER_BLOCK) -> DataFrame:
     """``(node, depth)`` for every target of a ``(source, target)`` edge between numbered nodes:
-    the most edges on a path that ends there, or null if a cycle leads there."""
-    # A row with a null source holds what is already certain about its target's depth.
-    one = F.lit(1).cast("bigint").alias("length")
-    links = stage(edges.select("source", "target", one).distinct())
-    previous, passes = None, 0
-    while (waiting := links.where(F.col("source").isNotNull()).count()) not in (0, previous):
-        if passes >= _PASSES_BEFORE_FINISHING and waiting <= block_size:
-            links = _finish_in_one_block(links)
-            break
-        links, previous, passes = stage(_bypass_simple_sources(links)), waiting, passes + 1
-    depth = F.when(F.count("source") == 0, F.max("length"))
-    return links.groupBy(F.col("target").alias("node")).agg(depth.cast("int").alias("depth"))
-
-
-def _finish_in_one_block(links: DataFrame) -> DataFrame:
-    waiting, certain = links.where("source IS NOT NULL"), links.where("source IS NULL")
-    involved = waiting.select(F.explode(F.array("source", "target")).alias("target"))
-    block = waiting.unionByName(certain.join(involved, "target", "left_semi"))
-    return certain.unionByName(block.groupBy().applyInArrow(finish_longest_paths, links.schema))
-
-
-def _bypass_simple_sources(links: DataFrame) -> DataFrame:
-    """Replace each source that waits on at most one node by that node. Links never multiply."""
-    summary = (
-        links.groupBy("target")
-        .agg(
-            F.count("source").alias("waits_on"),
-            F.max("source").alias("behind"),
-            F.max(F.when(F.col("source").isNotNull(), F.col("length"))).alias("behind_length"),
-            F.max(F.when(F.col("source").isNull(), F.col("length"))).alias("certain"),
-        )
-        .withColumnRenamed("target", "source")
-    )
-    length = F.col("length")
-    unchanged = F.struct("source", "length")
-    certain = F.struct(
-        F.lit(None).alias("source"), (F.coalesce("certain", F.lit(0)) + length).alias("length")
-    )
-    bypass = F.struct(
-        F.col("behind").alias("source"), (F.col("behind_length") + length).alias("length")
-    )
-    replacement = (
-        F.when(F.col("waits_on") > 1, F.array(unchanged))
-        .when(F.col("waits_on") == 1, F.array(certain, bypass))
-        .otherwise(F.array(certain))
-    )
-    return (
-        lookup(links.where(F.col("source").isNotNull()), summary, ["source"])
-        .select("target", F.inline(replacement))
-        .unionByName(links.where(F.col("source").isNull()))
-        .groupBy("source", "target")
-        .agg(F.least(F.max("length"), F.lit(_ENDLESS)).alias("length"))
+    the most edges on a path that ends there, or null if a cycle leads there.
+
+    It spreads marks that get cheaper with every edge. To put neighbours into one block whatever
+    their numbers, each node is first placed by its depth in a random spanning forest.
+    """
+
+    def place(root: str, depth: Column | int) -> Column:
+        return F.shiftleft(F.xxhash64(root), _DEPTH_BITS) + depth
+
+    edges = stage(edges.select("source", "target").distinct())
+    any_source = F.min_by("source", F.xxhash64("source", "target")).alias("next")
+    forest, _ = _walk(stage(edges.groupBy(F.col("target").alias("node")).agg(any_source)))
+    in_forest = F.when(F.col("open"), F.xxhash64("node")).otherwise(place("at", F.col("hops")))
+    places = forest.select(F.col("node").alias("target"), in_forest.alias("place"))
+    roots = edges.select(F.col("source").alias("target")).distinct()
+    roots = roots.join(places, "target", "left_anti").withColumn("place", place("target", 0))
+    links = union_all([edges.join(places, "target"), roots]).select(
+        F.col("source").cast("string"),
+        F.col("target").cast("string"),
+        "place",
+        F.lit(0).cast("bigint").alias("rank"),
+        (-F.isnotnull("source").cast("bigint")).alias("cost"),
+        F.lit("").alias("label"),
     )
+    depth = F.when(F.col("rank") != ON_CYCLE, -F.col("cost")).cast("int")
+    marks = best_marks(links, edges.count(), block_size).where(~depth.eqNullSafe(0))
+    return marks.select(F.col("node").cast("bigint"), depth.alias("depth"))
 
 
 def chain_ends(steps: DataFrame) -> DataFrame:

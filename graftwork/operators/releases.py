@@ -10,13 +10,11 @@ from graftwork.functions.joins import lookup
 from graftwork.functions.staging import stage
 from graftwork.functions.times import epoch_micros, seconds_between
 from graftwork.functions.versions import parse_version
+from graftwork.graphs.blocks import ON_CYCLE
 from graftwork.graphs.marks import best_marks, place_at
 
 UNRELEASED = "no tag yet"
 
-# The distance that git gives to a step into a merged branch; a first-parent step counts 1.
-MERGE_DISTANCE = 65535
-
 _SECONDS_PER_DAY = 86400
 
 
@@ -41,26 +39,10 @@ def first_versions(commits: DataFrame, tags: DataFrame) -> DataFrame:
     return marks.select("node", F.col("rank").cast("int")).toDF("full_sha", "first_kver")
 
 
-def described_names(commits: DataFrame, tags: DataFrame) -> DataFrame:
-    """Name each commit by the way to it from a tag, in the notation of ``git describe --contains``.
-
-    ``v6.1~3^2~1`` goes three first parents down from the tag, to that merge's second parent, and
-    one further. The oldest containing tag wins, then the way with the fewest merges and steps.
-    ``release`` is the description before its first ``~``, which can keep a suffix such as ``^2``.
-    """
-    steps = F.transform(
-        "route", lambda step: F.concat(F.when(step < 0, "~").otherwise("^"), F.abs(step))
-    )
-    way = F.when(F.size("route") == 0, "^0").otherwise(F.array_join(steps, ""))
-    names = _spread(commits, tags, epoch_micros(F.col("tag_time")), with_routes=True).select(
-        F.col("node").alias("full_sha"),
-        F.col("label").alias("tag"),
-        F.concat("label", way).alias("description"),
-    )
-    release = F.coalesce(F.substring_index("description", "~", 1), F.lit(UNRELEASED))
-    return commits.join(names, "full_sha", "left").select(
-        "full_sha", release.alias("release"), "tag", "description"
-    )
+def depths_below_tags(commits: DataFrame, tags: DataFrame) -> DataFrame:
+    """``(full_sha, rank, depth)``: when a commit was first tagged, and the longest way from there."""
+    marks = _spread(commits, tags, epoch_micros(F.col("tag_time")), step_cost=-1)
+    return marks.select("node", "rank", -F.col("cost")).toDF("full_sha", "rank", "depth")
 
 
 def trailer_releases(trailers: DataFrame, releases: DataFrame) -> DataFrame:
@@ -108,29 +90,21 @@ def release_defect_stats(commits: DataFrame, releases: DataFrame, links: DataFra
     )
 
 
-def _spread(
-    commits: DataFrame, tags: DataFrame, rank: Column, with_routes: bool = False
-) -> DataFrame:
+def _spread(commits: DataFrame, tags: DataFrame, rank: Column, step_cost: int = 0) -> DataFrame:
     """Give every ancestor of a tag the containing tag with the lowest ``rank``."""
 
     def place(time: str) -> Column:
         return place_at(F.floor(epoch_micros(F.col(time)) / 1_000_000), "full_sha").alias("place")
 
-    nowhere = F.array().cast("array<bigint>")
-    cost, route = F.lit(0), nowhere
-    if with_routes:
-        first_parent = F.col("parent_no") == 0
-        cost = F.when(first_parent, 1).otherwise(MERGE_DISTANCE)
-        route = F.array(F.when(first_parent, -1).otherwise(F.col("parent_no") + 1))
-    parents = F.posexplode("parents").alias("parent_no", "target")
-    steps = commits.select("full_sha", "commit_time", parents).select(
+    steps = commits.select(
         F.col("full_sha").alias("source"),
-        "target",
+        F.explode("parents").alias("target"),
         place("commit_time"),
         F.lit(0).cast("bigint").alias("rank"),
-        cost.cast("bigint").alias("cost"),
+        F.lit(step_cost).cast("bigint").alias("cost"),
         F.lit("").alias("label"),
-        route.alias("route"),
     )
-    seeds = tags.select(F.lit(None), "full_sha", place("tag_time"), rank, F.lit(0), "tag", nowhere)
-    return best_marks(steps.union(seeds), size=commits.count())
+    seeds = tags.select(F.lit(None), "full_sha", place("tag_time"), rank, F.lit(0), "tag")
+    broken = F.raise_error(F.concat(F.lit("the parent links form a cycle at or above "), "node"))
+    node = F.when(F.col("rank") != ON_CYCLE, F.col("node")).otherwise(broken)
+    return best_marks(steps.union(seeds), size=commits.count()).withColumn("node", node)

@@ -6,13 +6,13 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from graftwork.graphs.components import connected_components
 from graftwork.graphs.marks import best_marks, place_at
 from graftwork.graphs.paths import chain_ends, longest_depths, shortest_depths
-from tests.support import frame, rows
+from graftwork.operators.releases import first_tags
+from tests.support import commit, digest, frame, rows
 
 EDGES = "source bigint, target bigint"
 
@@ -43,6 +43,22 @@ def hub(centre):
     return ways_in + [(centre, node) for node in range(centre + 1, 2 * centre)]
 
 
+def layers(width, depth):
+    """Every node links to every node of the next layer."""
+    nodes = range(width * (depth - 1))
+    return [(node, width * (node // width + 1) + to) for node in nodes for to in range(width)]
+
+
+def renumbered(edges):
+    nodes = sorted({node for edge in edges for node in edge})
+    new = dict(zip(nodes, random.Random(0).sample(nodes, len(nodes))))
+    return [(new[source], new[target]) for source, target in edges]
+
+
+def levels(plans):
+    return sum("FlatMapCoGroupsInArrow" in plan for plan in plans)
+
+
 def tangle(nodes, count, seed):
     rng = random.Random(seed)
     return [(rng.randrange(nodes), rng.randrange(nodes)) for _ in range(count)]
@@ -54,23 +70,26 @@ def history(length, seed):
 
 
 @pytest.mark.parametrize(
-    ("edges", "time", "block_size"),
+    ("edges", "time", "block_size", "most_levels"),
     [
-        (history(3000, 1), lambda node: 0 if node % 97 == 0 else node, 60),
-        (chain(600), lambda node: 0, 100),
-        (hub(300), abs, 50),
-        ([(node, 8 * (node // 8 + 1) + to) for node in range(40) for to in range(8)], abs, 10),
+        (history(3000, 1), lambda node: 0 if node % 97 == 0 else node, 60, 5),
+        (chain(600), lambda node: 0, 100, 4),
+        (hub(300), abs, 50, 3),
+        (layers(8, 6), abs, 10, 7),
+        (layers(12, 200), abs, 2000, 4),
     ],
-    ids=["deep with wrong times", "equal times", "hub", "too dense to reduce"],
+    ids=["deep with wrong times", "equal times", "hub", "too dense to reduce", "dense and deep"],
 )
-def test_every_node_gets_the_lowest_mark_above_it(spark, edges, time, block_size):
+def test_every_node_gets_the_lowest_mark_above_it(
+    spark, written_plans, edges, time, block_size, most_levels
+):
     rng = random.Random(2)
     nodes = sorted({node for edge in edges for node in edge})
     seeds = [(node, rng.randrange(4), f"t{node}") for node in [0, *rng.sample(nodes, 6)]]
-    links = [(str(source), str(target), time(source), 0, 0, "", []) for source, target in edges]
-    links += [(None, str(node), time(node), rank, 0, label, []) for node, rank, label in seeds]
+    links = [(str(source), str(target), time(source), 0, 0, "") for source, target in edges]
+    links += [(None, str(node), time(node), rank, 0, label) for node, rank, label in seeds]
     schema = "source string, target string, place bigint, rank bigint, cost bigint, label string"
-    placed = frame(spark, f"{schema}, route array<bigint>", links).withColumn(
+    placed = frame(spark, schema, links).withColumn(
         "place", place_at(F.col("place"), F.coalesce("source", "target"))
     )
 
@@ -80,20 +99,13 @@ def test_every_node_gets_the_lowest_mark_above_it(spark, edges, time, block_size
             expected.setdefault(str(node), label)
     marks = best_marks(placed, len(links), block_size)
     assert rows(marks, "node", "label") == sorted(expected.items())
+    assert levels(written_plans) <= most_levels
 
 
-def test_marks_fail_on_a_cycle_rather_than_stay_unfinished(spark):
-    links = spark.range(50).selectExpr(
-        "string(id) AS source",
-        "string((id + 1) % 50) AS target",
-        "id AS place",
-        "0L AS rank",
-        "0L AS cost",
-        "'' AS label",
-        "cast(array() AS array<bigint>) AS route",
-    )
-    with pytest.raises(PythonException, match="cycle"):
-        best_marks(links, 50).collect()
+def test_releases_fail_on_a_cycle_rather_than_stay_unfinished(table):
+    ring = table("commits", [commit(digest(at), [digest((at + 1) % 50)]) for at in range(50)])
+    with pytest.raises(Exception, match="cycle"):
+        first_tags(ring, table("release_tags", [])).collect()
 
 
 @pytest.mark.parametrize(
@@ -129,23 +141,44 @@ def test_shortest_depths_equal_breadth_first_search(spark, edges):
     assert rows(shortest_depths(starting, frame(spark, EDGES, edges))) == expected
 
 
+def test_a_hub_does_not_slow_the_search_along_a_chain(spark, written_plans):
+    edges = frame(spark, EDGES, hub(20) + chain(100, 50) + [(150, 20)])
+    reached = rows(shortest_depths(frame(spark, "start bigint", [(50,)]), edges), "depth")
+    assert reached == [(depth,) for depth in [*range(1, 102), *[102] * 19]]
+    assert sum("fresh" in plan or "known" in plan for plan in written_plans) <= 9
+
+
 @pytest.mark.parametrize(
-    ("edges", "block_size"),
+    ("edges", "block_size", "most_levels"),
     [
-        (chain(500) + chain(8, 600) + [(604, 600), (3, 607)], 0),
-        (ladder(7), 0),
-        (ladder(900) + [(850, 800)], 2000),
-        (tangle(80, 95, 3) * 2, 0),
+        (chain(500) + chain(8, 600) + [(604, 600), (3, 607)], 50, 3),
+        (ladder(7), 4, 8),
+        (ladder(900) + [(850, 800)], 2000, 1),
+        (renumbered(ladder(3000)), 300, 3),
+        (renumbered(chain(300) + [(300, 0)]), 100, 4),
+        (layers(4, 3) + [(8 + node, to) for node in range(4) for to in range(4)], 6, 4),
+        (tangle(80, 95, 3) * 2, 30, 5),
+    ],
+    ids=[
+        "chain and cycle",
+        "ladder",
+        "long ladder into a cycle",
+        "ladder of many blocks in random order",
+        "ring of several blocks",
+        "dense ring",
+        "tangle",
     ],
-    ids=["chain and cycle", "ladder", "long ladder into a cycle", "tangle"],
 )
-def test_longest_depths_are_null_on_and_behind_cycles(spark, edges, block_size):
+def test_longest_depths_are_null_on_and_behind_cycles(
+    spark, written_plans, edges, block_size, most_levels
+):
     expected = dict.fromkeys(target for _, target in edges)
     waiting, depth = set(expected), 1
     while ready := waiting - {target for source, target in edges if source in waiting}:
         expected |= dict.fromkeys(ready, depth)
         waiting, depth = waiting - ready, depth + 1
     assert rows(longest_depths(frame(spark, EDGES, edges), block_size)) == sorted(expected.items())
+    assert levels(written_plans) <= most_levels
 
 
 @pytest.mark.parametrize(
