@@ -73,5 +73,21 @@ def imported_commits(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def first_diffs(records: DataFrame) -> DataFrame:
+    """``(full_sha, diff)`` from the first valid record of each hash that has a diff."""
+    with_diff = parsed_commits(records).where(F.col("diff").isNotNull()).groupBy("full_sha")
+    return with_diff.agg(F.min_by("diff", F.struct("doc_seq", "record_no")).alias("diff"))
+
+
+def with_diffs(commits: DataFrame, diffs: DataFrame) -> DataFrame:
+    """Give each commit without a diff the one among ``diffs``, and tell which were ``filled``."""
+    filled = F.col("diff").isNull() & F.col("found").isNotNull()
+    return (
+        commits.join(diffs.withColumnRenamed("diff", "found"), "full_sha", "left")
+        .withColumns({"diff": F.coalesce("diff", "found"), "filled": filled})
+        .drop("found")
+    )
+
+
 def _items(text: Column, separator: str) -> Column:
     return F.array_remove(F.split(text, separator), "")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from graftwork.functions import patterns
 from graftwork.functions.hashes import HashSearch, lower_hex, short_hash
-from graftwork.functions.joins import lookup
+from graftwork.functions.joins import lookup, narrowed_to
 from graftwork.functions.staging import stage
 from graftwork.functions.text import split_lines
 
@@ -30,10 +30,19 @@ def resolve_hashes(hashes: DataFrame, commits: DataFrame) -> DataFrame:
     return resolved.fillna(0, ["matches"]).select("sha", "matches", status, "full_sha")
 
 
+def named_commits(fixes: DataFrame, commits: DataFrame) -> DataFrame:
+    """The commits with their 12-digit ``sha``; if the fixes are few, only those that they name."""
+    return narrowed_to(commits.withColumn("sha", short_hash("full_sha")), fixes.select("sha"))
+
+
 def resolve_fixes(fixes: DataFrame, commits: DataFrame, *details: str) -> DataFrame:
     """Add ``matches``, ``full_sha`` and commit ``details`` to rows with a 12-digit ``sha``."""
-    index = _by_prefix(commits.withColumn("sha", short_hash("full_sha")), "sha", *details)
-    return fixes.join(index, "sha", "left").fillna(0, ["matches"])
+    return resolve_among(fixes, named_commits(fixes, commits), *details)
+
+
+def resolve_among(fixes: DataFrame, named: DataFrame, *details: str) -> DataFrame:
+    """``resolve_fixes`` with ``named_commits`` that are at hand."""
+    return fixes.join(_by_prefix(named, "sha", *details), "sha", "left").fillna(0, ["matches"])
 
 
 def resolved_fixes(fixes: DataFrame, commits: DataFrame, *details: str) -> DataFrame:

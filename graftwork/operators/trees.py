@@ -51,11 +51,20 @@ def search_tree(
 
 def branch_versions(tree: DataFrame) -> DataFrame:
     """``(branch, kver)`` from the first version line of each branch; later ones never count."""
+    return branch_levels(tree).drop("patch_level")
+
+
+def branch_levels(tree: DataFrame) -> DataFrame:
+    """``branch_versions`` with the ``patch_level``: 2 for 5.10.2, and 0 if none is stated."""
+    level = F.zeroifnull(F.regexp_extract("line", patterns.SOURCE_VERSION, 3).try_cast("double"))
     return (
         repo_lines(tree)
         .where((F.col("path") == VERSION_FILE) & F.col("line").startswith("SRCVERSION="))
         .groupBy("branch")
-        .agg(F.min_by(parse_version("line", patterns.SOURCE_VERSION), "line_no").alias("kver"))
+        .agg(
+            F.min_by(parse_version("line", patterns.SOURCE_VERSION), "line_no").alias("kver"),
+            F.min_by(level, "line_no").alias("patch_level"),
+        )
         .where(F.col("kver").isNotNull())
     )
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftwork.functions.staging import stage
-from graftwork.operators import commit_logs
+from graftwork.operators import commit_logs, hunks, releases
 from graftwork.operators.merging import CVE, FIX
 from graftwork.operators.names import NAME_KEY, without_retired
+from graftwork.plans import indexes
 from graftwork.plans.quarantine import quarantine
 from graftwork.sources.schemas import JOURNALS, LEDGERS
-from graftwork.sources.snapshots import Append, Edit, MissingTableError, Replace, Snapshot
+from graftwork.sources.snapshots import Append, Edit, MissingTableError, Replace, Snapshot, upsert
 
 
 def rewrite_ledgers(ledger: Snapshot) -> Snapshot:
@@ -54,15 +55,49 @@ def import_commit_logs(
     return published, imported
 
 
+def import_commit_diffs(
+    store: Snapshot, docs: DataFrame, strict: bool = False
+) -> tuple[Snapshot, DataFrame]:
+    """``import_commit_logs``, where every commit without a diff also takes the first one exported.
+
+    Brings ``commit_hunks`` up to date, and also returns the hashes of the commits so filled.
+    """
+    records = stage(commit_logs.commit_records(docs))
+    invalid = commit_logs.invalid_records(records)
+    rejects = quarantine(store, invalid, strict, "invalid_commit_records")
+    stored = store.read_or_empty("commits")
+    new = commit_logs.imported_commits(records, stored).where("is_new")
+    lacking = stored.where(F.col("diff").isNull()).withColumn("is_new", F.lit(False))
+    completed = commit_logs.with_diffs(new.unionByName(lacking), commit_logs.first_diffs(records))
+    changed = stage(completed.where(F.col("is_new") | F.col("filled")))
+
+    draft = store.written(commits=upsert(changed, "full_sha"), invalid_commit_records=rejects)
+    if indexes.is_current(store, "commit_hunks"):
+        index = Append(hunks.hunk_index(changed))
+    else:
+        index = Replace(hunks.hunk_index(draft.read("commits")))
+    published = indexes.updated(draft, "commit_hunks", index).publish()
+    return published, changed.where("filled").select("full_sha")
+
+
+def index_releases(store: Snapshot) -> Snapshot:
+    """Store every commit's release for the listings to reuse, if there are commits and tags."""
+    has_history = {"commits", "release_tags"} <= store.files.keys()
+    if not has_history or indexes.is_current(store, "commit_releases"):
+        return store
+    found = releases.first_tags(store.read("commits"), store.read("release_tags"))
+    return indexes.updated(store, "commit_releases", Replace(found)).publish()
+
+
 def replace_tree(store: Snapshot, repo: str, branch: str, lines: DataFrame) -> Snapshot:
-    """Make ``(path, line_no, line)`` rows the tree of one branch. Other trees stay as they are."""
-    owner = {"repo": F.lit(repo), "branch": F.lit(branch)}
+    """Make ``(path, line_no, line)`` rows the tree of one branch.
+
+    Files that hold only other trees stay as they are. One that mixes this tree with others is
+    split by branch, once.
+    """
     outdated = (F.col("repo") == repo) & (F.col("branch") == branch)
-    swap = Edit(
-        keys=store.spark.range(1).withColumns(owner).drop("id"),
-        change=lambda stored: stored.where(~outdated).unionByName(lines.withColumns(owner)),
-    )
-    return store.publish(tree_lines=swap)
+    owned = lines.withColumns({"repo": F.lit(repo), "branch": F.lit(branch)})
+    return store.publish(tree_lines=Edit(outdated, lambda stored: stored.where(~outdated), owned))
 
 
 def _stored_ledgers(ledger: Snapshot) -> list[str]:

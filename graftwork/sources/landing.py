@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graftwork.functions.ordering import number_rows
 from graftwork.functions.times import wall_time
+from graftwork.sources.files import list_files, with_content
 from graftwork.sources.schemas import SCHEMAS
-from graftwork.sources.storage import StoragePath, escape_glob, strict_reader, whole_file_reader
+from graftwork.sources.storage import StoragePath, escape_glob, strict_reader
+
+# What one batch of a stream takes at most, unless it is limited to a number of files.
+BYTES_PER_BATCH = 64 << 30
 
 
 def read_documents(
@@ -21,34 +25,27 @@ def read_documents(
     A folder stands for all files below it, in sorted path order. A file that is missing or is not
     valid UTF-8 has null text, which the loaders quarantine as unreadable.
     """
-    reader = whole_file_reader(spark)
-    listing, present = [], set()
-    for path in [paths] if isinstance(paths, str) else paths:
-        source = StoragePath(spark, str(path))
-        if source.exists():
-            found = reader.load(escape_glob(source.qualified())).inputFiles()
-            names = sorted(unquote(name).replace(":///", ":/", 1) for name in found)
-            present.update(names)
-            listing.extend(names)
-        else:
-            listing.append(source.qualified())
-
-    expected = spark.createDataFrame(
-        [(seq, name, name in present) for seq, name in enumerate(listing, first_seq)],
-        "doc_seq bigint, path string, present boolean",
-    )
-    files = reader.load([escape_glob(name) for name in sorted(present)])
-    # Spark's file sources give no row for an empty file, so the listing leads the join.
-    content = F.coalesce(F.col("content").cast("string"), F.when(F.col("present"), ""))
-    return expected.join(files, "path", "left").select(
+    listing = list_files(spark, [paths] if isinstance(paths, str) else paths)
+    return as_documents(number_rows(listing, ["source", "path"], "doc_seq", first_seq), F.lit(kind))
+
+
+def as_documents(listing: DataFrame, kind: Column) -> DataFrame:
+    """``landed_docs`` rows for listed files that have a ``doc_seq``."""
+    issued = F.coalesce(F.timestamp_micros("modified").cast("timestamp_ntz"), wall_time())
+    return with_content(listing).select(
         "doc_seq",
-        F.lit(kind).alias("kind"),
-        F.col("path").alias("name"),
-        F.coalesce(F.col("modificationTime").cast("timestamp_ntz"), wall_time()).alias("issued"),
-        F.try_validate_utf8(content).alias("text"),
+        kind.alias("kind"),
+        file_name().alias("name"),
+        issued.alias("issued"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("text"),
     )
 
 
+def file_name() -> Column:
+    """The whole path of a listed file."""
+    return F.concat_ws("/", "root", F.nullif("path", F.lit("")))
+
+
 def read_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a Parquet file or folder with the declared schema of ``table``."""
     return strict_reader(spark).schema(SCHEMAS[table]).parquet(escape_glob(str(path)))
@@ -61,6 +58,8 @@ def stream_rows(
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     source = StoragePath(spark, str(path))
     if not source.is_file():
         return reader.parquet(source.qualified())

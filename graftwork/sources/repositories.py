@@ -7,24 +7,23 @@ from pyspark.sql import functions as F
 
 from graftwork.functions.patterns import LINE_FEED
 from graftwork.functions.times import from_epoch_seconds
-from graftwork.sources.storage import StoragePath, escape_glob, strict_reader, whole_file_reader
+from graftwork.sources.files import list_files, with_content
+from graftwork.sources.storage import StoragePath, escape_glob, strict_reader
 
 
 def read_checkout(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, line_no, line)`` for the files below a folder, with lines numbered from 1.
 
     Bytes that are not UTF-8 are replaced, since a patch in another encoding still names its
-    commit. As in every Spark file source, names that start with ``.`` or ``_`` are passed over.
+    commit. An empty file has no lines.
     """
-    root = StoragePath(spark, str(folder)).qualified()
+    root = StoragePath(spark, str(folder))
+    if root.is_file() or not root.exists():
+        raise FileNotFoundError(f"no checkout at {folder}")
     text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\n\z", "")
     return (
-        whole_file_reader(spark)
-        .load(escape_glob(root))
-        .select(
-            F.substr("path", F.lit(len(root) + 2)).alias("path"),
-            F.posexplode(F.split(text, LINE_FEED)).alias("at", "line"),
-        )
+        with_content(list_files(spark, [folder]).where(F.col("size") > 0))
+        .select("path", F.posexplode(F.split(text, LINE_FEED)).alias("at", "line"))
         .select("path", (F.col("at") + 1).cast("bigint").alias("line_no"), "line")
     )
 

@@ -39,6 +39,14 @@ LEDGERS = {
 
 # What the jobs record about their own work.
 JOURNALS = {
+    "ledger_events": (
+        "ledger string, event string, id bigint, sha string, branch string, doc_seq bigint, "
+        "line_no bigint, detail string"
+    ),
+    "receipts": (
+        "arrival_no bigint, kind string, added bigint, first_id bigint, skipped bigint, "
+        "rejected bigint, ref string, path string, modified bigint, size bigint"
+    ),
     "rejects": "doc_seq bigint, name string, kind string, line_no bigint, reason string",
     "invalid_commit_records": "doc_seq bigint, name string, record_no bigint, record string",
     "skipped_fixes": _SKIPPED,
@@ -60,6 +68,15 @@ JOURNALS = {
     "followup_alerts": "branch string, full_sha string, target string",
 }
 
+# Indexes of the history, which count only while the tables they were made from are unchanged.
+INDEXES = {
+    "commit_releases": "full_sha string, release string",
+    "commit_hunks": (
+        "full_sha string, hunk_no int, path string, old_start int, old_count int, new_start int, "
+        "new_count int, added bigint, removed bigint"
+    ),
+}
+
 # The ledgers in star form, with ids in place of names, for exchange with other systems.
 FIX_STAR = {
     "fix_facts": (
@@ -95,7 +112,7 @@ CONFIG_STAR = {
     "conf_flavor_names": "id bigint, name string",
 }
 
-SCHEMAS = {**INPUTS, **LEDGERS, **JOURNALS, **FIX_STAR, **CVE_STAR, **CONFIG_STAR}
+SCHEMAS = {**INPUTS, **LEDGERS, **JOURNALS, **INDEXES, **FIX_STAR, **CVE_STAR, **CONFIG_STAR}
 
 
 def columns_of(table: str) -> list[str]:

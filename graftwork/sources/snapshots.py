@@ -1,7 +1,8 @@
 """A folder of Parquet tables that change together, all or nothing.
 
 Parquet cannot be updated in place, and a ledger must never be seen without its names. So a job
-writes new files first and then creates one small manifest that lists the files of every table::
+writes new files first and then creates one small manifest that lists the *entries* of every table,
+and the few files in them that an edit has superseded::
 
     location/
         tree_lines.parquet          a plain table, used until a manifest lists that name
@@ -18,20 +19,25 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
+from hashlib import sha256
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from graftwork.functions.joins import flag_matches
+from graftwork.functions.joins import split_hot_keys, union_all
 from graftwork.functions.staging import scratch_folder, side_by_side
+from graftwork.sources.landing import stream_rows
 from graftwork.sources.schemas import SCHEMAS, columns_of
 from graftwork.sources.storage import StoragePath, escape_glob, strict_reader
 
 _MANIFESTS = "snapshots"
-_DATA = "data/"
 _PLAIN_SUFFIX = ".parquet"
+_TREES = "tree_lines"
+
+# An entry in which edits have touched more files than this is rewritten whole.
+_MOST_SUPERSEDED = 1000
 
 
 class MissingTableError(FileNotFoundError):
@@ -58,10 +64,14 @@ class Append:
 
 @dataclass(frozen=True)
 class Edit:
-    """Pass the files that hold one of ``keys`` through ``change`` and keep the others."""
+    """Pass the files that hold a ``touched`` row through ``change``, keep the others, add ``rows``.
+
+    ``touched`` is a table of keys or a condition.
+    """
 
-    keys: DataFrame
+    touched: DataFrame | Column
     change: Callable[[DataFrame], DataFrame]
+    rows: DataFrame | None = None
 
 
 Change = Replace | Append | Edit
@@ -74,23 +84,24 @@ def delete(keys: DataFrame) -> Edit:
 
 def upsert(rows: DataFrame, *key: str) -> Edit:
     """The change that adds rows, each in place of the stored row with the same key, if any."""
-    replaced = delete(rows.select(*key))
-    return Edit(replaced.keys, lambda stored: replaced.change(stored).unionByName(rows))
+    return replace(delete(rows.select(*key)), rows=rows)
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables of a location at one moment, with the small ``state`` that streams keep."""
+    """The tables of a location at one moment, with the small ``state`` that jobs keep."""
 
     spark: SparkSession
     location: str
     version: int = 0
     files: Mapping[str, list[str]] = field(default_factory=dict)
     state: Mapping[str, Any] = field(default_factory=dict)
+    superseded: Mapping[str, list[str]] = field(default_factory=dict)
 
     @classmethod
     def latest(cls, spark: SparkSession, location: str) -> Snapshot:
         """The latest complete snapshot. A location that does not exist yet has no tables."""
+        split_hot_keys(spark)
         folder = StoragePath(spark, str(location))
         location = folder.qualified()
         names = folder.names(f"*{_PLAIN_SUFFIX}")
@@ -98,9 +109,8 @@ class Snapshot:
         newest = next(StoragePath(spark, f"{location}/{_MANIFESTS}").names("*.json"), None)
         if newest is None:
             return cls(spark, location, files=plain)
-        manifest = StoragePath(spark, f"{location}/{_MANIFESTS}/{newest}")
-        stored = json.loads(manifest.read_text())
-        return cls(spark, location, stored["version"], plain | stored["files"], stored["state"])
+        stored = json.loads(StoragePath(spark, f"{location}/{_MANIFESTS}/{newest}").read_text())
+        return cls(spark, location, **stored | {"files": plain | stored["files"]})
 
     def refreshed(self) -> Snapshot:
         """The latest snapshot of the same location, with whatever was published since."""
@@ -113,72 +123,127 @@ class Snapshot:
 
     def read_or_empty(self, table: str) -> DataFrame:
         """A table with its declared schema. Loaders use this: a missing table has no rows."""
-        return self._scan(table, self.files.get(table, []))
+        return union_all(scan.select(*columns_of(table)) for scan, _ in self._scans(table))
+
+    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+        """The rows that ``read`` gives, as a stream."""
+        self.require(table)
+        follow = partial(stream_rows, self.spark, table=table, files_per_batch=files_per_batch)
+        return union_all(
+            self._current(follow(self._resolve(entry)), entry).select(*columns_of(table))
+            for entry in self.files[table]
+        )
 
     def require(self, table: str) -> None:
         """Fail unless the table has been stored."""
         if table not in self.files:
             raise MissingTableError(f"no table '{table}' at {self.location}")
 
+    def since(self, earlier: Snapshot) -> Snapshot:
+        """A view of only the entries written after an earlier snapshot, such as new journal rows."""
+        old = {entry for entries in earlier.files.values() for entry in entries}
+        new = {table: [e for e in entries if e not in old] for table, entries in self.files.items()}
+        return replace(self, files=new)
+
+    def stamp(self, *tables: str) -> str:
+        """A value that changes whenever one of the tables does, also when a plain one is swapped."""
+        entries = [entry for table in tables for entry in self.files.get(table, [])]
+        plain = [self._resolve(entry) for entry in entries if entry.endswith(_PLAIN_SUFFIX)]
+        facts = [(name, self.superseded.get(name)) for name in map(_name, entries)]
+        facts += [StoragePath(self.spark, path).summary() for path in plain]
+        return sha256(json.dumps(facts).encode()).hexdigest()
+
     def fork(self, location: str | None = None) -> Snapshot:
         """The same tables, without copying them, with all changes going to a new location."""
         target = StoragePath(self.spark, str(location or scratch_folder(self.spark, "ledger")))
-        files = {
-            table: [self._resolve(entry) for entry in entries]
-            for table, entries in self.files.items()
-        }
-        return Snapshot(self.spark, target.qualified(), files=files, state=self.state)
+        files = {table: list(map(self._resolve, entries)) for table, entries in self.files.items()}
+        return replace(self, location=target.qualified(), version=0, files=files)
 
     def with_state(self, state: Mapping[str, Any]) -> Snapshot:
         """This snapshot with JSON values that the next ``publish`` stores along with the tables."""
         return replace(self, state={**self.state, **state})
 
+    def written(self, **changes: Change) -> Snapshot:
+        """A draft with the changes written. Nobody else sees them until it is published."""
+        steps = [partial(self._apply, table, change) for table, change in changes.items()]
+        files, superseded = dict(self.files), dict(self.superseded)
+        for table, (entries, outdated) in zip(changes, side_by_side(self.spark, *steps)):
+            files[table] = entries
+            superseded |= outdated
+        listed = {_name(entry) for entries in files.values() for entry in entries}
+        superseded = {name: outdated for name, outdated in superseded.items() if name in listed}
+        return replace(self, files=files, superseded=superseded)
+
     def publish(self, **changes: Change) -> Snapshot:
         """Write the changed tables, then make them current at once."""
-        steps = [partial(self._apply, table, change) for table, change in changes.items()]
-        files = {**self.files, **dict(zip(changes, side_by_side(self.spark, *steps)))}
-        version = self.version + 1
-        manifest = StoragePath(self.spark, f"{self.location}/{_MANIFESTS}/{version:010d}.json")
-        text = json.dumps({"version": version, "files": files, "state": self.state})
-        if not manifest.create_text(text):
-            raise StaleSnapshotError(f"snapshot {version} already exists at {self.location}")
-        return replace(self, version=version, files=files)
-
-    def _apply(self, table: str, change: Change) -> list[str]:
-        match change:
-            case Replace(rows):
-                kept = []
-            case Append(rows):
-                kept = self.files.get(table, [])
-            case Edit(keys, edit):
-                touched, kept = self._files_holding(table, keys)
-                rows = edit(self._scan(table, touched))
-        entry = f"{_DATA}{table}/{uuid.uuid4().hex}"
-        declared = StructType.fromDDL(SCHEMAS[table])
-        rows.select(*columns_of(table)).to(declared).write.parquet(self._resolve(entry))
-        return [*kept, entry]
-
-    def _files_holding(self, table: str, keys: DataFrame) -> tuple[list[str], list[str]]:
-        """Split a table's files into those to rewrite and those to keep.
-
-        Files that no job here has written may have any layout, so they are rewritten, once.
+        new = replace(self.written(**changes), version=self.version + 1)
+        content = {name: getattr(new, name) for name in ("version", "files", "state", "superseded")}
+        manifest = StoragePath(self.spark, f"{self.location}/{_MANIFESTS}/{new.version:010d}.json")
+        if not manifest.create_text(json.dumps(content)):
+            raise StaleSnapshotError(f"snapshot {new.version} already exists at {self.location}")
+        return new
+
+    def _apply(self, table: str, change: Change) -> tuple[list[str], dict[str, list[str]]]:
+        """Write a change. Returns the table's entries and the files that are now superseded."""
+        entries = [] if isinstance(change, Replace) else list(self.files.get(table, []))
+        superseded, rewritten = {}, []
+        for entry, files in self._files_touched(table, change).items():
+            stored = self._scan(table, entry)
+            rows = self._current(stored, entry)
+            outdated = sorted([*self.superseded.get(_name(entry), []), *files])
+            if len(outdated) > min(len(stored.inputFiles()) - 1, _MOST_SUPERSEDED):
+                entries.remove(entry)
+            else:
+                superseded[_name(entry)] = outdated
+                rows = rows.where(_file_in(F.lit(_name(entry))).isin(files))
+            rewritten.append(rows.select(*columns_of(table)))
+
+        parts = [change.change(union_all(rewritten))] if rewritten else []
+        parts += [] if change.rows is None else [change.rows]
+        if parts:
+            entries.append(f"data/{table}/{uuid.uuid4().hex}")
+            _write(table, union_all(parts), self._resolve(entries[-1]))
+        return entries, superseded
+
+    def _files_touched(self, table: str, change: Change) -> dict[str, list[str]]:
+        """By entry, the files that an edit touches, or more of them than may be superseded."""
+        if not isinstance(change, Edit) or not self.files.get(table):
+            return {}
+        stored = union_all(
+            scan.select("*", name.alias("_entry"), _file_in(name).alias("_file"))
+            for scan, name in self._scans(table)
+        )
+        if isinstance(change.touched, DataFrame):
+            hits = stored.join(change.touched, change.touched.columns, "left_semi")
+        else:
+            hits = stored.where(change.touched)
+        files = F.slice(F.collect_set("_file"), 1, _MOST_SUPERSEDED + 1)
+        found = dict(hits.groupBy("_entry").agg(files).collect())
+        return {entry: found[_name(entry)] for entry in self.files[table] if _name(entry) in found}
+
+    def _scans(self, table: str) -> list[tuple[DataFrame, Column]]:
+        """Scans that together give a table's rows, each with the name of a row's entry.
+
+        Spark reads partitioned folders only one by one, and a plain table may be partitioned.
         """
-        entries = self.files.get(table, [])
-        own = [entry for entry in entries if entry.startswith(_DATA)]
-        touched = [entry for entry in entries if not entry.startswith(_DATA)]
-        kept = []
-        if own:
-            entry = F.substring_index("_metadata.file_path", "/", -4).alias("entry")
-            stored = self._scan(table, own).select(*keys.columns, entry)
-            per_file = flag_matches(stored, keys, "hit").groupBy("entry").agg(F.max("hit"))
-            for name, hit in sorted(per_file.collect()):
-                (touched if hit else kept).append(name)
-        return touched, kept
-
-    def _scan(self, table: str, entries: list[str]) -> DataFrame:
+        scans, flat = [], []
+        for entry in self.files.get(table, []):
+            if table == _TREES or entry.endswith(_PLAIN_SUFFIX) or _name(entry) in self.superseded:
+                scans.append((self._current(self._scan(table, entry), entry), F.lit(_name(entry))))
+            else:
+                flat.append(entry)
+        if flat or not scans:
+            folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+            scans.append((self._scan(table, *flat), folder))
+        return scans
+
+    def _scan(self, table: str, *entries: str) -> DataFrame:
         paths = [escape_glob(self._resolve(entry)) for entry in entries]
-        found = strict_reader(self.spark).schema(SCHEMAS[table]).parquet(*paths)
-        return found.select(*columns_of(table))
+        return strict_reader(self.spark).schema(SCHEMAS[table]).parquet(*paths)
+
+    def _current(self, scan: DataFrame, entry: str) -> DataFrame:
+        outdated = self.superseded.get(_name(entry))
+        return scan.where(~_file_in(F.lit(_name(entry))).isin(outdated)) if outdated else scan
 
     def _resolve(self, entry: str) -> str:
         return entry if ":/" in entry else f"{self.location}/{entry}"
@@ -192,3 +257,22 @@ def read_tables(spark: SparkSession, location: str, *tables: str) -> list[DataFr
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """One table from the location's latest snapshot."""
     return Snapshot.latest(spark, location).read(table)
+
+
+def _name(entry: str) -> str:
+    return entry.rpartition("/")[2]
+
+
+def _file_in(entry_name: Column) -> Column:
+    """The path of a row's file within its entry, which stays the same if the location moves."""
+    return F.call_function("substring_index", "_metadata.file_path", entry_name, F.lit(-1))
+
+
+def _write(table: str, rows: DataFrame, path: str) -> None:
+    rows = rows.select(*columns_of(table)).to(StructType.fromDDL(SCHEMAS[table]))
+    if table != _TREES:
+        return rows.write.parquet(path)
+    # Each branch gets its own files, in path order. Not every name would survive as a folder's.
+    by_branch = rows.withColumn("tree", F.xxhash64("branch"))
+    in_order = by_branch.sortWithinPartitions("repo", "tree", "path", "line_no")
+    return in_order.write.partitionBy("repo", "tree").parquet(path)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 
 from pyspark.sql import DataFrameReader, SparkSession
 
@@ -27,6 +29,12 @@ class StoragePath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def summary(self) -> tuple[int, int, int]:
+        """When this path last changed, and how many files and bytes it holds."""
+        content = self._system.getContentSummary(self._path)
+        changed = self._system.getFileStatus(self._path).getModificationTime()
+        return changed, content.getFileCount(), content.getLength()
+
     def names(self, glob: str) -> Iterator[str]:
         """The matching names in this folder, from the highest down; none if it is missing."""
         pattern = self._hadoop_path(f"{escape_glob(self.qualified())}/{glob}")
@@ -52,7 +60,17 @@ class StoragePath:
             stream.write(content)
         finally:
             stream.close()
-        return not self.exists() and self._system.rename(draft, self._path)
+        try:
+            return self._take_name_from(draft)
+        finally:
+            self._system.delete(draft, False)
+
+    def create_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def rename_to(self, target: StoragePath) -> bool:
+        """Give this path another name. False if that exists already."""
+        return not target.exists() and self._system.rename(self._path, target._path)
 
     def remove(self) -> None:
         """Remove this path, and all below it, now rather than when the application ends."""
@@ -63,23 +81,21 @@ class StoragePath:
         """Have the file system remove this path when the application ends."""
         self._system.deleteOnExit(self._path)
 
+    def _take_name_from(self, draft) -> bool:
+        if self._system.getScheme() == "file":
+            # A local rename would replace a file that appeared meanwhile. A hard link never does.
+            names = (self._system.makeQualified(p).toUri().getPath() for p in (draft, self._path))
+            with suppress(OSError):
+                os.link(*names)
+                return True
+        return not self.exists() and self._system.rename(draft, self._path)
+
 
 def strict_reader(spark: SparkSession) -> DataFrameReader:
     """A reader that fails on a file it cannot read, whatever the session's default is."""
     return spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
 
 
-def whole_file_reader(spark: SparkSession) -> DataFrameReader:
-    """A strict reader that gives one row of bytes for each file below a folder."""
-    # Hadoop's local checksum layer cannot open a name with a colon. Raw files do not need it.
-    without_checksums = {
-        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "fs.file.impl.disable.cache": True,
-    }
-    reader = strict_reader(spark).format("binaryFile")
-    return reader.options(recursiveFileLookup=True, **without_checksums)
-
-
 def escape_glob(path: str) -> str:
     """Keep Spark's readers from taking characters of a file name as wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from graftwork import Snapshot
+from graftwork.plans import upkeep
 from graftwork.queries.intake import file_lines
+from graftwork.sources.files import write_files
 from graftwork.sources.landing import read_documents
 from graftwork.sources.repositories import read_checkout
 from graftwork.sources.snapshots import (
@@ -21,7 +23,7 @@ from graftwork.sources.snapshots import (
     upsert,
 )
 from graftwork.sources.sqlite_files import read_sqlite
-from tests.support import NOW, THEN, A, B, C, fix, rows, tree_file
+from tests.support import NOW, THEN, A, B, C, fix, frame, plan_of, rows, tree_file
 
 
 def test_a_missing_ledger_is_empty_for_loaders_and_an_error_for_queries(spark, tmp_path):
@@ -83,6 +85,25 @@ def test_a_partitioned_table_is_read_with_its_partition_column(spark, table, tmp
     assert rows(Snapshot.latest(spark, tmp_path).read("tree_lines")) == lines
 
 
+def test_loading_a_tree_leaves_other_files_and_partition_pruning_alone(spark, table, tmp_path):
+    stable = tree_file("", "queue-6.1/x", "s")
+    lines = [row for branch in ("X", "x", "a/b") for row in tree_file(branch, "f", "old")] + stable
+    table("tree_lines", lines).write.partitionBy("repo").parquet(f"{tmp_path}/tree_lines.parquet")
+    new = frame(spark, "path string, line_no bigint, line string", [("g", 0, "new")])
+
+    def files(snapshot, condition):
+        return set(rows(snapshot.read("tree_lines").where(condition).select(F.input_file_name())))
+
+    plain = Snapshot.latest(spark, tmp_path)
+    first = upkeep.replace_tree(plain, "source", "X", new)
+    second = upkeep.replace_tree(first, "source", "x", new).refreshed()
+    assert files(second, "repo = 'stable'") == files(plain, "repo = 'stable'")
+    assert files(second, "branch IN ('X', 'a/b')") == files(first, "branch IN ('X', 'a/b')")
+    expected = [("", "s"), ("X", "new"), ("a/b", "old"), ("x", "new")]
+    assert rows(second.fork().read("tree_lines"), "branch", "line") == expected
+    assert "PartitionFilters: []" not in plan_of(second.read("tree_lines").where("repo = 'stable'"))
+
+
 def test_an_unreadable_table_fails_even_in_a_lenient_session(spark, configure, tmp_path):
     configure({"spark.sql.files.ignoreCorruptFiles": "true"})
     # Made up for the test: a file that is not Parquet.
@@ -112,6 +133,33 @@ def test_text_files_are_read_in_sorted_or_given_order(spark, tmp_path):
     assert rows(read_documents(spark, [tmp_path / "nothing"], "report")) == []
 
 
+@pytest.mark.parametrize("names_per_task", [1, 1000])
+def test_only_metadata_is_passed_over(spark, monkeypatch, tmp_path, names_per_task):
+    monkeypatch.setattr("graftwork.sources.files._NAMES_PER_TASK", names_per_task)
+    root = tmp_path / "_landing"
+    wanted = [".hidden/_deep/.x", "_misc", "net.gz", "patches.x/__alloc.patch"]
+    for name in [*wanted, "_SUCCESS", ".net.crc", ".git/HEAD", "half._COPYING_"]:
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(name)
+
+    found = read_documents(spark, [root / "_misc", root, root / "_SUCCESS"], "report")
+    assert rows(found, "doc_seq", "text") == list(enumerate(["_misc", *wanted, "_SUCCESS"], 1))
+    assert rows(read_checkout(spark, root), "path", "line") == list(zip(wanted, wanted))
+    with pytest.raises(FileNotFoundError):
+        read_checkout(spark, tmp_path / "absent")
+
+
+def test_a_folder_of_files_appears_whole_or_not_at_all(spark, tmp_path):
+    parts = frame(spark, "path string, position int, content string", [("d/f", 2, "b"), ("d/f", 1, "µ")])
+    with pytest.raises(Exception, match="lost"):
+        write_files(parts.withColumn("content", F.raise_error("lost").cast("string")), tmp_path / "new")
+    assert not list(tmp_path.iterdir())
+    write_files(parts, tmp_path / "new")
+    assert (tmp_path / "new/d/f").read_text() == "µb"
+    with pytest.raises(FileExistsError):
+        write_files(parts, tmp_path / "new")
+
+
 def test_a_checkout_becomes_lines_with_paths_from_its_root(spark, tmp_path):
     root = tmp_path / "tree [é😀]"
     # Made up for the test: the patch is deliberately not valid UTF-8.
