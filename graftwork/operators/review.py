@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graftwork.functions.joins import lookup
+from graftwork.functions.hashes import short_hash
+from graftwork.functions.joins import few_values, lookup, narrowed_to
 from graftwork.functions.ordering import number_rows
 from graftwork.functions.staging import side_by_side, stage
 from graftwork.operators import history, releases, stable
 from graftwork.operators.configs import BuildConfig, config_labels
 from graftwork.operators.fix_ledger import BACKLOG
+from graftwork.operators.trees import MAIN_PATCH_FOLDER
 
 
 def oneline_worklist(pending: DataFrame, commits: DataFrame) -> DataFrame:
@@ -30,21 +34,28 @@ def review_dossier(
     pending: DataFrame,
     fixes: DataFrame,
     commits: DataFrame,
-    tags: DataFrame,
+    first_tags: Callable[[], DataFrame],
     tree: DataFrame,
     config: BuildConfig,
+    patch_folder: str = MAIN_PATCH_FOLDER,
 ) -> DataFrame:
     """One row per pending fix, with one of three verdicts.
 
     ``blacklist`` comes with a ready entry and nothing else. ``review`` comes with the commit, its
     release, build options, the bugs it fixes and its stable dependency lines. ``unresolved`` means
     that the hash names no commit or several. ``fixes`` is the whole ledger.
+
+    ``first_tags`` gives every commit's release, and is called while the rest is looked up. Of the
+    other tables, only the commits, series and branches of the pending fixes get past the scans.
     """
-    first_tags, (located, trailers) = side_by_side(
+    named = history.named_commits(pending, commits)
+    tagged, (located, trailers) = side_by_side(
         pending.sparkSession,
-        lambda: stage(releases.first_tags(commits, tags)),
-        lambda: _findings(pending, fixes, commits, tree, config),
+        first_tags,
+        lambda: _findings(pending, named, fixes, commits, tree, config, patch_folder),
     )
+    shown = pending.select("sha").union(trailers.select(short_hash("target_sha"))).dropna()
+    tagged = narrowed_to(tagged.withColumn("sha", short_hash("full_sha")), shown).drop("sha")
     # Unresolved fixes join under their short hash, which finds nothing. Null would be one hot key.
     located = located.withColumn("full_sha", F.coalesce("full_sha", "sha"))
     verdict = (
@@ -60,9 +71,9 @@ def review_dossier(
     lists = ("configs", "trailers", "dep_lines")
     # Every part is one row per fix or commit before it is joined, and the diffs are joined last.
     return (
-        releases.with_release(located, first_tags)
-        .join(_trailer_lists(trailers, first_tags), "full_sha", "left")
-        .join(commits.select("full_sha", "subject", "body", "diff"), "full_sha", "left")
+        releases.with_release(located, tagged)
+        .join(_trailer_lists(trailers, tagged), "full_sha", "left")
+        .join(named.select("full_sha", "subject", "body", "diff"), "full_sha", "left")
         .withColumn("full_sha", F.nullif("full_sha", "sha"))
         .withColumn("verdict", verdict)
         .select(
@@ -79,24 +90,38 @@ def review_dossier(
 
 
 def _findings(
-    pending: DataFrame, fixes: DataFrame, commits: DataFrame, tree: DataFrame, config: BuildConfig
+    pending: DataFrame,
+    named: DataFrame,
+    fixes: DataFrame,
+    commits: DataFrame,
+    tree: DataFrame,
+    config: BuildConfig,
+    patch_folder: str,
 ) -> tuple[DataFrame, DataFrame]:
     """The pending fixes with what is known on their own branch, and their commits' trailers."""
-    located = stage(history.resolve_fixes(pending, commits, "files"))
+    spark = pending.sparkSession
+    located, series, branches = side_by_side(
+        spark,
+        lambda: stage(history.resolve_among(pending, named, "files")),
+        lambda: stable.series_lines(tree, pending),
+        lambda: few_values(pending, "branch"),
+    )
     resolved = located.where(F.col("full_sha").isNotNull())
-    own_trailers = history.fixes_trailers(commits).join(resolved, "full_sha", "left_semi")
     trailers, notes, labels = side_by_side(
-        pending.sparkSession,
-        lambda: history.resolved_trailers(own_trailers, commits),
-        lambda: _stable_notes(resolved, fixes, tree),
-        lambda: stage(config_labels(resolved, config)),
+        spark,
+        lambda: stage(history.resolved_trailers(history.fixes_trailers(named), commits)),
+        lambda: _stable_notes(stable.stable_dependencies(resolved, series), fixes, tree, patch_folder),
+        lambda: stage(config_labels(resolved, config.of_branches(branches))),
     )
     return located.drop("files").join(notes, "id", "left").join(labels, "id", "left"), trailers
 
 
-def _stable_notes(resolved: DataFrame, fixes: DataFrame, tree: DataFrame) -> DataFrame:
-    dependencies = stage(stable.stable_dependencies(resolved, tree))
-    status = stable.dependency_status(dependencies.where(F.col("dep").isNotNull()), fixes, tree)
+def _stable_notes(
+    dependencies: DataFrame, fixes: DataFrame, tree: DataFrame, patch_folder: str
+) -> DataFrame:
+    dependencies = stage(dependencies)
+    prerequisites = dependencies.where(F.col("dep").isNotNull())
+    status = stable.dependency_status(prerequisites, fixes, tree, patch_folder)
     entries = stable.blacklist_suggestions(status).select("id", "entry")
     return stage(dependencies.select("id", "dep_lines").join(entries, "id", "left"))
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from graftwork.functions import patterns
 from graftwork.functions.hashes import FULL_LENGTH, HashSearch, hex_stretches
-from graftwork.functions.joins import flag_matches, lookup
+from graftwork.functions.joins import few_values, flag_matches, lookup, narrowed_to
 from graftwork.functions.staging import stage
-from graftwork.functions.text import capture
+from graftwork.functions.text import any_of, capture
 from graftwork.graphs.paths import chain_ends
 from graftwork.operators.history import resolve_commits
 from graftwork.operators.trees import BLACKLIST, MAIN_PATCH_FOLDER, STABLE, repo_lines
@@ -23,9 +23,19 @@ DEPENDENCY_MARK = "Stable-dep-of"
 _IN_SERIES = ["full_sha", "version"]
 
 
+def series_lines(tree: DataFrame, fixes: DataFrame) -> DataFrame:
+    """The part of the stable tree that can matter to some fixes: the series they came through."""
+    versions = few_values(_with_series(fixes), "version")
+    if versions is None:
+        return tree
+    folders = (folder.format(at) for at in versions for folder in ("queue-{}/", "releases/{}."))
+    return tree.where(any_of(F.col("path").startswith(folder) for folder in folders))
+
+
 def stable_patches(resolved: DataFrame, tree: DataFrame) -> DataFrame:
     """Each fix proposed through a stable series, with the files of that series quoting its hash."""
-    return _through_series(resolved).join(_quotes(tree).distinct(), _IN_SERIES)
+    wanted = _through_series(resolved)
+    return wanted.join(narrowed_to(_quotes(tree), wanted.select(_IN_SERIES)).distinct(), _IN_SERIES)
 
 
 def stable_dependencies(resolved: DataFrame, tree: DataFrame) -> DataFrame:
@@ -60,6 +70,14 @@ def prerequisite_fixes(resolved: DataFrame, dependencies: DataFrame) -> DataFram
     return _through_series(resolved).join(dependencies, _IN_SERIES)
 
 
+def prerequisite_status(
+    resolved: DataFrame, fixes: DataFrame, tree: DataFrame, folder: str = MAIN_PATCH_FOLDER
+) -> DataFrame:
+    """The ``dependency_status`` of those resolved fixes that are prerequisites."""
+    prerequisites = prerequisite_fixes(resolved, series_dependencies(tree))
+    return dependency_status(prerequisites, fixes, tree, folder)
+
+
 def dependency_status(
     prerequisites: DataFrame, fixes: DataFrame, tree: DataFrame, folder: str = MAIN_PATCH_FOLDER
 ) -> DataFrame:
@@ -110,9 +128,12 @@ def dependency_chains(resolved: DataFrame, commits: DataFrame, tree: DataFrame)
 
 
 def _through_series(resolved: DataFrame) -> DataFrame:
-    version = F.regexp_extract("via", patterns.STABLE_VIA, 1).alias("version")
-    proposed = resolved.where(F.col("via").rlike(patterns.STABLE_VIA))
-    return proposed.select("id", "branch", "full_sha", version)
+    return _with_series(resolved).select("id", "branch", "full_sha", "version")
+
+
+def _with_series(fixes: DataFrame) -> DataFrame:
+    proposed = fixes.where(F.col("via").rlike(patterns.STABLE_VIA))
+    return proposed.withColumn("version", F.regexp_extract("via", patterns.STABLE_VIA, 1))
 
 
 def _quotes(tree: DataFrame) -> DataFrame:

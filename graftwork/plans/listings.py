@@ -6,19 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftwork.functions.joins import union_all
-from graftwork.operators import configs, cve_ledger, fix_ledger, history, review
+from graftwork.functions.staging import stage
+from graftwork.operators import configs, cve_ledger, fix_ledger, history, pruning, releases, review
+from graftwork.operators.journal import whole_journal
 from graftwork.operators.merging import CVE, FIX
+from graftwork.operators.trees import MAIN_PATCH_FOLDER
+from graftwork.plans import indexes
 from graftwork.sources.snapshots import Snapshot
 
 
 def work(
-    store: Snapshot, subsys: str | None = None, branch: str | None = None, oneline: bool = False
+    store: Snapshot,
+    subsys: str | None = None,
+    branch: str | None = None,
+    oneline: bool = False,
+    patch_folder: str = MAIN_PATCH_FOLDER,
 ) -> DataFrame:
     """The backlog overview if no branch is named, else that branch's fixes in work order."""
     if branch is None:
         return fix_ledger.todo_overview(store.read("fixes"))
-    listing = worklist if oneline else dossier
-    return listing(store, subsys, branch).orderBy("id")
+    if oneline:
+        return worklist(store, subsys, branch).orderBy("id")
+    return dossier(store, subsys, branch, patch_folder).orderBy("id")
 
 
 def worklist(store: Snapshot, subsys: str | None = None, branch: str | None = None) -> DataFrame:
@@ -27,19 +36,57 @@ def worklist(store: Snapshot, subsys: str | None = None, branch: str | None = No
     return review.oneline_worklist(pending, store.read("commits"))
 
 
-def dossier(store: Snapshot, subsys: str | None = None, branch: str | None = None) -> DataFrame:
+def dossier(
+    store: Snapshot,
+    subsys: str | None = None,
+    branch: str | None = None,
+    patch_folder: str = MAIN_PATCH_FOLDER,
+) -> DataFrame:
     """Everything about each pending fix. An unknown subsystem or branch has none."""
     fixes = store.read("fixes")
     return review.review_dossier(
         fix_ledger.pending_fixes(fixes, subsys, branch),
         fixes,
         store.read("commits"),
-        store.read("release_tags"),
+        lambda: first_tags(store),
         store.read("tree_lines"),
         build_config(store),
+        patch_folder,
     )
 
 
+def first_tags(store: Snapshot) -> DataFrame:
+    """Each tagged commit's release: from the index while that is current, else worked out now."""
+    if indexes.is_current(store, "commit_releases"):
+        return store.read("commit_releases")
+    return stage(releases.first_tags(store.read("commits"), store.read("release_tags")))
+
+
+def journal(
+    store: Snapshot, ledger: str | None = None, event: str | None = None, branch: str | None = None
+) -> DataFrame:
+    """All that jobs have added, skipped, rejected, closed or dropped, and why; or a part of it."""
+    read = store.read_or_empty
+    skipped = read("skipped_fixes").unionByName(read("skipped_items"))
+    events = whole_journal(read("ledger_events"), skipped, read("rejects"), read("dropped_fixes"))
+    for column, wanted in (("ledger", ledger), ("event", event), ("branch", branch)):
+        if wanted is not None:
+            events = events.where(F.col(column) == wanted)
+    return events
+
+
+def unsettled_pending(
+    store: Snapshot, subsys: str | None = None, branch: str | None = None
+) -> DataFrame:
+    """The resolved pending fixes that their branch neither carries nor blacklists."""
+    pending = fix_ledger.pending_fixes(store.read("fixes"), subsys, branch)
+    tree = store.read("tree_lines")
+    if branch is not None:
+        tree = tree.where(F.col("branch") == branch)
+    resolved = history.resolved_fixes(pending, store.read("commits"))
+    return pruning.remaining_fixes(pruning.with_evidence(resolved, tree))
+
+
 def resolved_pending(store: Snapshot, *details: str) -> DataFrame:
     """The pending fixes whose hash names exactly one commit, with ``details`` of that commit."""
     pending = fix_ledger.pending_fixes(store.read("fixes"))

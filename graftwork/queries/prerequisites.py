@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from graftwork.functions.staging import stage
 from graftwork.operators import stable
+from graftwork.operators.trees import MAIN_PATCH_FOLDER
 from graftwork.plans.listings import resolved_pending
 from graftwork.sources.snapshots import Snapshot
 
@@ -12,25 +14,29 @@ from graftwork.sources.snapshots import Snapshot
 def stable_patches(spark: SparkSession, folder: str) -> DataFrame:
     """The stable-series patch files that belong to each pending fix."""
     store = Snapshot.latest(spark, folder)
-    patches = stable.stable_patches(resolved_pending(store), store.read("tree_lines"))
+    patches = stable.stable_patches(stage(resolved_pending(store)), store.read("tree_lines"))
     return patches.select("id", "path", "version", "full_sha")
 
 
 def stable_dependencies(spark: SparkSession, folder: str) -> DataFrame:
     """The pending fixes that a series took only as a prerequisite, and the commits they serve."""
     store = Snapshot.latest(spark, folder)
-    return stable.stable_dependencies(resolved_pending(store), store.read("tree_lines"))
+    return stable.stable_dependencies(stage(resolved_pending(store)), store.read("tree_lines"))
 
 
-def dependency_status(spark: SparkSession, folder: str) -> DataFrame:
+def dependency_status(
+    spark: SparkSession, folder: str, patch_folder: str = MAIN_PATCH_FOLDER
+) -> DataFrame:
     """Whether the commit that each prerequisite prepares for is in the ledger or in the tree."""
-    status = _status(Snapshot.latest(spark, folder))
+    status = _status(Snapshot.latest(spark, folder), patch_folder)
     return status.select("id", "branch", "dep", "tracked", "in_tree")
 
 
-def blacklist_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+def blacklist_suggestions(
+    spark: SparkSession, folder: str, patch_folder: str = MAIN_PATCH_FOLDER
+) -> DataFrame:
     """Blacklist entries for fixes that only prepare for a commit their branch does not have."""
-    return stable.blacklist_suggestions(_status(Snapshot.latest(spark, folder)))
+    return stable.blacklist_suggestions(_status(Snapshot.latest(spark, folder), patch_folder))
 
 
 def stable_dependency_chains(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +46,6 @@ def stable_dependency_chains(spark: SparkSession, folder: str) -> DataFrame:
     return stable.dependency_chains(resolved_pending(store), commits, tree)
 
 
-def _status(store: Snapshot) -> DataFrame:
-    tree = store.read("tree_lines")
-    fixes = stable.prerequisite_fixes(resolved_pending(store), stable.series_dependencies(tree))
-    return stable.dependency_status(fixes, store.read("fixes"), tree)
+def _status(store: Snapshot, patch_folder: str) -> DataFrame:
+    fixes, tree = store.read("fixes"), store.read("tree_lines")
+    return stable.prerequisite_status(resolved_pending(store), fixes, tree, patch_folder)

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from graftwork.sources.schemas import JOURNALS
+from graftwork.sources.schemas import INDEXES, JOURNALS
 from graftwork.sources.snapshots import Snapshot
 
 # Queries take this as the present unless told otherwise, so that every run gives the same result.
@@ -15,7 +15,8 @@ AS_OF = datetime(2026, 1, 1)
 
 
 def rehearsal(spark: SparkSession, location: str) -> Snapshot:
-    """A fork in the shared scratch folder, whose journals will tell only of this run."""
+    """A fork in the shared scratch folder, whose journals and counters tell only of this run."""
     fork = Snapshot.latest(spark, location).fork()
     files = {table: entries for table, entries in fork.files.items() if table not in JOURNALS}
-    return replace(fork, files=files)
+    state = {key: value for key, value in fork.state.items() if key in INDEXES}
+    return replace(fork, files=files, state=state)

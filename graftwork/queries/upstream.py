@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graftwork.functions.staging import side_by_side, stage
-from graftwork.operators import followups, history, releases
-from graftwork.sources.snapshots import read_table, read_tables
+from graftwork.functions.staging import side_by_side
+from graftwork.operators import descriptions, followups, history, releases
+from graftwork.plans import listings
+from graftwork.sources.snapshots import Snapshot, read_table, read_tables
 
 
 def resolve_hashes(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,31 +28,34 @@ def touched_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def containing_release(spark: SparkSession, folder: str) -> DataFrame:
     """For every commit, the first release tag that contains it."""
-    commits, tags = read_tables(spark, folder, "commits", "release_tags")
-    return releases.with_release(commits.select("full_sha"), releases.first_tags(commits, tags))
+    store = Snapshot.latest(spark, folder)
+    hashes = store.read("commits").select("full_sha")
+    return releases.with_release(hashes, listings.first_tags(store))
 
 
 def described_release_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every commit's release as git describes it, merge-parent suffix included."""
-    return releases.described_names(*read_tables(spark, folder, "commits", "release_tags"))
+    return descriptions.described_names(*read_tables(spark, folder, "commits", "release_tags"))
 
 
 def trailer_releases(spark: SparkSession, folder: str) -> DataFrame:
     """The release that introduced the bug which each commit says it fixes."""
-    commits, tags = read_tables(spark, folder, "commits", "release_tags")
+    store = Snapshot.latest(spark, folder)
+    commits = store.read("commits")
     trailers, first_tags = side_by_side(
         spark,
         lambda: history.resolved_trailers(history.fixes_trailers(commits), commits),
-        lambda: releases.first_tags(commits, tags),
+        lambda: listings.first_tags(store),
     )
     return releases.trailer_releases(trailers, first_tags)
 
 
 def release_defect_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per release: how many of its commits later needed a fix, and how long the first fix took."""
-    commits, tags = read_tables(spark, folder, "commits", "release_tags")
+    store = Snapshot.latest(spark, folder)
+    commits = store.read("commits")
     first_tags, links = side_by_side(
-        spark, lambda: stage(releases.first_tags(commits, tags)), lambda: history.fix_links(commits)
+        spark, lambda: listings.first_tags(store), lambda: history.fix_links(commits)
     )
     return releases.release_defect_stats(commits, first_tags, links)
 
