@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from graftwork.functions.staging import side_by_side, stage
-from graftwork.operators import cve_ledger, names, security_logs
+from graftwork.operators import cve_ledger, journal, names, security_logs
 from graftwork.operators.merging import CVE, skipped_duplicates
 from graftwork.plans.quarantine import quarantine
-from graftwork.sources.snapshots import Append, Change, Edit, Replace, Snapshot
+from graftwork.sources.snapshots import Append, Change, Edit, Snapshot
 
 
 def load_logs(
@@ -22,9 +22,8 @@ def load_logs(
 ) -> Snapshot:
     """Add the logs' new backport requests to the ledger, which need not exist yet.
 
-    New branches and names are registered, unusable input goes to ``rejects``, and
-    ``skipped_items`` lists the duplicates of this load. With ``strict``, unusable input fails the
-    job instead.
+    New branches and names are registered, unusable input goes to ``rejects``, and duplicates to
+    ``skipped_items``. With ``strict``, unusable input fails the job instead.
     """
     return load_entries(ledger, stage(security_logs.screen_logs(docs, tree)), now, strict)
 
@@ -36,6 +35,23 @@ def load_entries(
     return ledger.publish(**_loading(ledger, screened, now, strict))
 
 
+def admitting(
+    ledger: Snapshot, screened: DataFrame, now: datetime | None = None, strict: bool = False
+) -> dict[str, Change]:
+    """The changes of ``load_entries``, but for the names."""
+    rejects = quarantine(ledger, security_logs.rejected_entries(screened), strict)
+    actions, items = security_logs.usable_actions(screened), ledger.read_or_empty("cve_fixes")
+    added = cve_ledger.new_items(actions, items, now)
+    branches = cve_ledger.new_branches(actions, ledger.read_or_empty("cve_branches"))
+    return {
+        "cve_fixes": Append(added),
+        "cve_branches": Append(branches),
+        "rejects": rejects,
+        "skipped_items": Append(skipped_duplicates(CVE, actions, items, added)),
+        "ledger_events": Append(journal.additions(CVE, added)),
+    }
+
+
 def register_names(
     ledger: Snapshot, tree: DataFrame, docs: DataFrame, resolutions: DataFrame
 ) -> tuple[Snapshot, DataFrame]:
@@ -53,7 +69,8 @@ def record_resolutions(ledger: Snapshot, resolutions: DataFrame) -> Snapshot:
 
 def recording(ledger: Snapshot, resolutions: DataFrame, effective: DataFrame) -> dict[str, Change]:
     """The changes that apply the ``effective`` resolutions and register the names of all."""
-    ledger.require("cve_fixes")
+    latest = cve_ledger.latest_resolutions(effective).withColumnRenamed("item_id", "id")
+    fixed = ledger.read("cve_fixes").drop("fixed_by").join(latest, "id")
     seen = names.names_in_resolutions(resolutions)
     return {
         "cve_fixes": Edit(
@@ -61,6 +78,7 @@ def recording(ledger: Snapshot, resolutions: DataFrame, effective: DataFrame) ->
             lambda rows: cve_ledger.record_fixes(rows, effective),
         ),
         "known_keys": Append(names.new_names(ledger.read_or_empty("known_keys"), seen)),
+        "ledger_events": Append(journal.events(fixed, CVE.label, "fixed", "fixed_by")),
     }
 
 
@@ -73,34 +91,29 @@ def refresh(
     strict: bool = False,
 ) -> Snapshot:
     """Load logs and then record resolutions, which may close new items too, as one snapshot."""
+    return refreshed_draft(ledger, tree, docs, resolutions, now, strict).publish()
+
+
+def refreshed_draft(
+    ledger: Snapshot,
+    tree: DataFrame,
+    docs: DataFrame,
+    resolutions: DataFrame,
+    now: datetime | None = None,
+    strict: bool = False,
+) -> Snapshot:
+    """The outcome of ``refresh``, written but not yet published."""
     screened = stage(security_logs.screen_logs(docs, tree))
-    changes = _loading(ledger, screened, now, strict, names.names_in_resolutions(resolutions))
-    stored = ledger.read_or_empty("cve_fixes")
-    loaded = stored.unionByName(changes["cve_fixes"].rows.select(*stored.columns))
-    changes["cve_fixes"] = Replace(cve_ledger.record_fixes(loaded, resolutions))
-    return ledger.publish(**changes)
+    loaded = ledger.written(**_loading(ledger, screened, now, strict))
+    return loaded.written(**recording(loaded, resolutions, resolutions))
 
 
 def _loading(
-    ledger: Snapshot,
-    screened: DataFrame,
-    now: datetime | None,
-    strict: bool,
-    *seen_later: DataFrame,
+    ledger: Snapshot, screened: DataFrame, now: datetime | None, strict: bool
 ) -> dict[str, Change]:
-    rejects = quarantine(ledger, security_logs.rejected_entries(screened), strict)
-    actions = security_logs.usable_actions(screened)
-    items, known = ledger.read_or_empty("cve_fixes"), ledger.read_or_empty("known_keys")
-    added, new_names = side_by_side(
+    changes, new_names = side_by_side(
         ledger.spark,
-        lambda: cve_ledger.new_items(actions, items, now),
-        lambda: names.new_names(known, names.names_in_logs(screened), *seen_later),
+        lambda: admitting(ledger, screened, now, strict),
+        lambda: names.new_names(ledger.read_or_empty("known_keys"), names.names_in_logs(screened)),
     )
-    branches = cve_ledger.new_branches(actions, ledger.read_or_empty("cve_branches"))
-    return {
-        "cve_fixes": Append(added),
-        "cve_branches": Append(branches),
-        "known_keys": Append(new_names),
-        "rejects": rejects,
-        "skipped_items": Replace(skipped_duplicates(CVE, actions, items, added)),
-    }
+    return changes | {"known_keys": Append(new_names)}

@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graftwork.functions.joins import union_all
+from graftwork.functions.joins import flag_matches
 from graftwork.functions.staging import side_by_side, stage
-from graftwork.operators import fix_ledger, names, pruning, reports
+from graftwork.operators import fix_ledger, journal, names, pruning, reports
 from graftwork.operators.merging import FIX, skipped_duplicates
 from graftwork.plans.quarantine import quarantine
-from graftwork.sources.snapshots import Append, Change, Edit, Replace, Snapshot
+from graftwork.sources.snapshots import Append, Change, Edit, Replace, Snapshot, delete
 
 
 def load_reports(
@@ -20,12 +20,27 @@ def load_reports(
 ) -> Snapshot:
     """Add the reports' new proposals to the ledger, which need not exist yet.
 
-    New names are registered, unusable reports go to ``rejects``, and ``skipped_fixes`` lists the
-    duplicates of this load. With ``strict``, an unusable report fails the job instead.
+    New names are registered, unusable reports go to ``rejects``, and duplicates to
+    ``skipped_fixes``. With ``strict``, an unusable report fails the job instead.
     """
     return ledger.publish(**_loading(ledger, docs, now, strict))
 
 
+def admitting(
+    ledger: Snapshot, entries: DataFrame, now: datetime | None = None, strict: bool = False
+) -> dict[str, Change]:
+    """The changes of ``load_reports``, but for the names, from parsed and staged reports."""
+    rejects = quarantine(ledger, reports.rejected_reports(entries), strict)
+    candidates, fixes = reports.report_candidates(entries), ledger.read_or_empty("fixes")
+    added = fix_ledger.new_fixes(candidates, fixes, now)
+    return {
+        "fixes": Append(added),
+        "rejects": rejects,
+        "skipped_fixes": Append(skipped_duplicates(FIX, candidates, fixes, added)),
+        "ledger_events": Append(journal.additions(FIX, added)),
+    }
+
+
 def register_names(ledger: Snapshot, docs: DataFrame) -> tuple[Snapshot, DataFrame]:
     """Register the reports' new names without loading their proposals; also returns those names."""
     seen = names.names_in_reports(reports.parse_reports(docs))
@@ -36,17 +51,16 @@ def register_names(ledger: Snapshot, docs: DataFrame) -> tuple[Snapshot, DataFra
 def apply_answers(ledger: Snapshot, answers: DataFrame) -> Snapshot:
     """Mark as done the pending fixes that have an accepting answer."""
     ledger.require("fixes")
-    accepted = fix_ledger.accepting_answers(answers).select("id")
-    return ledger.publish(fixes=Edit(accepted, lambda rows: fix_ledger.mark_done(rows, answers)))
+    return ledger.publish(**_answering(ledger, answers))
 
 
 def prune(ledger: Snapshot, tree: DataFrame) -> Snapshot:
     """Drop the fixes that their branch has settled, and the names that no fix uses any more.
 
-    ``dropped_fixes`` and ``dropped_names`` log what went; ``prune_summary`` counts it.
+    ``dropped_fixes`` and ``dropped_names`` log what went; ``prune_summary`` counts it. Only the
+    files that lose a row are rewritten.
     """
-    judged = stage(pruning.with_evidence(ledger.read("fixes"), tree))
-    return ledger.publish(**_pruning(judged, ledger.read_or_empty("known_keys")))
+    return ledger.publish(**_pruning(ledger, tree))
 
 
 def refresh(
@@ -58,51 +72,59 @@ def refresh(
     strict: bool = False,
 ) -> Snapshot:
     """Apply answers, load reports and prune, as one snapshot that ``backlog_changes`` explains."""
-    changes = _loading(ledger, docs, now, strict)
-    stored = ledger.read_or_empty("fixes")
-    added = changes["fixes"].rows.select(*stored.columns)
-    loaded = union_all(
-        [
-            fix_ledger.mark_done(stored.withColumn("was_pending", ~F.col("done")), answers),
-            added.withColumn("is_new", F.lit(True)),
-        ]
-    )
-    judged = stage(pruning.with_evidence(loaded, tree))
-    known = ledger.read_or_empty("known_keys").unionByName(changes["known_keys"].rows)
-    traced = judged.withColumn("is_dropped", F.col("path").isNotNull())
-    return ledger.publish(
-        **changes | _pruning(judged, known),
-        backlog_changes=Replace(fix_ledger.backlog_changes(traced)),
-    )
+    return refreshed_draft(ledger, answers, docs, tree, now, strict).publish()
+
+
+def refreshed_draft(
+    ledger: Snapshot,
+    answers: DataFrame,
+    docs: DataFrame,
+    tree: DataFrame,
+    now: datetime | None = None,
+    strict: bool = False,
+) -> Snapshot:
+    """The outcome of ``refresh``, written but not yet published."""
+    answered = ledger.written(**_answering(ledger, answers))
+    loaded = answered.written(**_loading(answered, docs, now, strict))
+    changes = _pruning(loaded, tree)
+    before = ledger.read_or_empty("fixes").select("id", (~F.col("done")).alias("was_pending"))
+    traced = loaded.read("fixes").join(before, "id", "left")
+    traced = flag_matches(traced, changes["dropped_fixes"].rows.select("id"), "is_dropped")
+    explained = fix_ledger.backlog_changes(traced.withColumn("is_new", F.isnull("was_pending")))
+    return loaded.written(**changes, backlog_changes=Replace(explained))
+
+
+def _answering(ledger: Snapshot, answers: DataFrame) -> dict[str, Change]:
+    accepted = fix_ledger.accepting_answers(answers).select("id")
+    pending = fix_ledger.pending_fixes(ledger.read_or_empty("fixes"))
+    closed = pending.join(accepted, "id", "left_semi")
+    still_pending = accepted.withColumn("done", F.lit(False))
+    return {
+        "fixes": Edit(still_pending, lambda rows: fix_ledger.mark_done(rows, answers)),
+        "ledger_events": Append(journal.events(closed, FIX.label, "done", None)),
+    }
 
 
 def _loading(
     ledger: Snapshot, docs: DataFrame, now: datetime | None, strict: bool
 ) -> dict[str, Change]:
-    entries = stage(reports.parse_reports(docs))
-    rejects = quarantine(ledger, reports.rejected_reports(entries), strict)
-    candidates = reports.report_candidates(entries)
-    fixes, known = ledger.read_or_empty("fixes"), ledger.read_or_empty("known_keys")
-    added, new_names = side_by_side(
+    entries, known = stage(reports.parse_reports(docs)), ledger.read_or_empty("known_keys")
+    changes, new_names = side_by_side(
         ledger.spark,
-        lambda: fix_ledger.new_fixes(candidates, fixes, now),
+        lambda: admitting(ledger, entries, now, strict),
         lambda: names.new_names(known, names.names_in_reports(entries)),
     )
-    return {
-        "fixes": Append(added),
-        "known_keys": Append(new_names),
-        "rejects": rejects,
-        "skipped_fixes": Replace(skipped_duplicates(FIX, candidates, fixes, added)),
-    }
+    return changes | {"known_keys": Append(new_names)}
 
 
-def _pruning(judged: DataFrame, known: DataFrame) -> dict[str, Change]:
-    remaining, dropped = pruning.remaining_fixes(judged), pruning.dropped_fixes(judged)
-    flagged = stage(names.flag_orphans(known, remaining))
-    orphans = flagged.where("is_orphan")
+def _pruning(ledger: Snapshot, tree: DataFrame) -> dict[str, Change]:
+    fixes, known = ledger.read("fixes"), ledger.read_or_empty("known_keys")
+    dropped = stage(pruning.dropped_fixes(pruning.with_evidence(fixes, tree)))
+    remaining = fixes.join(dropped, "id", "left_anti")
+    orphans = stage(names.flag_orphans(known, remaining).where("is_orphan"))
     return {
-        "fixes": Replace(remaining),
-        "known_keys": Replace(flagged.where(~F.col("is_orphan"))),
+        "fixes": delete(dropped.select("id")),
+        "known_keys": delete(orphans.select(*names.NAME_KEY)),
         "dropped_fixes": Append(dropped),
         "dropped_names": Append(orphans),
         "prune_summary": Replace(pruning.prune_summary(dropped, orphans)),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from graftwork.operators.configs import config_map
 from graftwork.operators.star import CVE_LAYOUT, expand_cve_fixes, star_violations
-from graftwork.plans import cve_jobs, exchange, fix_jobs, listings, upkeep
+from graftwork.plans import cve_jobs, cycles, exchange, fix_jobs, listings, upkeep
 from graftwork.plans.quarantine import RejectedInputError
 from graftwork.sources.schemas import CONFIG_STAR, CVE_STAR, FIX_STAR
 from graftwork.sources.snapshots import MissingTableError, Replace, Snapshot
@@ -127,6 +127,39 @@ def test_pruning_drops_settled_fixes_and_unused_names_but_a_load_brings_them_bac
     assert rows(fix_jobs.load_reports(pruned, docs).read("fixes"), "id", "sha")[-1] == (4, A)
 
 
+def test_a_prune_that_drops_nothing_rewrites_no_ledger_file(store, table):
+    ledger = store(fixes=[fix(1, A)], known_keys=[(1, "sha", A)])
+    pruned = fix_jobs.prune(ledger, table("tree_lines", tree_file("REL-1", "blacklist.conf", B)))
+    assert all(pruned.files[name] == ledger.files[name] for name in ("fixes", "known_keys"))
+
+
+def test_the_journal_keeps_every_run_and_no_event_twice(store, table):
+    log = f"Security fix for CVE-1 with CVSS 1\nREL-1: MANUAL: backport {D} ()"
+    proposals = report("fs", (A, "REL-1"), (B, "REL-1"))
+    docs = table("landed_docs", [doc(1, "report", proposals), doc(2, "cve_log", log), doc(3, "cve_log", None)])
+    answers = table("review_answers", [(1, 7, "y", NOW), (2, 7, "y", NOW)])
+    resolutions = table("cve_resolutions", [(1, 1, "first", NOW), (2, 1, "last", NOW)])
+    tree = table("tree_lines", versions(REL_1="6.4") + tree_file("REL-1", "blacklist.conf", B))
+    ledger = store(fixes=[fix(7, A)])
+
+    failing = resolutions.withColumn("fixed_by", F.raise_error("lost").cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        cycles.run_cycles(ledger, "monday", docs, answers, failing, tree)
+    for _ in range(2):
+        monday = cycles.run_cycles(ledger.refreshed(), "monday", docs, answers, resolutions, tree)
+        assert rows(listings.journal(monday)) == [
+            ("cve", "added", 1, D, "REL-1", 2, 1, "CVE-1"),
+            ("cve", "fixed", 1, D, "REL-1", None, None, "last"),
+            ("cve", "rejected", None, None, None, 3, None, "unreadable"),
+            ("fix", "added", 8, B, "REL-1", 1, 6, "fs"),
+            ("fix", "done", 7, A, "REL-1", None, None, None),
+            ("fix", "dropped", 8, B, "REL-1", None, None, "blacklist.conf"),
+            ("fix", "skipped", 7, A, "REL-1", 1, 3, "stored"),
+        ]
+    later = fix_jobs.load_reports(monday, table("landed_docs", [doc(4, "report", proposals)]))
+    assert rows(listings.journal(later, "fix", "skipped", "REL-1"), "doc_seq") == [(1,), (4,)]
+
+
 def test_one_fix_cycle_equals_its_three_jobs(spark, data_root):
     given = Snapshot.latest(spark, data_root / "sf0.001")
     answers, docs, tree = map(given.read, ("review_answers", "landed_docs", "tree_lines"))
