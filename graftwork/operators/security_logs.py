@@ -36,7 +36,7 @@ def parse_logs(docs: DataFrame, ref_before: str | None = None) -> DataFrame:
     def action_part(group: int) -> Column:
         return F.when(is_action, F.regexp_extract(line, patterns.LOG_ACTION, group))
 
-    return (
+    entries = stage(
         logs.withColumn("starts", starts)
         .select("doc_seq", "name", F.inline_outer(labelled_lines(lines, sections)))
         .where(line.isNull() | line.rlike(patterns.LOG_ACTION) | _is_header(line))
@@ -50,7 +50,10 @@ def parse_logs(docs: DataFrame, ref_before: str | None = None) -> DataFrame:
             action_part(3).alias("sha"),
             (action_part(2) != "").alias("potential"),
         )
-        .join(_references_at_file_start(logs), "doc_seq", "left")
+    )
+    at_file_start = with_previous(_last_headers(entries, "label"), ["doc_seq"], "ref").drop("ref")
+    return (
+        entries.join(at_file_start, "doc_seq")
         .withColumn("ref", F.coalesce("label", "previous_ref", F.lit(ref_before)))
         .drop("label", "previous_ref")
     )
@@ -99,6 +102,13 @@ def reference_left_in_force(entries: DataFrame) -> str | None:
     return headers.agg(F.max_by("ref", F.struct(*ARRIVAL))).first()[0]
 
 
+def references_at_file_end(logs: DataFrame, entries: DataFrame) -> DataFrame:
+    """``(doc_seq, ref)``: the last header in each log or, if it has none, in an earlier one."""
+    own = logs.select("doc_seq").join(_last_headers(entries, "ref"), "doc_seq", "left")
+    ref = F.coalesce("ref", "previous_ref").alias("ref")
+    return with_previous(own, ["doc_seq"], "ref").select("doc_seq", ref)
+
+
 def severity_scores(docs: DataFrame) -> DataFrame:
     """``(ref, cvss)``: the score in each reference's last header, null if that has none."""
     score = capture("line", patterns.LOG_HEADER, 2).cast("double")
@@ -112,11 +122,10 @@ def severity_scores(docs: DataFrame) -> DataFrame:
     )
 
 
-def _references_at_file_start(logs: DataFrame) -> DataFrame:
+def _last_headers(entries: DataFrame, column: str) -> DataFrame:
     """Only each file's last header matters to later files, so one row per file is put in order."""
-    last_header = F.try_element_at(F.filter("lines", _is_header), F.lit(-1))
-    per_file = stage(logs.select("doc_seq", _header_ref(last_header).alias("ref")))
-    return with_previous(per_file, ["doc_seq"], "ref").drop("ref")
+    header_line = F.when(~F.col("is_action"), F.col("line_no"))
+    return entries.groupBy("doc_seq").agg(F.max_by(column, header_line).alias("ref"))
 
 
 def _is_header(line: Column) -> Column:

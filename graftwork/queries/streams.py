@@ -65,7 +65,17 @@ def stream_followup_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return store.refreshed().read("followup_alerts")
 
 
+def landing_receipts(
+    spark: SparkSession, folder: str, landing: str, now: datetime = AS_OF, by_name: bool = False
+) -> DataFrame:
+    """What each raw file of a landing folder adds to the ledgers when they follow that folder."""
+    store = rehearsal(spark, folder).publish()
+    feed, tree = Feed(landing, f"{store.location}/progress"), store.read("tree_lines")
+    ledgers.stream_raw_files(spark, feed, store.location, tree, now, by_name).awaitTermination()
+    return store.refreshed().read_or_empty("receipts").drop("path", "modified", "size")
+
+
 def _replay(spark: SparkSession, folder: str, table: str) -> tuple[Snapshot, Feed]:
-    """A published fork of the folder, and a feed whose landing place is one of its plain tables."""
+    """A published fork of the folder, and a feed that replays one of its tables."""
     store = rehearsal(spark, folder).publish()
-    return store, Feed(f"{folder}/{table}.parquet", f"{store.location}/progress")
+    return store, Feed(store, f"{store.location}/progress")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,21 +18,26 @@ from graftwork.sources.snapshots import Snapshot, StaleSnapshotError
 # How often a batch is tried when other jobs keep publishing to the same location first.
 ATTEMPTS = 5
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Feed:
-    """Where a stream's Parquet files land, where it keeps its progress, and how it is paced.
+    """Where a stream's files land, where it keeps its progress, and how it is paced.
 
-    Without an ``interval``, such as ``"1 minute"``, the stream takes what has landed and stops.
+    With a snapshot in place of a landing folder, the stream replays that snapshot's table. Without
+    an ``interval``, such as ``"1 minute"``, the stream takes what has landed and stops.
     """
 
-    landing: str
+    landing: str | Snapshot
     checkpoint: str
     files_per_batch: int | None = None
     interval: str | None = None
 
     def rows(self, spark: SparkSession, table: str) -> DataFrame:
         """The landed rows, with the declared schema of ``table``."""
+        if isinstance(self.landing, Snapshot):
+            return self.landing.stream(table, self.files_per_batch)
         return stream_rows(spark, self.landing, table, self.files_per_batch)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -59,13 +66,15 @@ def publish_batches(
             # Stateful operators save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        for _ in range(ATTEMPTS - 1):
-            with suppress(StaleSnapshotError):
-                return attempt(batch, batch_id)
-        return attempt(batch, batch_id)
+    return writer.foreachBatch(lambda *batch: despite_conflicts(partial(attempt, *batch))).start()
+
 
-    return writer.foreachBatch(run).start()
+def despite_conflicts(attempt: Callable[[], Result]) -> Result:
+    """Run a job that starts from the latest snapshot, again if another job publishes first."""
+    for _ in range(ATTEMPTS - 1):
+        with suppress(StaleSnapshotError):
+            return attempt()
+    return attempt()
 
 
 def stream_key(spark: SparkSession, name: str) -> str:

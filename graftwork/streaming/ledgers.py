@@ -13,12 +13,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from graftwork.functions.joins import narrowed_to
-from graftwork.functions.staging import stage
+from graftwork.functions.staging import stage, staging_scope
 from graftwork.operators import cve_ledger, pruning, security_logs, trees
 from graftwork.operators.documents import REPORT, SECURITY_LOG, of_kind
-from graftwork.plans import cve_jobs, fix_jobs
+from graftwork.plans import arrivals, cve_jobs, fix_jobs
+from graftwork.plans.quarantine import RejectedInputError
 from graftwork.sources.snapshots import Append, Snapshot, delete, upsert
-from graftwork.streaming.feeds import Feed, publish_batches, stream_key
+from graftwork.streaming.feeds import Feed, despite_conflicts, publish_batches, stream_key
+
+
+def stream_raw_files(
+    spark: SparkSession,
+    feed: Feed,
+    location: str,
+    tree: DataFrame,
+    now: datetime | None = None,
+    by_name: bool = False,
+) -> StreamingQuery:
+    """Keep both ledgers current as raw reports and logs land; see ``arrivals.load_arrivals``.
+
+    Spark's file source would lose hidden and empty files. So each trigger lists the folder in
+    tasks, and the receipts, which are published with the ledgers, tell which files are new. Branch
+    versions are read from ``tree`` once, when the stream starts.
+    """
+    versions = stage(trees.branch_versions(tree))
+    most_files = feed.files_per_batch or arrivals.FILES_PER_BATCH
+
+    def load_batch() -> int:
+        with staging_scope():
+            store = Snapshot.latest(spark, location)
+            return arrivals.load_arrivals(store, feed.landing, versions, most_files, by_name, now)
+
+    def catch_up(*_) -> None:
+        while despite_conflicts(load_batch):
+            continue
+
+    triggers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return feed.writer(triggers).foreachBatch(catch_up).start()
 
 
 def stream_reports(
@@ -29,7 +60,7 @@ def stream_reports(
     return publish_batches(
         feed.writer(reports),
         location,
-        lambda ledger, docs: fix_jobs.load_reports(ledger, docs, now),
+        lambda ledger, docs: fix_jobs.load_reports(_in_arrival_order(ledger, docs), docs, now),
     )
 
 
@@ -43,7 +74,7 @@ def stream_logs(
     versions = stage(trees.branch_versions(tree))
 
     def load(ledger: Snapshot, docs: DataFrame) -> Snapshot:
-        key = stream_key(spark, "ref")
+        ledger, key = _in_arrival_order(ledger, docs), stream_key(spark, "ref")
         entries = security_logs.parse_logs(docs, ref_before=ledger.state.get(key))
         screened = stage(security_logs.screen_entries(entries, versions))
         if (ref := security_logs.reference_left_in_force(screened)) is not None:
@@ -82,3 +113,14 @@ def stream_prunes(spark: SparkSession, feed: Feed, location: str) -> StreamingQu
 
     lines = feed.rows(spark, "tree_lines").where(trees.is_evidence())
     return publish_batches(feed.writer(lines), location, prune)
+
+
+def _in_arrival_order(ledger: Snapshot, docs: DataFrame) -> Snapshot:
+    """Fail unless each ``doc_seq`` is new and above those of earlier batches, as lines of files
+    with one number would interleave. Returns the snapshot that remembers the highest."""
+    key = stream_key(ledger.spark, "doc_seq")
+    repeats = F.count("*") - F.count_distinct("doc_seq")
+    lowest, highest, repeated = docs.agg(F.min("doc_seq"), F.max("doc_seq"), repeats).first()
+    if repeated or (lowest is not None and lowest <= ledger.state.get(key, lowest - 1)):
+        raise RejectedInputError(f"a doc_seq from {lowest} to {highest} repeats or goes back")
+    return ledger if highest is None else ledger.with_state({key: highest})

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from graftwork import Snapshot
-from graftwork.plans import fix_jobs, listings
+from graftwork.plans import fix_jobs, listings, upkeep
+from graftwork.queries.fixes import prune_matches
 from graftwork.queries.statements import load_statements
+from graftwork.queries.streams import stream_prune_ledger
 from graftwork.sources.snapshots import Append
 from graftwork.streaming import ledgers, monitors
 from graftwork.streaming.feeds import Feed, publish_batches
@@ -22,9 +25,11 @@ from tests.support import (
     B,
     bag,
     doc,
+    fix,
     report,
     rows,
     run_statement,
+    tree_file,
     versions,
     write_table,
     write_tables,
@@ -92,6 +97,71 @@ def test_streamed_reports_equal_one_load(spark, feed, ledger, deliver, stated):
     assert bag(new_names(ledger, final)) == stated("register_fix_names")
     rejects = bag(row for row in stated("ingest_rejects") if row[1] == "report")
     assert bag(final.read("rejects").drop("name").collect()) == rejects
+    skipped = sorted(row[:2] for row in stated("skipped_duplicates") if row[2] == "fix")
+    assert rows(final.read("skipped_fixes"), "doc_seq", "line_no") == skipped
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_a_repeated_file_number_stops_the_stream(spark, feed, store, files_per_batch):
+    empty = store()
+    for sha in (A, B):
+        landed = [doc(1, "report", report("net", (sha, "REL-1")))]
+        write_table(Path(feed.landing, f"{sha}.parquet"), "landed_docs", landed)
+    paced = replace(feed, files_per_batch=files_per_batch)
+    with pytest.raises(Exception, match="repeats or goes back"):
+        ledgers.stream_reports(spark, paced, empty.location).awaitTermination()
+    assert empty.refreshed().read_or_empty("fixes").count() == (files_per_batch or 0)
+
+
+@pytest.mark.parametrize(("files_per_batch", "stops"), [(None, [5]), (2, [0, 2, 5, 5])])
+def test_raw_files_give_one_outcome_for_any_batching(spark, feed, store, table, files_per_batch, stops):
+    # Made up for the test: the fourth file is deliberately not valid UTF-8.
+    landing = {
+        "cve_log/z": b"Security fix for CVE-1 with CVSS 1",
+        "report/_net": report("net", (A, "REL-1"), (A, "REL-1")).encode(),
+        "cve_log/empty": b"",
+        "cve_log/broken": b"\xff",
+        "cve_log/.a": f"REL-1: MANUAL: backport {B} ()\nSecurity fix for CVE-2 with CVSS".encode(),
+        "report/fs": report("fs", (A, "REL-1"), (B, "REL-1")).encode(),
+    }
+    empty, tree = store(), table("tree_lines", versions(REL_1="6.4"))
+    paced = replace(feed, files_per_batch=files_per_batch)
+    for at, (name, content) in enumerate(landing.items()):
+        path = Path(feed.landing, name)
+        path.parent.mkdir(exist_ok=True)
+        path.write_bytes(content)
+        os.utime(path, (1_700_000_000 + at,) * 2)
+        for _ in range(stops.count(at)):
+            ledgers.stream_raw_files(spark, paced, empty.location, tree).awaitTermination()
+
+    final = empty.refreshed()
+    assert rows(final.read("receipts").drop("path", "modified", "size")) == [
+        (1, "cve_log", 0, None, 0, 0, "CVE-1"),
+        (2, "report", 1, 1, 1, 0, None),
+        (3, "cve_log", 0, None, 0, 0, "CVE-1"),
+        (4, "cve_log", 0, None, 0, 1, "CVE-1"),
+        (5, "cve_log", 1, 1, 0, 0, "CVE-2"),
+        (6, "report", 1, 2, 1, 0, None),
+    ]
+    assert rows(final.read("fixes"), "id", "sha", "subsys") == [(1, A, "net"), (2, B, "fs")]
+    assert rows(final.read("cve_fixes"), "id", "sha", "ref") == [(1, B, "CVE-1")]
+    assert rows(final.read("skipped_fixes"), "doc_seq") == [(2,), (6,)]
+    names = ["CVE-1", "net", A, "REL-1", "REL-1", B, "CVE-2", "fs", B]
+    assert rows(final.read("known_keys"), "key_id", "name") == list(enumerate(names, 1))
+
+
+@pytest.mark.parametrize("plain", [True, False])
+def test_a_replayed_tree_is_the_current_one(spark, store, table, plain):
+    old = tree_file("REL-1", "blacklist.conf", A) + tree_file("REL-2", "blacklist.conf", A)
+    fixes = [fix(1, A), fix(2, B), fix(3, A, "REL-2")]
+    if plain:
+        ledger = store(fixes=fixes, tree_lines=old)
+    else:
+        ledger = store(fixes=fixes).publish(tree_lines=Append(table("tree_lines", old)))
+    new = table("tree_lines", tree_file("REL-1", "blacklist.conf", B))
+    upkeep.replace_tree(ledger, "source", "REL-1", new)
+    for query in (prune_matches, stream_prune_ledger):
+        assert rows(query(spark, ledger.location), "id") == [(2,), (3,)]
 
 
 def test_streamed_logs_equal_one_load(spark, feed, ledger, deliver, stated):
