@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graftwork.operators import audit, patch_matching, sharing, trees
-from graftwork.sources.snapshots import read_table, read_tables
+from graftwork.operators import audit, hunks, patch_matching, rebasing, sharing, trees
+from graftwork.plans.listings import unsettled_pending
+from graftwork.sources.snapshots import Snapshot, read_table, read_tables
 
 # The default search: memory-safety patches, and commits refused because their code is not built.
 WATCHED_TEXT = "use-after-free|double free|^[0-9a-f]{12,40} # not built"
@@ -67,3 +68,27 @@ def match_untagged_patches(spark: SparkSession, folder: str, threshold: float =
     """The upstream commits behind patches that have no usable tag, which pruning misses."""
     tree, commits = read_tables(spark, folder, "tree_lines", "commits")
     return patch_matching.match_untagged_patches(tree, commits, threshold)
+
+
+def backport_fidelity(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each tagged backport has the changes of its upstream commit, no more and no less."""
+    return hunks.backport_fidelity(*read_tables(spark, folder, "tree_lines", "commits"))
+
+
+def backport_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each fix still needed, the hunks that meet lines which its branch has already patched."""
+    store = Snapshot.latest(spark, folder)
+    commits, tree = store.read("commits"), store.read("tree_lines")
+    return hunks.backport_collisions(unsettled_pending(store), commits, tree)
+
+
+def rebase_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How many patches, fixes and security items a move to each newer version would settle."""
+    names = "fixes", "cve_fixes", "commits", "release_tags", "tree_lines"
+    return rebasing.rebase_impact(*read_tables(spark, folder, *names))
+
+
+def stable_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits that a branch's own stable series took, which it neither has, refuses nor tracks."""
+    tables = read_tables(spark, folder, "fixes", "commits", "tree_lines")
+    return rebasing.stable_series_gaps(*tables)

@@ -7,11 +7,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graftwork.functions.staging import stage
+from graftwork.functions.staging import scratch_folder, stage
 from graftwork.operators import audit, fix_ledger, names, pruning, reports
-from graftwork.plans import fix_jobs, listings
+from graftwork.operators.trees import MAIN_PATCH_FOLDER
+from graftwork.plans import cycles, exports, fix_jobs, listings
 from graftwork.queries.rehearsal import AS_OF, rehearsal
 from graftwork.sources.snapshots import Snapshot, read_table, read_tables
+from graftwork.sources.storage import StoragePath
 
 
 def load_fix_reports(
@@ -58,10 +60,24 @@ def oneline_worklist(
 
 
 def review_dossier(
-    spark: SparkSession, folder: str, subsys: str | None = None, branch: str | None = None
+    spark: SparkSession,
+    folder: str,
+    subsys: str | None = None,
+    branch: str | None = None,
+    patch_folder: str = MAIN_PATCH_FOLDER,
 ) -> DataFrame:
     """Everything needed to decide on each pending fix, or a ready blacklist entry for it."""
-    return listings.dossier(Snapshot.latest(spark, folder), subsys, branch)
+    return listings.dossier(Snapshot.latest(spark, folder), subsys, branch, patch_folder)
+
+
+def export_backport_queue(
+    spark: SparkSession, folder: str, patch_folder: str = "patches.extra/"
+) -> DataFrame:
+    """The patch or blacklist entry that an export writes for each fix that its branch needs."""
+    output = scratch_folder(spark, "queue")
+    queue = exports.export_queue(Snapshot.latest(spark, folder), output, patch_folder)
+    StoragePath(spark, output).remove_at_exit()
+    return queue
 
 
 def sorted_fix_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,6 +123,13 @@ def refresh_fix_backlog(spark: SparkSession, folder: str, now: datetime = AS_OF)
     return fix_jobs.refresh(store, answers, docs, tree, now).read("backlog_changes")
 
 
+def cycle_journal(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+    """All that one cycle of both ledgers adds, skips, rejects, closes or drops, and why."""
+    store = rehearsal(spark, folder)
+    inputs = map(store.read, ("landed_docs", "review_answers", "cve_resolutions", "tree_lines"))
+    return listings.journal(cycles.run_cycles(store, now.isoformat(), *inputs, now))
+
+
 def returning_fixes(spark: SparkSession, folder: str) -> DataFrame:
     """Proposals that reports keep bringing back although the branch has settled them."""
     docs, fixes, tree = read_tables(spark, folder, "landed_docs", "fixes", "tree_lines")

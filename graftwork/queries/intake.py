@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graftwork.functions.joins import union_all
+from graftwork.functions.joins import flag_matches, union_all
 from graftwork.functions.staging import side_by_side, stage
 from graftwork.operators import documents, merging, reports, security_logs
 from graftwork.operators.merging import CVE, FIX, LedgerKind
@@ -98,3 +98,11 @@ def import_commit_logs(spark: SparkSession, folder: str) -> DataFrame:
     store = rehearsal(spark, folder)
     _, imported = upkeep.import_commit_logs(store, store.read("landed_docs"))
     return imported
+
+
+def import_commit_diffs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every commit's hunks once the history logs have ``filled`` in the diffs that were missing."""
+    store = rehearsal(spark, folder)
+    published, filled = upkeep.import_commit_diffs(store, store.read("landed_docs"))
+    hunks = published.read("commit_hunks")
+    return flag_matches(hunks, filled, "filled").select(*hunks.columns[:2], "filled", *hunks.columns[2:])

@@ -11,7 +11,7 @@ import pytest
 from graftwork.queries.catalog import all_queries
 from graftwork.queries.statements import load_statements
 from tests.awkward import awkward_tables
-from tests.support import bag, run_statement, write_tables
+from tests.support import bag, plan_of, record_plans, run_statement, write_tables
 
 QUERIES = all_queries()
 STATEMENTS = load_statements()
@@ -34,13 +34,13 @@ class Outcome:
 class Run:
     """All queries on one folder. They are small, so several run at a time."""
 
-    def __init__(self, spark, folder, pool):
+    def __init__(self, spark, folder, pool, monkeypatch):
         def outcome(query):
             result = query(spark, folder)
             rows = result.collect()
-            return Outcome(result.columns, rows, result._jdf.queryExecution().simpleString())
+            return Outcome(result.columns, rows, plan_of(result))
 
-        self.folder = folder
+        self.folder, self.written_plans = folder, record_plans(monkeypatch)
         self.started = {name: pool.submit(outcome, QUERIES[name]) for name in sorted(QUERIES)}
 
     def actual(self, name) -> Outcome:
@@ -58,8 +58,9 @@ def run(request, spark, data_root, tmp_path_factory):
     else:
         folder = str(data_root / request.param)
     pool = ThreadPoolExecutor(6)
-    yield Run(spark, folder, pool)
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        yield Run(spark, folder, pool, monkeypatch)
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & STATEMENTS.keys()))
@@ -129,7 +130,7 @@ def test_listing_is_delivered_in_its_order(run, name):
     assert numbers == list(range(1, len(numbers) + 1))
 
 
-def test_no_result_needs_a_nested_loop_join_or_a_row_by_row_udf(run):
-    for name in QUERIES:
+def test_no_step_needs_a_nested_loop_join_or_a_row_by_row_udf(run):
+    for plan in [run.actual(name).plan for name in QUERIES] + run.written_plans:
         for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-            assert step not in run.actual(name).plan, name
+            assert step not in plan

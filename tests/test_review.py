@@ -4,13 +4,32 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from graftwork.operators import history, releases, stable
+from graftwork.operators import history, patch_matching, stable
+from graftwork.operators.descriptions import described_names
 from graftwork.operators.patch_matching import match_untagged_patches
-from graftwork.plans import listings
-from tests.support import THEN, A, B, C, D, E, commit, digest, fix, full, rows, tree_file
+from graftwork.plans import exports, fix_jobs, listings, upkeep
+from graftwork.sources.repositories import read_checkout
+from tests.support import (
+    THEN,
+    A,
+    B,
+    C,
+    D,
+    E,
+    commit,
+    digest,
+    fix,
+    full,
+    plan_of,
+    rows,
+    tree_file,
+    write_tables,
+)
 
 CHANGED = ["Makefile", "net/a.c", "net/b.c"]
 
@@ -26,7 +45,7 @@ TAGS = [("v1", full(B), THEN), ("v2", full(D), THEN + timedelta(microseconds=1))
 
 
 def test_descriptions_give_the_way_from_the_oldest_containing_tag(table):
-    names = releases.described_names(table("commits", HISTORY), table("release_tags", TAGS))
+    names = described_names(table("commits", HISTORY), table("release_tags", TAGS))
     assert rows(names, "full_sha", "release", "description") == [
         (full(A), "v1", "v1~1"),
         (full(B), "v1^0", "v1^0"),
@@ -40,7 +59,7 @@ def test_descriptions_stay_short_along_a_long_history(table):
     line = [commit(digest(at), [digest(at + 1)], time=THEN - timedelta(at)) for at in range(300)]
     line[100] = commit(digest(100), [digest("absent"), digest(299), digest(101)])
     tags = table("release_tags", [("v1", digest(0), THEN)])
-    described = releases.described_names(table("commits", line), tags)
+    described = described_names(table("commits", line), tags)
     names = dict(rows(described, "full_sha", "description"))
     assert names[digest(298)] == "v1~100^3~197"
     assert names[digest(299)] == "v1~100^2"
@@ -105,6 +124,84 @@ def test_the_dossier_shows_what_each_verdict_needs(store):
     assert listings.work(tables, "net", "absent", oneline=True).isEmpty()
 
 
+@pytest.fixture
+def backlog(store):
+    """Fix 2 prepares for a commit that only the folder ``patches.own/`` mentions."""
+    return store(
+        fixes=[fix(3, A), fix(2, B, via="Stable-6.1"), fix(1, C), fix(4, D), fix(5, C, "../X")]
+        + [fix(6, B, "OTHER", via="Stable-5.4")],
+        commits=[commit(full(A), diff="+a"), *HISTORY[1:]],
+        release_tags=TAGS,
+        tree_lines=tree_file("", "queue-6.1/b", f"commit {full(B)}", f"Stable-dep-of: {E}")
+        + tree_file("REL-1", "patches.own/e", f"see {E}"),
+        conf_file_map=[],
+        conf_branch_map=[],
+    )
+
+
+def test_one_backlog_reads_only_its_own_part_of_each_table(backlog, configure, written_plans):
+    indexed = upkeep.index_releases(backlog)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    written_plans.clear()
+    dossier = listings.dossier(indexed, "net", "REL-1", patch_folder="patches.own/")
+    plans = [*written_plans, plan_of(dossier)]
+    assert rows(dossier, "verdict") == [("review",)] * 4
+    assert not any("InArrow" in plan for plan in plans)
+
+    steps = "\n".join(plans).splitlines()
+    for scan in (step for step in steps if "/tree_lines.parquet" in step or "/conf_" in step):
+        assert "EqualTo(branch,REL-1)" in scan or "StringStartsWith(path,queue-6.1/)" in scan
+        assert "5.4" not in scan
+    for at, step in enumerate(steps):
+        if "/commits.parquet" in step or "/commit_releases/" in step:
+            above = (earlier for earlier in reversed(steps[:at]) if "Join" in earlier or "Exchange" in earlier)
+            assert "BroadcastHashJoin" in next(above)
+
+
+def test_the_release_index_counts_only_while_its_tables_are_unchanged(backlog):
+    indexed = upkeep.index_releases(backlog)
+    assert upkeep.index_releases(indexed).version == indexed.version
+    write_tables(Path(urlparse(backlog.location).path), {"release_tags": [("new", full(A), THEN)]})
+    assert rows(listings.first_tags(backlog.refreshed())) == [(full(A), "new")]
+
+
+def test_pruning_drops_every_fix_whose_export_the_branch_takes(spark, backlog, tmp_path):
+    queue = exports.export_queue(backlog, tmp_path / "queue", "patches.main/")
+    actions = ["patch", "blacklist", "patch", "no_diff", "patch", "no_diff"]
+    assert rows(queue, "id", "action") == list(enumerate(actions, 1))
+    assert [path.name for path in tmp_path.iterdir()] == ["queue"]
+    assert (tmp_path / "queue" / "branch=..%2FX" / "series.conf").exists()
+
+    own = tmp_path / "queue" / "branch=REL-1"
+    series = (own / "series.conf").read_text().split()
+    assert series == [f"patches.main/{full(sha)}.patch" for sha in (C, A)]
+    assert (own / series[1]).read_text() == (
+        f"From: author\nSubject: subject\nGit-commit: {full(A)}\nUpstream-status: v1\n\n\n---\n+a"
+    )
+    taken = upkeep.replace_tree(backlog, "source", "REL-1", read_checkout(spark, own))
+    assert rows(fix_jobs.prune(taken, taken.read("tree_lines")).read("fixes"), "id") == [(4,), (5,), (6,)]
+
+
+def test_common_lines_make_few_candidates(table, monkeypatch):
+    rng, counted, compare = random.Random(6), [], patch_matching._compare
+    monkeypatch.setattr(
+        patch_matching, "_compare", lambda pairs, *sets: counted.append(pairs) or compare(pairs, *sets)
+    )
+    diffs, patches = ([rng.sample(range(200), 8) for _ in range(2000)] for _ in range(2))
+    for number in range(100):
+        patches[number] = [*diffs[number][:6], -1, -2]
+    tree = [
+        row
+        for number, lines in enumerate(patches)
+        for row in tree_file("X", f"patches.x/{number}", *map("+{}".format, lines))
+    ]
+    commits = [commit(digest(n), diff="\n".join(map("+{}".format, d))) for n, d in enumerate(diffs)]
+    found = rows(match_untagged_patches(table("tree_lines", tree), table("commits", commits)))
+    planted = {("X", f"patches.x/{number}", digest(number), 0.6) for number in range(100)}
+    assert len(planted.intersection(found)) >= 99
+    assert counted[0].count() < 10_000
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 1.0])
 def test_patch_matching_finds_exactly_the_pairs_that_comparing_all_finds(table, threshold):
     rng = random.Random(5)
