@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from itertools import islice
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from graftwork.functions.times import local_now
 from graftwork.operators import trees
 from graftwork.operators.documents import COMMIT_LOG, REPORT, SECURITY_LOG
-from graftwork.plans import cve_jobs, exchange, fix_jobs, listings, upkeep
+from graftwork.operators.journal import EVENTS
+from graftwork.plans import arrivals, cve_jobs, cycles, exchange, exports, fix_jobs, listings, upkeep
 from graftwork.plans.quarantine import RejectedInputError
 from graftwork.queries.catalog import all_queries
 from graftwork.session import build_session
-from graftwork.sources.landing import read_documents, read_rows
+from graftwork.sources.landing import read_rows
 from graftwork.sources.repositories import read_checkout, read_tags
 from graftwork.sources.schemas import CONFIG_STAR, CVE_STAR, FIX_STAR, SCHEMAS
-from graftwork.sources.snapshots import MissingTableError, Replace, Snapshot, StaleSnapshotError
+from graftwork.sources.snapshots import Replace, Snapshot, StaleSnapshotError
 from graftwork.streaming import ledgers, monitors
 from graftwork.streaming.feeds import Feed
 
@@ -28,7 +33,7 @@ IMPORTS = {
     "cves": (CVE_STAR, exchange.import_cve_fixes),
     "configs": (CONFIG_STAR, exchange.import_configs),
 }
-STREAMS = ("reports", "logs", "resolutions", "prunes", "progress", "health", "alerts")
+STREAMS = ("files", "reports", "logs", "resolutions", "prunes", "progress", "health", "alerts")
 
 SHARED_ARGUMENTS = {
     "files": {"nargs": "+", "help": "text files or folders of them, in order of arrival"},
@@ -38,16 +43,18 @@ SHARED_ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on unusable input, publishing nothing"},
 }
 
+_JOURNAL_ORDER = ("ledger", "event", "doc_seq", "line_no", "id")
 
-def load_reports(store: Snapshot, args: Namespace) -> None:
-    """Load pending-fix reports into the fix ledger."""
-    docs = read_documents(store.spark, args.files, REPORT)
-    fix_jobs.load_reports(store, docs, strict=args.strict)
+
+def load_reports(store: Snapshot, args: Namespace) -> DataFrame:
+    """Load pending-fix reports into the fix ledger, and list what was left out."""
+    numbered, docs = arrivals.numbered_documents(store, args.files, REPORT)
+    return _left_out(store, fix_jobs.load_reports(numbered, docs, args.now, args.strict), docs)
 
 
 def work(store: Snapshot, args: Namespace) -> DataFrame:
     """Show the backlog, or the pending fixes of one subsystem and branch."""
-    return listings.work(store, args.subsys, args.branch, args.oneline)
+    return listings.work(store, args.subsys, args.branch, args.oneline, _patch_folder(args))
 
 
 def answer(store: Snapshot, args: Namespace) -> None:
@@ -62,22 +69,26 @@ def done(store: Snapshot, args: Namespace) -> None:
 
 
 def prune(store: Snapshot, args: Namespace) -> DataFrame:
-    """Drop the fixes that their branch carries or blacklists."""
-    return fix_jobs.prune(store, _tree(store, args)).read("prune_summary")
+    """Drop the fixes that their branch carries or blacklists, and list them with the evidence."""
+    pruned = fix_jobs.prune(store, _tree(store, args))
+    _print(pruned.read("prune_summary").orderBy("kind"))
+    return pruned.since(store).read("dropped_fixes").orderBy("branch", "id")
 
 
 def refresh_fixes(store: Snapshot, args: Namespace) -> DataFrame:
     """Apply answers, load reports and prune in one step."""
     answers = read_rows(store.spark, args.answers, "review_answers")
-    docs = read_documents(store.spark, args.files, REPORT)
-    refreshed = fix_jobs.refresh(store, answers, docs, _tree(store, args), strict=args.strict)
+    numbered, docs = arrivals.numbered_documents(store, args.files, REPORT)
+    refreshed = fix_jobs.refresh(numbered, answers, docs, _tree(store, args), args.now, args.strict)
+    _print(_left_out(store, refreshed, docs), args.show)
     return refreshed.read("backlog_changes")
 
 
-def load_logs(store: Snapshot, args: Namespace) -> None:
-    """Load security-check logs into the security ledger."""
-    docs = read_documents(store.spark, args.files, SECURITY_LOG)
-    cve_jobs.load_logs(store, _tree(store, args), docs, strict=args.strict)
+def load_logs(store: Snapshot, args: Namespace) -> DataFrame:
+    """Load security-check logs into the security ledger, and list what was left out."""
+    numbered, docs = arrivals.numbered_documents(store, args.files, SECURITY_LOG)
+    loaded = cve_jobs.load_logs(numbered, _tree(store, args), docs, args.now, args.strict)
+    return _left_out(store, loaded, docs)
 
 
 def open_items(store: Snapshot, args: Namespace) -> DataFrame:
@@ -97,20 +108,56 @@ def fixed(store: Snapshot, args: Namespace) -> DataFrame:
 def refresh_items(store: Snapshot, args: Namespace) -> DataFrame:
     """Load logs, record fixes and list the open security items in one step."""
     resolutions = read_rows(store.spark, args.resolutions, "cve_resolutions")
-    docs = read_documents(store.spark, args.files, SECURITY_LOG)
-    refreshed = cve_jobs.refresh(store, _tree(store, args), docs, resolutions, strict=args.strict)
+    numbered, docs = arrivals.numbered_documents(store, args.files, SECURITY_LOG)
+    tree = _tree(store, args)
+    refreshed = cve_jobs.refresh(numbered, tree, docs, resolutions, args.now, args.strict)
+    _print(_left_out(store, refreshed, docs), args.show)
     return listings.cve_worklist(refreshed)
 
 
-def load_commits(store: Snapshot, args: Namespace) -> None:
-    """Add exported history logs to the commit table."""
-    docs = read_documents(store.spark, args.files, COMMIT_LOG)
-    upkeep.import_commit_logs(store, docs, args.strict)
+def cycle(store: Snapshot, args: Namespace) -> DataFrame:
+    """Refresh both ledgers in one step, once for each name of a run."""
+    numbered, reports = arrivals.numbered_documents(store, args.reports, REPORT)
+    numbered, logs = arrivals.numbered_documents(numbered, args.logs, SECURITY_LOG)
+    docs = reports.unionByName(logs)
+    answers = read_rows(store.spark, args.answers, "review_answers")
+    resolutions = read_rows(store.spark, args.resolutions, "cve_resolutions")
+    inputs = docs, answers, resolutions, _tree(store, args)
+    finished = cycles.run_cycles(numbered, args.name, *inputs, args.now, args.strict)
+    return _left_out(store, finished, docs)
+
+
+def journal(store: Snapshot, args: Namespace) -> DataFrame:
+    """Show all that jobs have added, skipped, rejected, closed or dropped, and why."""
+    return listings.journal(store, args.ledger, args.event, args.branch).orderBy(*_JOURNAL_ORDER)
+
+
+def table(store: Snapshot, args: Namespace) -> DataFrame:
+    """Show a stored table, such as the receipts of landed files."""
+    return store.read(args.name)
+
+
+def export_queue(store: Snapshot, args: Namespace) -> DataFrame:
+    """Write patches, series lines and blacklist entries for the fixes that branches still need."""
+    queue = exports.export_queue(store, args.target, _patch_folder(args), args.subsys, args.branch)
+    return queue.drop("content").orderBy("branch", "id")
+
+
+def load_commits(store: Snapshot, args: Namespace) -> DataFrame:
+    """Add exported history logs and their diffs to the commit table, and list broken records."""
+    numbered, docs = arrivals.numbered_documents(store, args.files, COMMIT_LOG)
+    imported, _ = upkeep.import_commit_diffs(numbered, docs, args.strict)
+    return upkeep.index_releases(imported).since(store).read("invalid_commit_records")
 
 
 def load_tags(store: Snapshot, args: Namespace) -> None:
     """Replace the release tags by an exported list."""
-    store.publish(release_tags=Replace(read_tags(store.spark, args.list)))
+    upkeep.index_releases(store.publish(release_tags=Replace(read_tags(store.spark, args.list))))
+
+
+def index(store: Snapshot, args: Namespace) -> None:
+    """Store every commit's release, after commits or tags were supplied as plain tables."""
+    upkeep.index_releases(store)
 
 
 def load_tree(store: Snapshot, args: Namespace) -> None:
@@ -148,14 +195,17 @@ def search(store: Snapshot, args: Namespace) -> DataFrame:
 
 
 def stream(store: Snapshot, args: Namespace) -> None:
-    """Follow a landing folder of Parquet files."""
+    """Follow a landing folder of raw files or of Parquet files."""
     spark, location = store.spark, store.location
     feed = Feed(args.landing, args.checkpoint, args.files_per_batch, args.interval)
     match args.what:
+        case "files":
+            tree = _tree(store, args)
+            running = ledgers.stream_raw_files(spark, feed, location, tree, args.now, args.by_name)
         case "reports":
-            running = ledgers.stream_reports(spark, feed, location)
+            running = ledgers.stream_reports(spark, feed, location, args.now)
         case "logs":
-            running = ledgers.stream_logs(spark, feed, location, _tree(store, args))
+            running = ledgers.stream_logs(spark, feed, location, _tree(store, args), args.now)
         case "resolutions":
             running = ledgers.stream_resolutions(spark, feed, location)
         case "prunes":
@@ -172,14 +222,24 @@ def stream(store: Snapshot, args: Namespace) -> None:
 
 def query(store: Snapshot, args: Namespace) -> DataFrame:
     """Run a ready-made query. The location is not changed."""
-    return all_queries()[args.name](store.spark, store.location)
+    run = all_queries()[args.name]
+    offered = {"now": args.now or local_now(), "patch_folder": args.patch_folder}
+    taken = inspect.signature(run).parameters
+    options = {name: value for name, value in offered.items() if value and name in taken}
+    return run(store.spark, store.location, **options)
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="graftwork", description="Track backports of upstream fixes.")
     parser.add_argument("location", help="the folder that holds the tables")
     parser.add_argument("--output", help="write the whole result as Parquet to this new folder")
-    parser.add_argument("--show", type=int, default=50, help="rows to print without --output")
+    parser.add_argument("--show", type=int, help="print only this many rows instead of all")
+    parser.add_argument("--now", type=datetime.fromisoformat, help="the time to take as the present")
+    parser.add_argument(
+        "--patch-folder",
+        type=lambda name: name.rstrip("/") + "/",
+        help=f"the main patch folder of the source trees, such as {trees.MAIN_PATCH_FOLDER}",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *shared: str) -> Callable:
@@ -197,6 +257,25 @@ def build_parser() -> ArgumentParser:
     command(refresh_items, "resolutions", "files", "--tree", "--strict")
     command(load_commits, "files", "--strict")
     command(compact)
+    command(index)
+
+    argument = command(cycle, "answers", "resolutions", "--tree", "--strict")
+    argument("name", help="a name for this run, such as its date")
+    argument("--reports", default=[], **SHARED_ARGUMENTS["files"])
+    argument("--logs", default=[], **SHARED_ARGUMENTS["files"])
+
+    argument = command(journal)
+    argument("--ledger", choices=("fix", "cve"))
+    argument("--event", choices=EVENTS)
+    argument("--branch")
+
+    argument = command(table)
+    argument("name", choices=sorted(SCHEMAS), metavar="name")
+
+    argument = command(export_queue)
+    argument("target", help="a new folder")
+    argument("--subsys")
+    argument("--branch")
 
     argument = command(work)
     argument("subsys", nargs="?")
@@ -243,6 +322,7 @@ def build_parser() -> ArgumentParser:
     argument("landing")
     argument("checkpoint")
     argument("--files-per-batch", type=int)
+    argument("--by-name", action="store_true", help="order raw files by name instead of by time")
     argument("--interval", help="such as '1 minute'; without it, stop when all files are read")
 
     argument = command(query)
@@ -256,14 +336,45 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("graftwork").setLevel(logging.INFO)
     try:
         result = args.run(Snapshot.latest(build_session(), args.location), args)
-    except (MissingTableError, RejectedInputError, StaleSnapshotError) as error:
+    except (FileNotFoundError, FileExistsError, RejectedInputError, StaleSnapshotError) as error:
         raise SystemExit(f"graftwork: {error}") from None
     if result is None:
         return
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.show, truncate=False, vertical="diff" in result.columns)
+        _print(result, args.show)
+
+
+def _print(result: DataFrame, most_rows: int | None = None) -> None:
+    """Print rows as they are fetched: separated by tabs, or field by field if they hold diffs."""
+    by_field = "diff" in result.columns
+    wanted = result if most_rows is None else result.limit(most_rows + 1)
+    rows = wanted.toLocalIterator(prefetchPartitions=True)
+    for number, row in enumerate(islice(rows, most_rows)):
+        values = ["-" if value is None else str(value) for value in row]
+        if by_field:
+            print(*map("{}: {}".format, result.columns, values), "", sep="\n")
+            continue
+        if not number:
+            print(*result.columns, sep="\t")
+        print(*values, sep="\t")
+    if list(rows):
+        print(f"only the first {most_rows} rows are shown")
+
+
+def _left_out(before: Snapshot, after: Snapshot, docs: DataFrame) -> DataFrame:
+    """Print how many events of each kind a job caused. Returns what it skipped, rejected or
+    dropped, with the file that each line came from."""
+    events = listings.journal(after.since(before))
+    _print(events.groupBy("ledger", "event").count().orderBy("ledger", "event"))
+    left_out = events.where(F.col("event").isin("skipped", "rejected", "dropped"))
+    named = left_out.join(docs.select("doc_seq", "name"), "doc_seq", "left")
+    return named.orderBy(*_JOURNAL_ORDER).drop("doc_seq")
+
+
+def _patch_folder(args: Namespace) -> str:
+    return args.patch_folder or trees.MAIN_PATCH_FOLDER
 
 
 def _typed_edits(store: Snapshot, table: str, edits: list[tuple[int, str]]) -> DataFrame:

@@ -42,10 +42,14 @@ def test_load_answer_prune_and_list_fixes(spark, run, tmp_path):
     (tmp_path / "net").write_text(report("net", (A, "REL-1"), (B, "REL-1"), (C, "REL-1")))
     write_table(tmp_path / "answers", "review_answers", [(1, 1, "y", NOW)])
 
-    run("load-reports", tmp_path / "net", tmp_path / "failed-download")
+    left_out = run("load-reports", tmp_path / "net", tmp_path / "failed-download")
+    assert left_out.splitlines()[-1].split("\t")[-2:] == ["unreadable", f"file:{tmp_path}/failed-download"]
+    assert run("load-reports", tmp_path / "net").count("\tstored\t") == 3
     run("answer", tmp_path / "answers")
-    run("prune")
+    assert f"{B}\tFalse\tblacklist.conf" in run("prune")
     run("compact")
+    assert run("journal", "--event", "done").splitlines()[1:] == [f"fix\tdone\t1\t{A}\tREL-1\t-\t-\t-"]
+    assert run("--show", 1, "table", "skipped_fixes").endswith("only the first 1 rows are shown\n")
     assert "net: fix a leak" in run("work", "net", "REL-1", "--oneline")
     assert "blacklist.conf" in run("search", "refused", "--globs", "*.conf", "--files-only")
 
@@ -55,6 +59,28 @@ def test_load_answer_prune_and_list_fixes(spark, run, tmp_path):
     assert "REL-1" not in run("work")
 
 
+def test_a_worklist_is_printed_whole_and_ages_count_up_to_the_given_time(run, tmp_path):
+    fixes = [fix(number, f"{number:012x}") for number in range(70)]
+    write_table(tmp_path / "ledger" / "fixes.parquet", "fixes", fixes)
+    assert run("query", "pending_fixes").count("REL-1") == 70
+    assert run("--now", "2024-03-13", "query", "backlog_aging").endswith("\t3\n")
+
+
+def test_cycle_load_history_and_export_the_queue(run, tmp_path):
+    (tmp_path / "net").write_text(report("net", (B, "REL-1"), (C, "REL-1")))
+    (tmp_path / "history").write_text("\x1f".join([full(C), "", "", "1", "", "", "", "+x\x1ebroken"]))
+    write_table(tmp_path / "answers", "review_answers", [])
+    write_table(tmp_path / "fixed", "cve_resolutions", [])
+    write_table(tmp_path / "ledger" / "release_tags.parquet", "release_tags", [])
+
+    cycle = "cycle", tmp_path / "answers", tmp_path / "fixed", "monday", "--reports", tmp_path / "net"
+    assert "blacklist.conf" in run(*cycle)
+    assert run(*cycle) == ""
+    assert "broken" in run("load-commits", tmp_path / "history")
+    run("--patch-folder", "patches.own", "export-queue", tmp_path / "queue", "--branch", "REL-1")
+    assert (tmp_path / f"queue/branch=REL-1/patches.own/{full(C)}.patch").read_text().endswith("+x")
+
+
 def test_a_missing_ledger_ends_the_command_with_a_message(run):
     with pytest.raises(SystemExit, match="no table 'fixes'"):
         run("work")
