@@ -1,8 +1,9 @@
 """Byte-level BPE in Spark expressions, with the results of the tiktoken library.
 
 A task gathers documents into blocks, each one row with the block's distinct words. Higher-order
-functions fold the ranked merges over the bytes of each such word, once, and then lay the words'
-ids out along the documents. Nothing is shuffled, so no word can be a hot key.
+functions fold the ranked merges over the bytes of each such word, and then lay the words' ids out
+along the documents. The fold is the costly part, so the words that many blocks share are folded
+once beforehand, in the same way. No document is shuffled, and no word can be a hot key.
 """
 
 from __future__ import annotations
@@ -10,25 +11,19 @@ from __future__ import annotations
 import json
 from base64 import b64decode, b64encode
 from collections.abc import Callable, Mapping
-from functools import partial
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
-import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from graftwork.llm.documents import whole_text
-from graftwork.llm.workers import BLOCK_BYTES, Batches, map_batches, text_blocks
+from graftwork.llm.word_blocks import common_stretches, word_blocks
+from graftwork.llm.workers import BLOCK_BYTES
 
 Ranks = Mapping[bytes, int]
 
-# The words that the common 50k byte-level vocabularies were trained on.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_BLOCK = "words array<binary>, docs array<struct<doc_id bigint, places array<int>>>"
 _SPARK_HASH_SEED = 42
 
 # While a word is merged, each part is one number: above, the rank that it would have together
@@ -47,35 +42,23 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``(doc_id, ids)`` for every row, whatever its id. A null or empty text has no ids.
 
-    Each match of ``pattern`` is encoded by itself, and special tokens are ordinary text.
+    Each match of ``SPLIT_PATTERN`` is encoded by itself, and special tokens are ordinary text.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a rank for every single byte")
-    gather = partial(_gather_words, pattern=pattern, block_bytes=block_bytes)
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    buckets = 1 << len(ranks).bit_length() - 1
-
-    def words_as_ids(rank_map: Column) -> Column:
-        def rank_of(piece: Column) -> Column:
-            bucket = F.xxhash64(piece).bitwiseAND(buckets - 1).cast("int")
-            return F.get(rank_map, bucket)[piece]
+    texts_as_ids = _texts_as_ids(ranks)
 
-        return F.transform("words", lambda word: _Word(word, rank_of).ids())
-
-    def docs_as_ids(word_ids: Column) -> Column:
-        def laid_out(doc: Column) -> Column:
-            ids = F.flatten(F.transform(doc["places"], lambda place: F.get(word_ids, place)))
-            return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("ids"))
+    def encoded(texts: DataFrame, memo: Broadcast | None = None) -> DataFrame:
+        return word_blocks(texts, memo, block_bytes).select(F.inline(texts_as_ids))
 
-        return F.transform("docs", laid_out)
-
-    encoded = _let(_let(_rank_map(ranks, buckets), words_as_ids), docs_as_ids)
-    return map_batches(texts, gather, _BLOCK).select(F.inline(encoded))
+    texts = docs.select(F.col("doc_id").alias("key"), whole_text().alias("text"))
+    common = common_stretches(texts, block_bytes).withColumn("key", F.col("text"))
+    context = docs.sparkSession.sparkContext
+    memo = None if common.isEmpty() else context.broadcast(encoded(common).toArrow())
+    return encoded(texts, memo).toDF("doc_id", "ids")
 
 
 def decode(ids: Column | str, ranks: Ranks) -> Column:
@@ -87,6 +70,27 @@ def decode(ids: Column | str, ranks: Ranks) -> Column:
     return F.array_join(chosen, "", "\ufffd").cast("binary")
 
 
+def _texts_as_ids(ranks: Ranks) -> Column:
+    """For a row of ``word_blocks``: the ``key`` and ``ids`` of each of its texts."""
+    buckets = 1 << len(ranks).bit_length() - 1
+
+    def words_as_ids(rank_map: Column) -> Column:
+        def rank_of(piece: Column) -> Column:
+            bucket = F.xxhash64(piece).bitwiseAND(buckets - 1).cast("int")
+            return F.get(rank_map, bucket)[piece]
+
+        return F.transform("words", lambda word: _Word(word, rank_of).ids())
+
+    def lay_out(word_ids: Column) -> Column:
+        def as_ids(text: Column) -> Column:
+            ids = F.flatten(F.transform(text["places"], lambda place: F.get(word_ids, place)))
+            return F.struct(text["key"].alias("key"), ids.alias("ids"))
+
+        return F.transform("texts", as_ids)
+
+    return _let(F.concat(_let(_rank_map(ranks, buckets), words_as_ids), "recalled"), lay_out)
+
+
 class _Word:
     """The expressions that encode one binary word.
 
@@ -196,18 +200,3 @@ def _rank_map(ranks: Ranks, buckets: int) -> Column:
         entries[bucket].append({"k": b64encode(token).decode(), "v": rank})
     literal = _literal(entries, "array<array<struct<k binary, v int>>>")
     return F.transform(literal, lambda bucket: F.map_from_entries(bucket))
-
-
-def _gather_words(batches: Batches, pattern: str, block_bytes: int) -> Batches:
-    """One row per block: its distinct words, and each document as places in that list."""
-    split = regex.compile(pattern).findall
-    for block in text_blocks(batches, block_bytes):
-        per_doc = [pa.array(split(text.as_py()), pa.binary()) for text in block["text"]]
-        words = pa.concat_arrays(per_doc).dictionary_encode()
-        places = pa.ListArray.from_arrays(np.cumsum([0, *map(len, per_doc)]), words.indices)
-        docs = pa.StructArray.from_arrays([block["doc_id"], places], ["doc_id", "places"])
-        yield pa.record_batch({"words": _one_row(words.dictionary), "docs": _one_row(docs)})
-
-
-def _one_row(values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays([0, len(values)], values)

@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from graftwork.llm.workers import places_in
+
 # Between operators, ids travel as binary values of little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
@@ -72,10 +74,7 @@ class _Encoder:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, learning those that are new."""
-        wanted_at = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        remembered = np.flatnonzero(wanted_at >= 0)
-        places = np.full(len(words), -1)
-        places[wanted_at[remembered]] = remembered
+        places = places_in(self._words, words)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
 

@@ -115,3 +115,15 @@ def expand_ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np
     """For every number in the given ranges, in turn: the index of its range, and the number."""
     owners = np.repeat(np.arange(len(sizes)), sizes)
     return owners, np.arange(len(owners)) + (starts + sizes - np.cumsum(sizes))[owners]
+
+
+def places_in(known: pa.Array | pa.ChunkedArray, wanted: pa.Array) -> np.ndarray:
+    """Where each distinct wanted value is among the known ones, or -1.
+
+    Only the wanted values, usually far fewer, are put into a hash table.
+    """
+    wanted_at = pc.index_in(known, value_set=wanted).fill_null(-1).to_numpy()
+    found = np.flatnonzero(wanted_at >= 0)
+    places = np.full(len(wanted), -1)
+    places[wanted_at[found]] = found
+    return places

@@ -9,6 +9,7 @@ import tiktoken
 
 from graftwork.llm import byte_bpe, queries
 from graftwork.llm.inputs import byte_ranks
+from graftwork.llm.word_blocks import SPLIT_PATTERN, common_stretches
 from tests.llm.corpus import documents
 from tests.support import bag, rows
 
@@ -16,7 +17,7 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library(ranks):
-    options = {"pat_str": byte_bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("own", **options).encode_ordinary
 
 
@@ -38,8 +39,8 @@ def test_round_trip_equals_the_library(spark, corpus):
 
 def test_random_unicode_and_words_around_the_window_length(spark):
     chance = random.Random(0)
-    alphabet = [*"aes' \n\t1.", *map(chr, range(0, 0x3100, 7)), "\x85", "\x1c", "\U0001F600"]
-    texts = ["".join(chance.choices(alphabet[: chance.choice([9, None])], k=60)) for _ in range(300)]
+    alphabet = [*"aes' \n\t1.\x1c\x85\xa0\u1680\u2003\u3000", *map(chr, range(0, 0x3100, 7)), "\U0001F600"]
+    texts = ["".join(chance.choices(alphabet[:size], k=60)) for size in (9, 15, None) * 150]
     lengths = (254, 255, 256, 257, 511, 512, 513, 20_000)
     texts += ["".join(chance.choices("theran", k=length)) for length in lengths]
     assert_encodes_as_the_library(spark, [*texts, " " * 3000, "中" * 900, "=" * 100_000], byte_ranks())
@@ -60,6 +61,12 @@ def test_a_late_byte_that_changes_every_merge_far_back(spark):
     assert_encodes_as_the_library(spark, texts, ranks)
 
 
+def test_only_the_commonest_stretches_that_fit_are_encoded_beforehand(spark):
+    texts = spark.createDataFrame([(f"{n} always" + " rarely" * (n < 2),) for n in range(8)], ["text"])
+    for most_bytes, expected in ((1000, [(" always",), (" rarely",)]), (20, [(" always",)]), (5, [])):
+        assert rows(common_stretches(texts, block_bytes=1, most_bytes=most_bytes)) == expected
+
+
 def test_decoding_keeps_partial_characters_and_marks_unknown_ids(spark):
     ids = [(0, [0xC3]), (1, []), (2, None), (3, [65, 999, -1, None])]
     frame = spark.createDataFrame(ids, "n int, ids array<int>")
