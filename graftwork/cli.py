@@ -16,7 +16,16 @@ from graftwork.functions.times import local_now
 from graftwork.operators import trees
 from graftwork.operators.documents import COMMIT_LOG, REPORT, SECURITY_LOG
 from graftwork.operators.journal import EVENTS
-from graftwork.plans import arrivals, cve_jobs, cycles, exchange, exports, fix_jobs, listings, upkeep
+from graftwork.plans import (
+    arrivals,
+    cve_jobs,
+    cycles,
+    exchange,
+    exports,
+    fix_jobs,
+    listings,
+    upkeep,
+)
 from graftwork.plans.quarantine import RejectedInputError
 from graftwork.queries.catalog import all_queries
 from graftwork.session import build_session
@@ -234,7 +243,7 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("location", help="the folder that holds the tables")
     parser.add_argument("--output", help="write the whole result as Parquet to this new folder")
     parser.add_argument("--show", type=int, help="print only this many rows instead of all")
-    parser.add_argument("--now", type=datetime.fromisoformat, help="the time to take as the present")
+    parser.add_argument("--now", type=datetime.fromisoformat, help="take this as the present")
     parser.add_argument(
         "--patch-folder",
         type=lambda name: name.rstrip("/") + "/",

@@ -22,7 +22,7 @@ _FORCED_SPLITTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def split_hot_keys(spark: SparkSession) -> None:
-    """Unless the session says otherwise, split a hot join key even if that costs another shuffle."""
+    """Unless the session says otherwise, split a hot join key even at the cost of a shuffle."""
     if spark.conf.get(_FORCED_SPLITTING, None) is None:
         spark.conf.set(_FORCED_SPLITTING, "true")
 

@@ -50,8 +50,7 @@ def sections(lines: Column, opens: Callable[[Column, Column], Column]) -> Column
     starts, size = line_numbers(lines, opens), F.size(lines)
 
     def section(start: Column, stop: Column) -> Column:
-        # Inside a lambda, `slice` would copy the whole array for every section.
-        return F.transform(F.sequence(start, F.coalesce(stop, size) - 1), lambda at: lines[at])
+        return F.slice(lines, start + 1, F.coalesce(stop, size) - start)
 
     return F.zip_with(starts, F.slice(starts, 2, size), section)
 

@@ -16,7 +16,7 @@ from graftwork.functions.staging import side_by_side, stage
 from graftwork.graphs.blocks import LINKS_PER_BLOCK, ON_CYCLE
 from graftwork.graphs.marks import best_marks
 
-# Jumps are joined at a node only if that makes at most this many for each that ends or starts there.
+# Jumps are joined at a node only if that makes at most this many for each that touches it.
 _MOST_GROWTH = 2
 
 # Three jumps make a walk four times as long for the price of one written table.

@@ -58,8 +58,9 @@ def described_names(
 
 def _in_turns(commits: DataFrame, tags: DataFrame, block_size: int) -> DataFrame:
     """The tagged commits, each at a ``position`` after all its children in the same release."""
-    tagged = commits.select("full_sha", "parents").join(depths_below_tags(commits, tags), "full_sha")
-    numbered = number_rows(stage(tagged), ["rank", "depth", "full_sha"], "position")
+    depths = depths_below_tags(commits, tags)
+    tagged = stage(commits.select("full_sha", "parents").join(depths, "full_sha"))
+    numbered = number_rows(tagged, ["rank", "depth", "full_sha"], "position")
     tops = numbered.groupBy("rank").agg(F.min("position").alias("top"))
     turn = F.floor((F.col("position") - F.col("top")) / block_size)
     return stage(lookup(numbered, tops, ["rank"]).withColumn("turn", turn))

@@ -132,7 +132,8 @@ def _hunks(diffs: DataFrame) -> DataFrame:
         old = F.regexp_replace(file[0], r"\A--- (a/)?", "")
         new = F.regexp_replace(file[1], r"\A\+\+\+ (b/)?", "")
         path = F.when(new == _NO_FILE, old).otherwise(new).alias("path")
-        return F.transform(sections(file, opens_hunk), lambda hunk: F.struct(path, hunk.alias("lines")))
+        hunks = sections(file, opens_hunk)
+        return F.transform(hunks, lambda hunk: F.struct(path, hunk.alias("lines")))
 
     numbers = (
         F.coalesce(capture(F.col("hunk.lines")[0], patterns.HUNK_HEADER, group), F.lit("1"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftwork.functions.joins import union_all
-from graftwork.operators.documents import ARRIVAL, REPORT
+from graftwork.operators.documents import REPORT
 from graftwork.operators.merging import CVE, FIX, LedgerKind
 from graftwork.sources.schemas import columns_of
 
@@ -18,7 +18,8 @@ def events(rows: DataFrame, ledger: Column | str, event: str, detail: str | None
     explained = F.col(detail) if detail else F.lit(None).cast("string")
     told = rows.withColumns({"ledger": F.lit(ledger), "event": F.lit(event), "detail": explained})
     names = columns_of("ledger_events")
-    return told.select(*(name if name in told.columns else F.lit(None).alias(name) for name in names))
+    untold = {name: F.lit(None) for name in names if name not in told.columns}
+    return told.withColumns(untold).select(*names)
 
 
 def additions(kind: LedgerKind, added: DataFrame) -> DataFrame:

@@ -96,8 +96,8 @@ def _candidates(patch_sets: DataFrame, commit_sets: DataFrame, threshold: float)
 
     left, right = stage_together(banded(patch_sets, "patch"), banded(commit_sets, "commit"))
     sizes = "patch_size", "commit_size"
-    paired = salted_join(left, right, "band").where(F.least(*sizes) >= threshold * F.greatest(*sizes))
-    return paired.select("patch", "commit").distinct()
+    comparable = F.least(*sizes) >= threshold * F.greatest(*sizes)
+    return salted_join(left, right, "band").where(comparable).select("patch", "commit").distinct()
 
 
 def _compare(candidates: DataFrame, patch_sets: DataFrame, commit_sets: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ def backport_queue(
         raise ValueError(f"a patch folder looks like '{PATCH_FOLDERS}NAME/', not like '{folder}'")
     headers = (F.concat(F.lit(f"{name}: "), column) for name, column in _HEADERS.items())
     patch = F.concat_ws("\n", *headers, F.lit(""), "body", F.lit("---"), "diff")
+    patch_path = F.concat(F.lit(folder), "full_sha", F.lit(".patch"))
 
     def by_action(blacklisted: Column | str, patched: Column | str) -> Column:
         return F.when(F.col("entry").isNotNull(), blacklisted).when(F.col("diff") != "", patched)
@@ -39,14 +40,14 @@ def backport_queue(
             "id",
             "branch",
             by_action("blacklist", "patch").otherwise("no_diff").alias("action"),
-            by_action(BLACKLIST, F.concat(F.lit(folder), "full_sha", F.lit(".patch"))).alias("path"),
+            by_action(BLACKLIST, patch_path).alias("path"),
             by_action(F.concat("entry", F.lit("\n")), patch).alias("content"),
         )
     )
 
 
 def queue_files(queue: DataFrame) -> DataFrame:
-    """``(path, position, content)`` of a folder per branch, with series and blacklist in work order.
+    """``(path, position, content)`` of a folder per branch; series and blacklist in work order.
 
     The folders are called ``branch=NAME``, URL-encoded, as a name may be empty or hold slashes.
     """

@@ -40,7 +40,7 @@ def first_versions(commits: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def depths_below_tags(commits: DataFrame, tags: DataFrame) -> DataFrame:
-    """``(full_sha, rank, depth)``: when a commit was first tagged, and the longest way from there."""
+    """``(full_sha, rank, depth)``: a commit's first tag time, and the longest way from there."""
     marks = _spread(commits, tags, epoch_micros(F.col("tag_time")), step_cost=-1)
     return marks.select("node", "rank", -F.col("cost")).toDF("full_sha", "rank", "depth")
 

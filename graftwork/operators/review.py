@@ -110,16 +110,16 @@ def _findings(
     trailers, notes, labels = side_by_side(
         spark,
         lambda: stage(history.resolved_trailers(history.fixes_trailers(named), commits)),
-        lambda: _stable_notes(stable.stable_dependencies(resolved, series), fixes, tree, patch_folder),
+        lambda: _stable_notes(resolved, series, fixes, tree, patch_folder),
         lambda: stage(config_labels(resolved, config.of_branches(branches))),
     )
     return located.drop("files").join(notes, "id", "left").join(labels, "id", "left"), trailers
 
 
 def _stable_notes(
-    dependencies: DataFrame, fixes: DataFrame, tree: DataFrame, patch_folder: str
+    resolved: DataFrame, series: DataFrame, fixes: DataFrame, tree: DataFrame, patch_folder: str
 ) -> DataFrame:
-    dependencies = stage(dependencies)
+    dependencies = stage(stable.stable_dependencies(resolved, series))
     prerequisites = dependencies.where(F.col("dep").isNotNull())
     status = stable.dependency_status(prerequisites, fixes, tree, patch_folder)
     entries = stable.blacklist_suggestions(status).select("id", "entry")

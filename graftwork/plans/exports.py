@@ -28,7 +28,8 @@ def export_queue(
 
     def refusals() -> DataFrame:
         fixes, tree = store.read("fixes"), store.read("tree_lines")
-        return stable.blacklist_suggestions(stable.prerequisite_status(needed, fixes, tree, patch_folder))
+        status = stable.prerequisite_status(needed, fixes, tree, patch_folder)
+        return stable.blacklist_suggestions(status)
 
     refused, releases = side_by_side(store.spark, refusals, lambda: listings.first_tags(store))
     commits = store.read("commits")

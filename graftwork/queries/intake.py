@@ -105,4 +105,5 @@ def import_commit_diffs(spark: SparkSession, folder: str) -> DataFrame:
     store = rehearsal(spark, folder)
     published, filled = upkeep.import_commit_diffs(store, store.read("landed_docs"))
     hunks = published.read("commit_hunks")
-    return flag_matches(hunks, filled, "filled").select(*hunks.columns[:2], "filled", *hunks.columns[2:])
+    details = hunks.drop("full_sha", "hunk_no").columns
+    return flag_matches(hunks, filled, "filled").select("full_sha", "hunk_no", "filled", *details)

@@ -65,8 +65,8 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     waiting, count = spark.createDataFrame(pa.Table.from_pylist(given, _LISTING)), len(roots)
     levels, walk = [], partial(_walk, most_names=_NAMES_PER_TASK)
     while count or not levels:
-        tasks = max(min(count, 4 * spark.sparkContext.defaultParallelism), 1)
-        levels.append(stage(waiting.repartition(tasks).mapInArrow(walk, from_arrow_schema(_LISTING))))
+        shares = waiting.repartition(max(min(count, 4 * spark.sparkContext.defaultParallelism), 1))
+        levels.append(stage(shares.mapInArrow(walk, from_arrow_schema(_LISTING))))
         waiting = levels[-1].where("unlisted")
         count = waiting.count()
     return union_all(levels).where(~F.col("unlisted")).drop("unlisted")

@@ -140,13 +140,13 @@ class Snapshot:
             raise MissingTableError(f"no table '{table}' at {self.location}")
 
     def since(self, earlier: Snapshot) -> Snapshot:
-        """A view of only the entries written after an earlier snapshot, such as new journal rows."""
+        """A view of the entries written after an earlier snapshot, such as new journal rows."""
         old = {entry for entries in earlier.files.values() for entry in entries}
         new = {table: [e for e in entries if e not in old] for table, entries in self.files.items()}
         return replace(self, files=new)
 
     def stamp(self, *tables: str) -> str:
-        """A value that changes whenever one of the tables does, also when a plain one is swapped."""
+        """A value that changes whenever one of the tables does, a plain one included."""
         entries = [entry for table in tables for entry in self.files.get(table, [])]
         plain = [self._resolve(entry) for entry in entries if entry.endswith(_PLAIN_SUFFIX)]
         facts = [(name, self.superseded.get(name)) for name in map(_name, entries)]

@@ -244,7 +244,8 @@ def test_untracked_security_exposure(ask):
 def test_security_relevant_fixes(ask):
     items = [item(1, "a"), item(2, full(A), potential=True, fixed_by=""), item(3, A, "rel-1")]
     items += [item(4, B), item(5, "aab")]
-    assert ask("security_relevant_fixes", fixes=[fix(8, A), fix(9, B, done=True)], cve_fixes=items) == [
+    fixes = [fix(8, A), fix(9, B, done=True)]
+    assert ask("security_relevant_fixes", fixes=fixes, cve_fixes=items) == [
         (8, 1, "REL-1", A, "net", "CVE-1", False, True),
         (8, 2, "REL-1", A, "net", "CVE-1", True, False),
     ]
@@ -253,10 +254,8 @@ def test_security_relevant_fixes(ask):
 def test_cve_reference_status(ask):
     items = [item(1, A, "a"), item(2, B, "a", potential=True), item(3, A, "Z")]
     items += [item(4, C, ref="CVE-2", fixed_by=""), item(5, D, ref="cve-1")]
-    docs = [
-        doc(2, "cve_log", "Security fix for CVE-1 with CVSS 7.5\nSecurity fix for CVE-2 with CVSS ?"),
-        doc(1, "cve_log", "Security fix for CVE-2 with CVSS 9\nSecurity fix for CVE-1 with CVSS 9"),
-    ]
+    log = "Security fix for CVE-1 with CVSS {}\nSecurity fix for CVE-2 with CVSS {}".format
+    docs = [doc(2, "cve_log", log(7.5, "?")), doc(1, "cve_log", log(9, 9))]
     assert ask("cve_reference_status", cve_fixes=items, landed_docs=docs) == [
         ("CVE-1", 3, 0, 2, 1, ["Z", "a"], 7.5),
         ("CVE-2", 1, 1, 0, 0, [], None),
@@ -321,7 +320,8 @@ def test_ledger_reference_audit(ask):
 
 
 def test_cve_items_settled_in_tree(ask):
-    items = [item(1, full(A)), item(2, B), item(3, A[:11]), item(4, A, fixed_by=""), item(5, A, "Y")]
+    items = [item(1, full(A)), item(2, B), item(3, A[:11])]
+    items += [item(4, A, fixed_by=""), item(5, A, "Y")]
     tree = carries("REL-1", "Z", A, B) + carries("REL-1", "a", A) + refuses("REL-1", B, B)
     assert ask("cve_items_settled_in_tree", cve_fixes=items, tree_lines=tree) == [
         (1, "REL-1", "CVE-1", full(A), "carried", "patches.x/a"),
@@ -335,7 +335,8 @@ def test_waves_follow_trailers_and_prerequisites_on_one_branch(ask):
     fixes += [fix(11, A, "GAP"), fix(12, B, "GAP", done=True), fix(13, C, "GAP"), fix(14, D, "GAP")]
     fixes += [fix(21, A, "LOOP"), fix(22, B, "LOOP", **stable), fix(23, C, "LOOP")]
     commits = [commit(full(A)), fixing(B, A, A), fixing(C, B, C), commit(full(D))]
-    waves = ask("backport_waves", fixes=fixes, commits=commits, tree_lines=prepares(D, A) + prepares(B, A))
+    tree = prepares(D, A) + prepares(B, A)
+    waves = ask("backport_waves", fixes=fixes, commits=commits, tree_lines=tree)
     expected = {4: 0, 1: 1, 2: 2, 3: 3, 11: 0, 13: 0, 14: 0, 21: None, 22: None, 23: None}
     assert {row[0]: row[-1] for row in waves} == expected
 
@@ -395,8 +396,8 @@ def test_backport_fidelity(ask):
     tree = patch("split", 1, "-a") + patch("split", 2, "+b", "+b") + patch("less", 1, "-a")
     tree += patch("more", 1, "-a", "+b", "+b ") + patch("moved", 1, "-a", "+b", path="y")
     commits = [commit(full(A), diff="\n".join(diff_of("x", "@@ -1 +1 @@", "-a", " c", "+b")))]
-    tables = {"tree_lines": tree + carries("z", 1, B, UNKNOWN), "commits": [*commits, commit(full(B))]}
-    assert ask("backport_fidelity", **tables) == [
+    tree += carries("z", 1, B, UNKNOWN)
+    assert ask("backport_fidelity", tree_lines=tree, commits=[*commits, commit(full(B))]) == [
         ("less", A, 1, 1, 0, "partial"),
         ("more", A, 1, 0, 1, "extended"),
         ("moved", A, 1, 2, 2, "altered"),
@@ -415,6 +416,9 @@ def test_collisions_equal_comparing_every_two_hunks(ask):
     def overlap(one, other):
         return all(a[0] < b[0] + max(b[1], 1) for a, b in ((one, other), (other, one)))
 
+    def colliding(hunk):
+        return [path for path, own in patches.items() if any(overlap(hunk, at) for at in own)]
+
     patches = {f"patches.x/{n}": hunks(2) for n in range(25)} | {"patches.y/z": [(850, 999999999)]}
     upstream = {digest(n): hunks(n % 4) for n in range(200)}
     tree, commits, expected = refuses("Y", digest(1)), [commit(full(A))], []
@@ -423,8 +427,8 @@ def test_collisions_equal_comparing_every_two_hunks(ask):
     for number, (sha, own) in enumerate(upstream.items()):
         lines = diff_of("x", *(f"@@ -{at},{n} +1 @@" for at, n in own))
         commits.append(commit(sha, diff="\n".join(lines)))
-        met = [[path for path in patches for at in patches[path] if overlap(hunk, at)] for hunk in own]
-        expected.append((number, "REL-1", len(own), sum(map(bool, met)), min(sum(met, []), default=None)))
+        met = [min(paths) for paths in map(colliding, own) if paths]
+        expected.append((number, "REL-1", len(own), len(met), min(met, default=None)))
     fixes = [fix(number, sha[:12]) for number, sha in enumerate(upstream)]
     fixes += [fix(-1, A), fix(-2, digest(1)[:12], "Y")]
     assert ask("backport_collisions", fixes=fixes, commits=commits, tree_lines=tree) == expected
@@ -441,7 +445,11 @@ def test_rebase_impact(ask):
         tree_lines=tree,
         fixes=[fix(1, B, "OLD"), fix(2, C, "OLD"), fix(3, A, "OLD", done=True), fix(4, D, "OLD")],
         cve_fixes=[item(1, "c", "OLD"), item(2, full(C), "OLD"), item(3, B, "OLD", fixed_by="")],
-    ) == [("BARE", 601, 600, 0, 0, 0, 0), ("OLD", 510, 509, 1, 0, 1, 3), ("OLD", 601, 509, 2, 2, 2, 2)]
+    ) == [
+        ("BARE", 601, 600, 0, 0, 0, 0),
+        ("OLD", 510, 509, 1, 0, 1, 3),
+        ("OLD", 601, 509, 2, 2, 2, 2),
+    ]
 
 
 def test_stable_series_gaps(ask):

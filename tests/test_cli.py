@@ -43,12 +43,13 @@ def test_load_answer_prune_and_list_fixes(spark, run, tmp_path):
     write_table(tmp_path / "answers", "review_answers", [(1, 1, "y", NOW)])
 
     left_out = run("load-reports", tmp_path / "net", tmp_path / "failed-download")
-    assert left_out.splitlines()[-1].split("\t")[-2:] == ["unreadable", f"file:{tmp_path}/failed-download"]
+    assert left_out.endswith(f"unreadable\tfile:{tmp_path}/failed-download\n")
     assert run("load-reports", tmp_path / "net").count("\tstored\t") == 3
     run("answer", tmp_path / "answers")
     assert f"{B}\tFalse\tblacklist.conf" in run("prune")
     run("compact")
-    assert run("journal", "--event", "done").splitlines()[1:] == [f"fix\tdone\t1\t{A}\tREL-1\t-\t-\t-"]
+    closed = run("journal", "--event", "done")
+    assert closed.endswith(f"detail\nfix\tdone\t1\t{A}\tREL-1\t-\t-\t-\n")
     assert run("--show", 1, "table", "skipped_fixes").endswith("only the first 1 rows are shown\n")
     assert "net: fix a leak" in run("work", "net", "REL-1", "--oneline")
     assert "blacklist.conf" in run("search", "refused", "--globs", "*.conf", "--files-only")
@@ -68,12 +69,14 @@ def test_a_worklist_is_printed_whole_and_ages_count_up_to_the_given_time(run, tm
 
 def test_cycle_load_history_and_export_the_queue(run, tmp_path):
     (tmp_path / "net").write_text(report("net", (B, "REL-1"), (C, "REL-1")))
-    (tmp_path / "history").write_text("\x1f".join([full(C), "", "", "1", "", "", "", "+x\x1ebroken"]))
+    record = "\x1f".join([full(C), "", "", "1", "", "", "", "+x"])
+    (tmp_path / "history").write_text(f"{record}\x1ebroken")
     write_table(tmp_path / "answers", "review_answers", [])
     write_table(tmp_path / "fixed", "cve_resolutions", [])
     write_table(tmp_path / "ledger" / "release_tags.parquet", "release_tags", [])
 
-    cycle = "cycle", tmp_path / "answers", tmp_path / "fixed", "monday", "--reports", tmp_path / "net"
+    edits = tmp_path / "answers", tmp_path / "fixed"
+    cycle = "cycle", *edits, "monday", "--reports", tmp_path / "net"
     assert "blacklist.conf" in run(*cycle)
     assert run(*cycle) == ""
     assert "broken" in run("load-commits", tmp_path / "history")

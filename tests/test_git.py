@@ -72,14 +72,14 @@ def test_descriptions_equal_those_of_git(shell, table, block_size):
         pytest.skip("newer versions of git prefer the nearest tag to the oldest")
     parents, tags = random_histories(count=40, size=50)
     hashes = build(shell, parents, tags)
-    by_git = dict(zip(hashes, shell("xargs git describe --contains --always", " ".join(hashes)).split()))
+    by_git = zip(hashes, shell("xargs git describe --contains --always", " ".join(hashes)).split())
 
     commits = [commit(sha, [hashes[at] for at in own]) for sha, own in zip(hashes, parents)]
     tagged = [(name, hashes[at], EPOCH + timedelta(seconds=time)) for name, at, time in tags]
     names = described_names(table("commits", commits), table("release_tags", tagged), block_size)
     found = dict(rows(names, "full_sha", "description"))
     assert found[hashes[1]] == "v1~3^2"
-    assert found == {sha: None if sha.startswith(name) else name for sha, name in by_git.items()}
+    assert found == {sha: None if sha.startswith(name) else name for sha, name in by_git}
 
 
 def test_the_documented_export_gives_paths_diffs_and_releases(spark, shell, store, tmp_path):

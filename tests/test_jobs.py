@@ -136,7 +136,8 @@ def test_a_prune_that_drops_nothing_rewrites_no_ledger_file(store, table):
 def test_the_journal_keeps_every_run_and_no_event_twice(store, table):
     log = f"Security fix for CVE-1 with CVSS 1\nREL-1: MANUAL: backport {D} ()"
     proposals = report("fs", (A, "REL-1"), (B, "REL-1"))
-    docs = table("landed_docs", [doc(1, "report", proposals), doc(2, "cve_log", log), doc(3, "cve_log", None)])
+    landed = [doc(1, "report", proposals), doc(2, "cve_log", log), doc(3, "cve_log", None)]
+    docs = table("landed_docs", landed)
     answers = table("review_answers", [(1, 7, "y", NOW), (2, 7, "y", NOW)])
     resolutions = table("cve_resolutions", [(1, 1, "first", NOW), (2, 1, "last", NOW)])
     tree = table("tree_lines", versions(REL_1="6.4") + tree_file("REL-1", "blacklist.conf", B))

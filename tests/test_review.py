@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -154,7 +155,7 @@ def test_one_backlog_reads_only_its_own_part_of_each_table(backlog, configure, w
         assert "5.4" not in scan
     for at, step in enumerate(steps):
         if "/commits.parquet" in step or "/commit_releases/" in step:
-            above = (earlier for earlier in reversed(steps[:at]) if "Join" in earlier or "Exchange" in earlier)
+            above = (line for line in reversed(steps[:at]) if "Join" in line or "Exchange" in line)
             assert "BroadcastHashJoin" in next(above)
 
 
@@ -179,14 +180,13 @@ def test_pruning_drops_every_fix_whose_export_the_branch_takes(spark, backlog, t
         f"From: author\nSubject: subject\nGit-commit: {full(A)}\nUpstream-status: v1\n\n\n---\n+a"
     )
     taken = upkeep.replace_tree(backlog, "source", "REL-1", read_checkout(spark, own))
-    assert rows(fix_jobs.prune(taken, taken.read("tree_lines")).read("fixes"), "id") == [(4,), (5,), (6,)]
+    pruned = fix_jobs.prune(taken, taken.read("tree_lines"))
+    assert rows(pruned.read("fixes"), "id") == [(4,), (5,), (6,)]
 
 
 def test_common_lines_make_few_candidates(table, monkeypatch):
-    rng, counted, compare = random.Random(6), [], patch_matching._compare
-    monkeypatch.setattr(
-        patch_matching, "_compare", lambda pairs, *sets: counted.append(pairs) or compare(pairs, *sets)
-    )
+    rng, compare = random.Random(6), Mock(wraps=patch_matching._compare)
+    monkeypatch.setattr(patch_matching, "_compare", compare)
     diffs, patches = ([rng.sample(range(200), 8) for _ in range(2000)] for _ in range(2))
     for number in range(100):
         patches[number] = [*diffs[number][:6], -1, -2]
@@ -199,7 +199,7 @@ def test_common_lines_make_few_candidates(table, monkeypatch):
     found = rows(match_untagged_patches(table("tree_lines", tree), table("commits", commits)))
     planted = {("X", f"patches.x/{number}", digest(number), 0.6) for number in range(100)}
     assert len(planted.intersection(found)) >= 99
-    assert counted[0].count() < 10_000
+    assert compare.call_args.args[0].count() < 10_000
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 1.0])

@@ -150,9 +150,11 @@ def test_only_metadata_is_passed_over(spark, monkeypatch, tmp_path, names_per_ta
 
 
 def test_a_folder_of_files_appears_whole_or_not_at_all(spark, tmp_path):
-    parts = frame(spark, "path string, position int, content string", [("d/f", 2, "b"), ("d/f", 1, "µ")])
+    halves = [("d/f", 2, "b"), ("d/f", 1, "µ")]
+    parts = frame(spark, "path string, position int, content string", halves)
+    failing = parts.withColumn("content", F.raise_error("lost").cast("string"))
     with pytest.raises(Exception, match="lost"):
-        write_files(parts.withColumn("content", F.raise_error("lost").cast("string")), tmp_path / "new")
+        write_files(failing, tmp_path / "new")
     assert not list(tmp_path.iterdir())
     write_files(parts, tmp_path / "new")
     assert (tmp_path / "new/d/f").read_text() == "µb"

@@ -114,7 +114,9 @@ def test_a_repeated_file_number_stops_the_stream(spark, feed, store, files_per_b
 
 
 @pytest.mark.parametrize(("files_per_batch", "stops"), [(None, [5]), (2, [0, 2, 5, 5])])
-def test_raw_files_give_one_outcome_for_any_batching(spark, feed, store, table, files_per_batch, stops):
+def test_raw_files_give_one_outcome_for_any_batching(
+    spark, feed, store, table, files_per_batch, stops
+):
     # Made up for the test: the fourth file is deliberately not valid UTF-8.
     landing = {
         "cve_log/z": b"Security fix for CVE-1 with CVSS 1",
