@@ -76,9 +76,8 @@ def classify_quality(
     words scores 0. Repeated rows each count.
     """
     features_of = per_row(docs.sparkSession, _features, "array<double>")
-    described = docs.select(
-        "doc_id", host.alias("host"), path.alias("path"), features_of(whole_text()).alias("features")
-    )
+    features = features_of(whole_text()).alias("features")
+    described = docs.select("doc_id", host.alias("host"), path.alias("path"), features)
     known = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
     described = stage(lookup(described, known, ["doc_id"]))
     model, base_rate = _fit(*_training_sample(described, max_training_rows))

@@ -18,7 +18,6 @@ import json
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +27,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from graftwork.llm import perfect_hash
+from graftwork.sources.files import arrow_path
 
 MANIFEST = "store.json"
+SHARD_NAME = "shards/%016x.ids"
 
 # ``offset`` counts the ids before a document in its shard, and ``start`` those in the whole store.
 PLACE = ("shard", "offset", "start", "n_tokens")
@@ -80,17 +81,18 @@ class TokenStore:
 
     def key_columns(self) -> dict[str, Column]:
         """The ``hash``, ``fingerprint`` and index ``part`` of a row's ``doc_id`` and ``copy``."""
-        hashes = {use: F.xxhash64(F.concat_ws(":", F.lit(use), "copy", "doc_id")) for use in _HASHES}
+        name = F.concat_ws(":", "copy", "doc_id")
+        hashes = {use: F.xxhash64(F.concat(F.lit(f"{use}:"), name)) for use in _HASHES}
         part = F.shiftrightunsigned(hashes["hash"], 1) % self.index_parts
         return {**hashes, "part": part.cast("int")}
 
     def create_shard(self) -> tuple[int, pa.NativeFile]:
         """A new shard. Its number is random, so two attempts at a task never share a file."""
         shard = uuid.uuid4().int % (1 << 62)
-        return shard, self._create(shard_name(shard))
+        return shard, self._create(SHARD_NAME % shard)
 
     def open_shard(self, shard: int) -> pa.NativeFile:
-        return self._read(shard_name(shard))
+        return self._read(SHARD_NAME % shard)
 
     def read_ids(self, shard: pa.NativeFile, offset: int, count: int) -> np.ndarray:
         return _items(shard, self.id_type, offset, count)
@@ -127,8 +129,7 @@ class TokenStore:
 
     @cached_property
     def _root(self) -> tuple[FileSystem, str]:
-        is_uri = ":/" in self.location
-        return FileSystem.from_uri(quote(self.location, safe=":/@") if is_uri else self.location)
+        return arrow_path(self.location)
 
     def _read(self, name: str) -> pa.NativeFile:
         system, root = self._root
@@ -140,10 +141,6 @@ class TokenStore:
         return system.open_output_stream(f"{root}/{name}")
 
 
-def shard_name(shard: int) -> str:
-    return f"shards/{shard:016x}.ids"
-
-
 def _index_name(part: int) -> str:
     return f"index/{part:06d}.mph"
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from graftwork.functions.staging import side_by_side, stage
 from graftwork.llm.documents import whole_text
-from graftwork.llm.token_files import MANIFEST, PLACE, TokenStore
+from graftwork.llm.token_files import MANIFEST, PLACE, SHARD_NAME, TokenStore
 from graftwork.llm.tokenizing import ID_TYPE, Vocabulary
 from graftwork.llm.workers import BLOCK_BYTES, Batches, group_bounds, map_batches, text_blocks
 from graftwork.sources.storage import StoragePath, escape_glob, strict_reader
@@ -74,7 +74,7 @@ def write_token_store(
     parts = max(ceil(n_documents / keys_per_part), len(runs), 1)
     store = replace(store, index_parts=parts, n_documents=n_documents, n_tokens=n_tokens)
     by_part = placed.withColumns(store.key_columns()).repartitionById(parts, "part")
-    shards = placed.groupBy(F.format_string("shards/%016x.ids", "shard").alias("file"))
+    shards = placed.groupBy(F.format_string(SHARD_NAME, "shard").alias("file"))
     order = shards.agg(F.min("start").alias("start"), F.sum("n_tokens").alias("n_tokens"))
     side_by_side(
         spark,

@@ -70,7 +70,7 @@ def test_no_vectors(spark):
 def test_pairs_at_the_threshold_collide_as_often_as_promised_at_any_size(vectors):
     planes = Hyperplanes.sized_for(vectors, threshold=0.93, recall=0.99)
     frames, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(3000, 64, 2)))
-    pairs = frames[..., 0], frames @ [0.93, (1 - 0.93**2) ** 0.5]
-    one, other = (np.array(planes.signatures(pa.array(side.tolist())).to_pylist()) for side in pairs)
+    sides = (pa.array((frames @ [cosine, (1 - cosine**2) ** 0.5]).tolist()) for cosine in (1, 0.93))
+    one, other = (np.array(planes.signatures(side).to_pylist()) for side in sides)
     assert (one == other).any(axis=1).mean() > 0.98
     assert (one[1:] == other[:-1]).mean() < 2 * 2.0**-planes.bits + 1e-4

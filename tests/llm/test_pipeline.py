@@ -32,4 +32,5 @@ def test_all_stages_but_the_last_return_the_columns_they_got(spark, corpus, toke
     for _, apply in cleaning:
         docs = stage(apply(spark, docs, corpus.folder))
         assert docs.dtypes == given.dtypes
-    assert_packed(pack(spark, docs, corpus.folder).collect(), rows(docs, "doc_id", "text"), tokenize)
+    pieces = pack(spark, docs, corpus.folder).collect()
+    assert_packed(pieces, rows(docs, "doc_id", "text"), tokenize)

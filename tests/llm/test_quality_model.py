@@ -34,7 +34,8 @@ def test_every_row_gets_a_probability(spark, corpus):
 
 @pytest.mark.parametrize("max_training_rows", [150, 50_000])
 def test_held_out_accuracy(spark, data_root, max_training_rows):
-    docs, labels = (read_corpus_table(spark, data_root / "sf0.01", t) for t in ("documents", "labels"))
+    folder = data_root / "sf0.01"
+    docs, labels = read_corpus_table(spark, folder), read_corpus_table(spark, folder, "labels")
     held_out = F.col("doc_id") % 3 == 0
     site = F.col("source"), F.col("lang")
     scored = classify_quality(docs, labels.where(~held_out), *site, max_training_rows)

@@ -61,7 +61,8 @@ def test_only_the_first_occurrence_of_a_passage_stays(spark):
     result = remove_repeated_spans(documents(spark, reversed(texts.items())))
     expected = {**texts, 2: f"{before}\n{after}", 3: "", 6: prose(6, 3) + " "}
     assert dict(rows(result, "doc_id", "text")) == expected
-    assert [lost for _, lost in rows(result, "doc_id", "n_removed_sentences")] == [0, 6, 6, 0, 0, 3, 0]
+    losses = [lost for _, lost in rows(result, "doc_id", "n_removed_sentences")]
+    assert losses == [0, 6, 6, 0, 0, 3, 0]
     for row in result.where("text IS NOT NULL").collect():
         assert row.n_chars == len(row.text) == len(texts[row.doc_id]) - row.n_removed_chars
 

@@ -23,7 +23,7 @@ def test_round_trip_equals_the_library(spark, corpus, tokenize):
     ordered = sorted(corpus.docs, key=lambda doc: (doc[0] is not None, doc[0] or 0, doc[1]))
     encoded = [np.array(tokenize(text), "<u4") for _, text in ordered]
     starts = accumulate(map(len, encoded), initial=0)
-    expected = [(doc[0], at, len(ids), crc32(ids)) for doc, at, ids in zip(ordered, starts, encoded)]
+    expected = zip((doc[0] for doc in ordered), starts, map(len, encoded), map(crc32, encoded))
     assert bag(queries.token_store_round_trip(spark, corpus.folder).collect()) == bag(expected)
 
 
