@@ -15,8 +15,13 @@ END_ID = 1
 
 
 def read_corpus_table(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
-    """The Parquet file or folder ``<table>.parquet``, with all the columns that it has."""
-    return strict_reader(spark).parquet(escape_glob(f"{folder}/{table}.parquet"))
+    """The Parquet file or folder ``<table>.parquet``, with all the columns that it has.
+
+    The operators work hard on every byte, so a table too small to occupy all cores is dealt out.
+    """
+    rows = strict_reader(spark).parquet(escape_glob(f"{folder}/{table}.parquet"))
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def word_vocabulary(tokenizer_folder: str | None = None) -> Vocabulary:
