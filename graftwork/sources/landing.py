@@ -52,14 +52,18 @@ def read_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def stream_rows(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    table: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Follow a landing folder of Parquet files, oldest first, with the schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     source = StoragePath(spark, str(path))
     if not source.is_file():
         return reader.parquet(source.qualified())

@@ -125,10 +125,10 @@ class Snapshot:
         """A table with its declared schema. Loaders use this: a missing table has no rows."""
         return union_all(scan.select(*columns_of(table)) for scan, _ in self._scans(table))
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The rows that ``read`` gives, as a stream."""
+    def stream(self, table: str) -> DataFrame:
+        """The rows of ``read`` as a stream. Stored files have no order, so they form one batch."""
         self.require(table)
-        follow = partial(stream_rows, self.spark, table=table, files_per_batch=files_per_batch)
+        follow = partial(stream_rows, self.spark, table=table, bytes_per_batch=None)
         return union_all(
             self._current(follow(self._resolve(entry)), entry).select(*columns_of(table))
             for entry in self.files[table]

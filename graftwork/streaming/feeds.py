@@ -37,7 +37,7 @@ class Feed:
     def rows(self, spark: SparkSession, table: str) -> DataFrame:
         """The landed rows, with the declared schema of ``table``."""
         if isinstance(self.landing, Snapshot):
-            return self.landing.stream(table, self.files_per_batch)
+            return self.landing.stream(table)
         return stream_rows(spark, self.landing, table, self.files_per_batch)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:

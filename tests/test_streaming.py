@@ -152,6 +152,17 @@ def test_raw_files_give_one_outcome_for_any_batching(
     assert rows(final.read("known_keys"), "key_id", "name") == list(enumerate(names, 1))
 
 
+def test_raw_files_are_loaded_once_after_a_crash(spark, feed, store, table, monkeypatch):
+    empty, tree = store(), table("tree_lines", [])
+    Path(feed.landing, "report").mkdir()
+    Path(feed.landing, "report", "net").write_text(report("net", (A, "REL-1")))
+    with monkeypatch.context() as crash, pytest.raises(Exception, match="division by zero"):
+        crash.setattr(Snapshot, "written", lambda *_, **__: 1 / 0)
+        ledgers.stream_raw_files(spark, feed, empty.location, tree).awaitTermination()
+    ledgers.stream_raw_files(spark, feed, empty.location, tree).awaitTermination()
+    assert rows(empty.refreshed().read("receipts"), "arrival_no", "added") == [(1, 1)]
+
+
 @pytest.mark.parametrize("plain", [True, False])
 def test_a_replayed_tree_is_the_current_one(spark, store, table, plain):
     old = tree_file("REL-1", "blacklist.conf", A) + tree_file("REL-2", "blacklist.conf", A)
