@@ -1,6 +1,6 @@
 """Raw files that tasks list, read and write themselves, through Arrow's file systems.
 
-Spark's file sources hold every name on the driver, and pass over empty files and all names that
+Spark's file sources hold every name in one process, and pass over empty files and all names that
 start with ``_`` or ``.``. Reports and patches can be any of these.
 """
 
