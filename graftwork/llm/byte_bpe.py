@@ -42,7 +42,7 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES // 2) -> DataFrame:
     """``(doc_id, ids)`` for every row, whatever its id. A null or empty text has no ids.
 
     Each match of ``SPLIT_PATTERN`` is encoded by itself, and special tokens are ordinary text.
@@ -55,9 +55,10 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> Dat
         return word_blocks(texts, memo, block_bytes).select(F.inline(texts_as_ids))
 
     texts = docs.select(F.col("doc_id").alias("key"), whole_text().alias("text"))
-    common = common_stretches(texts, block_bytes).withColumn("key", F.col("text"))
-    context = docs.sparkSession.sparkContext
-    memo = None if common.isEmpty() else context.broadcast(encoded(common).toArrow())
+    # Counting holds far less per byte than encoding does, so it can take larger blocks.
+    common = common_stretches(texts, 2 * block_bytes).withColumn("key", F.col("text"))
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    memo = None if common.isEmpty() else broadcast(encoded(common).toArrow().combine_chunks())
     return encoded(texts, memo).toDF("doc_id", "ids")
 
 

@@ -62,10 +62,12 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of the ids and of their bytes."""
     ranks = byte_ranks(tokenizer_folder)
+    listed = F.to_json("ids").cast("binary")
+    without_brackets = F.substring(listed, F.lit(2), F.octet_length(listed) - 2)
     return byte_bpe.encode(read_corpus_table(spark, folder), ranks).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(without_brackets, 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
     )
 
@@ -110,9 +112,11 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     def of_kind(*wanted: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
 
+    def span(secret: Column) -> Column:
+        return F.concat_ws(":", secret["kind"], secret["start"], secret["end"])
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.transform(secrets, span), ",")
 
     return secret_scan.scan_secrets(read_corpus_table(spark, folder)).select(
         "doc_id",

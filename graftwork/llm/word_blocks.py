@@ -1,7 +1,8 @@
 """Texts as the distinct words of a block, for byte-level BPE.
 
-Texts are first cut into *stretches*, before each space that starts a word. No word spans such a
-cut, and stretches repeat a lot, so only the distinct and unknown ones need the regular expression.
+Texts are first cut into *stretches*, before each space or line feed that is the last of its run of
+white space. No word spans such a cut, and stretches repeat a lot, so only the distinct and unknown
+ones need the regular expression.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def word_blocks(texts: DataFrame, memo: Broadcast | None, block_bytes: int) -> D
     """One row for each block of ``(key, text)`` rows.
 
     ``memo`` holds an Arrow table of stretches (``key``) and their ``ids``. A row has the ids
-    ``recalled`` from it, the distinct ``words`` of all other stretches, and each of the ``texts``
+    ``recalled`` from it, the distinct ``words`` that it lacks, and each of the ``texts``
     as ``places`` in one list: the words, followed by what was recalled.
     """
     key = texts.schema["key"].dataType.simpleString()
@@ -67,38 +68,46 @@ def word_blocks(texts: DataFrame, memo: Broadcast | None, block_bytes: int) -> D
 
 
 def _gather(batches: Batches, memo: Broadcast | None, block_bytes: int) -> Batches:
-    split = regex.compile(SPLIT_PATTERN).findall
     for block in text_blocks(batches, block_bytes):
-        table = _NO_MEMO if memo is None else memo.value
         stretches = _stretches(block["text"])
         distinct = stretches.values.dictionary_encode()
-        in_memo = places_in(table["key"], distinct.dictionary)
-        new, known = np.flatnonzero(in_memo < 0), np.flatnonzero(in_memo >= 0)
-        recalled = table["ids"].take(in_memo[known]).combine_chunks()
-
-        new_texts = distinct.dictionary.take(new).to_numpy(zero_copy_only=False)
-        found = pa.array(map(split, new_texts), pa.list_(pa.binary()))
-        words = found.values.dictionary_encode()
-        after_words = pa.array(len(words.dictionary) + np.arange(len(known)), pa.int32())
-        per_stretch = pa.concat_arrays(
-            [_lists(found.offsets, words.indices), _lists(np.arange(len(known) + 1), after_words)]
-        )
-        position = np.argsort(np.concatenate([new, known]))
-        laid_out = per_stretch.take(position[distinct.indices.to_numpy()])
+        known = _NO_MEMO if memo is None else memo.value
+        words, recalled, per_stretch = _resolve(distinct.dictionary, known)
+        laid_out = per_stretch.take(distinct.indices)
         places = _lists(laid_out.offsets.take(stretches.offsets), laid_out.values)
-
-        described = pa.StructArray.from_arrays([block["key"], places], ["key", "places"])
-        row = {"words": words.dictionary, "recalled": recalled, "texts": described}
+        texts = pa.StructArray.from_arrays([block["key"], places], ["key", "places"])
+        row = {"words": words, "recalled": recalled, "texts": texts}
         yield pa.record_batch({name: _lists([0, len(items)], items) for name, items in row.items()})
 
 
+def _resolve(stretches: pa.Array, memo: pa.Table) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """The unknown words of distinct stretches, the ids recalled, and each stretch's places."""
+    in_memo = places_in(memo["key"], stretches)
+    new, known = np.flatnonzero(in_memo < 0), np.flatnonzero(in_memo >= 0)
+    new_texts = stretches.take(new).to_numpy(zero_copy_only=False)
+    found = pa.array(map(regex.compile(SPLIT_PATTERN).findall, new_texts), pa.list_(pa.string()))
+    words = found.values.dictionary_encode()
+
+    # A new stretch may be made of words that are known stretches by themselves.
+    entries = np.concatenate([places_in(memo["key"], words.dictionary), in_memo[known]])
+    unknown_first = np.argsort(entries >= 0, kind="stable")
+    place = pa.array(np.argsort(unknown_first), pa.int32())
+    of_new = _lists(found.offsets, place.take(words.indices))
+    of_known = _lists(np.arange(len(known) + 1), place[len(words.dictionary) :])
+    return (
+        words.dictionary.take(np.flatnonzero(entries < 0)).cast(pa.binary()),
+        memo["ids"].take(entries[entries >= 0]).combine_chunks(),
+        pa.concat_arrays([of_new, of_known]).take(np.argsort(np.concatenate([new, known]))),
+    )
+
+
 def _stretches(texts: pa.Array) -> pa.Array:
     """Each text as a list of its stretches, which share the texts' memory."""
     texts = texts.cast(pa.string())
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
     raw = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
-    spaces = np.flatnonzero(raw[:-1] == ord(" "))
+    spaces = np.flatnonzero((raw[:-1] == ord(" ")) | (raw[:-1] == ord("\n")))
     starts = bounds[0] + spaces[~_MAY_BE_SPACE[raw[spaces + 1]]]
     cuts = np.sort(np.concatenate([bounds, starts]), kind="stable").astype(np.int32)
     stretches = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)

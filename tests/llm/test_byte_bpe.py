@@ -39,11 +39,13 @@ def test_round_trip_equals_the_library(spark, corpus):
 
 def test_random_unicode_and_words_around_the_window_length(spark):
     chance = random.Random(0)
-    alphabet = [*"aes' \n\t1.\x1c\x85\xa0\u1680\u2003\u3000", *map(chr, range(0, 0x3100, 7)), "\U0001F600"]
+    alphabet = [*"aes' \n\t1.\x1c\x85\xa0\u1680\u2003\u3000\U0001F600"]
+    alphabet += map(chr, range(0, 0x3100, 7))
     texts = ["".join(chance.choices(alphabet[:size], k=60)) for size in (9, 15, None) * 150]
     lengths = (254, 255, 256, 257, 511, 512, 513, 20_000)
     texts += ["".join(chance.choices("theran", k=length)) for length in lengths]
-    assert_encodes_as_the_library(spark, [*texts, " " * 3000, "中" * 900, "=" * 100_000], byte_ranks())
+    texts += [" " * 3000, "中" * 900, "=" * 100_000]
+    assert_encodes_as_the_library(spark, texts, byte_ranks())
 
 
 def test_ranks_in_no_order_of_training(spark):
@@ -62,9 +64,11 @@ def test_a_late_byte_that_changes_every_merge_far_back(spark):
 
 
 def test_only_the_commonest_stretches_that_fit_are_encoded_beforehand(spark):
-    texts = spark.createDataFrame([(f"{n} always" + " rarely" * (n < 2),) for n in range(8)], ["text"])
-    for most_bytes, expected in ((1000, [(" always",), (" rarely",)]), (20, [(" always",)]), (5, [])):
-        assert rows(common_stretches(texts, block_bytes=1, most_bytes=most_bytes)) == expected
+    lines = [(f"{n} always" + " rarely" * (n < 2),) for n in range(8)]
+    texts = spark.createDataFrame(lines, ["text"])
+    for most_bytes, fitting in ((1000, 2), (20, 1), (5, 0)):
+        common = common_stretches(texts, block_bytes=1, most_bytes=most_bytes)
+        assert rows(common) == [(" always",), (" rarely",)][:fitting]
 
 
 def test_decoding_keeps_partial_characters_and_marks_unknown_ids(spark):
