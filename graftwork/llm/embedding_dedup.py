@@ -1,17 +1,20 @@
 """Find near-duplicate vectors by random-hyperplane hashing and exact cosine.
 
 Equal vectors collapse first. In each of several tables, the signs of a vector's projections name
-its bucket, and the members of a bucket are compared exactly, tile by tile. A pair is counted only
-in the first table that brings it together, so no pairs are ever shuffled: a tile reports a count
-and a root for each of its members.
+its bucket. Only a short sketch of further signs travels to all of these buckets; the vector itself
+follows just where a sketch nearby says that it may have a partner, and is compared exactly there.
+A pair is counted only in the first table that brings it together, so no pairs are ever shuffled:
+a tile reports a count and a root for each of its members.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
-from math import acos, ceil, log, log1p, log2, pi
+from itertools import accumulate, pairwise
+from math import acos, ceil, comb, log, log1p, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -26,37 +29,51 @@ from graftwork.llm.workers import Batches, map_batches, ship_package, whole_grou
 _BUCKET = ["label", "dimensions", "table", "signature"]
 _FEWEST_BITS = 8
 _VECTORS_PER_BUCKET = 256
+_SKETCH_BITS = 128
 
 
 @dataclass(frozen=True)
 class Hyperplanes:
-    """``tables`` sets of ``bits`` random hyperplanes."""
+    """``tables`` sets of ``bits`` random hyperplanes, and further ones for a sketch.
+
+    Vectors whose sketches differ in more than ``tolerance`` bits are taken to be unrelated.
+    """
 
     tables: int
     bits: int
+    tolerance: int
     seed: int = 0
 
     @classmethod
     def sized_for(cls, vectors: int, threshold: float, recall: float) -> Hyperplanes:
-        """Enough bits to keep buckets small, and enough tables that a pair right at the threshold
-        shares a bucket with probability ``recall``. Closer pairs do so more surely."""
+        """Enough bits to keep buckets small, and enough tables and tolerance that a pair right at
+        the threshold is found with probability ``recall``. Closer pairs are found more surely."""
         if not (0 < threshold < 1 and 0 < recall < 1):
             raise ValueError("threshold and recall must lie between 0 and 1")
         bits = max(ceil(log2(max(vectors, 1) / _VECTORS_PER_BUCKET)), _FEWEST_BITS)
-        together = (1 - acos(threshold) / pi) ** bits
-        return cls(ceil(log(1 - recall) / log1p(-together)), bits)
+        flip, miss, size = acos(threshold) / pi, (1 - recall) / 2, _SKETCH_BITS
+        flips = (comb(size, n) * flip**n * (1 - flip) ** (size - n) for n in range(size))
+        tolerance = bisect_left(list(accumulate(flips)), 1 - miss)
+        return cls(ceil(log(miss) / log1p(-((1 - flip) ** bits))), bits, tolerance)
 
-    def signatures(self, embeddings: pa.Array) -> pa.Array:
-        """Each vector's bucket in every table. Vectors of each length have planes of their own."""
+    def hashes(self, embeddings: pa.Array) -> pa.Array:
+        """Each vector's ``signatures``, one for each table, and its ``sketch``.
+
+        Vectors of each length have planes of their own.
+        """
         lengths = embeddings.value_lengths().to_numpy()
-        found = np.zeros((len(embeddings), self.tables), np.int64)
+        signs = np.zeros((len(embeddings), _SKETCH_BITS + self.tables * self.bits), bool)
         for length in np.unique(lengths):
-            planes = np.random.default_rng(self.seed).normal(size=(length, self.tables * self.bits))
+            planes = np.random.default_rng(self.seed).normal(size=(length, signs.shape[1]))
             values = embeddings.filter(pa.array(lengths == length)).flatten().to_numpy()
-            signs = _unit_rows(values.reshape(-1, length)) @ planes >= 0
-            by_table = signs.reshape(-1, self.tables, self.bits)
-            found[lengths == length] = by_table @ (1 << np.arange(self.bits))
-        return pa.ListArray.from_arrays(np.arange(len(found) + 1) * self.tables, found.ravel())
+            units = _unit_rows(values.reshape(-1, length))
+            few_at_a_time = np.array_split(planes, self.tables, axis=1)
+            signs[lengths == length] = np.hstack([units @ some >= 0 for some in few_at_a_time])
+        by_table = signs[:, _SKETCH_BITS:].reshape(-1, self.bits)
+        buckets = sum(by_table[:, bit] * (1 << bit) for bit in range(self.bits))
+        signatures = pa.ListArray.from_arrays(np.arange(len(signs) + 1) * self.tables, buckets)
+        sketch = pa.array(map(bytes, np.packbits(signs[:, :_SKETCH_BITS], axis=1)), pa.binary())
+        return pa.StructArray.from_arrays([signatures, sketch], ["signatures", "sketch"])
 
 
 def near_duplicate_vectors(
@@ -77,16 +94,23 @@ def near_duplicate_vectors(
     labels = rows.where(F.col("label").isNotNull()).groupBy("label").count()
     planes = Hyperplanes.sized_for(labels.agg(F.max("count")).first()[0] or 0, threshold, recall)
 
+    def search(members: DataFrame, compare: Callable[[Batches], Batches], finds: str) -> DataFrame:
+        sizes = members.groupBy(_BUCKET).agg(F.count("*").alias("size"))
+        return map_batches(in_tiles(members, sizes, _BUCKET, part_size), compare, finds)
+
     classes = _distinct_vectors(rows, planes)
-    members = classes.select(
-        *("node", "copies", "embedding", "signatures", "label"),
-        F.size("embedding").alias("dimensions"),
-        F.posexplode("signatures").alias("table", "signature"),
+    everywhere = F.posexplode("signatures").alias("table", "signature")
+    sketches = classes.select("node", "sketch", "label", "dimensions", everywhere)
+    near = search(sketches, partial(_screen, tolerance=planes.tolerance), "node bigint, table int")
+    suspects = stage(near.groupBy("node").agg(F.collect_set("table").alias("tables")))
+    members = (
+        classes.join(suspects, "node")
+        .withColumn("table", F.explode("tables"))
+        .withColumn("signature", F.get("signatures", "table"))
+        .select("node", "copies", "embedding", "signatures", *_BUCKET)
     )
-    sizes = members.groupBy(_BUCKET).agg(F.count("*").alias("size"))
-    tiles = in_tiles(members, sizes, _BUCKET, part_size)
     verify = partial(_verify, threshold=threshold)
-    found = stage(map_batches(tiles, verify, "node bigint, root bigint, links bigint"))
+    found = stage(search(members, verify, "node bigint, root bigint, links bigint"))
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     outcomes = (
@@ -113,16 +137,35 @@ def _digest() -> Column:
 
 def _distinct_vectors(rows: DataFrame, planes: Hyperplanes) -> DataFrame:
     ship_package(rows.sparkSession)
-    signatures = F.arrow_udf(planes.signatures, "array<bigint>")
+    hashes = F.arrow_udf(planes.hashes, "signatures array<bigint>, sketch binary")
     return stage(
         rows.where(F.col("digest").isNotNull())
         .groupBy("digest", "label", "embedding")
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-        .withColumn("signatures", signatures("embedding"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumns({"hashes": hashes("embedding"), "dimensions": F.size("embedding")})
+        .select("*", "hashes.*", F.monotonically_increasing_id().alias("node"))
+        .drop("hashes")
     )
 
 
+def _screen(batches: Batches, tolerance: int) -> Batches:
+    """The members of each tile that have a partner whose sketch is close to theirs."""
+    for batch, bounds in whole_groups(batches, [*_BUCKET, "tile"]):
+        sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64)
+        sketches, sides = sketches.reshape(len(batch), -1), batch["side"].to_numpy()
+        suspect = np.zeros(len(batch), bool)
+        for start, stop in pairwise(bounds.tolist()):
+            if stop - start > 1:
+                close = partial(_sketches_are_close, tolerance=tolerance)
+                ends = _close_pairs(sketches[start:stop], sides[start:stop], close)
+                suspect[start + np.concatenate(ends)] = True
+        yield batch.select(["node", "table"]).filter(suspect)
+
+
+def _sketches_are_close(left: np.ndarray, right: np.ndarray, tolerance: int) -> np.ndarray:
+    return sum(np.bitwise_count(a[:, None] ^ b) for a, b in zip(left.T, right.T)) <= tolerance
+
+
 def _verify(batches: Batches, threshold: float) -> Batches:
     for batch, bounds in whole_groups(batches, [*_BUCKET, "tile"]):
         nodes, copies, tables, sides = (
@@ -153,10 +196,7 @@ def _new_links(
     units: np.ndarray, sides: np.ndarray, earlier: np.ndarray, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The close pairs of a tile that shared no bucket in an ``earlier`` table."""
-    left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    close = units[left] @ units[right].T >= threshold
-    rows, columns = np.nonzero(close if sides[0] else np.triu(close, 1))
-    a, b = left[rows], right[columns]
+    a, b = _close_pairs(units, sides, lambda left, right: left @ right.T >= threshold)
     for buckets in earlier.T:
         if not len(a):
             break
@@ -165,6 +205,16 @@ def _new_links(
     return a, b
 
 
+def _close_pairs(
+    members: np.ndarray, sides: np.ndarray, are_close: Callable[..., np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each close pair that a tile is responsible for, once: across its sides, if it has two."""
+    left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
+    rows, columns = np.nonzero(are_close(members[left], members[right]))
+    own = slice(None) if sides[0] else rows < columns
+    return left[rows[own]], right[columns[own]]
+
+
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     # Scaling first keeps the squares of very large and very small numbers finite.
     scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)

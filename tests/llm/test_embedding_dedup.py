@@ -71,6 +71,13 @@ def test_pairs_at_the_threshold_collide_as_often_as_promised_at_any_size(vectors
     planes = Hyperplanes.sized_for(vectors, threshold=0.93, recall=0.99)
     frames, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(3000, 64, 2)))
     sides = (pa.array((frames @ [cosine, (1 - cosine**2) ** 0.5]).tolist()) for cosine in (1, 0.93))
-    one, other = (np.array(planes.signatures(side).to_pylist()) for side in sides)
-    assert (one == other).any(axis=1).mean() > 0.98
+    hashed = [planes.hashes(side) for side in sides]
+    one, other = (np.array(each.field("signatures").to_pylist()) for each in hashed)
+    ours, theirs = (np.uint8([*map(list, each.field("sketch").to_pylist())]) for each in hashed)
+
+    def sketches_agree(some, others):
+        return np.bitwise_count(some ^ others).sum(axis=1) <= planes.tolerance
+
+    assert ((one == other).any(axis=1) & sketches_agree(ours, theirs)).mean() > 0.98
     assert (one[1:] == other[:-1]).mean() < 2 * 2.0**-planes.bits + 1e-4
+    assert not sketches_agree(ours[1:], theirs[:-1]).any()
