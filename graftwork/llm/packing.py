@@ -84,7 +84,7 @@ class Packer:
     length: int = 2048
     open_windows: int = 64
     max_padding: int = 16
-    fan_in: int = 64
+    fan_in: int = 8
 
     def __post_init__(self) -> None:
         if self.open_windows < 1 or self.fan_in < 2 or not 0 <= self.max_padding < self.length:
