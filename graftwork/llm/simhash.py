@@ -61,8 +61,9 @@ def drop_near_duplicates(
     key, rank = unused_name(docs, "key"), unused_name(docs, "rank")
     leaders = groups.where(F.col("first") == F.col("leader")).select(F.col("first").alias(key))
     details = F.struct(docs.colRegex("`(?!text$).*`")).cast("string")
+    # With exactly the type that the leaders were read back in, window and join share one shuffle.
     return (
-        docs.withColumn(key, document_key())
+        docs.withColumn(key, document_key().cast(leaders.schema[key].dataType))
         .withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(details)))
         .where(F.col(rank) == 1)
         .join(leaders, key, "left_semi")

@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 from graftwork.llm import covering_code, linking, queries, simhash
 from graftwork.llm.inputs import read_corpus_table
 from tests.llm.corpus import DOCUMENTS, documents, prose, smallest_linked
-from tests.support import bag, rows
+from tests.support import bag, plan_of, rows
 
 
 def plain_fingerprint(text: str, width: int = 3) -> int:
@@ -57,6 +57,12 @@ def test_rows_that_tie_are_settled_by_content(spark):
         assert rows(kept, "lang") == [("de",)]
 
 
+def test_texts_are_shuffled_only_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = simhash.drop_near_duplicates(documents(spark, [(1, prose(1))]))
+    assert plan_of(kept).partition("Scan ExistingRDD")[0].count("Exchange") == 1
+
+
 def test_a_slightly_edited_copy_joins_its_original(spark):
     text = prose(1, sentences=300)
     docs = documents(spark, [(5, text), (6, text.upper() + " Coda."), (7, prose(2, 300))])
