@@ -10,12 +10,16 @@ from __future__ import annotations
 import re
 import struct
 from bisect import bisect_left
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from functools import partial
+from itertools import accumulate, chain, pairwise
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from graftwork.functions.joins import lookup
 from graftwork.functions.staging import stage
@@ -24,6 +28,7 @@ from graftwork.llm.workers import per_row
 
 # A stop, perhaps inside quotes or brackets, before white space; a full-width stop; a line feed.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["'”’»)\]]*(?=\s))\s*""")
+_SPACED_WORD = re.compile(r"\s*\S+\s*")
 _TWO_LONGS = struct.Struct("<qq")
 
 
@@ -33,7 +38,12 @@ class SpanShape:
 
     It takes ``sentences`` sentences, and more until it has ``min_words``, since short runs repeat
     by chance. It ends sooner once it has ``enough_words``, so that a passage of a few long
-    sentences is found too.
+    sentences is found too. A span also ends at the end of every line, so that the short sentences
+    which close a repeated paragraph go with it.
+
+    Text without stops would hide any passage in one huge sentence. So a sentence of more than
+    twice ``enough_words`` is cut into parts, and spans slide over those as over sentences. A
+    repeated passage of that length without a stop is then always found, wherever it starts.
     """
 
     sentences: int = 3
@@ -45,20 +55,48 @@ class SpanShape:
             raise ValueError("a span needs a sentence, and 0 < min_words <= enough_words")
 
     def spans(self, text: str) -> list[tuple[int, int, int, int]]:
-        """The two halves of each span's hash, its first sentence and the one after its last."""
-        words = [sentence.split() for sentence in split_sentences(text)]
-        plain = [" ".join(sentence).encode() for sentence in words]
+        """The two halves of each span's hash, its first part and the one after its last."""
+        sentences = self.parts(text)
+        words = [part.split() for part in chain.from_iterable(sentences)]
+        plain = [" ".join(part).encode() for part in words]
         before = list(accumulate(map(len, words), initial=0))
-        found = []
-        for start in range(len(plain)):
-            least = bisect_left(before, before[start] + self.min_words, start)
-            enough = bisect_left(before, before[start] + self.enough_words, least)
-            stop = max(least, min(start + self.sentences, enough))
-            if stop > len(plain):
-                break
-            digest = xxh3_128_digest(b" ".join(plain[start:stop]))
-            found.append((*_TWO_LONGS.unpack(digest), start, stop))
-        return found
+        edges = list(accumulate(map(len, sentences), initial=0))
+        line_ends = {edge for edge, parts in zip(edges[1:], sentences) if "\n" in parts[-1]}
+
+        runs = list(self._runs(edges, before, {*line_ends, edges[-1]}))
+        for start, stop in pairwise(edges):
+            if stop - start > 1:
+                runs.extend(self._runs(range(start, stop + 1), before, {stop}))
+        return [
+            (*_TWO_LONGS.unpack(xxh3_128_digest(b" ".join(plain[start:stop]))), start, stop)
+            for start, stop in runs
+        ]
+
+    def parts(self, text: str) -> list[list[str]]:
+        """Each sentence as a list of its parts. Only a run-on sentence has several."""
+        run_on, part_words = 2 * self.enough_words, self.enough_words // 2 + 1
+        return [
+            _winnow(sentence, part_words) if len(sentence.split()) > run_on else [sentence]
+            for sentence in split_sentences(text)
+        ]
+
+    def _runs(
+        self, edges: Sequence[int], before: Sequence[int], closing: Container[int]
+    ) -> Iterator[tuple[int, int]]:
+        """The shortest span from each of the ``edges``, and the shortest to each closing one."""
+        words = [before[edge] for edge in edges]
+        stops = []
+        for start, passed in enumerate(words):
+            least = bisect_left(words, passed + self.min_words, start)
+            enough = bisect_left(words, passed + self.enough_words, least)
+            stops.append(max(least, min(start + self.sentences, enough)))
+        for start, (stop, next_stop) in zip(edges, pairwise(stops)):
+            if stop >= len(edges):
+                return
+            yield start, edges[stop]
+            for skipped in edges[stop + 1 : next_stop]:
+                if skipped in closing:
+                    yield start, skipped
 
 
 def remove_repeated_spans(
@@ -70,16 +108,17 @@ def remove_repeated_spans(
     the same text. Spans compare exactly, but for the amount and kind of white space.
 
     ``text`` and any ``n_chars`` are updated, and ``counts`` adds ``n_removed_sentences``,
-    ``n_removed_words`` and ``n_removed_chars``. A text may become empty. One that loses nothing,
-    such as a null one or one shorter than a span, stays exactly as it is. Rows with the same id
-    and text are one document, and each gets that document's result.
+    ``n_removed_words`` and ``n_removed_chars``; each part of a run-on sentence counts as a
+    sentence. A text may become empty. One that loses nothing, such as a null one or one shorter
+    than a span, stays exactly as it is. Rows with the same id and text are one document, and each
+    gets that document's result.
     """
     key, cuts, cut, edited = (unused_name(docs, name) for name in ("key", "cuts", "cut", "edited"))
     repeats = _later_occurrences(docs, shape).groupBy(F.col("key").alias(key))
     per_document = repeats.agg(F.collect_set(F.struct("start", "stop")).alias(cuts))
 
     returns = "text string, sentences bigint, words bigint, chars bigint"
-    cut_out = per_row(docs.sparkSession, _cut_out, returns)
+    cut_out = per_row(docs.sparkSession, partial(_cut_out, shape), returns)
     affected = F.when(F.col(cuts).isNotNull(), whole_text())
     units = ("sentences", "words", "chars") if counts else ()
     losses = {f"n_removed_{unit}": F.col(cut)[unit] for unit in units}
@@ -98,6 +137,18 @@ def split_sentences(text: str) -> list[str]:
     return [text[start:stop] for start, stop in pairwise([0, *ends, len(text)]) if start < stop]
 
 
+def _winnow(sentence: str, most_words: int) -> list[str]:
+    """Cut after the word with the least hash among any ``most_words`` consecutive ones.
+
+    The cuts depend only on the words around them, so two copies of a passage are cut alike.
+    """
+    words = _SPACED_WORD.findall(sentence)
+    hashes = np.fromiter((xxh32_intdigest(word.strip().encode()) for word in words), np.uint32)
+    least = sliding_window_view(hashes, most_words).argmin(axis=1)
+    cuts = np.union1d(least + np.arange(len(least)) + 1, [0, len(words)])
+    return ["".join(words[start:stop]) for start, stop in pairwise(cuts.tolist())]
+
+
 def _later_occurrences(docs: DataFrame, shape: SpanShape) -> DataFrame:
     returns = "array<struct<hash bigint, proof bigint, start int, stop int>>"
     spans_of = per_row(docs.sparkSession, shape.spans, returns)
@@ -111,12 +162,12 @@ def _later_occurrences(docs: DataFrame, shape: SpanShape) -> DataFrame:
     return lookup(suspects, firsts, ["hash", "proof"], "inner").where(place != F.col("first"))
 
 
-def _cut_out(text: str | None, starts: list[int], stops: list[int]) -> tuple:
+def _cut_out(shape: SpanShape, text: str | None, starts: list[int], stops: list[int]) -> tuple:
     if text is None:
         return None, 0, 0, 0
     covered = set().union(*map(range, starts, stops))
     kept, lost_words = [], 0
-    for number, sentence in enumerate(split_sentences(text)):
+    for number, sentence in enumerate(chain.from_iterable(shape.parts(text))):
         if number not in covered:
             kept.append(sentence)
             continue

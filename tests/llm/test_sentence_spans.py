@@ -1,7 +1,11 @@
 from __future__ import annotations
 
+from itertools import accumulate, pairwise
+
 import pytest
-from xxhash import xxh64_intdigest
+from hypothesis import given
+from hypothesis import strategies as st
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from graftwork.llm import queries
 from graftwork.llm.inputs import read_corpus_table
@@ -10,6 +14,35 @@ from tests.llm.corpus import documents, prose
 from tests.support import bag, rows
 
 
+def plain_runs(edges, closing):
+    """As word ranges: the shortest span from every edge, and to every closing one."""
+
+    def is_span(first, last):
+        words = edges[last] - edges[first]
+        return words >= 25 or (words >= 20 and last - first >= 3)
+
+    runs = set()
+    for at, edge in enumerate(edges):
+        ahead = ((edge, edges[last]) for last in range(at, len(edges)) if is_span(at, last))
+        back = ((edges[first], edge) for first in range(at, -1, -1) if is_span(first, at))
+        runs |= {next(ahead, None), next(back, None) if edge in closing else None}
+    return runs - {None}
+
+
+def plain_spans(text):
+    sentences = split_sentences(text)
+    hashes = [xxh32_intdigest(word.encode()) for word in text.split()]
+    edges = list(accumulate((len(sentence.split()) for sentence in sentences), initial=0))
+    line_ends = [edge for edge, sentence in zip(edges[1:], sentences) if "\n" in sentence]
+    spans = plain_runs(edges, {*line_ends, edges[-1]})
+    for start, stop in pairwise(edges):
+        if stop - start > 50:
+            windows = (range(at, at + 13) for at in range(start, stop - 12))
+            cuts = {min(window, key=hashes.__getitem__) + 1 for window in windows}
+            spans |= plain_runs(sorted({start, *cuts, stop}), {stop})
+    return sorted(spans)
+
+
 def plain_dedup(docs):
     """The words that each distinct document keeps, going through the corpus in order."""
 
@@ -18,16 +51,12 @@ def plain_dedup(docs):
 
     seen, kept = set(), {}
     for doc in sorted(set(docs), key=order):
-        sentences, gone = [sentence.split() for sentence in split_sentences(doc[1])], set()
-        for start in range(len(sentences)):
-            span = ()
-            for last in range(start, len(sentences)):
-                span += tuple(sentences[last])
-                if len(span) >= 25 or (len(span) >= 20 and last - start >= 2):
-                    gone.update(range(start, last + 1) if span in seen else ())
-                    seen.add(span)
-                    break
-        kept[doc] = [word for at, words in enumerate(sentences) if at not in gone for word in words]
+        words, gone = doc[1].split(), set()
+        for start, stop in plain_spans(doc[1]):
+            span = tuple(words[start:stop])
+            gone.update(range(start, stop) if span in seen else ())
+            seen.add(span)
+        kept[doc] = [word for at, word in enumerate(words) if at not in gone]
     return kept
 
 
@@ -67,6 +96,34 @@ def test_only_the_first_occurrence_of_a_passage_stays(spark):
         assert row.n_chars == len(row.text) == len(texts[row.doc_id]) - row.n_removed_chars
 
 
+def test_short_closing_sentences_go_with_their_paragraph(spark):
+    paragraph = f"{prose(0, 4).replace('.', ',')} in short. Yes. No."
+    texts = {1: f"{paragraph}\n{prose(1)}", 2: f"{paragraph}\n{prose(2)}", 3: paragraph}
+    result = remove_repeated_spans(documents(spark, texts.items()))
+    assert dict(rows(result, "doc_id", "text")) == {1: texts[1], 2: prose(2), 3: ""}
+
+
+def test_a_passage_without_stops_goes_and_the_words_around_it_stay(spark):
+    passage, *own = (prose(seed, 12).replace(".", "") for seed in range(5))
+    texts = {1: f"{own[0]} {passage} {own[1]}", 2: f"{own[2]} and {passage} {own[3]}"}
+    first, second = sorted(remove_repeated_spans(documents(spark, texts.items())).collect())
+    assert first.text == texts[1]
+    assert second.text.startswith(f"{own[2]} and ") and second.text.endswith(f" {own[3]}")
+    assert second.n_removed_words > len(passage.split()) / 2
+
+
+def some_words(least, most):
+    return st.lists(st.text("abc", min_size=1, max_size=3), min_size=least, max_size=most)
+
+
+@given(some_words(51, 51), st.lists(some_words(0, 30), min_size=4, max_size=4))
+def test_over_fifty_shared_words_without_a_stop_always_share_a_span(passage, around):
+    def hashes(before, after):
+        return {span[:2] for span in SpanShape().spans(" ".join(before + passage + after))}
+
+    assert hashes(*around[:2]) & hashes(*around[2:])
+
+
 def test_a_passage_in_every_document_stays_once(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = documents(spark, [(n, f"{prose(n, 3)} {prose(0, 6)}") for n in range(1, 600)])
