@@ -1,35 +1,45 @@
 """Remove repeated passages from a corpus by sliding a span over each document's sentences.
 
-Only the spans' hashes are shuffled. A count finds the few that repeat, an aggregate the first
-place of each, and a join the later places; so a passage that a third of all documents share is
-combined before the shuffle or split by it, and is never gathered.
+Tasks hash the spans of a block of texts at a time. A span that repeats inside its block is a later
+occurrence whatever the rest of the corpus holds, so it is settled there. Only a block's first
+occurrence of each span is shuffled, once, to be ranked against those of the other blocks. As with
+a partial aggregate, a passage that a third of all documents share sends one row per block.
 """
 
 from __future__ import annotations
 
 import re
-import struct
-from bisect import bisect_left
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate, chain, pairwise
+from functools import partial, reduce
+from itertools import chain, pairwise
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from graftwork.functions.joins import lookup
 from graftwork.functions.staging import stage
 from graftwork.llm.documents import document_key, unused_name, whole_text, with_edited_text
-from graftwork.llm.workers import per_row
+from graftwork.llm.workers import (
+    Batches,
+    expand_ranges,
+    group_bounds,
+    map_batches,
+    per_row,
+    text_blocks,
+)
 
 # A stop, perhaps inside quotes or brackets, before white space; a full-width stop; a line feed.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["'”’»)\]]*(?=\s))\s*""")
 _SPACED_WORD = re.compile(r"\s*\S+\s*")
-_TWO_LONGS = struct.Struct("<qq")
+
+# The two halves of a span's 128-bit hash.
+_HASH = ["hash", "proof"]
+# More than the words of any block, so that a number and a word's position fit into one long.
+_POSITIONS = 1 << 31
 
 
 @dataclass(frozen=True)
@@ -54,49 +64,37 @@ class SpanShape:
         if self.sentences < 1 or not 0 < self.min_words <= self.enough_words:
             raise ValueError("a span needs a sentence, and 0 < min_words <= enough_words")
 
-    def spans(self, text: str) -> list[tuple[int, int, int, int]]:
-        """The two halves of each span's hash, its first part and the one after its last."""
-        sentences = self.parts(text)
-        words = [part.split() for part in chain.from_iterable(sentences)]
-        plain = [" ".join(part).encode() for part in words]
-        before = list(accumulate(map(len, words), initial=0))
-        edges = list(accumulate(map(len, sentences), initial=0))
-        line_ends = {edge for edge, parts in zip(edges[1:], sentences) if "\n" in parts[-1]}
-
-        runs = list(self._runs(edges, before, {*line_ends, edges[-1]}))
-        for start, stop in pairwise(edges):
-            if stop - start > 1:
-                runs.extend(self._runs(range(start, stop + 1), before, {stop}))
-        return [
-            (*_TWO_LONGS.unpack(xxh3_128_digest(b" ".join(plain[start:stop]))), start, stop)
-            for start, stop in runs
-        ]
-
-    def parts(self, text: str) -> list[list[str]]:
-        """Each sentence as a list of its parts. Only a run-on sentence has several."""
-        run_on, part_words = 2 * self.enough_words, self.enough_words // 2 + 1
-        return [
-            _winnow(sentence, part_words) if len(sentence.split()) > run_on else [sentence]
-            for sentence in split_sentences(text)
-        ]
-
-    def _runs(
-        self, edges: Sequence[int], before: Sequence[int], closing: Container[int]
-    ) -> Iterator[tuple[int, int]]:
-        """The shortest span from each of the ``edges``, and the shortest to each closing one."""
-        words = [before[edge] for edge in edges]
-        stops = []
-        for start, passed in enumerate(words):
-            least = bisect_left(words, passed + self.min_words, start)
-            enough = bisect_left(words, passed + self.enough_words, least)
-            stops.append(max(least, min(start + self.sentences, enough)))
-        for start, (stop, next_stop) in zip(edges, pairwise(stops)):
-            if stop >= len(edges):
-                return
-            yield start, edges[stop]
-            for skipped in edges[stop + 1 : next_stop]:
-                if skipped in closing:
-                    yield start, skipped
+    def spans(self, texts: Iterable[str]) -> pa.RecordBatch:
+        """Each span's ``hash`` and ``proof``, the ``row`` of its text, and its range of words."""
+        block = _Block(texts)
+        sentences, bounds = block.sentence_edges, block.text_edges
+        of_sentences = self._runs(sentences, bounds, np.append(block.line_ends, bounds))
+
+        runs_on = np.diff(sentences) > 2 * self.enough_words
+        parts = np.union1d(sentences, block.winnow(runs_on, self.enough_words // 2 + 1))
+        of_parts = self._runs(parts, sentences, sentences)
+        in_run_on = runs_on[_interval_of(of_parts[0], sentences)]
+
+        start, stop = np.hstack([of_sentences, of_parts[:, in_run_on]])
+        digests = np.fromiter(map(xxh3_128_digest, block.words(start, stop)), "S16", len(start))
+        row = _interval_of(start, bounds)
+        place = row, start - bounds[row], stop - bounds[row]
+        halves = digests.view("<i8").reshape(-1, 2).T
+        return pa.record_batch([*halves, *place], names=[*_HASH, "row", "start", "stop"])
+
+    def _runs(self, edges: np.ndarray, walls: np.ndarray, closing: np.ndarray) -> np.ndarray:
+        """The starts and stops of the shortest span from each of the ``edges`` and to each
+        ``closing`` one, unless it would cross one of the ``walls``."""
+        least = np.searchsorted(edges, edges + self.min_words)
+        enough = np.searchsorted(edges, edges + self.enough_words)
+        last = np.clip(np.arange(len(edges)) + self.sentences, least, enough)
+        stops = edges[last[last < len(edges)]]
+
+        skipped = np.setdiff1d(closing, stops)
+        latest = np.searchsorted(stops, skipped) - 1
+        stretched = np.stack([edges[latest], skipped])[:, latest >= 0]
+        runs = np.hstack([np.stack([edges[: len(stops)], stops]), stretched])
+        return runs[:, runs[1] <= walls[_interval_of(runs[0], walls) + 1]]
 
 
 def remove_repeated_spans(
@@ -108,8 +106,8 @@ def remove_repeated_spans(
     the same text. Spans compare exactly, but for the amount and kind of white space.
 
     ``text`` and any ``n_chars`` are updated, and ``counts`` adds ``n_removed_sentences``,
-    ``n_removed_words`` and ``n_removed_chars``; each part of a run-on sentence counts as a
-    sentence. A text may become empty. One that loses nothing, such as a null one or one shorter
+    ``n_removed_words`` and ``n_removed_chars``; a run-on sentence that loses any part counts as
+    removed. A text may become empty. One that loses nothing, such as a null one or one shorter
     than a span, stays exactly as it is. Rows with the same id and text are one document, and each
     gets that document's result.
     """
@@ -118,7 +116,7 @@ def remove_repeated_spans(
     per_document = repeats.agg(F.collect_set(F.struct("start", "stop")).alias(cuts))
 
     returns = "text string, sentences bigint, words bigint, chars bigint"
-    cut_out = per_row(docs.sparkSession, partial(_cut_out, shape), returns)
+    cut_out = per_row(docs.sparkSession, _cut_out, returns)
     affected = F.when(F.col(cuts).isNotNull(), whole_text())
     units = ("sentences", "words", "chars") if counts else ()
     losses = {f"n_removed_{unit}": F.col(cut)[unit] for unit in units}
@@ -130,6 +128,17 @@ def remove_repeated_spans(
     return with_edited_text(shortened, edited).drop(key, cuts, cut)
 
 
+def hashed_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
+    """``(key, start, stop, hash, proof)``: each block's first occurrence of every span.
+
+    Further rows, without a hash, hold the ranges of words that the block's later occurrences cover.
+    """
+    texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
+    key = texts.schema["key"].dataType.simpleString()
+    schema = f"key {key}, start bigint, stop bigint, hash bigint, proof bigint"
+    return map_batches(texts, partial(_hash_blocks, shape=shape), schema)
+
+
 def split_sentences(text: str) -> list[str]:
     """The sentences of a text, each with the white space that follows it."""
     indent = len(text) - len(text.lstrip())
@@ -137,43 +146,102 @@ def split_sentences(text: str) -> list[str]:
     return [text[start:stop] for start, stop in pairwise([0, *ends, len(text)]) if start < stop]
 
 
-def _winnow(sentence: str, most_words: int) -> list[str]:
-    """Cut after the word with the least hash among any ``most_words`` consecutive ones.
-
-    The cuts depend only on the words around them, so two copies of a passage are cut alike.
-    """
-    words = _SPACED_WORD.findall(sentence)
-    hashes = np.fromiter((xxh32_intdigest(word.strip().encode()) for word in words), np.uint32)
-    least = sliding_window_view(hashes, most_words).argmin(axis=1)
-    cuts = np.union1d(least + np.arange(len(least)) + 1, [0, len(words)])
-    return ["".join(words[start:stop]) for start, stop in pairwise(cuts.tolist())]
-
-
 def _later_occurrences(docs: DataFrame, shape: SpanShape) -> DataFrame:
-    returns = "array<struct<hash bigint, proof bigint, start int, stop int>>"
-    spans_of = per_row(docs.sparkSession, shape.spans, returns)
-    hashed = stage(docs.select(document_key().alias("key"), spans_of(whole_text()).alias("spans")))
-    spans = hashed.select("key", F.inline("spans"))
+    # Written down, since a task that is run again may form other blocks and settle other spans.
+    spans = stage(hashed_spans(docs, shape))
+    settled = F.col("hash").isNull()
+    # Copies of one row tie, so none of them comes later than another.
+    rank = F.rank().over(Window.partitionBy(_HASH).orderBy("key", "start"))
+    outranked = spans.where(~settled).withColumn("rank", rank).where(F.col("rank") > 1)
+    return outranked.drop("rank").unionByName(spans.where(settled))
+
+
+class _Block:
+    """Texts as one run of words, and the positions in it at which texts, lines and sentences end."""
+
+    def __init__(self, texts: Iterable[str]):
+        spaced, text_words, sentence_words, ends_line = [], [0], [0], [False]
+        for text in texts:
+            sentences = split_sentences(text.lstrip())
+            words = [sentence.split() for sentence in sentences]
+            spaced.append(" ".join([*chain.from_iterable(words), ""]).encode())
+            text_words.append(sum(map(len, words)))
+            sentence_words.extend(map(len, words))
+            ends_line.extend(["\n" in sentence for sentence in sentences])
+        self.text_edges, self.sentence_edges = np.cumsum(text_words), np.cumsum(sentence_words)
+        self.line_ends = self.sentence_edges[ends_line]
+        self._spaced = b"".join(spaced)
+        spaces = np.flatnonzero(np.frombuffer(self._spaced, np.uint8) == ord(" "))
+        self._offsets = np.append(0, spaces + 1)
+
+    def words(self, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
+        """Each range of words, joined by single spaces."""
+        ranges = map(slice, self._offsets[starts].data, (self._offsets[stops] - 1).data)
+        return map(self._spaced.__getitem__, ranges)
+
+    def winnow(self, chosen: np.ndarray, most_words: int) -> np.ndarray:
+        """Cut the ``chosen`` sentences after the least hash of any ``most_words`` words in a row.
+
+        The cuts depend only on the words around them, so two copies of a passage are cut alike.
+        """
+        edges = self.sentence_edges
+        sentence, at = expand_ranges(edges[:-1][chosen], np.diff(edges)[chosen])
+        hashes = np.fromiter(map(xxh32_intdigest, self.words(at, at + 1)), np.int64, len(at))
+        ranked, windows = hashes * _POSITIONS + at, max(len(at) - most_words + 1, 0)
+        least = reduce(np.minimum, (ranked[shift:][:windows] for shift in range(most_words)))
+        return least[sentence[:windows] == sentence[most_words - 1 :]] % _POSITIONS + 1
+
+
+def _interval_of(positions: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    return np.searchsorted(edges, positions, side="right") - 1
+
+
+def _hash_blocks(batches: Batches, shape: SpanShape) -> Batches:
+    for block in text_blocks(batches):
+        row_of = {tuple(key.values()): row for row, key in enumerate(block["key"].to_pylist())}
+        in_order = [row_of[key] for key in sorted(row_of)]
+        keys, texts = block["key"].take(in_order), block["text"]
+        spans = shape.spans(texts[row].as_py() for row in in_order)
+        if not len(spans):
+            continue
+        spans = spans.sort_by([(name, "ascending") for name in (*_HASH, "row", "start")])
+        is_first = np.zeros(len(spans), bool)
+        is_first[group_bounds(spans, _HASH)[:-1]] = True
+        for found in spans.filter(is_first), _covered_ranges(spans.filter(~is_first)):
+            ranges = found.select(["start", "stop", *_HASH])
+            yield ranges.add_column(0, "key", keys.take(found["row"]))
+
 
-    repeated = spans.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    suspects = stage(lookup(spans, repeated, ["hash"], "left_semi"))
-    place = F.struct("key", "start")
-    firsts = suspects.groupBy("hash", "proof").agg(F.min(place).alias("first"))
-    return lookup(suspects, firsts, ["hash", "proof"], "inner").where(place != F.col("first"))
+def _covered_ranges(spans: pa.RecordBatch) -> pa.RecordBatch:
+    """Merge the spans of each text that overlap or touch. The results have no hash."""
+    row = spans["row"].to_numpy() * _POSITIONS
+    starts, stops = (np.sort(row + spans[end].to_numpy()) for end in ("start", "stop"))
+    joints = np.flatnonzero(starts[1:] <= stops[:-1])
+    row, start = np.divmod(np.delete(starts, joints + 1), _POSITIONS)
+    stop, no_hash = np.delete(stops, joints) % _POSITIONS, pa.nulls(len(row), pa.int64())
+    return pa.record_batch([no_hash, no_hash, row, start, stop], schema=spans.schema)
 
 
-def _cut_out(shape: SpanShape, text: str | None, starts: list[int], stops: list[int]) -> tuple:
+def _cut_out(text: str | None, starts: list[int], stops: list[int]) -> tuple:
     if text is None:
         return None, 0, 0, 0
-    covered = set().union(*map(range, starts, stops))
-    kept, lost_words = [], 0
-    for number, sentence in enumerate(chain.from_iterable(shape.parts(text))):
-        if number not in covered:
+    covered = bytearray(len(text))
+    for start, stop in zip(starts, stops):
+        covered[start:stop] = b"\x01" * (stop - start)
+    kept, lost_sentences, stop = [], 0, 0
+    for sentence in split_sentences(text):
+        start, stop = stop, stop + len(sentence.split())
+        lost_words = covered.count(1, start, stop)
+        if not lost_words:
             kept.append(sentence)
             continue
-        lost_words += len(sentence.split())
-        if kept and "\n" in sentence and "\n" not in kept[-1].lstrip():
-            # The removed sentence ended a line, which must not run into the next one.
-            kept[-1] = kept[-1].rstrip() + sentence[len(sentence.rstrip()) :]
+        lost_sentences += 1
+        if lost_words < stop - start:
+            words = zip(_SPACED_WORD.findall(sentence), covered[start:stop])
+            kept.append("".join(word for word, is_lost in words if not is_lost))
+        ending = sentence[len(sentence.rstrip()) :]
+        if kept and "\n" in ending and "\n" not in kept[-1].lstrip():
+            # The removed words ended a line, which must not run into the next one.
+            kept[-1] = kept[-1].rstrip() + ending
     remaining = "".join(kept)
-    return remaining, len(covered), lost_words, len(text) - len(remaining)
+    return remaining, lost_sentences, covered.count(1), len(text) - len(remaining)

@@ -9,7 +9,12 @@ from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from graftwork.llm import queries
 from graftwork.llm.inputs import read_corpus_table
-from graftwork.llm.sentence_spans import SpanShape, remove_repeated_spans, split_sentences
+from graftwork.llm.sentence_spans import (
+    SpanShape,
+    hashed_spans,
+    remove_repeated_spans,
+    split_sentences,
+)
 from tests.llm.corpus import documents, prose
 from tests.support import bag, rows
 
@@ -119,11 +124,46 @@ def some_words(least, most):
 @given(some_words(51, 51), st.lists(some_words(0, 30), min_size=4, max_size=4))
 def test_over_fifty_shared_words_without_a_stop_always_share_a_span(passage, around):
     def hashes(before, after):
-        return {span[:2] for span in SpanShape().spans(" ".join(before + passage + after))}
+        spans = SpanShape().spans([" ".join(before + passage + after)]).to_pylist()
+        return {(span["hash"], span["proof"]) for span in spans}
 
     assert hashes(*around[:2]) & hashes(*around[2:])
 
 
+def some_texts():
+    lengths = st.one_of(some_words(1, 9), some_words(18, 27), some_words(49, 70))
+    sentence = st.tuples(lengths.map(" ".join), st.sampled_from([". ", "!\t", "\n", ".\n\n"]))
+    text = st.lists(sentence.map("".join), max_size=6).map("".join)
+    return st.lists(st.tuples(st.sampled_from(["", " \n"]), text).map("".join), max_size=4)
+
+
+@given(some_texts())
+def test_the_spans_of_a_block_are_those_of_each_text_alone(texts):
+    found = SpanShape().spans(texts).to_pylist()
+    expected = [(row, *span) for row, text in enumerate(texts) for span in plain_spans(text)]
+    assert sorted((span["row"], span["start"], span["stop"]) for span in found) == expected
+
+
+@pytest.mark.parametrize("block_rows", [1, 3, 100])
+def test_the_result_does_not_depend_on_the_blocks(spark, configure, block_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(block_rows)})
+    ids = [9, None, 4, 4, 7, None, 2, 11, 5, 3]
+    pairs = [(key, f"{prose(at % 3, 4)} {prose(10 + at, 3)}") for at, key in enumerate(ids)] * 2
+    kept = plain_dedup(pairs)
+    result = remove_repeated_spans(documents(spark, pairs).coalesce(1)).collect()
+    expected = [(pair[0], kept[pair]) for pair in pairs]
+    assert bag((row.doc_id, row.text.split()) for row in result) == bag(expected)
+
+
+def test_repeats_inside_a_block_leave_it_as_one_range_for_each_text(spark):
+    pairs = [(0, "spam " * 100_000), *((n, prose(1, 6)) for n in range(1, 200))]
+    spans = hashed_spans(documents(spark, pairs).coalesce(1))
+    # The first text is a span itself, and its last part of 12 words ends spans of 25 to 36.
+    assert rows(spans.where("hash IS NOT NULL").groupBy("key.doc_id").count()) == [(0, 13), (1, 4)]
+    settled = rows(spans.where("hash IS NULL"), "key.doc_id", "start", "stop")
+    assert settled == [(0, 1, 100_000), *((n, 0, 54) for n in range(2, 200))]
+
+
 def test_a_passage_in_every_document_stays_once(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = documents(spark, [(n, f"{prose(n, 3)} {prose(0, 6)}") for n in range(1, 600)])
