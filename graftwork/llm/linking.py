@@ -27,10 +27,7 @@ def in_tiles(
     ``side`` is 0 in a tile of one part, and else -1 or 1. The sizes may be estimates: they decide
     only how the work is spread.
     """
-    needed = F.ceil(F.col("size") / part_size).alias("parts")
-    crowded = stage(sizes.where(F.col("size") > part_size).select(*bucket, needed))
-    crowded = crowded.hint("broadcast" if crowded.count() <= BROADCAST_ROWS else "merge")
-
+    crowded = _crowded(sizes, bucket, part_size, parts="size")
     parts = F.coalesce("parts", F.lit(1))
     own, other = F.pmod(F.xxhash64("node"), parts), F.col("other")
     place = {
@@ -47,6 +44,32 @@ def in_tiles(
     )
 
 
+def in_grid(
+    members: DataFrame, sizes: DataFrame, bucket: Sequence[str], part_size: int = PART_SIZE
+) -> DataFrame:
+    """``in_tiles`` for buckets in which only the few members with ``is_home`` must meet the rest.
+
+    These ``hosts`` are dealt to the rows of a grid, and all members to its columns. A host fills
+    its row, and a member visits its column as a guest. So however large a bucket is, no guest is
+    copied until the hosts alone exceed ``part_size``.
+    """
+    crowded = _crowded(sizes, bucket, part_size, rows="hosts", columns="size")
+    rows, columns = (F.greatest(name, F.lit(1)) for name in ("rows", "columns"))
+    # From a member's own tile, negative steps lead through its column and positive ones its row.
+    steps = F.sequence(1 - rows, F.when(F.col("is_home"), columns - 1).otherwise(0))
+    own, step = F.hash("node"), F.col("step")
+    row = F.pmod(own + F.least(step, F.lit(0)), rows)
+    column = F.pmod(own + F.greatest(step, F.lit(0)), columns)
+    return (
+        members.join(crowded, list(bucket), "left")
+        .withColumn("step", F.explode(steps))
+        .withColumns({"tile": row * columns + column, "is_home": F.col("is_home") & (step >= 0)})
+        .drop("rows", "columns", "step")
+        .repartition(*bucket, "tile")
+        .sortWithinPartitions(*bucket, "tile")
+    )
+
+
 def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ends of some links in ascending order, and the lowest end that each is connected to.
 
@@ -63,3 +86,10 @@ def with_leaders(classes: DataFrame, links: DataFrame) -> DataFrame:
     leaders = linked.groupBy("root").agg(F.min("first").alias("leader"))
     led = lookup(linked, leaders, ["root"]).select("node", "leader")
     return classes.join(led, "node", "left").withColumn("leader", F.coalesce("leader", "first"))
+
+
+def _crowded(sizes: DataFrame, bucket: Sequence[str], part_size: int, **counts: str) -> DataFrame:
+    """The buckets that exceed one part, with the parts that each of the named counts needs."""
+    needed = (F.ceil(F.col(count) / part_size).alias(name) for name, count in counts.items())
+    crowded = stage(sizes.where(F.col("size") > part_size).select(*bucket, *needed))
+    return crowded.hint("broadcast" if crowded.count() <= BROADCAST_ROWS else "merge")

@@ -20,7 +20,7 @@ from graftwork.functions.joins import lookup
 from graftwork.functions.staging import stage
 from graftwork.llm.covering_code import meeting_anchors
 from graftwork.llm.documents import document_key, unused_name, whole_text
-from graftwork.llm.linking import PART_SIZE, in_tiles, local_roots, with_leaders
+from graftwork.llm.linking import PART_SIZE, in_grid, local_roots, with_leaders
 from graftwork.llm.workers import Batches, expand_ranges, map_batches, per_row, whole_groups
 
 _SEED = 42
@@ -95,8 +95,9 @@ def close_links(nodes: DataFrame, max_distance: int, part_size: int = PART_SIZE)
 
     share = min(_SEEN_PER_PART / part_size, 1.0)
     seen = copies(nodes.sample(share, _SEED)).groupBy("anchor")
-    sizes = seen.agg((F.count("*") / share).alias("size"))
-    tiles = in_tiles(copies(nodes), sizes, ["anchor"], part_size).drop("side")
+    size, hosts = F.count("*") / share, F.count_if("is_home") / share
+    sizes = seen.agg(size.alias("size"), hosts.alias("hosts"))
+    tiles = in_grid(copies(nodes), sizes, ["anchor"], part_size)
     return map_batches(tiles, partial(_compare, distance=max_distance), "a bigint, b bigint")
 
 
