@@ -157,7 +157,7 @@ def _later_occurrences(docs: DataFrame, shape: SpanShape) -> DataFrame:
 
 
 class _Block:
-    """Texts as one run of words, and the positions in it at which texts, lines and sentences end."""
+    """Texts as one run of words, and the positions at which texts, lines and sentences end."""
 
     def __init__(self, texts: Iterable[str]):
         spaced, text_words, sentence_words, ends_line = [], [0], [0], [False]
