@@ -1,29 +1,27 @@
 """Find the upstream commits of patches that lack a usable commit tag, by their changed lines.
 
-Copies of a change are compared once. MinHash bands pick the candidates: a band is several lines
-of a change, so two changes meet only if they agree on all of them, however common each line is.
-Every candidate's similarity is then computed exactly from the lines themselves.
+A line that only patches have, or only commits, adds to the size of a change and to nothing else.
+The other lines become *tokens*, numbered from the rarest up, and changes of equal size and tokens
+are compared once. Similar changes share one of their first few tokens, so they meet on those, and
+on a common line only if they consist mostly of common lines. That join itself drops the pairs that
+cannot be similar enough, so they are never shuffled. No match is lost on the way.
 """
 
 from __future__ import annotations
 
-from math import ceil, log, log1p
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftwork.functions.joins import lookup, salted_join
+from graftwork.functions.ordering import number_rows
 from graftwork.functions.staging import stage, stage_together
 from graftwork.operators.trees import patch_lines, untagged_patches
 
 _PATCH = ["branch", "path"]
+_SET = ["size", "tokens"]
 
-# The chance that a pair right at the threshold is missed. It falls steeply for closer pairs.
-MISS_RATE = 0.001
-
-# A band has as many lines, up to a limit, as a pair at the threshold shares with this chance.
-_BAND_CHANCE = 0.125
-_MOST_BAND_LINES = 8
+# The 64-bit words of a set's sketch, in which each token flips one bit.
+_SKETCH = ["sketch0", "sketch1", "sketch2", "sketch3"]
 
 # The filters use a threshold this much lower, so that floating-point error never loses a pair.
 _SLACK = 1e-9
@@ -35,17 +33,27 @@ def match_untagged_patches(
     """Every untagged patch and commit whose changed lines reach a Jaccard ``similarity``."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    commit_sets, untagged = stage_together(_commit_sets(commits), untagged_patches(tree))
-    changes = patch_lines(tree).where(_is_change(F.col("line"))).select(*_PATCH, "line")
-    changed = stage(changes.join(untagged, _PATCH, "left_semi").distinct())
-    largest = commit_sets.agg(F.max("size")).first()[0] or 0
-    patch_sets = stage(_patch_sets(changed, largest / (threshold - _SLACK)))
-
-    candidates = stage(_candidates(patch_sets, commit_sets, threshold - _SLACK))
-    similar = _compare(candidates, patch_sets, commit_sets).where(F.col("similarity") >= threshold)
-    patches = patch_sets.select(F.col("digest").alias("patch_digest"), *_PATCH)
-    upstream = commit_sets.select(F.col("digest").alias("commit_digest"), "full_sha")
-    matches = salted_join(similar.join(patches, "patch_digest"), upstream, "commit_digest")
+    lowered = threshold - _SLACK
+    sides = untagged_patches(tree), _commit_changes(commits)
+    untagged, upstream = stage_together(
+        *(side.withColumn("change", F.monotonically_increasing_id()) for side in sides)
+    )
+    largest = upstream.agg(F.max("size")).first()[0] or 0
+    lines = (
+        _untagged_lines(tree, untagged, largest / lowered),
+        upstream.select("change", "size", F.explode("lines").alias("line")),
+    )
+    vocabulary = stage(_vocabulary(*lines))
+    changes = stage_together(*(_tokenized(side, vocabulary, lowered) for side in lines))
+    sets = stage_together(*map(_distinct_sets, changes))
+
+    candidates = _candidates(*sets, lowered)
+    similar = _compare(candidates, *sets).where(F.col("similarity") >= threshold)
+    patches, originals = stage_together(
+        _with_key(untagged, changes[0], sets[0]).select(F.col("key").alias("patch"), *_PATCH),
+        _with_key(upstream, changes[1], sets[1]).select(F.col("key").alias("commit"), "full_sha"),
+    )
+    matches = salted_join(salted_join(similar, patches, "patch"), originals, "commit")
     return matches.select(*_PATCH, "full_sha", "similarity")
 
 
@@ -54,59 +62,100 @@ def _is_change(line: Column) -> Column:
     return added | (line.startswith("-") & ~line.startswith("---"))
 
 
-def _as_set(rows: DataFrame) -> DataFrame:
-    """``digest`` identifies a set. ``key`` and ``tokens`` are 64-bit stand-ins for it and its
-    lines; if two collide, that can only add a candidate, which the exact check then rejects."""
-    digest = F.unhex(F.sha2(F.array_join(F.sort_array("lines"), "\n"), 256))
-    tokens = F.sort_array(F.transform("lines", lambda line: F.xxhash64(line)))
-    described = rows.withColumns({"digest": digest, "size": F.size("lines"), "tokens": tokens})
-    return described.withColumn("key", F.xxhash64("tokens"))
-
-
-def _commit_sets(commits: DataFrame) -> DataFrame:
+def _commit_changes(commits: DataFrame) -> DataFrame:
     lines = F.array_distinct(F.filter(F.split("diff", "\n"), _is_change))
     with_diff = commits.where(F.col("diff").isNotNull())
-    return _as_set(with_diff.select("full_sha", lines.alias("lines")))
+    return with_diff.select("full_sha", lines.alias("lines")).withColumn("size", F.size("lines"))
 
 
-def _patch_sets(changed: DataFrame, largest_match: float) -> DataFrame:
+def _untagged_lines(tree: DataFrame, untagged: DataFrame, largest_match: float) -> DataFrame:
     """A patch with more lines than any diff could match is ruled out before its lines are gathered,
     which bounds every gathered set by the size of one commit row."""
-    oversized = changed.groupBy(*_PATCH).count().where(F.col("count") > largest_match)
-    possible = lookup(changed, oversized, _PATCH, "left_anti")
-    return _as_set(possible.groupBy(*_PATCH).agg(F.collect_list("line").alias("lines")))
+    lines = patch_lines(tree).where(_is_change(F.col("line")))
+    changed = stage(lines.join(untagged, _PATCH).select("change", "line").distinct())
+    sizes = changed.groupBy("change").agg(F.count("*").alias("size"))
+    return lookup(changed, sizes.where(F.col("size") <= largest_match), ["change"], "inner")
 
 
-def _candidates(patch_sets: DataFrame, commit_sets: DataFrame, threshold: float) -> DataFrame:
-    """``(patch, commit)`` keys of the sets of comparable size that share a band."""
-    lines = max(min(int(log(_BAND_CHANCE) / log(threshold)), _MOST_BAND_LINES), 1)
-    bands = ceil(log(MISS_RATE) / log1p(-(threshold**lines)))
+def _vocabulary(of_patches: DataFrame, of_commits: DataFrame) -> DataFrame:
+    """A ``token`` for each ``line`` that both sides have, rising with the pairs that share it."""
+    in_patches = of_patches.groupBy("line").agg(F.count("*").alias("patches"))
+    in_commits = of_commits.groupBy("line").agg(F.count("*").alias("commits"))
+    pairs = (F.col("patches").cast("double") * F.col("commits")).alias("pairs")
+    shared = stage(in_patches.join(in_commits, "line").select("line", pairs))
+    return number_rows(shared, ["pairs", "line"], "token").select("line", "token")
 
-    def band(number: Column) -> Column:
-        def least(seed: Column) -> Column:
-            return F.array_min(F.transform("tokens", lambda token: F.xxhash64(token, seed)))
 
-        seeds = F.sequence(number * lines, (number + 1) * lines - 1)
-        return F.xxhash64(F.transform(seeds, least))
+def _tokenized(lines: DataFrame, vocabulary: DataFrame, threshold: float) -> DataFrame:
+    """The sorted ``tokens`` of each change that has enough of them to match anything."""
+    tokens = F.sort_array(F.collect_list("token")).alias("tokens")
+    gathered = lines.join(vocabulary, "line").groupBy("change", "size").agg(tokens)
+    return gathered.where(F.size("tokens") >= threshold * F.col("size"))
 
-    def banded(sets: DataFrame, side: str) -> DataFrame:
-        distinct = sets.where(F.col("size") > 0).select("key", "size", "tokens").distinct()
-        every = F.explode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), band))
-        return distinct.select("key", "size", every).toDF(side, f"{side}_size", "band")
 
-    left, right = stage_together(banded(patch_sets, "patch"), banded(commit_sets, "commit"))
-    sizes = "patch_size", "commit_size"
-    comparable = F.least(*sizes) >= threshold * F.greatest(*sizes)
-    return salted_join(left, right, "band").where(comparable).select("patch", "commit").distinct()
+def _distinct_sets(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(_SET).agg(F.min("change").alias("key"))
+
+
+def _with_key(named: DataFrame, changes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the ``key`` of the set that each change was compared as."""
+    return named.join(changes.join(sets, _SET).select("change", "key"), "change")
+
+
+def _candidates(patch_sets: DataFrame, commit_sets: DataFrame, threshold: float) -> DataFrame:
+    """``(patch, commit)`` keys of all similar sets, and of few others.
+
+    A pair needs to pass only at the first token that it shares. There the two differ in their
+    previous token, and can share no more than the tokens that either has left. They also differ in
+    at least as many tokens as their sketches differ in bits.
+    """
+
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(f"patch_{name}"), F.col(f"commit_{name}")
+
+    left, right = stage_together(
+        _prefixes(patch_sets, "patch", threshold), _prefixes(commit_sets, "commit", threshold)
+    )
+    met_before = F.coalesce(F.col("patch_previous") == F.col("commit_previous"), F.lit(False))
+    differing = sum(F.bit_count(one.bitwiseXOR(other)) for one, other in map(both, _SKETCH))
+    most_shared = F.least(*both("left"), (sum(both("count")) - differing) / 2)
+    possible = ~met_before & (most_shared >= sum(both("size")) * (threshold / (1 + threshold)))
+    return salted_join(left, right, "token").where(possible).select("patch", "commit").distinct()
+
+
+def _prefixes(sets: DataFrame, side: str, threshold: float) -> DataFrame:
+    """One row for each ``token`` of a set that can be the first it shares with a similar set."""
+
+    def sketch(word: int) -> Column:
+        def flip(bits: Column, token: Column) -> Column:
+            bit = (F.floor(token / len(_SKETCH)) % 64).cast("int")
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+
+        own = F.filter("tokens", lambda token: token % len(_SKETCH) == word)
+        return F.aggregate(own, F.lit(0).cast("bigint"), flip)
+
+    count = F.size("tokens")
+    prefix = F.slice("tokens", 1, (count - F.ceil(threshold * F.col("size")) + 1).cast("int"))
+    facts = {
+        "count": count,
+        "left": count - F.col("at"),
+        "previous": F.get("tokens", F.col("at") - 1),
+        **{name: F.col(name) for name in ("size", *_SKETCH)},
+    }
+    described = (fact.alias(f"{side}_{name}") for name, fact in facts.items())
+    return (
+        sets.withColumns({name: sketch(word) for word, name in enumerate(_SKETCH)})
+        .select("*", F.posexplode(prefix).alias("at", "token"))
+        .select("token", F.col("key").alias(side), *described)
+    )
 
 
 def _compare(candidates: DataFrame, patch_sets: DataFrame, commit_sets: DataFrame) -> DataFrame:
-    """The exact similarity of the sets behind each pair of keys, from their lines."""
+    """The exact similarity of the sets behind each pair of keys."""
     compared = candidates
-    for side, sets in (("patch", patch_sets), ("commit", commit_sets)):
-        needed = lookup(sets, candidates.select(side).distinct().toDF("key"), ["key"], "left_semi")
-        needed = needed.select("key", "digest", "lines").dropDuplicates(["digest"])
-        compared = compared.join(needed.toDF(side, f"{side}_digest", f"{side}_lines"), side)
-    common = F.size(F.array_intersect("patch_lines", "commit_lines"))
-    similarity = common / (F.size("patch_lines") + F.size("commit_lines") - common)
-    return compared.select("patch_digest", "commit_digest", similarity.alias("similarity"))
+    for side, sets in (("commit", commit_sets), ("patch", patch_sets)):
+        described = sets.select("key", *_SET).toDF(side, f"{side}_size", f"{side}_tokens")
+        compared = compared.join(described, side)
+    common = F.size(F.array_intersect("patch_tokens", "commit_tokens"))
+    similarity = common / (F.col("patch_size") + F.col("commit_size") - common)
+    return compared.select("patch", "commit", similarity.alias("similarity"))

@@ -51,6 +51,7 @@ _NAMES_PER_TASK = 10_000
 _BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 16 << 20
 _OPENING_COST = 64 << 10
+_BUFFER = 64 << 10
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -83,6 +84,7 @@ def write_files(parts: DataFrame, folder: str) -> None:
     """Make a new folder of ``(path, position, content)`` rows, joining each path's in order.
 
     The folder gets its name only when every file is complete, and then a ``_SUCCESS`` file.
+    ``parts`` is read twice, first to count the work, so stage it if it is costly to compute.
     """
     spark = parts.sparkSession
     target = StoragePath(spark, str(folder))
@@ -92,7 +94,8 @@ def write_files(parts: DataFrame, folder: str) -> None:
     draft = StoragePath(spark, f"{workplace}/files")
     draft.create_folder()
     try:
-        in_order = parts.repartition("path").sortWithinPartitions("path", "position")
+        shares = parts.repartition(_writing_tasks(parts), "path")
+        in_order = shares.sortWithinPartitions("path", "position")
         contents = in_order.select("path", F.col("content").cast("binary"))
         contents.mapInArrow(partial(_write, workplace=workplace), "path string").count()
         if not draft.rename_to(target):
@@ -107,6 +110,13 @@ def arrow_path(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(location, safe=":/@") if ":/" in location else location)
 
 
+def _writing_tasks(parts: DataFrame) -> int:
+    """Spark sizes tasks by bytes alone, which would leave any number of small files to a few."""
+    size = F.sum(F.octet_length(F.col("content").cast("binary")))
+    work = parts.agg(size + F.approx_count_distinct("path") * _OPENING_COST).first()[0] or 1
+    return max(ceil(work / _BYTES_PER_TASK), parts.sparkSession.sparkContext.defaultParallelism)
+
+
 def _rows(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
@@ -151,13 +161,16 @@ def _read(batches: Batches) -> Batches:
 
 def _write(batches: Batches, workplace: str) -> Batches:
     system, root = arrow_path(workplace)
-    for path, parts in groupby(_rows(batches), itemgetter("path")):
-        # Each attempt writes under a name of its own, so a repeated task leaves no half file.
-        attempt, final = f"{root}/{uuid.uuid4().hex}", f"{root}/files/{path}"
-        with system.open_output_stream(attempt, compression=None) as file:
+    # Each attempt writes in a folder of its own, so a repeated task leaves no half file and tasks
+    # do not queue for one folder's lock.
+    own, create_folder = f"{root}/{uuid.uuid4().hex}", cache(system.create_dir)
+    for number, (path, parts) in enumerate(groupby(_rows(batches), itemgetter("path"))):
+        attempt, final = f"{own}/{number}", f"{root}/files/{path}"
+        create_folder(own)
+        with system.open_output_stream(attempt, compression=None, buffer_size=_BUFFER) as file:
             for part in parts:
                 file.write(part["content"])
-        system.create_dir(final.rpartition("/")[0])
+        create_folder(final.rpartition("/")[0])
         system.move(attempt, final)
     return iter(())
 

@@ -202,6 +202,29 @@ def test_common_lines_make_few_candidates(table, monkeypatch):
     assert compare.call_args.args[0].count() < 10_000
 
 
+def test_short_changes_do_not_meet_on_one_line_that_all_have(table, monkeypatch):
+    compare = Mock(wraps=patch_matching._compare)
+    monkeypatch.setattr(patch_matching, "_compare", compare)
+    changes = {n: ["+}", f"-old {n}", f"+new {n}"] for n in range(1000)}
+    tree = [row for n, lines in changes.items() for row in tree_file("X", f"patches.x/{n}", *lines)]
+    commits = [commit(digest(n), diff="\n".join(lines)) for n, lines in changes.items()]
+    found = rows(match_untagged_patches(table("tree_lines", tree), table("commits", commits)))
+    assert found == sorted(("X", f"patches.x/{n}", digest(n), 1.0) for n in changes)
+    assert compare.call_args.args[0].count() == len(changes)
+
+
+def test_changes_that_differ_only_in_unmatched_lines_are_compared_once(table, monkeypatch):
+    compare = Mock(wraps=patch_matching._compare)
+    monkeypatch.setattr(patch_matching, "_compare", compare)
+    common = ["+", "+}", "+return 0;"]
+    paths, shas = [f"patches.x/{n}" for n in range(5)], [digest(n) for n in range(1200)]
+    tree = [row for path in paths for row in tree_file("X", path, *common, f"+{path}")]
+    commits = [commit(sha, diff="\n".join([*common, f"-{sha}"])) for sha in shas]
+    found = rows(match_untagged_patches(table("tree_lines", tree), table("commits", commits)))
+    assert found == sorted(("X", path, sha, 0.6) for path in paths for sha in shas)
+    assert compare.call_args.args[0].count() == 1
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 1.0])
 def test_patch_matching_finds_exactly_the_pairs_that_comparing_all_finds(table, threshold):
     rng = random.Random(5)

@@ -162,6 +162,23 @@ def test_a_folder_of_files_appears_whole_or_not_at_all(spark, tmp_path):
         write_files(parts, tmp_path / "new")
 
 
+def test_many_small_files_are_spread_over_tasks_by_their_number(spark, tmp_path, monkeypatch):
+    path = F.format_string("d%d/%d", F.col("id") % 3, F.col("id") % 30_000)
+    parts = spark.range(60_000).select(path, -F.col("id"), F.format_string("%d;", "id"))
+    given, map_in_arrow = [], type(parts).mapInArrow
+
+    def recording(shares, *arguments):
+        given.append(shares)
+        return map_in_arrow(shares, *arguments)
+
+    monkeypatch.setattr(type(parts), "mapInArrow", recording)
+    write_files(parts.toDF("path", "position", "content"), tmp_path / "new")
+    per_task = given[0].groupBy(F.spark_partition_id()).agg(F.count_distinct("path").alias("files"))
+    assert max(task.files for task in per_task.collect()) < 3000
+    written = {file: file.read_text() for file in tmp_path.glob("new/*/*")}
+    assert written == {tmp_path / f"new/d{n % 3}/{n}": f"{n + 30_000};{n};" for n in range(30_000)}
+
+
 def test_a_checkout_becomes_lines_with_paths_from_its_root(spark, tmp_path):
     root = tmp_path / "tree [é😀]"
     # Made up for the test: the patch is deliberately not valid UTF-8.
