@@ -23,7 +23,7 @@ _SET = ["size", "tokens"]
 # The 64-bit words of a set's sketch, in which each token flips one bit.
 _SKETCH = ["sketch0", "sketch1", "sketch2", "sketch3"]
 
-# The filters use a threshold this much lower, so that floating-point error never loses a pair.
+# The filters lower the threshold by this share, so that floating-point error never loses a pair.
 _SLACK = 1e-9
 
 
@@ -33,17 +33,16 @@ def match_untagged_patches(
     """Every untagged patch and commit whose changed lines reach a Jaccard ``similarity``."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    lowered = threshold - _SLACK
+    lowered = threshold * (1 - _SLACK)
     sides = untagged_patches(tree), _commit_changes(commits)
     untagged, upstream = stage_together(
         *(side.withColumn("change", F.monotonically_increasing_id()) for side in sides)
     )
     largest = upstream.agg(F.max("size")).first()[0] or 0
-    lines = (
-        _untagged_lines(tree, untagged, largest / lowered),
-        upstream.select("change", "size", F.explode("lines").alias("line")),
-    )
-    vocabulary = stage(_vocabulary(*lines))
+    of_patches = stage(_untagged_lines(tree, untagged))
+    of_commits = upstream.select("change", "size", F.explode("lines").alias("line"))
+    vocabulary = stage(_vocabulary(of_patches, of_commits))
+    lines = _with_size(of_patches, largest / lowered), of_commits
     changes = stage_together(*(_tokenized(side, vocabulary, lowered) for side in lines))
     sets = stage_together(*map(_distinct_sets, changes))
 
@@ -68,11 +67,14 @@ def _commit_changes(commits: DataFrame) -> DataFrame:
     return with_diff.select("full_sha", lines.alias("lines")).withColumn("size", F.size("lines"))
 
 
-def _untagged_lines(tree: DataFrame, untagged: DataFrame, largest_match: float) -> DataFrame:
+def _untagged_lines(tree: DataFrame, untagged: DataFrame) -> DataFrame:
+    lines = patch_lines(tree).where(_is_change(F.col("line")))
+    return lines.join(untagged, _PATCH).select("change", "line").distinct()
+
+
+def _with_size(changed: DataFrame, largest_match: float) -> DataFrame:
     """A patch with more lines than any diff could match is ruled out before its lines are gathered,
     which bounds every gathered set by the size of one commit row."""
-    lines = patch_lines(tree).where(_is_change(F.col("line")))
-    changed = stage(lines.join(untagged, _PATCH).select("change", "line").distinct())
     sizes = changed.groupBy("change").agg(F.count("*").alias("size"))
     return lookup(changed, sizes.where(F.col("size") <= largest_match), ["change"], "inner")
 

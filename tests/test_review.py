@@ -225,6 +225,13 @@ def test_changes_that_differ_only_in_unmatched_lines_are_compared_once(table, mo
     assert compare.call_args.args[0].count() == 1
 
 
+def test_a_tiny_threshold_matches_changes_that_share_one_line(table):
+    tree = table("tree_lines", tree_file("X", "patches.x/0", "+a", "+b"))
+    commits = [commit(digest(0), diff="+b\n+c\n+d"), commit(digest(1), diff="+e")]
+    found = match_untagged_patches(tree, table("commits", commits), 1e-12)
+    assert rows(found) == [("X", "patches.x/0", digest(0), 0.25)]
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 1.0])
 def test_patch_matching_finds_exactly_the_pairs_that_comparing_all_finds(table, threshold):
     rng = random.Random(5)
