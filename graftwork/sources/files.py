@@ -162,11 +162,11 @@ def _read(batches: Batches) -> Batches:
 def _write(batches: Batches, workplace: str) -> Batches:
     system, root = arrow_path(workplace)
     # Each attempt writes in a folder of its own, so a repeated task leaves no half file and tasks
-    # do not queue for one folder's lock.
+    # do not queue for one folder's lock. A task that starts after the workplace is gone fails.
     own, create_folder = f"{root}/{uuid.uuid4().hex}", cache(system.create_dir)
     for number, (path, parts) in enumerate(groupby(_rows(batches), itemgetter("path"))):
         attempt, final = f"{own}/{number}", f"{root}/files/{path}"
-        create_folder(own)
+        create_folder(own, recursive=False)
         with system.open_output_stream(attempt, compression=None, buffer_size=_BUFFER) as file:
             for part in parts:
                 file.write(part["content"])

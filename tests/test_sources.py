@@ -179,6 +179,22 @@ def test_many_small_files_are_spread_over_tasks_by_their_number(spark, tmp_path,
     assert written == {tmp_path / f"new/d{n % 3}/{n}": f"{n + 30_000};{n};" for n in range(30_000)}
 
 
+def test_a_task_that_outlives_a_failed_write_leaves_nothing(spark, tmp_path, monkeypatch):
+    parts = frame(spark, "path string, position int, content string", [("d/f", 1, "a")])
+    late, map_in_arrow = [], type(parts).mapInArrow
+
+    def abandoning(shares, *arguments):
+        late.append(map_in_arrow(shares, *arguments))
+        raise OSError("lost")
+
+    monkeypatch.setattr(type(parts), "mapInArrow", abandoning)
+    with pytest.raises(OSError, match="lost"):
+        write_files(parts, tmp_path / "new")
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        late[0].count()
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_checkout_becomes_lines_with_paths_from_its_root(spark, tmp_path):
     root = tmp_path / "tree [é😀]"
     # Made up for the test: the patch is deliberately not valid UTF-8.
