backport_fidelity: gather patch lines in tasks of bounded size

Symptom: backport_fidelity spills to disk on large source trees.
Evidence: Each scanning task sorted all the lines it unpacked to collect them into patch files (4,000,000 rows in 6 tasks at 0.07 GB). On a larger copy, Spark's event log puts all spill in that stage.
Fix: The scan only passes lines on. They are gathered after the shuffle, in a number of tasks that follows the row count in the tree's file footers.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 649 -> 607 s, shuffle 3.05 -> 2.28 GB, spill 0.86 -> 0.00 GB, read 1.44 -> 1.36 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 294 -> 151 MB; at 6 GB of input CPU 2346 -> 2029 s, shuffle 18.47 -> 13.79 GB, spill 5.49 -> 0.00 GB, read 8.65 -> 8.12 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 336 -> 772 MB; with hot keys, at 1 GB of input CPU 619 -> 598 s, shuffle 2.20 -> 1.85 GB, spill 1.03 -> 0.00 GB, read 1.33 -> 1.25 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 193 -> 147 MB.

@@ -15,6 +15,9 @@ from graftwork.operators.trees import patch_commit_tags, patch_lines
 
 RANGES = ("old_start", "old_count", "new_start", "new_count")
 
+# A task that sorts lines gets about this many, which take some tens of megabytes.
+ROWS_PER_TASK = 250_000
+
 _PATCH = ["patch", "branch"]
 _CHANGE = ["sha", "path", "line"]
 _NO_FILE = "/dev/null"
@@ -26,13 +29,18 @@ def commit_hunks(commits: DataFrame, *keys: str) -> DataFrame:
 
 
 def patch_hunks(tree: DataFrame) -> DataFrame:
-    """The hunks of each ``patch`` file of each ``branch``, as in ``commit_hunks``."""
+    """The hunks of each ``patch`` file of each ``branch``, as in ``commit_hunks``.
+
+    Gathering lines into files sorts them, and a scanning task unpacks far more lines than it can
+    hold. So it only passes them on, to as many tasks as their number calls for.
+    """
     line = F.col("line")
     # Other lines matter only as something that stands between two of these.
     telling = F.when(F.left(line, F.lit(1)).isin("+", "-", "@"), line).otherwise("").alias("line")
-    lines = F.sort_array(F.collect_list(F.struct("line_no", telling)))["line"]
-    patches = patch_lines(tree).groupBy(F.col("path").alias("patch"), "branch")
-    return _hunks(patches.agg(lines.alias("lines")))
+    lines = patch_lines(tree).select(F.col("path").alias("patch"), "branch", "line_no", telling)
+    patches = lines.repartition(_tasks_for(tree), *_PATCH).groupBy(_PATCH)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    return _hunks(patches.agg(in_order.alias("lines")))
 
 
 def hunk_index(commits: DataFrame) -> DataFrame:
@@ -118,6 +126,12 @@ def backport_fidelity(tree: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def _tasks_for(table: DataFrame) -> int:
+    """Enough tasks for all cores, and for the rows that a stored table's file footers count."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return max(cores, table.count() // ROWS_PER_TASK + 1)
+
+
 def _hunks(diffs: DataFrame) -> DataFrame:
     """Replace ``lines`` by one row per hunk. A hunk runs to the next one, whatever its counts."""
     keys, lines = diffs.drop("lines").columns, F.col("lines")
