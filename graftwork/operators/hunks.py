backport_collisions: sort only the runs of lines that can meet

Symptom: backport_collisions spills to disk. Apart from gathering patch lines, its tasks hold most while they sort runs of lines.
Evidence: Every hunk was cut into runs that carried its path and branch, even in files that the other side never changes. At 0.07 GB the join sorted 2,186,069 runs to give 20,849 rows.
Fix: Only hunks in files that both a fix and its branch's patches change become runs. These carry a number for the file, and the patches' runs are made in as many tasks as their count needs.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 698 -> 685 s, shuffle 2.92 -> 2.22 GB, spill 0.61 -> 0.00 GB, read 1.29 -> 1.39 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 286 -> 141 MB; at 6 GB of input CPU 2570 -> 2355 s, shuffle 17.24 -> 13.47 GB, spill 6.68 -> 0.00 GB, read 7.76 -> 8.31 GB, longest task 44 -> 12 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 666 -> 655 s, shuffle 2.52 -> 1.74 GB, spill 0.69 -> 0.00 GB, read 1.21 -> 1.28 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 320 -> 141 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftwork.functions import patterns
-from graftwork.functions.joins import lookup
+from graftwork.functions.joins import guard_broadcast, lookup
 from graftwork.functions.staging import stage, stage_together
 from graftwork.functions.text import capture, sections
 from graftwork.operators.history import resolve_fixes
@@ -15,10 +15,11 @@ from graftwork.operators.trees import patch_commit_tags, patch_lines
 
 RANGES = ("old_start", "old_count", "new_start", "new_count")
 
-# A task that sorts lines gets about this many, which take some tens of megabytes.
+# A task that sorts rows gets about this many, which take some tens of megabytes.
 ROWS_PER_TASK = 250_000
 
 _PATCH = ["patch", "branch"]
+_FILE = ["path", "branch"]
 _CHANGE = ["sha", "path", "line"]
 _NO_FILE = "/dev/null"
 
@@ -68,10 +69,14 @@ def backport_collisions(fixes: DataFrame, commits: DataFrame, tree: DataFrame) -
         patch_hunks(tree).select("patch", "branch", "path", *_line_range("new")),
     )
     own_levels, patch_levels = map(_levels, (wanted, patched))
-    meeting = ["run", "level", "fix_holds", "path", "branch"]
-    lowest = _runs(patched, patch_levels, own_levels, is_fix=False).groupBy(meeting)
+    own, theirs = _in_shared_files(wanted, patched)
+    # Finding the lowest patch sorts the runs, of which a hunk has about one per level and side.
+    tasks = _tasks_for(patched, copies=len(own_levels) + len(patch_levels))
+    theirs = theirs.repartition(tasks, "patch", "file_id")
+    meeting = ["file_id", "run", "level", "fix_holds"]
+    lowest = _runs(theirs, patch_levels, own_levels, is_fix=False).groupBy(meeting)
     lowest = lowest.agg(F.min("patch").alias("patch"))
-    hits = lookup(_runs(wanted, own_levels, patch_levels, is_fix=True), lowest, meeting, "inner")
+    hits = lookup(_runs(own, own_levels, patch_levels, is_fix=True), lowest, meeting, "inner")
     collisions = hits.groupBy("id").agg(
         F.count_distinct("hunk_no").alias("colliding"), F.min("patch").alias("patch_path")
     )
@@ -126,10 +131,10 @@ def backport_fidelity(tree: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def _tasks_for(table: DataFrame) -> int:
-    """Enough tasks for all cores, and for the rows that a stored table's file footers count."""
+def _tasks_for(table: DataFrame, copies: int = 1) -> int:
+    """Enough tasks for all cores, and for ``copies`` of the rows that a table's footers count."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return max(cores, table.count() // ROWS_PER_TASK + 1)
+    return max(cores, copies * table.count() // ROWS_PER_TASK + 1)
 
 
 def _hunks(diffs: DataFrame) -> DataFrame:
@@ -170,6 +175,16 @@ def _line_range(side: str) -> tuple[Column, Column]:
     return start.alias("start"), (start + F.greatest(f"{side}_count", F.lit(1))).alias("stop")
 
 
+def _in_shared_files(one: DataFrame, other: DataFrame) -> list[DataFrame]:
+    """The hunks in files that both sides change, with a ``file_id`` in place of path and branch."""
+    sides = one.select(*_FILE, F.lit(1).alias("side")).union(other.select(*_FILE, F.lit(2)))
+    files = sides.groupBy(_FILE).agg((F.min("side") < F.max("side")).alias("shared"))
+    files = files.where("shared").select(*_FILE, F.monotonically_increasing_id().alias("file_id"))
+    # Staged, so that both sides see the same ids.
+    files = guard_broadcast(stage(files))
+    return [side.join(files, _FILE).drop(*_FILE) for side in (one, other)]
+
+
 def _levels(ranges: DataFrame) -> range:
     """The levels whose runs, of 2**level lines, fit into the longest range."""
     return range((ranges.agg(F.max(F.col("stop") - F.col("start"))).first()[0] or 1).bit_length())

@@ -6,9 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from graftwork.operators import hunks
-from tests.support import A, commit, full, plan_of, rows, tree_file
+from tests.support import A, commit, frame, full, plan_of, rows, tree_file
 
 HEADER = ["--- a/x", "+++ b/x", "@@ -1 +1 @@"]
+RESOLVED = "id bigint, branch string, full_sha string"
+
+
+def first_lines_of(*paths):
+    return [line for path in paths for line in (f"--- a/{path}", f"+++ b/{path}", "@@ -1 +1 @@")]
 
 
 @pytest.fixture
@@ -58,3 +63,40 @@ def test_fidelity_of_odd_patches(table, odd_tree):
         ("null", A, 1, 1, 2, "altered"),
         ("twice", A, 1, 1, 1, "altered"),
     ]
+
+
+def test_only_hunks_in_files_that_both_sides_change_are_cut_into_runs(spark, table, monkeypatch):
+    expanded, runs = [], hunks._runs
+
+    def recording(ranges, *arguments, **options):
+        expanded.append(ranges.count())
+        return runs(ranges, *arguments, **options)
+
+    monkeypatch.setattr(hunks, "_runs", recording)
+    tree = tree_file("REL-1", "patches.x/2", *first_lines_of("both", "ours"))
+    tree += tree_file("REL-2", "patches.x/1", *first_lines_of("both", "theirs"))
+    commits = table("commits", [commit(full(A), diff="\n".join(first_lines_of("both", "theirs")))])
+    fixes = frame(spark, RESOLVED, [(1, "REL-1", full(A))])
+    found = hunks.backport_collisions(fixes, commits, table("tree_lines", tree))
+    assert rows(found) == [(1, "REL-1", 2, 1, "patches.x/2")]
+    assert expanded == [1, 1]
+
+
+def test_collisions_of_odd_patches_and_repeated_fixes(spark, table, odd_tree):
+    diff = "\n".join([*HEADER, "--- a/y", "+++ b/y", "@@ -5 +5 @@"])
+    branches = [None, "apart", "changed", "empty", "gaps", "null", "twice"]
+    fixes = [*enumerate(branches), (4, "gaps"), (None, "gaps"), (7, "empty"), (7, "gaps")]
+    fixes = frame(spark, RESOLVED, [(*fix, full(A)) for fix in fixes])
+    commits = table("commits", [commit(full(A), diff=diff)])
+    assert rows(hunks.backport_collisions(fixes, commits, odd_tree)) == [
+        (None, "gaps", 0, 0, None),
+        (0, None, 2, 0, None),
+        (1, "apart", 2, 1, "patches.x/1"),
+        (2, "changed", 2, 1, "patches.x/1"),
+        (3, "empty", 2, 0, None),
+        *[(4, "gaps", 4, 2, "patches.x/1")] * 2,
+        (5, "null", 2, 1, "patches.x/1"),
+        (6, "twice", 2, 2, "patches.x/1"),
+        (7, "empty", 4, 2, "patches.x/1"),
+        (7, "gaps", 4, 2, "patches.x/1"),
+    ]
