backport_collisions: leave the text of changed lines in the scan

Symptom: backport_collisions holds the text of every added and removed line while it gathers patch files, though it needs only their headers.
Evidence: At 0.07 GB the gathering stage was the costliest: it read and sorted 79 MB of shuffled lines.
Fix: patch_hunks can be asked for hunks without their changes. Lines that are no header then keep only their first four characters.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 698 -> 685 s, shuffle 2.92 -> 2.22 GB, spill 0.61 -> 0.00 GB, read 1.29 -> 1.39 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 286 -> 141 MB; at 6 GB of input CPU 2570 -> 2355 s, shuffle 17.24 -> 13.47 GB, spill 6.68 -> 0.00 GB, read 7.76 -> 8.31 GB, longest task 44 -> 12 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 666 -> 655 s, shuffle 2.52 -> 1.74 GB, spill 0.69 -> 0.00 GB, read 1.21 -> 1.28 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 320 -> 141 MB.

@@ -22,6 +22,7 @@ _PATCH = ["patch", "branch"]
 _FILE = ["path", "branch"]
 _CHANGE = ["sha", "path", "line"]
 _NO_FILE = "/dev/null"
+_HEADER_STARTS = ("--- ", "+++ ", "@@ -")
 
 
 def commit_hunks(commits: DataFrame, *keys: str) -> DataFrame:
@@ -29,19 +30,23 @@ def commit_hunks(commits: DataFrame, *keys: str) -> DataFrame:
     return _hunks(commits.select(*keys, F.split("diff", patterns.LINE_FEED).alias("lines")))
 
 
-def patch_hunks(tree: DataFrame) -> DataFrame:
+def patch_hunks(tree: DataFrame, with_changes: bool = True) -> DataFrame:
     """The hunks of each ``patch`` file of each ``branch``, as in ``commit_hunks``.
 
     Gathering lines into files sorts them, and a scanning task unpacks far more lines than it can
-    hold. So it only passes them on, to as many tasks as their number calls for.
+    hold. So it only passes them on, to as many tasks as their number calls for. Where ``changes``
+    are not wanted, their text stays in the scan.
     """
     line = F.col("line")
+    start = F.left(line, F.lit(4))
+    text = line if with_changes else F.when(start.isin(*_HEADER_STARTS), line).otherwise(start)
     # Other lines matter only as something that stands between two of these.
-    telling = F.when(F.left(line, F.lit(1)).isin("+", "-", "@"), line).otherwise("").alias("line")
+    telling = F.when(F.left(line, F.lit(1)).isin("+", "-", "@"), text).otherwise("").alias("line")
     lines = patch_lines(tree).select(F.col("path").alias("patch"), "branch", "line_no", telling)
     patches = lines.repartition(_tasks_for(tree), *_PATCH).groupBy(_PATCH)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    return _hunks(patches.agg(in_order.alias("lines")))
+    hunks = _hunks(patches.agg(in_order.alias("lines")))
+    return hunks if with_changes else hunks.drop("changes")
 
 
 def hunk_index(commits: DataFrame) -> DataFrame:
@@ -64,9 +69,10 @@ def backport_collisions(fixes: DataFrame, commits: DataFrame, tree: DataFrame) -
     with_diff = commits.where(F.col("diff").isNotNull())
     fixes = stage(fixes.select("id", "branch", "full_sha").join(with_diff, "full_sha", "left_semi"))
     upstream = commit_hunks(with_diff, "full_sha").join(fixes, "full_sha")
+    patches = patch_hunks(tree, with_changes=False)
     wanted, patched = stage_together(
         upstream.select("id", "hunk_no", "branch", "path", *_line_range("old")),
-        patch_hunks(tree).select("patch", "branch", "path", *_line_range("new")),
+        patches.select("patch", "branch", "path", *_line_range("new")),
     )
     own_levels, patch_levels = map(_levels, (wanted, patched))
     own, theirs = _in_shared_files(wanted, patched)

@@ -52,6 +52,14 @@ def test_scanning_tasks_gather_no_lines(odd_tree):
     assert "Aggregate" not in in_scan and "Exchange" not in in_scan
 
 
+def test_hunks_are_the_same_without_their_changes(table, odd_tree):
+    lines = ["--- a/x", "-a line with the same number", "+++ b/x", "@@ -1 +1 @@"]
+    tied = [("source", "tied", "patches.x/1", *row) for row in zip((0, 0, 1, 2), lines)]
+    tree = odd_tree.union(table("tree_lines", tied))
+    ranges = hunks.patch_hunks(tree, with_changes=False)
+    assert rows(ranges) == rows(hunks.patch_hunks(tree).drop("changes"))
+
+
 def test_fidelity_of_odd_patches(table, odd_tree):
     commits = table("commits", [commit(full(A), diff="\n".join([*HEADER, "+a", "+a"]))])
     assert rows(hunks.backport_fidelity(odd_tree, commits)) == [
