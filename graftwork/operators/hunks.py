backport_fidelity: compare changes file by file

Symptom: Once patch lines are gathered in small tasks, backport_fidelity holds most where it removes repeated changes and joins them with upstream.
Evidence: Every changed line was a row with its own hash, branch and path, shuffled twice. At 0.07 GB the join sorted 1,334,478 such rows, 78 MB.
Fix: A file's distinct changes stay together in one row, and the shared ones come from array_intersect.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 649 -> 607 s, shuffle 3.05 -> 2.28 GB, spill 0.86 -> 0.00 GB, read 1.44 -> 1.36 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 294 -> 151 MB; at 6 GB of input CPU 2346 -> 2029 s, shuffle 18.47 -> 13.79 GB, spill 5.49 -> 0.00 GB, read 8.65 -> 8.12 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 336 -> 772 MB; with hot keys, at 1 GB of input CPU 619 -> 598 s, shuffle 2.20 -> 1.85 GB, spill 1.03 -> 0.00 GB, read 1.33 -> 1.25 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 193 -> 147 MB.

@@ -20,7 +20,7 @@ ROWS_PER_TASK = 250_000
 
 _PATCH = ["patch", "branch"]
 _FILE = ["path", "branch"]
-_CHANGE = ["sha", "path", "line"]
+_COMMIT_FILE = ["sha", "path"]
 _NO_FILE = "/dev/null"
 _HEADER_STARTS = ("--- ", "+++ ", "@@ -")
 
@@ -98,22 +98,25 @@ def backport_fidelity(tree: DataFrame, commits: DataFrame) -> DataFrame:
     """Per branch and carried commit: the changed lines that its patches lack or add.
 
     All patches with the commit's tag together are the backport, so a split one counts whole.
+    Changes are compared file by file, so that no line carries its own hash, branch and path.
     """
     tagged = patch_commit_tags(tree).withColumnRenamed("path", "patch")
     tagged = stage(tagged.select("sha", *_PATCH).distinct())
     upstream = stage(resolve_fixes(tagged.select("sha").distinct(), commits, "diff"))
-    line = F.explode("changes").alias("line")
-    original = stage(commit_hunks(upstream, "sha").select("sha", "path", line).distinct())
+    changes = F.array_distinct(F.flatten(F.collect_set("changes")))
+    original = commit_hunks(upstream, "sha").groupBy(_COMMIT_FILE).agg(changes.alias("theirs"))
+    original = stage(original)
     compared = (
         patch_hunks(tree)
         .join(tagged, _PATCH)
-        .select("branch", "sha", "path", line)
-        .distinct()
-        .join(original.withColumn("shared", F.lit(True)), _CHANGE, "left")
+        .groupBy(*_COMMIT_FILE, "branch")
+        .agg(changes.alias("ours"))
+        .join(original, _COMMIT_FILE, "left")
+        .withColumn("shared", F.array_intersect("ours", "theirs"))
         .groupBy(LEDGER_KEY)
-        .agg(F.count("*").alias("ours"), F.count("shared").alias("shared"))
+        .agg(_total_size("ours"), _total_size("shared"))
     )
-    sizes = original.groupBy("sha").agg(F.count("*").alias("theirs"))
+    sizes = original.groupBy("sha").agg(_total_size("theirs"))
     known = upstream.select("sha", "full_sha", F.col("diff").isNotNull().alias("has_diff"))
     missing, extra = (
         F.when(F.col("has_diff"), F.zeroifnull(side) - F.zeroifnull("shared"))
@@ -175,6 +178,10 @@ def _hunks(diffs: DataFrame) -> DataFrame:
     )
 
 
+def _total_size(arrays: str) -> Column:
+    return F.sum(F.array_size(arrays)).alias(arrays)
+
+
 def _line_range(side: str) -> tuple[Column, Column]:
     """A hunk's ``start`` and ``stop``. One without lines on that side covers its start line."""
     start = F.col(f"{side}_start").cast("bigint")

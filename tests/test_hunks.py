@@ -73,6 +73,17 @@ def test_fidelity_of_odd_patches(table, odd_tree):
     ]
 
 
+def test_fidelity_compares_files_and_not_single_lines(table, written_plans):
+    tag, second = f"Git-commit: {A}", "@@ -9 +9 @@"
+    tree = tree_file("REL-1", "patches.x/1", tag, *HEADER, "+a", "+b", second, "+a", "+d")
+    tree += tree_file("REL-1", "patches.x/2", tag, *HEADER, "+b", *first_lines_of("y"), "+c")
+    diff = "\n".join([*HEADER, "+a", "+c", second, "+c", *first_lines_of("z"), "+a", *HEADER, "+b"])
+    commits = table("commits", [commit(full(A), diff=diff)])
+    found = hunks.backport_fidelity(table("tree_lines", tree), commits)
+    assert rows(found) == [("REL-1", A, 2, 2, 2, "altered")]
+    assert not any("Generate explode(" in plan for plan in [plan_of(found), *written_plans])
+
+
 def test_only_hunks_in_files_that_both_sides_change_are_cut_into_runs(spark, table, monkeypatch):
     expanded, runs = [], hunks._runs
 
